@@ -1,0 +1,110 @@
+"""Ordered work within groups, when one group may hold a large share of a table.
+
+A window sends a whole group to one task. That is fine for a series of the observations table, which has at
+most one row per calendar day. Nothing limits the copies of a fetched figure, the findings of a run or the
+alerts of a config, so ordered work on those goes through this module.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tidegauge.session import materialize
+
+GROUP_LIMIT_SETTING = "spark.tidegauge.maxGroupRows"
+DEFAULT_GROUP_LIMIT = 1_000_000
+
+Order = Sequence[Column | str]
+
+
+def group_limit(spark: SparkSession) -> int:
+    """The number of rows above which a group is spread over many tasks."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+def first_rows(frame: DataFrame, keys: Sequence[str], order: Order, count: int, place: str) -> DataFrame:
+    """The first `count` rows of each group, numbered from 1 in the column `place`.
+
+    Spark applies a limit of up to 1,000 on a row number before the shuffle too, so each input partition
+    sends at most `count` rows of a group, however large the group is.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn(place, number).where(F.col(place) <= count)
+
+
+def last_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each group that comes last in `order`; groups are reduced before they are shuffled."""
+    others = [name for name in frame.columns if name not in keys and name not in order]
+    return frame.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("last")).select(*keys, "last.*")
+
+
+class Groups:
+    """Knows which groups of a table are too large for one task, and gives them a route of their own.
+
+    The groups are counted once, on creation. The result serves any frame derived from that table whose
+    groups are not much larger. Both routes give the same rows.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None):
+        self.keys = list(keys)
+        # Counting hashes keeps the shuffle narrow. A collision only sends a small group the long way.
+        self._hash = F.xxhash64(*keys)
+        sizes = rows.groupBy(self._hash.alias("group_hash")).count()
+        oversized = sizes.where(f"count > {limit or group_limit(rows.sparkSession)}").select("group_hash")
+        self._oversized = None if oversized.isEmpty() else materialize(oversized)
+
+    def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary groups, and those of oversized groups, or None if no group is oversized."""
+        if self._oversized is None:
+            return frame, None
+        matches = self._hash == F.col("group_hash")
+        return frame.join(self._oversized, matches, "anti"), frame.join(self._oversized, matches, "semi")
+
+    def sequence(
+        self,
+        frame: DataFrame,
+        order: Order,
+        place: str = "place",
+        *,
+        previous: Sequence[str] = (),
+        following: Sequence[str] = (),
+    ) -> DataFrame:
+        """Number each group's rows from 1, and show each row some columns of its neighbours.
+
+        A column named in `previous` arrives as previous_<name>, one in `following` as following_<name>.
+        Rows that tie in `order` must be interchangeable.
+        """
+        neighbours = {f"previous_{name}": (name, 1) for name in previous}
+        neighbours |= {f"following_{name}": (name, -1) for name in following}
+        ordinary, oversized = self.split(frame)
+
+        window = Window.partitionBy(*self.keys).orderBy(*order)
+        lags = {alias: F.lag(name, back).over(window) for alias, (name, back) in neighbours.items()}
+        result = ordinary.withColumns({place: F.row_number().over(window).cast("bigint"), **lags})
+        if oversized is None:
+            return result
+
+        joined = numbered = _number_across_tasks(oversized, self.keys, order, place)
+        for alias, (name, back) in neighbours.items():
+            shifted = numbered.select("_group", (F.col(place) + back).alias(place), F.col(name).alias(alias))
+            joined = joined.join(shifted, ["_group", place], "left")
+        return result.unionByName(joined.drop("_group"))
+
+
+def _number_across_tasks(frame: DataFrame, keys: Sequence[str], order: Order, place: str) -> DataFrame:
+    """Number rows with a global sort, which cuts a group into even slices, and the slices' running sizes."""
+    # The cuts of a sort differ from one evaluation to the next, so they are fixed before they are used.
+    sliced = materialize(
+        frame.orderBy(*keys, *order).withColumns(
+            {"_group": F.struct(*keys), "_slice": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}
+        )
+    )
+    slices = sliced.groupBy("_group", "_slice").agg(F.count("*").alias("size"), F.min("_at").alias("start"))
+    rows_before = F.sum("size").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("size")
+    shifts = slices.select("_group", "_slice", (rows_before - F.col("start") + 1).alias("_shift"))
+    return (
+        sliced.join(shifts, ["_group", "_slice"])
+        .withColumn(place, F.col("_at") + F.col("_shift"))
+        .drop("_slice", "_at", "_shift")
+    )
