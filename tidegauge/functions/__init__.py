@@ -1 +1 @@
-"""Column expressions shared by the operators. All are native Spark expressions."""
+"""Native Spark expressions that the operators share, as Columns or as SQL text."""

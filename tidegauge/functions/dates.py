@@ -5,13 +5,14 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidegauge.functions.parsing import to_code
 from tidegauge.schemas import BACKFILL
 
 BACKFILL_DAYS = 3650
 INCREMENTAL_DAYS = 60
 
 # Age in days beyond which a series is stale, by the first letter of its frequency.
-FRESHNESS_DAYS = {"d": 10, "w": 28, "m": 90, "q": 200, "a": 550}
+FRESHNESS_DAYS = {"D": 10, "W": 28, "M": 90, "Q": 200, "A": 550}
 OTHER_FRESHNESS_DAYS = 180
 
 A_MONDAY = date(1970, 1, 5)
@@ -27,18 +28,17 @@ def years_before(day: date, years: int) -> Column:
     return F.add_months(F.lit(day), -12 * years)
 
 
-def window_start(mode: Column, started_at: Column, incremental_days: int = INCREMENTAL_DAYS) -> Column:
-    """The first date that a run asks for: ten years back for a backfill, else the recent days."""
-    days = F.when(mode == BACKFILL, BACKFILL_DAYS).otherwise(incremental_days)
-    return F.date_sub(started_at.cast("date"), days)
+def window_start(incremental_days: int = INCREMENTAL_DAYS) -> Column:
+    """The first date that a run with a `mode` and `started_at` asks for: a backfill goes back ten years."""
+    return F.expr(f"date_sub(date(started_at), if(mode = '{BACKFILL}', {BACKFILL_DAYS}, {incremental_days:d}))")
 
 
-def frequency_code(frequency: Column | str) -> Column:
-    """The letter that classifies free text like ' Monthly ' or 'Daily, Close'."""
-    return F.substring(F.lower(F.trim(frequency)), 1, 1)
+def frequency_code(frequency: str) -> Column:
+    """The capital letter that classifies a column of free text like ' monthly ' or 'Daily, Close'."""
+    return F.expr(to_code(f"left(trim({frequency}), 1)"))
 
 
-def freshness_days(frequency: Column | str) -> Column:
+def freshness_days(frequency: str) -> Column:
     """How old a series' newest figure may be before the series is stale."""
     code = frequency_code(frequency)
     known = [F.when(code == letter, days) for letter, days in FRESHNESS_DAYS.items()]
@@ -59,9 +59,9 @@ def period_number(code: Column, day: Column) -> Column:
     week = F.floor(F.datediff(day, F.lit(A_MONDAY)) / 7)
     weekday = F.weekday(day)
     return (
-        F.when((code == "d") & (weekday < 5), week * 5 + weekday)
-        .when(code == "w", week)
-        .when(code == "m", month_number(day))
-        .when(code == "q", F.year(day) * 4 + F.quarter(day))
-        .when(code == "a", F.year(day))
+        F.when((code == "D") & (weekday < 5), week * 5 + weekday)
+        .when(code == "W", week)
+        .when(code == "M", month_number(day))
+        .when(code == "Q", F.year(day) * 4 + F.quarter(day))
+        .when(code == "A", F.year(day))
     )

@@ -1,9 +1,9 @@
-"""Provider text to numbers and dates. Text that does not parse gives null, never an error."""
+"""Typed and provider text to numbers, dates and codes. Text that does not parse gives null, never an error.
 
-import math
+These functions take and return SQL text, because they are mostly used inside SQL lambdas over arrays.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from string import ascii_lowercase, ascii_uppercase
 
 # Spark's casts also accept text like '1d', 'NaN' or '2025-1-1 noon', so the form is checked first.
 DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
@@ -13,30 +13,37 @@ DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PERIOD = r"^(M(0?[1-9]|1[0-2])|Q0?[1-4]|A01)\z"
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> str:
     """A finite decimal with optional sign, point, exponent and surrounding spaces."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL) & (F.abs(number) < math.inf), number)
+    number = f"try_cast({text} AS double)"
+    return f"if({text} RLIKE r'{DECIMAL}' AND abs({number}) < double('infinity'), {number}, NULL)"
 
 
-def to_day(text: Column) -> Column:
+def to_day(text: str) -> str:
     """A real date written as yyyy-MM-dd."""
-    return F.when(text.rlike(DAY), text.try_cast("date"))
+    return f"if({text} RLIKE r'{DAY}', try_cast({text} AS date), NULL)"
 
 
-def to_month(text: Column) -> Column:
+def to_month(text: str) -> str:
     """The first day of a month written as yyyy-MM."""
-    return to_day(F.concat(text, F.lit("-01")))
+    return to_day(f"concat({text}, '-01')")
 
 
-def is_period(code: Column) -> Column:
+def is_period(code: str) -> str:
     """Whether a code names a month, a quarter or the year."""
-    return code.rlike(PERIOD)
+    return f"{code} RLIKE r'{PERIOD}'"
 
 
-def period_to_date(year: Column, code: Column) -> Column:
+def period_to_date(year: str, code: str) -> str:
     """The first day of a coded period, such as M06 or Q4, in a four-digit year."""
-    months_long = F.when(code.startswith("Q"), 3).otherwise(1)
-    periods_before = F.substring(code, 2, 2).try_cast("int") - 1
-    new_year = to_day(F.concat(year, F.lit("-01-01")))
-    return F.when(is_period(code), F.add_months(new_year, periods_before * months_long))
+    months_before = f"(try_cast(substring({code}, 2) AS int) - 1) * if(startswith({code}, 'Q'), 3, 1)"
+    new_year = to_day(f"concat({year}, '-01-01')")
+    return f"if({is_period(code)}, add_months({new_year}, {months_before}), NULL)"
+
+
+def to_code(text: str) -> str:
+    """Text with a to z in capitals, to be compared with an ASCII code such as a provider's name.
+
+    Spark's `upper` would do too, but its first use costs every executor seconds of loading Unicode tables.
+    """
+    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"

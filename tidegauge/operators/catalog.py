@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import moment
+from tidegauge.functions.parsing import to_code
 from tidegauge.schemas import BLS, RESERVE, SOURCES
 
 REQUIRED_FIELDS = ("series_id", "title", "units", "frequency", "seasonal_adjustment", "tier")
 COMPARED_FIELDS = ("title", "units", "frequency", "seasonal_adjustment", "tier", "source")
 
-_SOURCE = f"upper(coalesce(source, '{RESERVE}'))"
+_SOURCE = to_code(f"coalesce(source, '{RESERVE}')")
 
 # Conditions that make a config entry unusable. None of them is ever null.
 INVALID_WHEN = {
@@ -103,7 +104,7 @@ def filter_catalog(
 ) -> DataFrame:
     """The series that meet every given filter, with a display `label`. The source matches in any case."""
     if source is not None:
-        catalog = catalog.where(F.upper("source") == source.upper())
+        catalog = catalog.where(F.expr(to_code("source")) == source.upper())
     if tier is not None:
         catalog = catalog.where(F.col("tier") == tier)
     if series_id is not None:
@@ -129,7 +130,7 @@ def catalog_drift(config: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     fields = F.struct(*COMPARED_FIELDS)
     entries = valid_entries(config).select("series_id", "entry_id", fields.alias("configured"))
-    stored = catalog.withColumn("source", F.upper("source")).select("series_id", fields.alias("stored"))
+    stored = catalog.withColumn("source", F.expr(to_code("source"))).select("series_id", fields.alias("stored"))
     drift = "CASE WHEN stored IS NULL THEN 'not_seeded' WHEN configured IS NULL THEN 'not_configured' END"
     differs = {name: f"drift IS NULL AND NOT configured.{name} <=> stored.{name}" for name in COMPARED_FIELDS}
     return (

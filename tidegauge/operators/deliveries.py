@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.arrays import computed_once
 from tidegauge.functions.dates import window_start
 from tidegauge.operators.catalog import first_entries, valid_entries
 from tidegauge.operators.groups import Groups
@@ -28,8 +29,7 @@ def worklist(landing: Landing) -> DataFrame:
     planned = first_entries(entries, "config_id", "series_id")
     if landing.source is not None:
         planned = planned.where(F.col("source") == landing.source)
-    start_date = window_start(F.col("mode"), F.col("started_at"), landing.incremental_days)
-    return landing.runs.withColumn("start_date", start_date).join(planned, "config_id")
+    return landing.runs.withColumn("start_date", window_start(landing.incremental_days)).join(planned, "config_id")
 
 
 def with_work_order(work: DataFrame, runs: Groups) -> DataFrame:
@@ -65,7 +65,7 @@ def deliveries(landing: Landing, work: DataFrame | None = None) -> DataFrame:
             "fell_back",
             f"if(fell_back AND {outcome} = '{ERROR}', '{SOFT_FAILURE}', {outcome}) AS outcome",
             f"if(outcome IS NULL, '{NO_RESPONSE}', reason) AS reason",
-            f"{kept} AS figures",
+            f"{computed_once(kept)} AS figures",
         )
         .withColumn("rows_fetched", F.expr("coalesce(array_size(figures), 0L)"))
     )

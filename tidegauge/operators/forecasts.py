@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import frequency_code, month_number
@@ -20,33 +20,37 @@ def trend_forecast(
 ) -> DataFrame:
     """Fit a least-squares line to every monthly series and extend it past the series' last figure.
 
-    The line runs over calendar months, so a gap keeps its length. One aggregation fits all lines.
+    The line runs over calendar months, so a gap keeps its length. The residuals are measured in a second
+    pass over the same partitions; deriving them from the variances would lose half of their digits.
     """
-    monthly = catalog.where(frequency_code("frequency") == "m")
+    monthly = catalog.where(frequency_code("frequency") == "M")
     history = clip_dates(observations, since).join(monthly, "series_id", "semi")
+    series = Window.partitionBy("series_id")
     lines = (
         period_figures(history, "month")
-        .withColumn("month", month_number("period_start"))
-        .groupBy("series_id")
+        .withColumn("month", month_number("period_start") - month_number(F.lit(since)))
+        .withColumns(
+            {
+                "slope": F.regr_slope("figure", "month").over(series),
+                "intercept": F.regr_intercept("figure", "month").over(series),
+            }
+        )
+        .groupBy("series_id", "slope", "intercept")
         .agg(
             F.count("*").alias("train_months"),
-            F.max("period_start").alias("last_month"),
-            F.avg("figure").alias("level"),
-            F.expr("max(month) - avg(month) AS months_past_middle"),
-            F.expr("try_divide(covar_pop(figure, month), var_pop(month)) AS slope"),
-            F.var_pop("month").alias("month_variance"),
-            F.var_pop("figure").alias("figure_variance"),
+            F.expr("max(struct(month, period_start)) AS last"),
+            F.expr("sqrt(avg(pow(figure - intercept - slope * month, 2))) AS rmse"),
         )
         .where(F.col("train_months") >= min_months)
     )
     return lines.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).selectExpr(
         "series_id",
         "horizon",
-        "add_months(last_month, horizon) AS forecast_month",
-        "level + slope * (months_past_middle + horizon) AS forecast",
+        "add_months(last.period_start, horizon) AS forecast_month",
+        "intercept + slope * (last.month + horizon) AS forecast",
         "train_months",
         "slope",
-        "sqrt(greatest(figure_variance - slope * slope * month_variance, 0)) AS rmse",
+        "rmse",
     )
 
 

@@ -60,7 +60,7 @@ def spikes(observations: DataFrame, min_changes: int = 12, min_score: float = SP
 
 def contraction_spells(observations: DataFrame, catalog: DataFrame, min_quarters: int = 2) -> DataFrame:
     """Unbroken stretches in which a quarterly series fell every quarter, with their peak and trough."""
-    quarterly = catalog.where(frequency_code("frequency") == "q")
+    quarterly = catalog.where(frequency_code("frequency") == "Q")
     in_order = Window.partitionBy("series_id").orderBy("period_start")
     falls = (
         period_figures(observations.join(quarterly, "series_id", "semi"), "quarter")

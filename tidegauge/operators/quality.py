@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import freshness_days
 from tidegauge.functions.measures import is_rapid_change, percent_change
+from tidegauge.functions.parsing import to_code
 from tidegauge.functions.text import LISTED_ITEMS, abridged_list, metadata_json
 from tidegauge.operators.groups import Groups, first_rows
 from tidegauge.operators.series import last_move
@@ -86,7 +87,7 @@ def rapid_changes(observations: DataFrame) -> DataFrame:
 
 def rates_out_of_range(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Stored TREASURY interest rates that are negative or not below 100 percent."""
-    rates = catalog.where(f"upper(source) = '{TREASURY}' AND startswith(lower(units), 'percent')")
+    rates = catalog.where(f"{to_code('source')} = '{TREASURY}' AND startswith({to_code('units')}, 'PERCENT')")
     return (
         observations.where("value < 0 OR value >= 100")
         .join(rates, "series_id", "semi")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tidegauge.operators import merge, revisions
+from tidegauge.session import run_together
 from tidegauge.store import Store
 from tidegauge.store.tables import OBSERVATIONS, REJECTED_ROWS, SERIES_CATALOG, VINTAGES
 
@@ -20,8 +21,12 @@ def upsert_fetched(store: Store, fetched: DataFrame, keep_newer: bool = False) -
     Rows without a date, or of a series that the catalog lacks, go to the `rejected_rows` table instead.
     """
     catalog = store.read(SERIES_CATALOG)
-    store.append_new(REJECTED_ROWS, merge.rejected_rows(fetched, catalog))
-    apply_writes(store, merge.writes_from_fetches(merge.accepted_rows(fetched, catalog)), keep_newer)
+    writes = merge.writes_from_fetches(merge.accepted_rows(fetched, catalog))
+    run_together(
+        store.spark,
+        lambda: apply_writes(store, writes, keep_newer),
+        lambda: store.append_new(REJECTED_ROWS, merge.rejected_rows(fetched, catalog)),
+    )
 
 
 def rebuild_vintages(store: Store, fetched: DataFrame) -> None:

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark drop its own checkpoints once no frame needs them; a stream makes some for every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An ingestion generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -49,6 +56,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Submit independent jobs at once, so that small ones use the cores that large ones leave idle."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        for future in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            future.result()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on any file system that Spark can read."""
     file_system, location = _resolve(spark, path)

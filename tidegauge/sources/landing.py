@@ -60,7 +60,7 @@ class Landing:
             TREASURY: lambda: treasury.read(self.responses, self.mapping),
             CENSUS: lambda: census.read(self.responses, self.mapping, self.runs, self.incremental_days),
         }
-        return reduce(DataFrame.unionByName, [readers[name]().select(replies.READING_COLUMNS) for name in sources])
+        return reduce(DataFrame.unionByName, [readers[name]().selectExpr(replies.READING_COLUMNS) for name in sources])
 
     def outcomes(self) -> DataFrame:
         """Every landed request labelled ok, empty, error or quota, with its row count and reason."""
@@ -72,6 +72,6 @@ class Landing:
 
     def figures(self) -> DataFrame:
         """All providers' figures in one long table under provider ids, with repeated dates and no window."""
-        single_page = replies.unfold(self.readings(RESERVE, BLS, CENSUS), "source", F.lit(1).alias("page"))
+        single_page = replies.unfold(self.readings(RESERVE, BLS, CENSUS), "source", "1 AS page")
         paged = replies.unfold(treasury.pages(self.responses, self.mapping), "page")
         return single_page.unionByName(paged.withColumn("source", F.lit(TREASURY)))

@@ -1,6 +1,6 @@
 """BLS, labour statistics: values by year and period code, behind a daily request quota."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.parsing import is_period, period_to_date, to_number
@@ -23,36 +23,22 @@ def read(responses: DataFrame) -> DataFrame:
     Items with other period codes than months, quarters and the year are skipped. A value that is no number
     stays as a null figure.
     """
+    figure = replies.figure("i", period_to_date("item.year", "item.period"), to_number("item.value"))
+    figures = f"array_compact(transform({ITEMS}, (item, i) -> if({is_period('item.period')}, {figure}, NULL)))"
+    message = "get(payload.message, 0)"
     refused = f"payload IS NOT NULL AND NOT payload.status <=> '{SERVED}'"
-    says_quota = " AND ".join(f"contains(lower(get(payload.message, 0)), '{text}')" for text in QUOTA_PHRASES)
-    reason = F.coalesce(
-        replies.body_failure(),
-        F.expr(f"if({refused}, concat_ws(': ', 'request refused', get(payload.message, 0)), NULL)"),
-        replies.date_failure(),
-        F.when(F.expr(f"array_size({ITEMS}) > 0 AND array_size(figures) = 0"), replies.NO_USABLE_ITEM),
-    )
-    final = replies.final_attempt(
-        replies.FIRST_DATA_PAGE,
-        reason.alias("reason"),
-        F.expr(f"{refused} AND {says_quota}").alias("over_quota"),
-        "figures",
-    )
+    over_quota = " AND ".join([refused, *[f"{message} RLIKE '(?i){phrase}'" for phrase in QUOTA_PHRASES]])
+    reason = f"""coalesce(
+        {replies.BODY_FAILURE},
+        if({refused}, concat_ws(': ', 'request refused', {message}), NULL),
+        {replies.DATE_FAILURE},
+        if(array_size({ITEMS}) > 0 AND array_size(figures) = 0, '{replies.NO_USABLE_ITEM}', NULL))"""
+    fields = [f"{reason} AS reason", f"{over_quota} AS over_quota", "figures"]
     requests = (
-        replies.with_payload(responses.where(F.col("source") == BLS), BODY, CELLS)
-        .withColumn("figures", F.array_compact(F.transform(F.expr(ITEMS), _figure)))
+        replies.with_payload(responses.where(f"source = '{BLS}'"), BODY, CELLS)
+        .withColumn("figures", F.expr(figures))
         .groupBy(*replies.REQUEST_KEY)
-        .agg(final.alias("final"))
-        .selectExpr(
-            *replies.REQUEST_KEY,
-            f"if(final IS NULL, '{replies.NO_RESPONSE}', final.reason) AS reason",
-            "final.over_quota",
-            "final.figures",
-        )
+        .agg(replies.final_attempt("final", replies.FIRST_DATA_PAGE, *fields))
+        .selectExpr("*", f"if(final IS NULL, '{replies.NO_RESPONSE}', final.reason) AS reason", "final.figures")
     )
-    return replies.with_verdict(requests, BLS, over_quota="over_quota")
-
-
-def _figure(item: Column, index: Column) -> Column:
-    period = item["period"]
-    dated = replies.figure(index, period_to_date(item["year"], period), to_number(item["value"]))
-    return F.when(is_period(period), dated)
+    return replies.with_verdict(requests, BLS, over_quota="final.over_quota")

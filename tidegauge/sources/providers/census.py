@@ -4,9 +4,10 @@ Trade data takes one response. An economic indicator (`is_eits`) is published in
 discovery response comes first and decides which slot of the data response counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.arrays import computed_once
 from tidegauge.functions.dates import INCREMENTAL_DAYS, window_start
 from tidegauge.functions.parsing import to_day, to_month, to_number
 from tidegauge.schemas import CENSUS
@@ -30,92 +31,71 @@ def read(
     Rows without a numeric value are dropped. The provider answers a request without data with status 204
     or a body that is no table, so those are empty readings and not failures.
     """
-    start = window_start(F.col("mode"), F.col("started_at"), incremental_days)
-    start_months = runs.select("run_id", F.substring(start.cast("string"), 1, 7).alias("start_month"))
-    reason = F.expr(f"""CASE
+    windows = runs.select("run_id", window_start(incremental_days).alias("start_date"))
+    reason = f"""CASE
         WHEN is_eits IS NULL THEN '{replies.UNMAPPED}'
         WHEN is_eits AND discovery IS NULL THEN 'discovery: {replies.NO_RESPONSE}'
-        WHEN is_eits AND time_slot_id IS NULL THEN concat('discovery: ', discovery.reason)
+        WHEN is_eits AND best.time_slot_id IS NULL THEN concat('discovery: ', discovery.reason)
         WHEN data IS NULL THEN '{replies.NO_RESPONSE}'
-        ELSE data.reason END""")
-    in_slot = "time_slot_id IS NOT NULL AND (NOT data.has_slots OR line.slot = time_slot_id)"
+        ELSE coalesce(data.reason, {replies.DATE_FAILURE}) END"""
+    in_slot = "best.time_slot_id = if(data.has_slots, line.slot, best.time_slot_id)"
+    figures = f"filter(data.lines, line -> NOT is_eits OR {in_slot}).figure"
     requests = (
-        _final_tables(responses, mapping)
-        .join(start_months, "run_id", "left")
-        .transform(_with_best_slot)
-        .withColumn("figures", F.expr(f"filter(data.lines, line -> NOT is_eits OR ({in_slot})).figure"))
-        .withColumn("reason", F.coalesce(reason, replies.date_failure()))
-        .select(*replies.REQUEST_KEY, "is_eits", "time_slot_id", "valid_rows", "reason", "figures")
+        _with_best_slot(_final_tables(responses, mapping).join(windows, "run_id", "left"))
+        .withColumn("figures", F.expr(computed_once(figures)))
+        .withColumn("reason", F.expr(reason))
     )
-    return replies.with_verdict(requests, CENSUS)
+    return replies.with_verdict(requests, CENSUS, "is_eits", "best.*")
 
 
 def _final_tables(responses: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Each request's final `data` and `discovery` response, reduced to the lines that hold a number."""
-    is_census = F.col("source") == CENSUS
-    fields = mapping.where(is_census).select("request_id", "date_field", "value_field", "is_eits")
-    tables = replies.with_payload(responses.where(is_census).join(fields, "request_id", "left"), BODY, CELLS)
-    located = tables.withColumns(
-        {
-            "rows": F.expr(f"if(http_status != {NO_CONTENT}, slice(payload, 2, array_size(payload)), NULL)"),
-            "date_at": _column_index(f"if(role = 'data', date_field, '{SLOT_DATE_FIELD}')"),
-            "value_at": _column_index(f"if(role = 'data', value_field, '{SLOT_VALUE_FIELD}')"),
-            "slot_at": _column_index(f"'{SLOT_FIELD}'"),
-        }
-    )
-    lacks_column = F.when(F.expr("array_size(rows) > 0 AND least(date_at, value_at) < 0"), COLUMN_MISSING)
-    data = replies.final_attempt(
-        replies.FIRST_DATA_PAGE,
-        F.coalesce(replies.transport_failure(), lacks_column).alias("reason"),
-        F.expr("slot_at >= 0 AS has_slots"),
-        "lines",
-    )
-    discovery = replies.final_attempt(
-        "role = 'discovery' AND page = 1 AND is_eits", replies.transport_failure().alias("reason"), "lines"
-    )
+    """Each request's final `data` and `discovery` response, reduced to the `lines` that hold a number."""
+    is_census = f"source = '{CENSUS}'"
+    mapped = responses.where(is_census).join(mapping.where(is_census), "request_id", "left")
+
+    date_cell = "get(row, date_at)"
+    day = f"if(is_eits, {to_day(date_cell)}, {to_month(date_cell)})"
+    figure = replies.figure("i", day, to_number("get(row, value_at)"))
+    line = f"struct({figure} AS figure, get(row, slot_at) AS slot, left({date_cell}, 7) AS month)"
+    lines = f"transform(rows, (row, i) -> if(array_size(row) > date_at, {line}, NULL))"
+
+    lacks_column = f"if(array_size(rows) > 0 AND least(date_at, value_at) < 0, '{COLUMN_MISSING}', NULL)"
+    data = [f"coalesce({replies.TRANSPORT_FAILURE}, {lacks_column}) AS reason", "slot_at >= 0 AS has_slots", "lines"]
+    discovery = [f"{replies.TRANSPORT_FAILURE} AS reason", "lines"]
     return (
-        located.withColumn("lines", _numeric_lines(F.col("rows")))
+        replies.with_payload(mapped, BODY, CELLS)
+        .selectExpr(
+            "*",
+            f"if(http_status != {NO_CONTENT}, slice(payload, 2, array_size(payload)), NULL) AS rows",
+            _column_index(f"if(role = 'data', date_field, '{SLOT_DATE_FIELD}')") + " AS date_at",
+            _column_index(f"if(role = 'data', value_field, '{SLOT_VALUE_FIELD}')") + " AS value_at",
+            _column_index(f"'{SLOT_FIELD}'") + " AS slot_at",
+        )
+        .withColumn("lines", F.expr(f"filter({lines}, line -> line.figure.value IS NOT NULL)"))
         .groupBy(*replies.REQUEST_KEY, "is_eits")
-        .agg(data.alias("data"), discovery.alias("discovery"))
+        .agg(
+            replies.final_attempt("data", replies.FIRST_DATA_PAGE, *data),
+            replies.final_attempt("discovery", "role = 'discovery' AND page = 1 AND is_eits", *discovery),
+        )
     )
 
 
-def _column_index(name: str) -> Column:
-    """Where the header first has the name that a SQL expression gives, counted from 0; -1 if nowhere."""
-    return F.expr(f"cast(coalesce(array_position(get(payload, 0), {name}), 0) - 1 AS int)")
-
-
-def _numeric_lines(rows: Column) -> Column:
-    """The figure, slot and month of each row that reaches the date column and has a number as its value."""
-
-    def line(row: Column, index: Column) -> Column:
-        text = F.get(row, "date_at")
-        day = F.when(F.col("is_eits"), to_day(text)).otherwise(to_month(text))
-        parsed = F.struct(
-            replies.figure(index, day, to_number(F.get(row, "value_at"))).alias("figure"),
-            F.get(row, "slot_at").alias("slot"),
-            F.substring(text, 1, 7).alias("month"),
-        )
-        return F.when(F.array_size(row) > F.col("date_at"), parsed)
-
-    return F.filter(F.transform(rows, line), lambda parsed: F.isnotnull(parsed["figure"]["value"]))
+def _column_index(name: str) -> str:
+    """SQL for where the header first has a name, counted from 0, or -1 if nowhere."""
+    return f"int(coalesce(array_position(get(payload, 0), {name}), 0)) - 1"
 
 
 def _with_best_slot(requests: DataFrame) -> DataFrame:
-    """Add the slot with the most discovered values from the start month on; ties go to the smallest text.
+    """Add `best`, the slot with the most discovered values from the start month on; ties go to the smallest.
 
     A response is one row, so its slots are counted in place: sorted, each slot is one stretch of the array.
     """
-    counts = "line.slot IS NOT NULL AND line.month >= coalesce(start_month, '')"
+    counts = "line.slot IS NOT NULL AND line.month >= coalesce(left(string(start_date), 7), '')"
     ends = "transform(slots, (slot, i) -> if(slot <=> get(slots, i + 1), NULL, i + 1))"
-    stretches = "transform(ends, (end, i) -> struct(coalesce(get(ends, i - 1), 0) - end AS minus_length, end))"
+    stretch = "struct(coalesce(get(ends, i - 1), 0L) - end AS minus_length, slots[end - 1] AS slot)"
     return (
         requests.withColumn("slots", F.expr(f"sort_array(filter(discovery.lines, line -> {counts}).slot)"))
         .withColumn("ends", F.expr(f"array_compact({ends})"))
-        .withColumn("longest", F.expr(f"array_min({stretches})"))
-        .selectExpr(
-            "*",
-            "get(slots, longest.end - 1) AS time_slot_id",
-            "cast(-longest.minus_length AS bigint) AS valid_rows",
-        )
+        .withColumn("longest", F.expr(computed_once(f"array_min(transform(ends, (end, i) -> {stretch}))")))
+        .withColumn("best", F.expr("struct(longest.slot AS time_slot_id, -longest.minus_length AS valid_rows)"))
     )

@@ -14,18 +14,18 @@ REQUEST_KEY = ["run_id", "request_id"]
 READING_COLUMNS = ["run_id", "source", "request_id", "outcome", "row_count", "reason", "figures"]
 
 FIRST_DATA_PAGE = "role = 'data' AND page = 1"
+SUCCEEDED = "http_status BETWEEN 200 AND 299"
 
 NO_RESPONSE = "no response landed"
-UNREADABLE = "unreadable response body"
 UNMAPPED = "request id has no source mapping"
 NO_USABLE_ITEM = "response holds no usable item"
 
-_SUCCEEDED = "http_status BETWEEN 200 AND 299"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+# Each of these is the reason why a response fails, or null.
+TRANSPORT_FAILURE = f"if({SUCCEEDED}, NULL, coalesce(concat('HTTP status ', http_status), 'no reply'))"
+BODY_FAILURE = f"coalesce({TRANSPORT_FAILURE}, if(payload IS NULL, 'unreadable response body', NULL))"
+DATE_FAILURE = "if(exists(figures, f -> f.observation_date IS NULL), 'invalid observation date', NULL)"
+
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 
 
 def with_payload(responses: DataFrame, schema: str, cells: str) -> DataFrame:
@@ -35,56 +35,52 @@ def with_payload(responses: DataFrame, schema: str, cells: str) -> DataFrame:
     """
     # Spark stops reading after the first JSON value. A field placed behind the body is only reached if
     # the body ends exactly where that value does.
-    wrapped = F.expr(f"""if({_SUCCEEDED}, concat('{{"body":', body, ',"complete":true}}'), NULL)""")
-    envelope = F.from_json(wrapped, f"body {schema}, complete boolean, damage string", _STRICT_JSON)
-    # Spark hands over a list or object in the place of a string as its JSON text, without complaint.
-    has_nested_cell = f"""exists({cells}, cell ->
-        (startswith(cell, '[') OR startswith(cell, '{{')) AND try_parse_json(cell) IS NOT NULL
+    wrapped = f"""if({SUCCEEDED}, concat('{{"body":', body, ',"complete":true}}'), NULL)"""
+    envelope = f"from_json({wrapped}, 'body {schema}, complete boolean, damage string', {_STRICT_JSON})"
+    # Spark hands over a list or object in the place of a string as its JSON text, without complaint. Cells
+    # are looked at one by one only if any of them holds a bracket.
+    has_nested_cell = f"""concat_ws('', {cells}) RLIKE r'[\\[{{]' AND exists({cells}, cell ->
+        cell RLIKE r'^[\\[{{]' AND try_parse_json(cell) IS NOT NULL
         AND NOT contains(body, to_json(cast(cell AS variant))))"""
     return (
-        responses.withColumn("envelope", envelope)
+        responses.withColumn("envelope", F.expr(envelope))
         .withColumn("payload", F.expr("if(envelope.complete AND envelope.damage IS NULL, envelope.body, NULL)"))
         .withColumn("payload", F.expr(f"if({has_nested_cell}, NULL, payload)"))
     )
 
 
-def figure(index: Column, observation_date: Column, value: Column) -> Column:
-    """One dated value, with the place of its item in the body counted from 1."""
-    return F.struct((index + 1).alias("item_no"), observation_date.alias("observation_date"), value.alias("value"))
-
-
-def transport_failure() -> Column:
-    """Why no usable reply came, or null if one did."""
-    return F.expr(f"if({_SUCCEEDED}, NULL, coalesce(concat('HTTP status ', http_status), 'no reply'))")
-
-
-def body_failure() -> Column:
-    """Why there is no payload, or null if there is one."""
-    return F.coalesce(transport_failure(), F.when(F.isnull("payload"), UNREADABLE))
-
-
-def date_failure() -> Column:
-    """The failure of a request with an invalid date among its `figures`, or null."""
-    return F.when(F.exists("figures.observation_date", F.isnull), "invalid observation date")
+def figure(index: str, observation_date: str, value: str) -> str:
+    """SQL for one dated value, with the place of its item in the body counted from 1."""
+    return f"struct({index} + 1 AS item_no, {observation_date} AS observation_date, {value} AS value)"
 
 
-def final_attempt(wanted: str, *fields: Column | str) -> Column:
-    """Aggregate: the fields of the latest response that meets the SQL condition, or null if none does."""
-    return F.max_by(F.struct(*fields), F.expr(f"if({wanted}, response_id, NULL)"))
+def final_attempt(name: str, wanted: str, *fields: str) -> Column:
+    """Aggregate: the fields of the latest response that meets the condition, or null if none does."""
+    return F.expr(f"max_by(struct({', '.join(fields)}), if({wanted}, response_id, NULL)) AS {name}")
 
 
 def with_verdict(
-    requests: DataFrame, source: str, row_count: str = "array_size(figures)", over_quota: str = "false"
+    requests: DataFrame,
+    source: str,
+    *extras: str,
+    row_count: str = "array_size(figures)",
+    over_quota: str = "false",
 ) -> DataFrame:
-    """Complete the readings of one source from each request's `reason` for failing and its `figures`."""
-    counted = requests.withColumn("row_count", F.expr(f"if(reason IS NULL, coalesce({row_count}, 0L), 0L)"))
+    """The readings of one source, made from each request's `reason` for failing and its `figures`."""
     outcome = f"""CASE WHEN {over_quota} THEN '{QUOTA}' WHEN reason IS NOT NULL THEN '{ERROR}'
-        WHEN row_count = 0 THEN '{EMPTY}' ELSE '{OK}' END"""
-    return counted.withColumns(
-        {"source": F.lit(source), "outcome": F.expr(outcome), "figures": F.expr("if(reason IS NULL, figures, NULL)")}
+        WHEN {row_count} > 0 THEN '{OK}' ELSE '{EMPTY}' END"""
+    return requests.selectExpr(
+        "run_id",
+        f"'{source}' AS source",
+        "request_id",
+        f"{outcome} AS outcome",
+        f"if(reason IS NULL, coalesce({row_count}, 0L), 0L) AS row_count",
+        "reason",
+        "if(reason IS NULL, figures, NULL) AS figures",
+        *extras,
     )
 
 
-def unfold(readings: DataFrame, *columns: Column | str) -> DataFrame:
+def unfold(readings: DataFrame, *columns: str) -> DataFrame:
     """One row per figure of the readings, with its request and any further columns."""
-    return readings.select(*REQUEST_KEY, *columns, F.inline("figures"))
+    return readings.selectExpr(*REQUEST_KEY, *columns, "inline(figures)")

@@ -13,20 +13,13 @@ CELLS = "concat(payload.observations.date, payload.observations.value)"
 
 def read(responses: DataFrame) -> DataFrame:
     """The readings of RESERVE requests. A value that is no number, such as '.', stays as a null figure."""
-    figures = F.transform(
-        "payload.observations",
-        lambda item, index: replies.figure(index, to_day(item["date"]), to_number(item["value"])),
-    )
-    reason = F.coalesce(replies.body_failure(), replies.date_failure())
+    figure = replies.figure("i", to_day("item.date"), to_number("item.value"))
+    reason = f"coalesce({replies.BODY_FAILURE}, {replies.DATE_FAILURE})"
     requests = (
-        replies.with_payload(responses.where(F.col("source") == RESERVE), BODY, CELLS)
-        .withColumn("figures", figures)
+        replies.with_payload(responses.where(f"source = '{RESERVE}'"), BODY, CELLS)
+        .withColumn("figures", F.expr(f"transform(payload.observations, (item, i) -> {figure})"))
         .groupBy(*replies.REQUEST_KEY)
-        .agg(replies.final_attempt(replies.FIRST_DATA_PAGE, reason.alias("reason"), "figures").alias("final"))
-        .selectExpr(
-            *replies.REQUEST_KEY,
-            f"if(final IS NULL, '{replies.NO_RESPONSE}', final.reason) AS reason",
-            "final.figures",
-        )
+        .agg(replies.final_attempt("final", replies.FIRST_DATA_PAGE, f"{reason} AS reason", "figures"))
+        .selectExpr("*", f"if(final IS NULL, '{replies.NO_RESPONSE}', final.reason) AS reason", "final.figures")
     )
     return replies.with_verdict(requests, RESERVE)

@@ -1,6 +1,6 @@
 """TREASURY, the debt office: pages of records, whose date and value fields differ from series to series."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.parsing import to_day, to_number
@@ -8,10 +8,13 @@ from tidegauge.schemas import TREASURY
 from tidegauge.sources.providers import replies
 
 BODY = "struct<data: array<map<string, string>>, meta: struct<`total-pages`: string>>"
-CELLS = "flatten(transform(payload.data, record -> array(record[date_field], record[value_field])))"
+DATE_CELL, VALUE_CELL = "record[date_field]", "record[value_field]"
+CELLS = f"flatten(transform(payload.data, record -> array({DATE_CELL}, {VALUE_CELL})))"
 
 PAGE_MISSING = "a page of the response is missing"
 
+_IN_REQUEST = f"OVER (PARTITION BY {', '.join(replies.REQUEST_KEY)})"
+
 
 def pages(responses: DataFrame, mapping: DataFrame) -> DataFrame:
     """One row per request and landed page, with the `reason` why the request fails and the page's `figures`.
@@ -19,20 +22,18 @@ def pages(responses: DataFrame, mapping: DataFrame) -> DataFrame:
     A request needs its pages from 1 up to the first that is empty or reaches its own page total. Only the
     needed pages of a request that does not fail have figures.
     """
-    request = Window.partitionBy(*replies.REQUEST_KEY)
-    last_needed = F.expr("min(if(final.is_last OR final.reason IS NOT NULL, page, NULL))").over(request)
-    has_records = F.max("needed.records").over(request) > 0
-    has_figures = F.max(F.array_size("needed.figures")).over(request) > 0
-    reason = F.coalesce(
-        F.max("needed.reason").over(request),
-        F.when(~F.count("needed").over(request).eqNullSafe(F.col("last_needed")), PAGE_MISSING),
-        F.when(has_records & ~has_figures, replies.NO_USABLE_ITEM),
-    )
+    last_needed = f"min(if(final.is_last OR final.reason IS NOT NULL, page, NULL)) {_IN_REQUEST}"
+    is_complete = f"count(needed.records) {_IN_REQUEST} = last_needed"
+    all_dropped = f"max(needed.records) {_IN_REQUEST} > 0 AND max(array_size(needed.figures)) {_IN_REQUEST} = 0"
+    reason = f"""coalesce(
+        max(needed.reason) {_IN_REQUEST},
+        if({is_complete}, NULL, '{PAGE_MISSING}'),
+        if({all_dropped}, '{replies.NO_USABLE_ITEM}', NULL))"""
     return (
         _final_pages(responses, mapping)
-        .withColumn("last_needed", last_needed)
+        .withColumn("last_needed", F.expr(last_needed))
         .withColumn("needed", F.expr("if(page <= last_needed, final, NULL)"))
-        .withColumn("reason", reason)
+        .withColumn("reason", F.expr(reason))
         .selectExpr(*replies.REQUEST_KEY, "page", "reason", "if(reason IS NULL, needed.figures, NULL) AS figures")
     )
 
@@ -46,38 +47,35 @@ def read(responses: DataFrame, mapping: DataFrame) -> DataFrame:
     request = [*replies.REQUEST_KEY, "reason"]
     requests = (
         pages(responses, mapping)
-        .select(*request, "page", F.explode_outer("figures").alias("figure"))
+        .selectExpr(*request, "page", "explode_outer(figures) AS figure")
         .groupBy(*request, "figure.observation_date")
-        .agg(F.count("figure").alias("rows"), F.expr("max(struct(page, figure)).figure AS figure"))
+        .agg(F.expr("count(figure) AS rows"), F.expr("max(struct(page, figure)).figure AS figure"))
         .groupBy(*request)
-        .agg(F.sum("rows").alias("rows"), F.collect_list("figure").alias("figures"))
+        .agg(F.expr("sum(rows) AS rows"), F.expr("collect_list(figure) AS figures"))
     )
     return replies.with_verdict(requests, TREASURY, row_count="rows")
 
 
 def _final_pages(responses: DataFrame, mapping: DataFrame) -> DataFrame:
-    is_treasury = F.col("source") == TREASURY
-    fields = mapping.where(is_treasury).select("request_id", "date_field", "value_field")
-    reason = F.coalesce(
-        F.when(F.isnull("date_field"), replies.UNMAPPED), replies.body_failure(), replies.date_failure()
-    )
-    final = replies.final_attempt(
-        "role = 'data' AND page >= 1",
-        reason.alias("reason"),
+    """Each page's `final` attempt. A record without a date or a value is dropped; a non-number stays null."""
+    is_treasury = f"source = '{TREASURY}'"
+    mapped = responses.where(is_treasury).join(mapping.where(is_treasury), "request_id", "left")
+    figure = replies.figure("i", to_day(DATE_CELL), to_number(VALUE_CELL))
+    kept = f"if({DATE_CELL} != '' AND {VALUE_CELL} != '', {figure}, NULL)"
+    unmapped = f"if(date_field IS NULL, '{replies.UNMAPPED}', NULL)"
+    fields = [
+        f"coalesce({unmapped}, {replies.BODY_FAILURE}, {replies.DATE_FAILURE}) AS reason",
         "records",
-        F.expr("records = 0 OR page >= coalesce(try_cast(payload.meta.`total-pages` AS double), 1) AS is_last"),
+        "records = 0 OR page >= coalesce(try_cast(payload.meta.`total-pages` AS double), 1) AS is_last",
         "figures",
-    )
+    ]
     return (
-        replies.with_payload(responses.where(is_treasury).join(fields, "request_id", "left"), BODY, CELLS)
-        .withColumn("records", F.expr("coalesce(array_size(payload.data), 0)"))
-        .withColumn("figures", F.array_compact(F.transform("payload.data", _figure)))
+        replies.with_payload(mapped, BODY, CELLS)
+        .selectExpr(
+            "*",
+            "coalesce(array_size(payload.data), 0) AS records",
+            f"array_compact(transform(payload.data, (record, i) -> {kept})) AS figures",
+        )
         .groupBy(*replies.REQUEST_KEY, "page")
-        .agg(final.alias("final"))
+        .agg(replies.final_attempt("final", "role = 'data' AND page >= 1", *fields))
     )
-
-
-def _figure(record: Column, index: Column) -> Column:
-    """A record without a date or a value is dropped; a value that is no number stays as null."""
-    day, value = record[F.col("date_field")], record[F.col("value_field")]
-    return F.when((day != "") & (value != ""), replies.figure(index, to_day(day), to_number(value)))
