@@ -1,5 +1,7 @@
 """Small tables for the tests. All series, figures and provider responses in the tests are made up."""
 
+import contextlib
+import io
 import json
 from datetime import date, datetime, timedelta
 
@@ -38,6 +40,12 @@ def column_of(result: DataFrame, column: str) -> list:
     return [row[0] for row in rows_of(result, column)]
 
 
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _numbered(ddl: str, id_column: str, defaults: dict, rows: tuple[dict, ...], make_id=int) -> DataFrame:
     return frame(ddl, [{id_column: make_id(number), **defaults, **row} for number, row in enumerate(rows, 1)])
 

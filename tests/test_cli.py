@@ -26,7 +26,9 @@ def write_tables(folder, **frames) -> None:
 
 def test_from_a_yaml_config_to_the_summary(run, tmp_path):
     config = tmp_path / "1.yaml"
-    config.write_text("series: [{series_id: A, title: Apples, units: t, frequency: M, seasonal_adjustment: SA, tier: 1}]")
+    config.write_text(
+        "series: [{series_id: A, title: Apples, units: t, frequency: M, seasonal_adjustment: SA, tier: 1}]"
+    )
     write_tables(
         tmp_path,
         run_requests=building.runs("r"),

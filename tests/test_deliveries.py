@@ -4,8 +4,19 @@ from dataclasses import replace
 
 import pytest
 
-from tests.building import bls_reply, catalog, column_of, config, day, landing, quota_reply, reserve_reply, rows_of, runs
-from tidegauge.operators.deliveries import deliveries, delivered_figures, with_work_order, with_write_stats, worklist
+from tests.building import (
+    bls_reply,
+    catalog,
+    column_of,
+    config,
+    day,
+    landing,
+    quota_reply,
+    reserve_reply,
+    rows_of,
+    runs,
+)
+from tidegauge.operators.deliveries import delivered_figures, deliveries, with_work_order, with_write_stats, worklist
 from tidegauge.operators.groups import Groups
 
 

@@ -21,7 +21,11 @@ from tidegauge.sources.yaml_files import read_alert_rules, read_series_config
 from tidegauge.store.tables import OBSERVATIONS
 
 # Made-up text that CSV writers and readers tend to damage.
-AWKWARD_TEXTS = ["a,b", 'say "hi"', '"', '""', "\\", 'x\\"', " padded ", "\t", "a\nb", "a\r\nb", "a\rb", "#1", "null", "Ж😀"]
+QUOTING = ["a,b", 'say "hi"', '"', '""', "\\", 'x\\"']
+SPACING = [" padded ", "\t", "a\nb", "a\r\nb", "a\rb"]
+AWKWARD_TEXTS = [*QUOTING, *SPACING, "#1", "null", "Ж😀"]
+
+SKIPPED_LOCAL_TIME = datetime(2025, 3, 9, 2, 30, 0, 1)
 
 figures = st.tuples(
     st.text(),
@@ -33,7 +37,7 @@ figures = st.tuples(
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(rows=st.lists(figures, min_size=40, max_size=60))
-@example(rows=[(text, day("1952-02-29"), 0.1 + 0.2, datetime(2025, 3, 9, 2, 30, 0, 1)) for text in ["", *AWKWARD_TEXTS]])
+@example(rows=[(text, day("1952-02-29"), 0.1 + 0.2, SKIPPED_LOCAL_TIME) for text in ["", *AWKWARD_TEXTS]])
 def test_observations_survive_csv(spark, rows):
     original, path = frame(schemas.OBSERVATIONS, rows), scratch_path(spark, "csv")
     export_table(OBSERVATIONS, original, path)

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
-from tidegauge.operators.groups import Groups, first_rows, last_row
+from tidegauge.operators.groups import Groups, first_rows, last_row, sequence
 
 
-@pytest.mark.parametrize("limit", [1000, 20])
-def test_sequence_matches_a_sorted_list(configure, limit):
+@pytest.mark.parametrize("spread", [False, True])
+def test_sequence_matches_a_sorted_list(configure, spread):
     # Without coalescing, a sort really cuts each large group into several slices.
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     chance = random.Random(1)
@@ -18,7 +18,7 @@ def test_sequence_matches_a_sorted_list(configure, limit):
     chance.shuffle(rows)
     table = frame("k string, n int, v int", rows)
 
-    result = Groups(table, ["k"], limit).sequence(table, [F.desc("n")], previous=["v"], following=["n"])
+    result = sequence(table, ["k"], [F.desc("n")], previous=["v"], following=["n"], spread=spread)
 
     expected = []
     for key in (None, "cold", "hot"):

@@ -4,7 +4,21 @@ import json
 
 import pytest
 
-from tests.building import NOW, bls_reply, catalog, column_of, config, day, landing, minute, observations, reserve_reply, rows_of, rules, runs
+from tests.building import (
+    NOW,
+    bls_reply,
+    catalog,
+    column_of,
+    config,
+    day,
+    landing,
+    minute,
+    observations,
+    reserve_reply,
+    rows_of,
+    rules,
+    runs,
+)
 from tidegauge.plans import ingest as ingestion
 from tidegauge.plans.daily import daily_refresh
 from tidegauge.plans.health import UnhealthyRuns
@@ -49,10 +63,11 @@ def test_a_stopped_job_is_resumed_and_a_finished_one_repeats_nothing(spark, stor
 
 def test_bad_series_stop_no_others_and_are_named_in_the_log(store, any_group_size):
     empty = ["E5", "E4", "E3", "E2", "E1"]
+    second_config = {"series_id": "GOOD", "config_id": 2}
     store.append_new(SERIES_CATALOG, catalog("GOOD", "DOWN"))
     waiting = landing(
         runs({"run_id": "r", "mode": "backfill"}, {"run_id": "s", "config_id": 2}),
-        config("UNLISTED", {"series_id": "DOWN", "source": "BLS"}, "GOOD", *empty, {"series_id": "GOOD", "config_id": 2}),
+        config("UNLISTED", {"series_id": "DOWN", "source": "BLS"}, "GOOD", *empty, second_config),
         *[reserve_reply(name, ("2025-09-01", "1")) for name in ("UNLISTED", "GOOD")],
         *map(reserve_reply, empty),
         bls_reply("DOWN", http_status=503),
@@ -121,9 +136,10 @@ def test_the_daily_job_writes_everything_before_it_fails(store, tmp_path):
         reserve_reply("A", ("2025-09-01", "1")),
         bls_reply("B", ("2025", "M09", "1")),
     )
+    rule_file = rules({"condition": {"type": "error_rate"}})
 
     with pytest.raises(UnhealthyRuns) as gate:
-        daily_refresh(store, waiting, str(tmp_path / "reports"), NOW, "reserve", rules({"condition": {"type": "error_rate"}}))
+        daily_refresh(store, waiting, str(tmp_path / "reports"), NOW, "reserve", rule_file)
 
     def lines(pattern: str) -> list[str]:
         return sorted(line for path in tmp_path.glob(pattern) for line in path.read_text().splitlines())

@@ -7,7 +7,7 @@ from tidegauge.operators import constraints, quality
 
 
 def test_missing_data_depends_on_the_mode():
-    waiting = runs({"run_id": "full", "mode": "backfill"}, {"run_id": "bare", "mode": "backfill"}, "some", "none", "idle")
+    waiting = runs(*[{"run_id": name, "mode": "backfill"} for name in ("full", "bare")], "some", "none", "idle")
     delivered = frame(
         "run_id string, mode string, series_id string, entry_id bigint, rows_fetched bigint",
         [
@@ -36,7 +36,8 @@ def test_at_most_five_repeated_keys_are_reported_per_batch():
 
 def test_a_series_is_stale_only_beyond_its_threshold():
     stored = observations(EDGE={"2025-07-02": None}, STALE={"2025-07-01": 1})
-    found = rows_of(quality.freshness(catalog("EDGE", "STALE", "EMPTY"), stored, TODAY), "series_id", "message", "metadata")
+    checked = quality.freshness(catalog("EDGE", "STALE", "EMPTY"), stored, TODAY)
+    found = rows_of(checked, "series_id", "message", "metadata")
     assert [(name, message, json.loads(metadata)) for name, message, metadata in found] == [
         ("EMPTY", "Series has no observations in the database.", {"frequency": "Monthly"}),
         (

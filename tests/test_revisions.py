@@ -70,8 +70,13 @@ def test_keeping_newer_figures_makes_the_order_of_merges_irrelevant():
 
 def test_a_vintage_starts_at_every_change(any_group_size):
     rows = fetched(
-        fetch(1, 0), fetch(1, 1), fetch(None, 2), *[fetch(2, 3, row_id=50)] * 2, fetch(1, 3, row_id=51),
-        fetch(None, 9, series_id="B"), fetch(5, 0, observation_date=None),
+        fetch(1, 0),
+        fetch(1, 1),
+        fetch(None, 2),
+        *[fetch(2, 3, row_id=50)] * 2,
+        fetch(1, 3, row_id=51),
+        fetch(None, 9, series_id="B"),
+        fetch(5, 0, observation_date=None),
     )
     assert rows_of(revisions.vintage_history(rows).drop("observation_date")) == [
         ("A", 1, 1, minute(0), minute(2)),
@@ -91,7 +96,8 @@ def test_figures_as_they_were_known():
 
 
 def test_revisions_run_from_the_first_value_to_the_last():
-    rows = fetched(fetch(10, 0), fetch(99, 1), fetch(4, 2), fetch(None, 3), fetch(1, 0, observation_date=day("2025-02-01")))
+    unrevised = fetch(1, 0, observation_date=day("2025-02-01"))
+    rows = fetched(fetch(10, 0), fetch(99, 1), fetch(4, 2), fetch(None, 3), unrevised)
     assert rows_of(revisions.revision_stats(rows)) == [("A", 2, 1, -3, 3, 6)]
 
 

@@ -28,7 +28,9 @@ def test_a_status_rule_fires_once_and_only_while_enabled():
         rules(watching, {**watching, "enabled": False}, {"condition": {"type": "ingestion_status"}})
     )
     alerts = operators.status_alerts(flat, log("fine", {"run_id": "bad", "status": "failed"}))
-    assert rows_of(alerts, "run_id", "rule_id", "details") == [("bad", 1, "Ingestion run completed with status: failed")]
+    assert rows_of(alerts, "run_id", "rule_id", "details") == [
+        ("bad", 1, "Ingestion run completed with status: failed")
+    ]
 
 
 def test_finding_counts_meet_thresholds_under_known_operators():

@@ -103,8 +103,8 @@ def test_health_records_are_written_before_the_gate_fails(tmp_path):
 
 
 def test_only_the_last_patch_applies_and_only_once(store):
-    failed = {"status": "failed", "error_message": "old"}
-    store.append_new(INGESTION_LOG, log("lost", "untouched", {"run_id": "broken", **failed}, {"run_id": "set", **failed}))
+    failed = [{"run_id": name, "status": "failed", "error_message": "old"} for name in ("broken", "set")]
+    store.append_new(INGESTION_LOG, log("lost", "untouched", *failed))
     patches = actions(
         *[{"kind": "findings_lost", "target_id": name} for name in ("lost", "lost", "broken", "set", "UNTOUCHED")],
         {"kind": "set_status", "target_id": "set", "status": "success"},

@@ -102,4 +102,7 @@ def test_percent_change_counts_rows_of_the_shared_grid(fill_forward, expected):
 def test_the_summary_describes_the_newest_row():
     stored = observations(A=monthly(list(range(14))), B=monthly([None]))
     summary = changes.executive_summary(stored, catalog("A", "B")).drop("title", "units")
-    assert rows_of(summary) == [("A", day("2025-02-01"), 13, 1, 1200, 11.5, 10, 7), ("B", day("2024-01-01"), *[None] * 6)]
+    assert rows_of(summary) == [
+        ("A", day("2025-02-01"), 13, 1, 1200, 11.5, 10, 7),
+        ("B", day("2024-01-01"), *[None] * 6),
+    ]

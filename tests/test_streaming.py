@@ -5,7 +5,24 @@ import itertools
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import TODAY, catalog, column_of, config, day, fetched, findings, history, landing, log, minute, observations, reserve_reply, rows_of, rules, runs
+from tests.building import (
+    TODAY,
+    catalog,
+    column_of,
+    config,
+    day,
+    fetched,
+    findings,
+    history,
+    landing,
+    log,
+    minute,
+    observations,
+    reserve_reply,
+    rows_of,
+    rules,
+    runs,
+)
 from tidegauge import schemas
 from tidegauge.store import tables
 from tidegauge.streaming.alerts import stream_cooldown, stream_digest

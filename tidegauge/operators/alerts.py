@@ -67,7 +67,7 @@ def digest_top_alerts(history: DataFrame) -> DataFrame:
 
 def newly_acknowledged(history: DataFrame, actions: DataFrame) -> DataFrame:
     """The alerts that operators' acknowledgements change, as they are afterwards."""
-    targets = actions.where("kind = 'acknowledge'").selectExpr("target_id AS alert_id")
+    targets = actions.where("kind = 'acknowledge'").selectExpr("target_id AS alert_id").distinct()
     return (
         history.where("acknowledged IS NOT TRUE")
         .join(targets, "alert_id", "semi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import moment
 from tidegauge.functions.parsing import to_code
+from tidegauge.operators.joins import join_summary
 from tidegauge.schemas import BLS, RESERVE, SOURCES
 
 REQUIRED_FIELDS = ("series_id", "title", "units", "frequency", "seasonal_adjustment", "tier")
@@ -61,7 +62,7 @@ def catalog_violations(config: DataFrame) -> DataFrame:
         .where("is_repeated")
     )
     violation = F.explode(_names_of_true(INVALID_WHEN | SUSPECT_WHEN))
-    return config.join(repeated, ["config_id", "series_id"], "left").select(
+    return join_summary(config, repeated, ["config_id", "series_id"], "left").select(
         "entry_id", violation.alias("violation"), "config_id", "series_id"
     )
 
@@ -84,8 +85,8 @@ def default_category(tier: Column) -> Column:
 
 def unseeded_series(config: DataFrame, catalog: DataFrame, created_at: datetime) -> DataFrame:
     """Catalog rows for the configured series that the catalog lacks, each from its first valid entry."""
-    absent = valid_entries(config).join(catalog, "series_id", "anti")
-    return first_entries(absent, "series_id").select(
+    absent = first_entries(valid_entries(config), "series_id").join(catalog, "series_id", "anti")
+    return absent.select(
         "series_id",
         "title",
         F.coalesce("category", default_category(F.col("tier"))).alias("category"),

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tidegauge.functions.dates import years_before
 from tidegauge.functions.measures import percent_change
 from tidegauge.operators.catalog import filter_catalog
+from tidegauge.operators.joins import join_bulky
 from tidegauge.operators.series import clip_dates, last_move, series_history
 from tidegauge.schemas import OBSERVATION_KEY
+from tidegauge.session import materialize
 
 ROLLING_MONTHS = (3, 6, 12)
 
@@ -90,21 +92,26 @@ def pct_change(
     `panels` has one row per config_id and series_id. A panel's grid is every date on which any of its series
     has a row. Gaps take the last known value unless `fill_forward` is off.
     """
-    history = series_history(observations, panels, today, years).join(panels, "series_id")
-    grids = history.groupBy("config_id").agg(F.collect_set("observation_date").alias("grid"))
-    # The grid travels as one calendar-sized array and is only unfolded after the members are spread out,
-    # so a large panel does not produce all of its rows in one task.
-    cells = (
-        history.groupBy("config_id", "series_id")
+    panels = materialize(panels.select("config_id", "series_id"))
+    histories = (
+        series_history(observations, panels, today, years)
+        .groupBy("series_id")
         .agg(F.collect_list(F.struct("observation_date", "value")).alias("known"))
-        .join(grids, "config_id")
-        .repartition("config_id", "series_id")
-        .selectExpr(
-            "config_id",
-            "series_id",
-            """inline(concat(known, transform(array_except(grid, known.observation_date),
-                day -> named_struct('observation_date', day, 'value', cast(NULL AS double)))))""",
-        )
+    )
+    # One series can be in every panel, and one panel can hold most series. So histories and grids travel as
+    # calendar-sized arrays through salted joins, and are unfolded only in the tasks that run the windows.
+    members = join_bulky(panels, histories, "series_id", spread_by="config_id")
+    grids = (
+        members.select("config_id", F.explode("known.observation_date").alias("day"))
+        .groupBy("config_id")
+        .agg(F.collect_set("day").alias("grid"))
+    )
+    gaps = """transform(array_except(grid, known.observation_date),
+        day -> struct(day AS observation_date, double(NULL) AS value))"""
+    cells = (
+        join_bulky(panels, grids, "config_id", spread_by="series_id")
+        .join(members, ["config_id", "series_id"])
+        .selectExpr("config_id", "series_id", f"inline(concat(known, {gaps}))")
     )
     in_order = Window.partitionBy("config_id", "series_id").orderBy("observation_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import month_number
 from tidegauge.operators.catalog import tracked_series, valid_entries
+from tidegauge.operators.joins import join_summary
 from tidegauge.operators.series import clip_dates, period_figures
 from tidegauge.session import materialize
 
@@ -23,7 +24,7 @@ def indicator_correlations(
     too short to qualify are left out before they are paired. The correlation is null if a side is constant.
     """
     tracked = tracked_series(config)
-    history = clip_dates(observations, since).join(tracked, "series_id", "semi")
+    history = clip_dates(observations, since).join(tracked.select("series_id").distinct(), "series_id", "semi")
     vectors = materialize(_monthly_vectors(history, since, min_months))
     pairs = _tiled_pairs(tracked.join(vectors, "series_id", "semi"), tile_side).distinct()
     return (
@@ -59,7 +60,7 @@ def _monthly_vectors(history: DataFrame, since: date, min_months: int) -> DataFr
 def _tiled_pairs(members: DataFrame, tile_side: int) -> DataFrame:
     """The pairs of each config, made tile by tile so that a large config is shared by many tasks."""
     bands = members.groupBy("config_id").agg(F.ceil(F.count("*") / tile_side).alias("bands"))
-    banded = members.join(bands, "config_id").selectExpr(
+    banded = join_summary(members, bands, ["config_id"]).selectExpr(
         "config_id", "series_id", "pmod(xxhash64(series_id), bands)", "explode(sequence(0, bands - 1))"
     )
     rows = banded.toDF("config_id", "series_a", "tile_row", "tile_column")
@@ -77,16 +78,16 @@ def alias_reconciliation(config: DataFrame, catalog: DataFrame, observations: Da
         valid_entries(config)
         .selectExpr("series_id AS alias_id", "source_series_id AS origin_id")
         .where("alias_id != origin_id")
-        .join(catalog.selectExpr("series_id AS origin_id"), "origin_id", "semi")
         .distinct()
+        .join(catalog.selectExpr("series_id AS origin_id"), "origin_id", "semi")
     )
     aliases = observations.selectExpr("series_id AS alias_id", "observation_date", "value AS alias_value")
     origins = observations.selectExpr(
         "series_id AS origin_id", "observation_date", "value AS origin_value", "true AS shared"
-    ).join(pairs, "origin_id", "semi")
+    ).join(pairs.select("origin_id").distinct(), "origin_id", "semi")
     # An origin's rows are counted once and not repeated for each of its aliases.
     origin_sizes = origins.groupBy("origin_id").agg(F.count("*").alias("origin_dates"))
-    return (
+    compared = (
         pairs.join(aliases, "alias_id")
         .join(origins, ["origin_id", "observation_date"], "left")
         .unionByName(pairs, allowMissingColumns=True)
@@ -97,14 +98,13 @@ def alias_reconciliation(config: DataFrame, catalog: DataFrame, observations: Da
             F.expr("count_if(shared AND NOT alias_value <=> origin_value) AS dates_differing"),
             F.expr("max(abs(alias_value - origin_value)) AS max_abs_diff"),
         )
-        .join(origin_sizes, "origin_id", "left")
-        .selectExpr(
-            "alias_id",
-            "origin_id",
-            "dates_both",
-            "alias_dates - dates_both AS dates_alias_only",
-            "coalesce(origin_dates, 0) - dates_both AS dates_origin_only",
-            "dates_differing",
-            "max_abs_diff",
-        )
+    )
+    return join_summary(compared, origin_sizes, ["origin_id"], "left").selectExpr(
+        "alias_id",
+        "origin_id",
+        "dates_both",
+        "alias_dates - dates_both AS dates_alias_only",
+        "coalesce(origin_dates, 0) - dates_both AS dates_origin_only",
+        "dates_differing",
+        "max_abs_diff",
     )

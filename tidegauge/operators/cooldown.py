@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.groups import Groups, group_limit
+from tidegauge.operators.groups import Groups, group_limit, sequence
+from tidegauge.operators.joins import join_summary
 from tidegauge.operators.rules import DEFAULT_COOLDOWN_HOURS
 from tidegauge.session import materialize
 
@@ -26,7 +27,7 @@ def with_cooldown_hours(alerts: DataFrame, rules: DataFrame) -> DataFrame:
     hours = rules.groupBy(F.col("name").alias("rule_name")).agg(
         F.min_by("cooldown_hours", "rule_id").alias("cooldown_hours")
     )
-    return alerts.join(hours, "rule_name", "left").fillna(DEFAULT_COOLDOWN_HOURS, ["cooldown_hours"])
+    return join_summary(alerts, hours, ["rule_name"], "left").fillna(DEFAULT_COOLDOWN_HOURS, ["cooldown_hours"])
 
 
 def last_emitted(alerts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,12 +46,11 @@ def apply_cooldown(
     candidates = alerts.withColumn("quiet_until", F.expr(f"timestamp + {_WAIT}"))
     if earlier is not None:
         is_due = f"last_emitted IS NULL OR cooldown_hours <= 0 OR timestamp >= last_emitted + {_WAIT}"
-        candidates = candidates.join(earlier, list(keys), "left").where(is_due).drop("last_emitted")
-    groups = Groups(alerts, keys, min(FOLD_LIMIT, group_limit(alerts.sparkSession)))
-    ordinary, storms = groups.split(candidates)
+        candidates = join_summary(candidates, earlier, keys, "left").where(is_due).drop("last_emitted")
+    ordinary, storms = Groups(alerts, keys, min(FOLD_LIMIT, group_limit(alerts.sparkSession))).split(candidates)
     emitted = _fold(ordinary, keys, tie_break)
     if storms is not None:
-        emitted = emitted.unionByName(_follow_pointers(storms, groups, tie_break))
+        emitted = emitted.unionByName(_follow_pointers(storms, keys, tie_break))
     return emitted.select(alerts.columns)
 
 
@@ -65,17 +65,17 @@ def _fold(candidates: DataFrame, keys: Sequence[str], tie_break: str) -> DataFra
     )
 
 
-def _follow_pointers(candidates: DataFrame, groups: Groups, tie_break: str) -> DataFrame:
+def _follow_pointers(candidates: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
     """Point each alert at the first one after its wait, and keep those reachable from a group's first."""
-    keys = groups.keys
     waits = F.col("quiet_until") > F.col("timestamp")
-    queue = materialize(groups.sequence(candidates.where(waits), ["timestamp", tie_break], "at"))
+    in_order = sequence(candidates.where(waits), keys, ["timestamp", tie_break], spread=True)
+    queue = materialize(in_order.withColumnRenamed("place", "at"))
 
     # Sort the alerts together with the ends of their waits. Those ends keep the order of their alerts, so
     # if the end of alert k comes at place p, then p - k alerts come before it.
     starts = queue.selectExpr(*keys, "at", "timestamp AS time", "true AS is_alert")
     ends = queue.selectExpr(*keys, "at", "quiet_until AS time", "false AS is_alert")
-    timeline = groups.sequence(starts.union(ends), ["time", "is_alert", "at"])
+    timeline = sequence(starts.union(ends), keys, ["time", "is_alert", "at"], spread=True)
     hops = materialize(timeline.where("NOT is_alert").selectExpr(*keys, "at", "place - at + 1 AS to"))
 
     # With each pass the hops span twice as many emitted alerts, and the known chain doubles in length.

@@ -7,6 +7,7 @@ from tidegauge.functions.arrays import computed_once
 from tidegauge.functions.dates import window_start
 from tidegauge.operators.catalog import first_entries, valid_entries
 from tidegauge.operators.groups import Groups
+from tidegauge.operators.joins import join_summary
 from tidegauge.schemas import BLS, RESERVE, SOURCES
 from tidegauge.sources.landing import Landing
 from tidegauge.sources.providers.replies import ERROR, NO_RESPONSE, QUOTA
@@ -35,7 +36,7 @@ def worklist(landing: Landing) -> DataFrame:
 def with_work_order(work: DataFrame, runs: Groups) -> DataFrame:
     """Number each run's series from 1: providers as they first appear in the config, then by entry."""
     firsts = work.groupBy("run_id", "source").agg(F.min("entry_id").alias("first_of_source"))
-    placed = runs.sequence(work.join(firsts, ["run_id", "source"]), ["first_of_source", "entry_id"])
+    placed = runs.number(join_summary(work, firsts, ["run_id", "source"]), ["first_of_source", "entry_id"])
     return placed.withColumn("work_order", F.col("place").cast("int")).drop("place", "first_of_source")
 
 
@@ -51,13 +52,13 @@ def deliveries(landing: Landing, work: DataFrame | None = None) -> DataFrame:
     work = worklist(landing) if work is None else work
     needed = {None: SOURCES, BLS: (BLS, RESERVE)}.get(landing.source, (landing.source,))
     readings = landing.readings(*needed)
+    offered = readings.withColumnRenamed("source", "used_source")
     outcome = f"coalesce(outcome, '{ERROR}')"
     dated = "transform(figures, f -> struct(f.observation_date, f.item_no, f.value))"
     is_kept = "f.observation_date >= start_date AND NOT f.observation_date <=> get(dated, i + 1).observation_date"
     kept = f"transform(filter(dated, (f, i) -> {is_kept}), f -> struct(f.observation_date, f.value))"
     return (
-        _with_fallback(work, readings)
-        .join(readings.withColumnRenamed("source", "used_source"), ["run_id", "used_source", "request_id"], "left")
+        join_summary(_with_fallback(work, readings), offered, ["run_id", "used_source", "request_id"], "left")
         .withColumn("dated", F.expr(f"sort_array({dated})"))
         .selectExpr(
             *work.columns,
@@ -74,12 +75,12 @@ def deliveries(landing: Landing, work: DataFrame | None = None) -> DataFrame:
 def _with_fallback(work: DataFrame, readings: DataFrame) -> DataFrame:
     refused = readings.where(f"source = '{BLS}' AND outcome = '{QUOTA}'")
     switches = (
-        work.join(refused, ["run_id", "source", "request_id"], "semi")
+        join_summary(work, refused, ["run_id", "source", "request_id"], "semi")
         .groupBy("run_id")
         .agg(F.min("entry_id").alias("switch_at"))
     )
     return (
-        work.join(switches, "run_id", "left")
+        join_summary(work, switches, ["run_id"], "left")
         .withColumn("fell_back", F.expr(f"coalesce(source = '{BLS}' AND entry_id >= switch_at, false)"))
         .withColumn("used_source", F.expr(f"if(fell_back, '{RESERVE}', source)"))
     )

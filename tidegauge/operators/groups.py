@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidegauge.operators.joins import KeySet
 from tidegauge.session import materialize
 
 GROUP_LIMIT_SETTING = "spark.tidegauge.maxGroupRows"
@@ -39,11 +40,34 @@ def last_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return frame.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("last")).select(*keys, "last.*")
 
 
+def sequence(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    *,
+    previous: Sequence[str] = (),
+    following: Sequence[str] = (),
+    spread: bool = False,
+) -> DataFrame:
+    """Number each group's rows from 1 as `place`, and show each row some columns of its neighbours.
+
+    A column named in `previous` arrives as previous_<name>, one in `following` as following_<name>.
+    With `spread`, each group is shared by many tasks, which costs a checkpoint and a second shuffle.
+    """
+    neighbours = {f"previous_{name}": (name, 1) for name in previous}
+    neighbours |= {f"following_{name}": (name, -1) for name in following}
+    if spread:
+        return _sequence_in_slices(frame, keys, order, neighbours)
+    window = Window.partitionBy(*keys).orderBy(*order)
+    lags = {alias: F.lag(name, back).over(window) for alias, (name, back) in neighbours.items()}
+    return frame.withColumns({"place": F.row_number().over(window).cast("bigint"), **lags})
+
+
 class Groups:
-    """Knows which groups of a table are too large for one task, and gives them a route of their own.
+    """Knows which groups of a table are too large for one task, so that they can take a route of their own.
 
     The groups are counted once, on creation. The result serves any frame derived from that table whose
-    groups are not much larger. Both routes give the same rows.
+    groups are not much larger.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None):
@@ -52,59 +76,42 @@ class Groups:
         self._hash = F.xxhash64(*keys)
         sizes = rows.groupBy(self._hash.alias("group_hash")).count()
         oversized = sizes.where(f"count > {limit or group_limit(rows.sparkSession)}").select("group_hash")
-        self._oversized = None if oversized.isEmpty() else materialize(oversized)
+        self._oversized = KeySet(materialize(oversized))
 
     def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary groups, and those of oversized groups, or None if no group is oversized."""
-        if self._oversized is None:
+        if not self._oversized.size:
             return frame, None
-        matches = self._hash == F.col("group_hash")
-        return frame.join(self._oversized, matches, "anti"), frame.join(self._oversized, matches, "semi")
-
-    def sequence(
-        self,
-        frame: DataFrame,
-        order: Order,
-        place: str = "place",
-        *,
-        previous: Sequence[str] = (),
-        following: Sequence[str] = (),
-    ) -> DataFrame:
-        """Number each group's rows from 1, and show each row some columns of its neighbours.
-
-        A column named in `previous` arrives as previous_<name>, one in `following` as following_<name>.
-        Rows that tie in `order` must be interchangeable.
-        """
-        neighbours = {f"previous_{name}": (name, 1) for name in previous}
-        neighbours |= {f"following_{name}": (name, -1) for name in following}
-        ordinary, oversized = self.split(frame)
+        return self._oversized.others(frame, self._hash), self._oversized.matching(frame, self._hash)
 
-        window = Window.partitionBy(*self.keys).orderBy(*order)
-        lags = {alias: F.lag(name, back).over(window) for alias, (name, back) in neighbours.items()}
-        result = ordinary.withColumns({place: F.row_number().over(window).cast("bigint"), **lags})
+    def number(self, frame: DataFrame, order: Order) -> DataFrame:
+        """Number each group's rows from 1 as `place`, spreading out only the groups that need it."""
+        ordinary, oversized = self.split(frame)
+        numbered = sequence(ordinary, self.keys, order)
         if oversized is None:
-            return result
-
-        joined = numbered = _number_across_tasks(oversized, self.keys, order, place)
-        for alias, (name, back) in neighbours.items():
-            shifted = numbered.select("_group", (F.col(place) + back).alias(place), F.col(name).alias(alias))
-            joined = joined.join(shifted, ["_group", place], "left")
-        return result.unionByName(joined.drop("_group"))
+            return numbered
+        return numbered.unionByName(sequence(oversized, self.keys, order, spread=True))
 
 
-def _number_across_tasks(frame: DataFrame, keys: Sequence[str], order: Order, place: str) -> DataFrame:
-    """Number rows with a global sort, which cuts a group into even slices, and the slices' running sizes."""
+def _sequence_in_slices(
+    frame: DataFrame, keys: Sequence[str], order: Order, neighbours: dict[str, tuple[str, int]]
+) -> DataFrame:
+    """Cut the groups into even slices with a global sort, then stitch the slices together at their edges."""
     # The cuts of a sort differ from one evaluation to the next, so they are fixed before they are used.
-    sliced = materialize(
-        frame.orderBy(*keys, *order).withColumns(
-            {"_group": F.struct(*keys), "_slice": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}
-        )
-    )
-    slices = sliced.groupBy("_group", "_slice").agg(F.count("*").alias("size"), F.min("_at").alias("start"))
-    rows_before = F.sum("size").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("size")
-    shifts = slices.select("_group", "_slice", (rows_before - F.col("start") + 1).alias("_shift"))
-    return (
-        sliced.join(shifts, ["_group", "_slice"])
-        .withColumn(place, F.col("_at") + F.col("_shift"))
-        .drop("_slice", "_at", "_shift")
-    )
+    marks = {"_group": F.struct(*keys), "_slice": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}
+    sliced = materialize(frame.orderBy(*keys, *order).withColumns(marks))
+
+    across = Window.partitionBy("_group").orderBy("_slice")
+    within = Window.partitionBy("_group", "_slice").orderBy("_at")
+    number = F.row_number().over(within)
+    edges = [F.count("*").alias("_size")]
+    beyond = {"_rows_before": F.sum("_size").over(across) - F.col("_size")}
+    results = {"place": F.col("_rows_before") + number}
+    for alias, (name, back) in neighbours.items():
+        edges.append((F.max_by if back > 0 else F.min_by)(name, "_at").alias(alias))
+        beyond[alias] = F.lag(alias, back).over(across)
+        is_at_edge = number == (1 if back > 0 else F.col("_size"))
+        results[alias] = F.when(is_at_edge, F.col(alias)).otherwise(F.lag(name, back).over(within))
+
+    slices = sliced.groupBy("_group", "_slice").agg(*edges).withColumns(beyond)
+    return sliced.join(slices, ["_group", "_slice"]).withColumns(results).select(*frame.columns, *results)

@@ -1,0 +1,67 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_SETTING = "spark.tidegauge.maxBroadcastKeys"
+DEFAULT_BROADCAST_LIMIT = 1_000_000
+
+# The number of tasks over which the rows of one key are spread by salting.
+SALTS = 64
+
+_MORE_PARTITIONS_THAN_ANY_JOB = 2**24
+
+
+class KeySet:
+    """The distinct values of a one-column frame, by which a large table is filtered.
+
+    The values are counted on creation. If they are few they are broadcast, and the table is not shuffled.
+    Otherwise the join is salted.
+    """
+
+    def __init__(self, values: DataFrame):
+        self.size = values.count()
+        self._values = values.toDF("_key")
+        self._limit = int(values.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+    def matching(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows whose key is in the set."""
+        return self._filter(rows, key, "semi") if self.size else rows.limit(0)
+
+    def others(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows whose key is not in the set."""
+        return self._filter(rows, key, "anti") if self.size else rows
+
+    def _filter(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
+        matches = key == F.col("_key")
+        if self.size <= self._limit:
+            return rows.join(F.broadcast(self._values), matches, how)
+        copies = self._values.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        return rows.join(copies, matches & (_salt(rows.columns) == F.col("_salt")), how)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same keys, in a way that lets adaptive execution split a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregate's result
+    does not. A coalesce that merges nothing hides its partitioning, so it gets a shuffle of its own. That
+    also shows Spark its true size, and a small one is broadcast.
+    """
+    return rows.join(summary.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB), list(keys), how)
+
+
+def join_bulky(rows: DataFrame, bulky: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join rows to a table with one large row per key.
+
+    Adaptive execution judges skew by a join's input, and here the weight is in the output. So the rows are
+    salted, and each large row is copied to just the salts that need it.
+    """
+    salted = rows.withColumn("_salt", _salt([spread_by]))
+    copies = salted.select(key, "_salt").distinct().join(bulky, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
+def _salt(columns: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))

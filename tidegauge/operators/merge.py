@@ -3,26 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.operators.joins import KeySet
 from tidegauge.schemas import OBSERVATION_KEY
+from tidegauge.session import materialize
 
 # A version of a figure. Its fields are in order of precedence, so the greatest version is the newest.
 _VERSION = "struct(load_timestamp, written_by_run, written_by_row, value)"
 
 
-def accepted_rows(fetched: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The fetched rows that may be stored: they have a date, and their series is in the catalog."""
-    return fetched.where("observation_date IS NOT NULL").join(catalog, "series_id", "semi")
+def screen(fetched: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fetched rows that may be stored, and those that may not, once each and with the `reason`.
 
-
-def rejected_rows(fetched: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The fetched rows that may not be stored, once each, with the `reason`."""
-    reason = "CASE WHEN observation_date IS NULL THEN 'null_date' WHEN known IS NULL THEN 'unknown_series' END"
-    return (
-        fetched.join(catalog.selectExpr("series_id", "true AS known"), "series_id", "left")
-        .selectExpr(*fetched.columns, f"{reason} AS reason")
-        .where("reason IS NOT NULL")
-        .distinct()
-    )
+    A row needs a date and a series that is in the catalog. Only the distinct series are looked up, so the
+    rows of a series that is fetched very often are never brought together.
+    """
+    unknown = KeySet(materialize(fetched.select("series_id").distinct().join(catalog, "series_id", "anti")))
+    dated, series_id = fetched.where("observation_date IS NOT NULL"), F.col("series_id")
+    rejected = fetched.where("observation_date IS NULL").unionByName(unknown.matching(dated, series_id))
+    reason = F.expr("if(observation_date IS NULL, 'null_date', 'unknown_series')")
+    return unknown.others(dated, series_id), rejected.distinct().withColumn("reason", reason)
 
 
 def writes_from_fetches(fetched: DataFrame) -> DataFrame:

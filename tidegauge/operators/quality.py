@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import freshness_days
@@ -11,6 +11,7 @@ from tidegauge.functions.measures import is_rapid_change, percent_change
 from tidegauge.functions.parsing import to_code
 from tidegauge.functions.text import LISTED_ITEMS, abridged_list, metadata_json
 from tidegauge.operators.groups import Groups, first_rows
+from tidegauge.operators.joins import join_summary
 from tidegauge.operators.series import last_move
 from tidegauge.schemas import BACKFILL, CRITICAL, OBSERVATION_KEY, TREASURY, WARNING
 
@@ -64,6 +65,21 @@ def duplicates(rows: DataFrame, within: Sequence[str] = (), limit: int = REPORTE
     return reported.withColumn("finding", finding).select(*within, *OBSERVATION_KEY, "finding.*", "duplicate_count")
 
 
+def stored_duplicates(observations: DataFrame) -> list[Row]:
+    """The findings of `duplicates` for a table that should have none, as at most five rows.
+
+    To spare a shuffle of every key, each series' year is reduced to a bitmap of its days. Only a series
+    with more rows than bits is looked at further.
+    """
+    day = "dayofyear(observation_date)"
+    words = [f"bit_count(bit_or(if({day} div 64 = {word}, shiftleft(1L, {day} % 64), 0)))" for word in range(6)]
+    years = observations.groupBy("series_id", F.year("observation_date")).agg(
+        F.expr(f"count(*) > {' + '.join(words)} AS repeats")
+    )
+    suspects = years.where("repeats")
+    return [] if suspects.isEmpty() else duplicates(observations.join(suspects, "series_id", "semi")).collect()
+
+
 def freshness(catalog: DataFrame, observations: DataFrame, today: date) -> DataFrame:
     """Findings for the catalog's series that have no rows, or whose newest row is too old for their frequency."""
     newest = observations.groupBy("series_id").agg(F.max("observation_date").alias("observation_date"))
@@ -95,14 +111,17 @@ def rates_out_of_range(observations: DataFrame, catalog: DataFrame) -> DataFrame
     )
 
 
-def run_findings(runs: DataFrame, stats: DataFrame, observations: DataFrame, by_run: Groups) -> DataFrame:
+def run_findings(
+    runs: DataFrame, stats: DataFrame, observations: DataFrame, repeated_keys: Sequence[Row], by_run: Groups
+) -> DataFrame:
     """All checks for all runs against the merged observations, numbered within each run as `finding_no`.
 
     `stats` are the runs' deliveries with their write statistics. The table is examined once per series,
     however many runs track that series, and each run judges freshness by the day on which it started.
+    The `repeated_keys` of `stored_duplicates` concern every run.
     """
-    moves = last_move(observations)
-    checked = _with_rapid_change(_with_freshness(stats.join(moves, "series_id", "left"), F.col("started_at")))
+    moves = join_summary(stats, last_move(observations), ["series_id"], "left")
+    checked = _with_rapid_change(_with_freshness(moves, F.col("started_at")))
     verdicts = f"stack(2, {FRESHNESS}, if(in_catalog, freshness, NULL), {RAPID_CHANGE}, rapid_change)"
     of_series = (
         checked.selectExpr("run_id", "series_id", f"{verdicts} AS (stage, finding)")
@@ -112,12 +131,11 @@ def run_findings(runs: DataFrame, stats: DataFrame, observations: DataFrame, by_
     findings = missing_data(runs, stats).withColumn("stage", F.lit(MISSING_DATA))
     findings = findings.unionByName(of_series, allowMissingColumns=True)
 
-    # A repeated key concerns every run. At most REPORTED_DUPLICATES of them are fetched.
-    for row in duplicates(observations).drop("observation_date", "duplicate_count").collect():
+    for row in repeated_keys:
         fields = {name: F.lit(value) for name, value in {**row.asDict(), "stage": DUPLICATES}.items()}
         findings = findings.unionByName(runs.select("run_id").withColumns(fields), allowMissingColumns=True)
 
-    return by_run.sequence(findings, ["stage", "entry_id", "series_id", "message"]).selectExpr(
+    return by_run.number(findings, ["stage", "entry_id", "series_id", "message"]).selectExpr(
         "run_id", "cast(place AS int) AS finding_no", "severity", "code", "series_id", "message", "metadata"
     )
 

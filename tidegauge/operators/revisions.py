@@ -1,7 +1,7 @@
 """What the fetch history says about revisions, which the stored observations overwrite.
 
 A figure can be fetched any number of times. Its copies are either reduced by aggregates before the shuffle
-or put in order through `Groups`.
+or, where they are too many for one task, put in order by many.
 """
 
 from datetime import datetime
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import moment
-from tidegauge.operators.groups import Groups
-from tidegauge.operators.merge import accepted_rows, rejected_rows
+from tidegauge.operators.groups import Groups, last_row, sequence
+from tidegauge.operators.merge import screen
 from tidegauge.schemas import OBSERVATION_KEY
 
 FETCH_ORDER = ["fetched_at", "row_id"]
@@ -23,19 +23,9 @@ def vintage_history(fetched: DataFrame) -> DataFrame:
     A vintage starts whenever a fetch differs from the one before. A withdrawn (null) value is a vintage too.
     """
     dated = fetched.where("observation_date IS NOT NULL").select(*OBSERVATION_KEY, *FETCH_ORDER, "value")
-    figures = Groups(dated, OBSERVATION_KEY)
-    changes = (
-        figures.sequence(dated, FETCH_ORDER, previous=["value"])
-        .where("place = 1 OR NOT value <=> previous_value")
-        .select(*dated.columns)
-    )
-    return figures.sequence(changes, FETCH_ORDER, following=["fetched_at"]).selectExpr(
-        *OBSERVATION_KEY,
-        "cast(place AS int) AS vintage_no",
-        "value",
-        "fetched_at AS valid_from",
-        "following_fetched_at AS valid_to",
-    )
+    ordinary, oversized = Groups(dated, OBSERVATION_KEY).split(dated)
+    vintages = _vintages(ordinary, spread=False)
+    return vintages if oversized is None else vintages.union(_vintages(oversized.distinct(), spread=True))
 
 
 def observations_as_of(fetched: DataFrame, as_of: datetime) -> DataFrame:
@@ -80,27 +70,58 @@ def upsert_batch_counts(fetched: DataFrame, observations: DataFrame, catalog: Da
 
     Nothing is merged: a batch's figure is compared with that of the batch before, or with the stored one.
     """
-    accepted = accepted_rows(fetched, catalog)
-    winners = accepted.groupBy("batch_id", *OBSERVATION_KEY).agg(
-        F.count_distinct("row_id").alias("rows"), F.max(F.struct(*FETCH_ORDER, "value"))["value"].alias("value")
-    )
+    accepted, rejected = screen(fetched, catalog)
     # With a null batch_id, the stored figure sorts before every batch.
-    stored = observations.select(*OBSERVATION_KEY, "value")
-    versions = winners.unionByName(stored, allowMissingColumns=True)
-    merged = (
-        Groups(accepted, OBSERVATION_KEY)
-        .sequence(versions, ["batch_id"], previous=["value"])
-        .where("batch_id IS NOT NULL")
+    versions = accepted.unionByName(observations.select(*OBSERVATION_KEY, "value"), allowMissingColumns=True)
+    ordinary, oversized = Groups(accepted, OBSERVATION_KEY).split(versions)
+    merged = _merge_in_turn(ordinary, spread=False)
+    if oversized is not None:
+        winners = last_row(oversized, ["batch_id", *OBSERVATION_KEY], FETCH_ORDER)
+        merged = merged.union(_merge_in_turn(winners, spread=True))
+
+    # A batch's row ids lie close together, so 64 of them are counted in the bits of one number.
+    distinct_rows = accepted.groupBy("batch_id", F.expr("shiftright(row_id, 6) AS word")).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, int(row_id & 63)))) AS rows")
     )
-    rejected = rejected_rows(fetched, catalog).selectExpr("batch_id", "1L AS rows")
     return (
-        merged.unionByName(rejected, allowMissingColumns=True)
+        merged.unionByName(distinct_rows, allowMissingColumns=True)
+        .unionByName(rejected.selectExpr("batch_id", "1 AS rows", "reason"), allowMissingColumns=True)
         .groupBy("batch_id")
         .agg(
             F.sum("rows").alias("rows_fetched"),
-            F.expr("count_if(place IS NULL) AS rows_rejected"),
-            F.expr("count_if(place = 1) AS rows_inserted"),
-            F.expr("count_if(place > 1) AS rows_updated"),
-            F.expr("count_if(place > 1 AND NOT value <=> previous_value) AS rows_revised"),
+            F.count("reason").alias("rows_rejected"),
+            F.expr("count_if(NOT updates) AS rows_inserted"),
+            F.expr("count_if(updates) AS rows_updated"),
+            F.expr("count_if(updates AND differs) AS rows_revised"),
         )
     )
+
+
+def _vintages(fetches: DataFrame, spread: bool) -> DataFrame:
+    changes = (
+        sequence(fetches, OBSERVATION_KEY, FETCH_ORDER, previous=["value"], spread=spread)
+        .where("place = 1 OR NOT value <=> previous_value")
+        .select(fetches.columns)
+    )
+    return sequence(changes, OBSERVATION_KEY, FETCH_ORDER, following=["fetched_at"], spread=spread).selectExpr(
+        *OBSERVATION_KEY,
+        "int(place) AS vintage_no",
+        "value",
+        "fetched_at AS valid_from",
+        "following_fetched_at AS valid_to",
+    )
+
+
+def _merge_in_turn(versions: DataFrame, spread: bool) -> DataFrame:
+    """For each batch's last version of a figure: whether it `updates` one, and whether it `differs` from it."""
+    order = ["batch_id", *FETCH_ORDER]
+    winners = (
+        sequence(versions, OBSERVATION_KEY, order, following=["batch_id"], spread=spread)
+        .where("NOT batch_id <=> following_batch_id")
+        .select(versions.columns)
+    )
+    return (
+        sequence(winners, OBSERVATION_KEY, order, previous=["value"], spread=spread)
+        .where("batch_id IS NOT NULL")
+        .selectExpr("batch_id", "place > 1 AS updates", "NOT value <=> previous_value AS differs")
+    )

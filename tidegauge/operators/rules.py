@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.text import LISTED_ITEMS, abridged_list, metadata_json, plain_number
 from tidegauge.operators.catalog import tracked_series
 from tidegauge.operators.groups import first_rows
+from tidegauge.operators.joins import join_summary
 from tidegauge.schemas import CRITICAL, INFO
 
 INGESTION_STATUS = "ingestion_status"
@@ -98,14 +99,14 @@ def error_rate_alerts(rules: DataFrame, log: DataFrame, config: DataFrame) -> Da
     """An alert for every run in which too large a share of its config's series was not ingested."""
     tracked = tracked_series(config)
     totals = tracked.groupBy("config_id").agg(F.count("*").alias("total_series"))
+    listed = log.selectExpr("run_id", "config_id", "explode(array_distinct(series_ingested)) AS series_id")
     ingested = (
-        log.selectExpr("run_id", "config_id", "explode(array_distinct(series_ingested)) AS series_id")
-        .join(tracked, ["config_id", "series_id"], "semi")
+        join_summary(listed, tracked, ["config_id", "series_id"], "semi")
         .groupBy("run_id")
         .agg(F.count("*").alias("ingested"))
     )
     rates = (
-        log.join(totals, "config_id")
+        join_summary(log, totals, ["config_id"])
         .join(ingested, "run_id", "left")
         .withColumn("failed_series", F.expr("total_series - coalesce(ingested, 0)"))
         .withColumn("error_rate", F.expr("failed_series / total_series"))
@@ -181,7 +182,7 @@ def _series_by_newest_date(config: DataFrame, observations: DataFrame) -> DataFr
     """Per config and newest date (null without rows): how many `series` end there, and their `first_ids`."""
     keys = ["config_id", "newest_date"]
     newest = observations.groupBy("series_id").agg(F.max("observation_date").alias("newest_date"))
-    series = tracked_series(config).join(newest, "series_id", "left")
+    series = join_summary(tracked_series(config), newest, ["series_id"], "left")
     counts = series.groupBy(*keys).count()
     return (
         first_rows(series, keys, ["series_id"], LISTED_ITEMS, "place")

@@ -14,6 +14,7 @@ from tidegauge.functions.dates import moment
 from tidegauge.functions.measures import severity_counts, severity_names
 from tidegauge.operators.catalog import tracked_series
 from tidegauge.operators.groups import Groups, first_rows
+from tidegauge.operators.joins import join_summary
 from tidegauge.operators.quality import summarize_findings
 from tidegauge.schemas import CRITICAL, SEVERITIES, WARNING
 
@@ -127,7 +128,8 @@ def triage_report(
 def findings_summary(log: DataFrame, findings: DataFrame) -> DataFrame:
     """One line per logged run that names its oldest findings, for logs and error messages."""
     summaries = summarize_findings(findings, ["finding_timestamp", "report_id"])
-    return log.select("run_id").join(summaries, "run_id", "left").fillna({"finding_count": 0, "summary": "No findings."})
+    nothing_found = {"finding_count": 0, "summary": "No findings."}
+    return log.select("run_id").join(summaries, "run_id", "left").fillna(nothing_found)
 
 
 def active_warnings(findings: DataFrame, limit: int = 50) -> DataFrame:
@@ -176,20 +178,19 @@ def ingest_reliability(log: DataFrame, config: DataFrame) -> DataFrame:
     totals = log.groupBy("config_id").agg(F.count("*").alias("runs_total"))
     later_runs = (
         Groups(log, ["config_id"])
-        .sequence(log.select("config_id", "run_timestamp"), [F.desc("run_timestamp")])
+        .number(log.select("config_id", "run_timestamp", "run_id"), _newest_runs_first())
         .groupBy("config_id", F.col("run_timestamp").alias("last_ingested_at"))
         .agg((F.min("place") - 1).alias("runs_later"))
     )
-    ingested = (
+    counts = (
         log.selectExpr("config_id", "run_timestamp", "explode(array_distinct(series_ingested)) AS series_id")
         .groupBy("config_id", "series_id")
         .agg(F.count("*").alias("runs_ingested"), F.max("run_timestamp").alias("last_ingested_at"))
-        .join(later_runs, ["config_id", "last_ingested_at"])
     )
+    ingested = join_summary(counts, later_runs, ["config_id", "last_ingested_at"])
+    series = tracked_series(config).join(ingested, ["config_id", "series_id"], "left")
     return (
-        tracked_series(config)
-        .join(ingested, ["config_id", "series_id"], "left")
-        .join(totals, "config_id", "left")
+        join_summary(series, totals, ["config_id"], "left")
         .fillna(0, ["runs_total", "runs_ingested"])
         .selectExpr(
             "config_id",

@@ -32,7 +32,7 @@ def series_history(
     """The last years of some series, given as a list of ids or as a frame with a series_id column."""
     recent = clip_dates(observations, years_before(today, years)).select(*OBSERVATION_KEY, "value")
     if isinstance(series, DataFrame):
-        return recent.join(series, "series_id", "semi")
+        return recent.join(series.select("series_id").distinct(), "series_id", "semi")
     return recent.where(F.col("series_id").isin(list(series)))
 
 

@@ -20,12 +20,11 @@ def upsert_fetched(store: Store, fetched: DataFrame, keep_newer: bool = False) -
 
     Rows without a date, or of a series that the catalog lacks, go to the `rejected_rows` table instead.
     """
-    catalog = store.read(SERIES_CATALOG)
-    writes = merge.writes_from_fetches(merge.accepted_rows(fetched, catalog))
+    accepted, rejected = merge.screen(fetched, store.read(SERIES_CATALOG))
     run_together(
         store.spark,
-        lambda: apply_writes(store, writes, keep_newer),
-        lambda: store.append_new(REJECTED_ROWS, merge.rejected_rows(fetched, catalog)),
+        lambda: apply_writes(store, merge.writes_from_fetches(accepted), keep_newer),
+        lambda: store.append_new(REJECTED_ROWS, rejected),
     )
 
 

@@ -37,7 +37,8 @@ UPSERT_OBSERVATIONS_SQL = """
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that a merge refuses, with the reason."""
     tables = Tables(spark, data_dir)
-    return merge.rejected_rows(tables.fetched_rows, tables.series_catalog)
+    _, rejected = merge.screen(tables.fetched_rows, tables.series_catalog)
+    return rejected
 
 
 REJECTED_ROWS_SQL = """

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -56,11 +57,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Submit independent jobs at once, so that small ones use the cores that large ones leave idle."""
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs at once, so that small ones use the cores that large ones leave idle."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        for future in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
-            future.result()
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import INCREMENTAL_DAYS
+from tidegauge.operators.joins import KeySet
 from tidegauge.schemas import BACKFILL, BLS, CENSUS, MODES, RESERVE, SOURCES, TREASURY
 from tidegauge.sources.providers import bls, census, replies, reserve, treasury
 from tidegauge.sources.tables import Tables
@@ -36,7 +37,8 @@ class Landing:
 
     def of_runs(self, runs: DataFrame) -> "Landing":
         """The landing of the given runs. The responses of other runs are then not parsed."""
-        return replace(self, runs=runs, responses=self.responses.join(runs, "run_id", "semi"))
+        responses = KeySet(runs.select("run_id")).matching(self.responses, F.col("run_id"))
+        return replace(self, runs=runs, responses=responses)
 
     def of_mode(self, mode: str) -> "Landing":
         """The landing of the backfills or of the incremental runs. Whatever is no backfill is incremental."""

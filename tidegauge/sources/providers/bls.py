@@ -10,7 +10,7 @@ from tidegauge.sources.providers import replies
 BODY = """struct<status: string, message: array<string>,
     Results: struct<series: array<struct<data: array<struct<year: string, period: string, value: string>>>>>>"""
 ITEMS = "get(payload.Results.series, 0).data"
-CELLS = f"concat({ITEMS}.year, {ITEMS}.period, {ITEMS}.value)"
+CELLS = f"flatten(array_compact(array(payload.message, {ITEMS}.year, {ITEMS}.period, {ITEMS}.value)))"
 
 # The provider's status for a served request, and the phrases with which it reports a spent quota.
 SERVED = "REQUEST_SUCCEEDED"

@@ -50,8 +50,7 @@ def read(
 
 def _final_tables(responses: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each request's final `data` and `discovery` response, reduced to the `lines` that hold a number."""
-    is_census = f"source = '{CENSUS}'"
-    mapped = responses.where(is_census).join(mapping.where(is_census), "request_id", "left")
+    mapped = responses.where(f"source = '{CENSUS}'").join(mapping, ["source", "request_id"], "left")
 
     date_cell = "get(row, date_at)"
     day = f"if(is_eits, {to_day(date_cell)}, {to_month(date_cell)})"

@@ -25,7 +25,8 @@ TRANSPORT_FAILURE = f"if({SUCCEEDED}, NULL, coalesce(concat('HTTP status ', http
 BODY_FAILURE = f"coalesce({TRANSPORT_FAILURE}, if(payload IS NULL, 'unreadable response body', NULL))"
 DATE_FAILURE = "if(exists(figures, f -> f.observation_date IS NULL), 'invalid observation date', NULL)"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'damage')"""
 
 
 def with_payload(responses: DataFrame, schema: str, cells: str) -> DataFrame:

@@ -58,15 +58,14 @@ def read(responses: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def _final_pages(responses: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each page's `final` attempt. A record without a date or a value is dropped; a non-number stays null."""
-    is_treasury = f"source = '{TREASURY}'"
-    mapped = responses.where(is_treasury).join(mapping.where(is_treasury), "request_id", "left")
+    mapped = responses.where(f"source = '{TREASURY}'").join(mapping, ["source", "request_id"], "left")
     figure = replies.figure("i", to_day(DATE_CELL), to_number(VALUE_CELL))
     kept = f"if({DATE_CELL} != '' AND {VALUE_CELL} != '', {figure}, NULL)"
     unmapped = f"if(date_field IS NULL, '{replies.UNMAPPED}', NULL)"
     fields = [
         f"coalesce({unmapped}, {replies.BODY_FAILURE}, {replies.DATE_FAILURE}) AS reason",
         "records",
-        "records = 0 OR page >= coalesce(try_cast(payload.meta.`total-pages` AS double), 1) AS is_last",
+        f"records = 0 OR page >= coalesce({to_number('payload.meta.`total-pages`')}, 1) AS is_last",
         "figures",
     ]
     return (

@@ -1,7 +1,5 @@
 """The input tables of a data folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge import schemas
@@ -13,10 +11,10 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def widen(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+def widen(scan: DataFrame) -> DataFrame:
     """Spread a scan over all cores if its files are too few to keep them busy. A large scan is left as is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 class Tables:
@@ -55,7 +53,7 @@ class Tables:
     @property
     def responses(self) -> DataFrame:
         """Raw provider replies. JSON compresses so well that a few files can hold a lot of parsing work."""
-        return widen(self._read("responses", schemas.RESPONSES), ["run_id", "request_id"])
+        return widen(self._read("responses", schemas.RESPONSES))
 
     @property
     def source_mapping(self) -> DataFrame:

@@ -52,4 +52,4 @@ def _read_items(spark: SparkSession, path: str, section: str, schema: str) -> Da
             F.lit(section).alias("section"), "_metadata.file_name", F.posexplode(items).alias("position", "item")
         )
     )
-    return Groups(listed, ["section"]).sequence(listed, ["file_name", "position"])
+    return Groups(listed, ["section"]).number(listed, ["file_name", "position"])

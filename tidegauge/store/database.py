@@ -68,9 +68,12 @@ class Store:
         """How many of the rows belong in each partition. These are years, months or a few buckets."""
         return dict(rows.groupBy(F.expr(table.partition)).count().collect())
 
-    def append_new(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. The rows themselves must not repeat a key."""
-        stored = self.read(table)
+    def append_new(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> None:
+        """Add the rows whose key is not stored yet. The rows themselves must not repeat a key.
+
+        If only some stored rows can share a key with them, pass those as `among` to spare the others.
+        """
+        stored = self.read(table) if among is None else among
         if stored.inputFiles():
             rows = rows.join(stored, list(table.key), "anti")
         self._write(table, rows, overwrite=False)

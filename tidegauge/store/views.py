@@ -11,9 +11,15 @@ def view_queries(database: str, today: date | None = None) -> dict[str, str]:
     day = f"DATE '{today}'" if today else "current_date()"
     return {
         "dq_report_latest_runs": f"""
+            WITH findings AS (
+                SELECT run_id, {", ".join(FINDING_COLUMNS)} FROM {database}.dq_report
+                UNION ALL
+                SELECT run_id, {", ".join("NULL" for _ in FINDING_COLUMNS)} FROM {database}.ingestion_log
+                ANTI JOIN (SELECT DISTINCT run_id FROM {database}.dq_report) USING (run_id)
+            )
             SELECT run_id, run_timestamp, mode, status AS run_status, total_rows_fetched,
                    total_rows_inserted, duration_seconds, {", ".join(FINDING_COLUMNS)}
-            FROM {database}.ingestion_log LEFT JOIN {database}.dq_report USING (run_id)
+            FROM {database}.ingestion_log JOIN findings USING (run_id)
         """,
         "dq_report_summary_by_run": f"""
             WITH counts AS (
