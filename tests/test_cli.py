@@ -73,6 +73,12 @@ def test_alerts_are_acknowledged_digested_and_moved(spark, run, tmp_path):
     assert column_of(Store(spark, str(tmp_path / "second")).read(tables.ALERT_HISTORY), "alert_id") == ["a001"]
 
 
+def test_a_stream_catches_up_and_stops(run, store, tmp_path):
+    write_tables(tmp_path, fetched_rows=building.fetched({"value": 3}))
+    assert run("stream", "latest-values", "--data", tmp_path, "--checkpoint", tmp_path / "progress")[0] == 0
+    assert column_of(store.read(tables.LATEST_VALUES), "value") == [3]
+
+
 def test_an_unknown_mode_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("ingest", "--data", "anywhere", "--mode", "weekly")

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from tests.building import NOW, column_of, day, frame, history, rows_of, runs
 from tidegauge import schemas
-from tidegauge.operators.catalog import valid_entries
+from tidegauge.operators.catalog import catalog_violations, valid_entries
 from tidegauge.operators.rules import flatten_rules
 from tidegauge.plans.alerting import export_alerts
 from tidegauge.plans.maintenance import export_table
@@ -101,3 +102,10 @@ def test_yaml_rules_keep_their_nested_conditions(spark, tmp_path):
         (1, "broke", True, ["failed"], None, 1),
         (2, "noisy", False, None, 3, 24),
     ]
+
+
+def test_the_example_files_are_usable(spark):
+    examples = Path(__file__).parents[1] / "examples"
+    entries = read_series_config(spark, str(examples / "1-headlines.yaml"))
+    assert (entries.count(), catalog_violations(entries).count()) == (2, 0)
+    assert len(set(column_of(flatten_rules(read_alert_rules(spark, str(examples / "rules.yaml"))), "rule_type"))) == 5

@@ -62,6 +62,11 @@ def test_a_rolling_span_is_clamped_to_the_end_of_a_shorter_month():
     assert in_date_order(changes.rolling_avg(stored), "rolling_3m_avg") == [100, 50.5, 2, None]
 
 
+def test_averages_reach_back_into_the_decade_before():
+    stored = observations(A={"2018-12-31": 100, "2019-01-01": 1, "2020-01-01": 3})
+    assert in_date_order(changes.rolling_avg(stored), "rolling_12m_avg") == [100, 50.5, 2]
+
+
 def test_a_huge_value_leaves_no_trace_in_later_averages():
     averages = changes.rolling_avg(observations(A=monthly([1e18] + [0.25] * 14)))
     assert in_date_order(averages, "rolling_12m_avg")[13:] == [0.25, 0.25]

@@ -39,6 +39,8 @@ def test_a_new_catalog_adopts_the_stored_files(spark, tmp_path):
     folder = str(tmp_path / "the team's store")
     Store(spark, folder).append_new(OBSERVATIONS, observations(A={"1999-01-01": 1, "2025-01-01": 2}))
     assert column_of(Store(spark, folder, database="reopened").read(OBSERVATIONS), "value") == [1, 2]
+    with pytest.raises(ValueError, match="another folder"):
+        Store(spark, str(tmp_path / "elsewhere"), database="reopened")
 
 
 def test_a_failed_rewrite_leaves_the_table_as_it_was(store):

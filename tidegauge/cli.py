@@ -30,6 +30,10 @@ from tidegauge.store.tables import (
     REJECTED_ROWS,
     SERIES_CATALOG,
 )
+from tidegauge.streaming.alerts import stream_cooldown, stream_digest
+from tidegauge.streaming.health import stream_run_health
+from tidegauge.streaming.observations import stream_latest_values, stream_runs, stream_upsert
+from tidegauge.streaming.runner import Progress, file_stream
 
 TABLES_BY_NAME = {table.name: table for table in CORE_TABLES}
 
@@ -140,6 +144,30 @@ class Commands:
         setup.setup_store(self.store, self.options.now and self.now.date())
         self._show(self.store.sql(self.options.query, self.options.args))
 
+    def stream(self) -> None:
+        """Follow the files that land in the folders of input tables, and keep a stored table current."""
+        options, inputs = self.options, self._inputs()
+
+        def follow(name: str, schema: str) -> DataFrame:
+            return file_stream(self.spark, inputs.path(name), schema, options.files_per_batch, options.format)
+
+        target = (self.store, Progress(options.checkpoint, options.interval))
+        match options.job:
+            case "runs":
+                query = stream_runs(follow("run_requests", schemas.RUN_REQUESTS), self._landing, *target)
+            case "upsert":
+                query = stream_upsert(follow("fetched_rows", schemas.FETCHED_ROWS), *target)
+            case "latest-values":
+                query = stream_latest_values(follow("fetched_rows", schemas.FETCHED_ROWS), *target)
+            case "cooldown":
+                query = stream_cooldown(follow("alert_history", schemas.ALERT_HISTORY), self._rules(), *target)
+            case "digest":
+                query = stream_digest(follow("alert_history", schemas.ALERT_HISTORY), *target)
+            case "run-health":
+                log, findings = follow("ingestion_log", schemas.INGESTION_LOG), follow("dq_report", schemas.DQ_REPORT)
+                query = stream_run_health(log, findings, *target)
+        query.awaitTermination()
+
     def _inputs(self) -> Tables:
         return Tables(self.spark, self.options.data, self.options.format)
 
@@ -220,6 +248,11 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(Commands.sql)
     option("query")
     option("args", nargs="*", help="values for the query's ? markers")
+    option = command(Commands.stream, data, config, rules)
+    option("job", choices=["runs", "upsert", "latest-values", "cooldown", "digest", "run-health"])
+    option("--checkpoint", required=True, help="folder in which this stream saves its progress")
+    option("--interval", help="keep running with batches this far apart, e.g. '1 minute'; else catch up and stop")
+    option("--files-per-batch", type=int)
     return parser
 
 

@@ -3,7 +3,7 @@
 These functions take and return SQL text, because they are mostly used inside SQL lambdas over arrays.
 """
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase
 
 # Spark's casts also accept text like '1d', 'NaN' or '2025-1-1 noon', so the form is checked first.
 DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
@@ -12,6 +12,9 @@ DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Period codes of labour statistics: months, quarters and the year. M13, an annual average, is no period.
 PERIOD = r"^(M(0?[1-9]|1[0-2])|Q0?[1-4]|A01)\z"
 
+# The letters whose capital is one ASCII letter: a to z, the dotless i and the long s.
+SMALL_LETTERS = ascii_lowercase + "ıſ"
+
 
 def to_number(text: str) -> str:
     """A finite decimal with optional sign, point, exponent and surrounding spaces."""
@@ -42,8 +45,8 @@ def period_to_date(year: str, code: str) -> str:
 
 
 def to_code(text: str) -> str:
-    """Text with a to z in capitals, to be compared with an ASCII code such as a provider's name.
+    """Text in capitals, as far as that matters for a comparison with an ASCII code like a provider's name.
 
     Spark's `upper` would do too, but its first use costs every executor seconds of loading Unicode tables.
     """
-    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"translate({text}, '{SMALL_LETTERS}', '{SMALL_LETTERS.upper()}')"

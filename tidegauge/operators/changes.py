@@ -16,8 +16,12 @@ from tidegauge.session import materialize
 ROLLING_MONTHS = (3, 6, 12)
 
 # The SQL expressions below also define the store's views. Only SQL can state a frame in calendar months.
+# Averages cost rows times frame width, so a long series is split by decade. The last year of a decade is
+# also lent to the next, whose frames reach back into it.
+DECADES = "explode(sequence(year(observation_date) div 10, (year(observation_date) + 1) div 10)) AS decade"
+IN_OWN_DECADE = "decade = year(observation_date) div 10"
 ROLLING_AVERAGES = [
-    f"""avg(value) OVER (PARTITION BY series_id ORDER BY observation_date
+    f"""avg(value) OVER (PARTITION BY series_id, decade ORDER BY observation_date
         RANGE BETWEEN INTERVAL {months} MONTH PRECEDING AND CURRENT ROW) AS rolling_{months}m_avg"""
     for months in ROLLING_MONTHS
 ]
@@ -30,7 +34,12 @@ YEAR_AGO_VALUE = """max(value) OVER (PARTITION BY series_id, month(observation_d
 
 def rolling_avg(observations: DataFrame) -> DataFrame:
     """Every observation with the means of its last 3, 6 and 12 calendar months, both ends included."""
-    return observations.selectExpr(*OBSERVATION_KEY, "value", *ROLLING_AVERAGES)
+    return (
+        observations.selectExpr(*OBSERVATION_KEY, "value", DECADES)
+        .selectExpr("*", *ROLLING_AVERAGES)
+        .where(IN_OWN_DECADE)
+        .drop("decade")
+    )
 
 
 def yoy_change(observations: DataFrame) -> DataFrame:

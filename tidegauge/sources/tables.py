@@ -85,8 +85,12 @@ class Tables:
         """Acknowledgements and status corrections that wait to be applied."""
         return self._read("operator_actions", schemas.OPERATOR_ACTIONS)
 
+    def path(self, name: str) -> str:
+        """The file or folder of one table."""
+        return f"{self.folder}/{name}.{self.file_format}"
+
     def _read(self, name: str, schema: str, optional: bool = False) -> DataFrame:
-        path = f"{self.folder}/{name}.{self.file_format}"
+        path = self.path(name)
         if optional and not path_exists(self.spark, path):
             return empty_frame(self.spark, schema)
         return self.spark.read.load(path, self.file_format, schema, mode="FAILFAST")

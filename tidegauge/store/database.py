@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Iterable
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ class Store:
         self.database = database or f"tidegauge_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         self._ready: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{path}}", path=self.location)
+        if database and unquote(spark.catalog.getDatabase(database).locationUri) != unquote(self.location):
+            raise ValueError(f"The database {database} already stands for another folder.")
 
     def ensure(self, table: Table) -> str:
         """Create the table, or adopt the files that an earlier session wrote, and return its full name."""

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tidegauge.operators.changes import ROLLING_AVERAGES, YEAR_AGO_VALUE
+from tidegauge.operators.changes import DECADES, IN_OWN_DECADE, ROLLING_AVERAGES, YEAR_AGO_VALUE
 from tidegauge.operators.runs import FINDING_COLUMNS, TREND_DAYS
 
 
@@ -45,7 +45,8 @@ def view_queries(database: str, today: date | None = None) -> dict[str, str]:
             WHERE prior != 0
         """,
         "view_rolling_avg": f"""
-            SELECT series_id, observation_date, value, {", ".join(ROLLING_AVERAGES)}
-            FROM {database}.observations
+            WITH split AS (SELECT series_id, observation_date, value, {DECADES} FROM {database}.observations),
+                 averaged AS (SELECT *, {", ".join(ROLLING_AVERAGES)} FROM split)
+            SELECT * EXCEPT (decade) FROM averaged WHERE {IN_OWN_DECADE}
         """,
     }
