@@ -68,8 +68,10 @@ class Commands:
 
     def daily(self) -> None:
         """Seed, ingest all waiting runs, write health reports, raise alerts and apply the health gate."""
-        options = self.options
-        refresh = daily_refresh(self.store, self._landing(), options.reports, self.now, options.source, self._rules())
+        options, landing = self.options, self._landing()
+        if options.mode:
+            landing = landing.of_mode(options.mode)
+        refresh = daily_refresh(self.store, landing, options.reports, self.now, options.source, self._rules())
         print(f"All runs passed. Reports are in {refresh.report_folder}")
 
     def upsert(self) -> None:
@@ -218,6 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--mode", choices=schemas.MODES, default=schemas.INCREMENTAL)
     option = command(Commands.daily, data, config, rules)
     option("--reports", required=True, help="folder for the run ids and health records")
+    option("--mode", choices=schemas.MODES, help="refresh only the runs of this mode")
     option("--source", default=ALL_SOURCES, help="refresh only this provider's series")
     command(Commands.upsert, data)
     option = command(Commands.summary)

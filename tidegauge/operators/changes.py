@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.dates import years_before
 from tidegauge.functions.measures import percent_change
 from tidegauge.operators.catalog import filter_catalog
-from tidegauge.operators.joins import join_bulky
+from tidegauge.operators.joins import join_bulky, spread_before_growth
 from tidegauge.operators.series import clip_dates, last_move, series_history
 from tidegauge.schemas import OBSERVATION_KEY
 from tidegauge.session import materialize
@@ -118,9 +118,9 @@ def pct_change(
     gaps = """transform(array_except(grid, known.observation_date),
         day -> struct(day AS observation_date, double(NULL) AS value))"""
     cells = (
-        join_bulky(panels, grids, "config_id", spread_by="series_id")
-        .join(members, ["config_id", "series_id"])
-        .selectExpr("config_id", "series_id", f"inline(concat(known, {gaps}))")
+        spread_before_growth(join_bulky(panels, grids, "config_id", spread_by="series_id"), *panels.columns)
+        .join(spread_before_growth(members, *panels.columns), panels.columns)
+        .selectExpr(*panels.columns, f"inline(concat(known, {gaps}))")
     )
     in_order = Window.partitionBy("config_id", "series_id").orderBy("observation_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

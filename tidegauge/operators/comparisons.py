@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import month_number
 from tidegauge.operators.catalog import tracked_series, valid_entries
-from tidegauge.operators.joins import join_summary
+from tidegauge.operators.joins import forget_partitioning, join_summary, spread_before_growth
 from tidegauge.operators.series import clip_dates, period_figures
 from tidegauge.session import materialize
 
@@ -27,9 +27,13 @@ def indicator_correlations(
     history = clip_dates(observations, since).join(tracked.select("series_id").distinct(), "series_id", "semi")
     vectors = materialize(_monthly_vectors(history, since, min_months))
     pairs = _tiled_pairs(tracked.join(vectors, "series_id", "semi"), tile_side).distinct()
-    return (
-        pairs.join(vectors.toDF("series_a", "a"), "series_a")
+    sides = (
+        spread_before_growth(pairs)
+        .join(vectors.toDF("series_a", "a"), "series_a")
         .join(vectors.toDF("series_b", "b"), "series_b")
+    )
+    return (
+        forget_partitioning(sides)
         .select("series_a", "series_b", F.inline(F.arrays_zip("a", "b")))
         .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy("series_a", "series_b")

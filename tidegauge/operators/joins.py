@@ -42,14 +42,21 @@ class KeySet:
         return rows.join(copies, matches & (_salt(rows.columns) == F.col("_salt")), how)
 
 
+def forget_partitioning(frame: DataFrame) -> DataFrame:
+    """The same partitions, but Spark no longer plans on how they are keyed. It is a coalesce that merges nothing.
+
+    Adaptive execution splits a join's hot key only if both sides come straight from a shuffle, and no later
+    step counts on the join's partitioning.
+    """
+    return frame.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate by the same keys, in a way that lets adaptive execution split a hot key.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregate's result
-    does not. A coalesce that merges nothing hides its partitioning, so it gets a shuffle of its own. That
-    also shows Spark its true size, and a small one is broadcast.
+    The aggregate gets a shuffle of its own. That also shows Spark its true size, and a small one is broadcast.
     """
-    return rows.join(summary.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB), list(keys), how)
+    return rows.join(forget_partitioning(summary), list(keys), how)
 
 
 def join_bulky(rows: DataFrame, bulky: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -63,5 +70,10 @@ def join_bulky(rows: DataFrame, bulky: DataFrame, key: str, spread_by: str) -> D
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
+def spread_before_growth(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply. Left to itself, Spark would pack such small rows into few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _salt(columns: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))

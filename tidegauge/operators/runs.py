@@ -14,7 +14,7 @@ from tidegauge.functions.dates import moment
 from tidegauge.functions.measures import severity_counts, severity_names
 from tidegauge.operators.catalog import tracked_series
 from tidegauge.operators.groups import Groups, first_rows
-from tidegauge.operators.joins import join_summary
+from tidegauge.operators.joins import KeySet, join_summary
 from tidegauge.operators.quality import summarize_findings
 from tidegauge.schemas import CRITICAL, SEVERITIES, WARNING
 
@@ -115,7 +115,8 @@ def triage_report(
     The counts cover all of a run's findings. A run with nothing to list has one row with finding_no 0.
     """
     if run_ids is not None:
-        log, findings = log.join(run_ids, "run_id", "semi"), findings.join(run_ids, "run_id", "semi")
+        chosen = KeySet(run_ids.select("run_id"))
+        log, findings = chosen.matching(log, F.col("run_id")), chosen.matching(findings, F.col("run_id"))
     details = [name for name in FINDING_COLUMNS if name != "finding_timestamp"]
     return (
         with_finding_counts(log, findings)

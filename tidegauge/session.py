@@ -38,11 +38,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach and none takes with it when lost."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if configured and not current.startswith(full_path(spark, configured)):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tidegauge-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidegauge-"))
     return context.getCheckpointDir()
 
 

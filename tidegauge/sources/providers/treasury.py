@@ -41,8 +41,8 @@ def pages(responses: DataFrame, mapping: DataFrame) -> DataFrame:
 def read(responses: DataFrame, mapping: DataFrame) -> DataFrame:
     """The readings of TREASURY requests.
 
-    Nothing limits a request's pages, so its reading keeps only the last figure of each date. `row_count`
-    still counts them all, and `pages` has them all.
+    A request's pages hold the history of one series. Its reading keeps only the last figure of each date, so
+    the calendar bounds its size. `row_count` still counts them all, and `pages` has them all.
     """
     request = [*replies.REQUEST_KEY, "reason"]
     requests = (

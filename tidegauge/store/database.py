@@ -36,14 +36,13 @@ class Store:
         """Create the table, or adopt the files that an earlier session wrote, and return its full name."""
         name = f"{self.database}.{table.name}"
         if name not in self._ready:
-            path = f"{self.location}/{table.name}"
             partitioning = f"PARTITIONED BY ({PARTITION} int)" if table.partition else ""
             self.spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet
                 OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {{path}}""",
-                path=path,
+                path=self._folder(table),
             )
-            if table.partition and path_exists(self.spark, path):
+            if table.partition and self._was_written(table):
                 self.spark.catalog.recoverPartitions(name)
             self._ready.add(name)
         return name
@@ -76,9 +75,8 @@ class Store:
 
         If only some stored rows can share a key with them, pass those as `among` to spare the others.
         """
-        stored = self.read(table) if among is None else among
-        if stored.inputFiles():
-            rows = rows.join(stored, list(table.key), "anti")
+        if self._was_written(table):
+            rows = rows.join(self.read(table) if among is None else among, list(table.key), "anti")
         self._write(table, rows, overwrite=False)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -103,6 +101,12 @@ class Store:
         target = f"{self.ensure(table)} PARTITION ({PARTITION} = {partition})"
         self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{nothing}}", nothing=nothing)
 
+    def _folder(self, table: Table) -> str:
+        return f"{self.location}/{table.name}"
+
+    def _was_written(self, table: Table) -> bool:
+        return path_exists(self.spark, self._folder(table))
+
     def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         """Write evenly sized files that are sorted by key, so that scans can skip by their statistics."""
         rows = table.conform(rows)
