@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tidegauge.operators.groups import GROUP_LIMIT_SETTING
 from tidegauge.session import CHECKPOINT_SETTING, build_session
+from tidegauge.skew.groups import GROUP_LIMIT_SETTING
 from tidegauge.store import Store
 
 
@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
             # No result may depend on the session's zone, so the tests use one with daylight saving time.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
-            # Many tiny queries run fastest with small memory pages and the quick compiler.
+            # Many tiny queries run fastest with few tasks, small memory pages and the quick compiler.
+            "spark.default.parallelism": "2",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",

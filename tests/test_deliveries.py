@@ -16,8 +16,7 @@ from tests.building import (
     rows_of,
     runs,
 )
-from tidegauge.operators.deliveries import delivered_figures, deliveries, with_work_order, with_write_stats, worklist
-from tidegauge.operators.groups import Groups
+from tidegauge.operators.deliveries import delivered_figures, deliveries, with_write_stats, worklist
 
 
 def of_bls(series_id: str, **fields) -> dict:
@@ -32,8 +31,7 @@ def test_work_is_ordered_by_provider_and_then_by_entry(any_group_size):
         of_bls("A"),
         {"series_id": "OTHER", "config_id": 2},
     )
-    work = worklist(landing(runs("r", {"run_id": "idle", "config_id": 3}), entries))
-    ordered = with_work_order(work, Groups(work, ["run_id"]))
+    ordered = worklist(landing(runs("r", {"run_id": "idle", "config_id": 3}), entries), ordered=True)
     assert rows_of(ordered, "work_order", "series_id", "source", "request_id") == [
         (1, "Z_BLS", "BLS", "Z"),
         (2, "A", "BLS", "A"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
-from tidegauge.operators.groups import Groups, first_rows, last_row, sequence
+from tidegauge.skew.groups import Groups, first_rows, last_row, sequence
 
 
 @pytest.mark.parametrize("spread", [False, True])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import column_of, frame, plan_of, rows_of
-from tidegauge.operators.joins import BROADCAST_LIMIT_SETTING, KeySet, join_bulky, join_summary
+from tidegauge.skew.joins import BROADCAST_LIMIT_SETTING, KeySet, join_bulky, join_summary
 
 
 @pytest.fixture

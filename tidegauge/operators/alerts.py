@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import moment
 from tidegauge.functions.measures import severity_counts
-from tidegauge.operators.groups import first_rows
 from tidegauge.schemas import CRITICAL, INFO, WARNING
+from tidegauge.skew.groups import first_rows
 
 DIGEST_KEY = ["config_id", "digest_date"]
 
@@ -46,9 +46,10 @@ def alert_summary(history: DataFrame, now: datetime, days: int = 7) -> DataFrame
     )
 
 
-def digest_counts(history: DataFrame) -> DataFrame:
+def digest_counts(history: DataFrame, *further_keys: str) -> DataFrame:
     """Per config and day with alerts: their numbers by severity and in total. Works on a stream too."""
-    return history.groupBy("config_id", _digest_date()).agg(*severity_counts(), F.count("*").alias("total_count"))
+    days = history.groupBy("config_id", _digest_date(), *further_keys)
+    return days.agg(*severity_counts(), F.count("*").alias("total_count"))
 
 
 def digest_top_alerts(history: DataFrame) -> DataFrame:

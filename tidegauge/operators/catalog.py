@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import moment
 from tidegauge.functions.parsing import to_code
-from tidegauge.operators.joins import join_summary
 from tidegauge.schemas import BLS, RESERVE, SOURCES
+from tidegauge.skew.joins import join_summary
 
 REQUIRED_FIELDS = ("series_id", "title", "units", "frequency", "seasonal_adjustment", "tier")
 COMPARED_FIELDS = ("title", "units", "frequency", "seasonal_adjustment", "tier", "source")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tidegauge.functions.dates import years_before
 from tidegauge.functions.measures import percent_change
 from tidegauge.operators.catalog import filter_catalog
-from tidegauge.operators.joins import join_bulky, spread_before_growth
 from tidegauge.operators.series import clip_dates, last_move, series_history
 from tidegauge.schemas import OBSERVATION_KEY
 from tidegauge.session import materialize
+from tidegauge.skew.joins import join_bulky, spread_before_growth
 
 ROLLING_MONTHS = (3, 6, 12)
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import month_number
 from tidegauge.operators.catalog import tracked_series, valid_entries
-from tidegauge.operators.joins import forget_partitioning, join_summary, spread_before_growth
 from tidegauge.operators.series import clip_dates, period_figures
 from tidegauge.session import materialize
+from tidegauge.skew.joins import forget_partitioning, join_summary, spread_before_growth
 
 # About this many series of a config form one side of a tile of its correlation matrix.
 TILE_SIDE = 64

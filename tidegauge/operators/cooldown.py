@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.groups import Groups, group_limit, sequence
-from tidegauge.operators.joins import join_summary
 from tidegauge.operators.rules import DEFAULT_COOLDOWN_HOURS
 from tidegauge.session import materialize
+from tidegauge.skew.groups import Groups, group_limit, sequence
+from tidegauge.skew.joins import join_summary
 
 # The most alerts that are gathered in one row to be folded.
 FOLD_LIMIT = 10_000

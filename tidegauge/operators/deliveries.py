@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from tidegauge.functions.arrays import computed_once
 from tidegauge.functions.dates import window_start
 from tidegauge.operators.catalog import first_entries, valid_entries
-from tidegauge.operators.groups import Groups
-from tidegauge.operators.joins import join_summary
 from tidegauge.schemas import BLS, RESERVE, SOURCES
+from tidegauge.skew.groups import Groups
+from tidegauge.skew.joins import join_summary
 from tidegauge.sources.landing import Landing
 from tidegauge.sources.providers.replies import ERROR, NO_RESPONSE, QUOTA
 
 SOFT_FAILURE = "soft_failure"
 
 
-def worklist(landing: Landing) -> DataFrame:
+def worklist(landing: Landing, ordered: bool = False) -> DataFrame:
     """One row per run and configured series: from which provider, under which id and from which date.
 
-    Of a series that a config lists twice, the first valid entry counts.
+    Of a series that a config lists twice, the first valid entry counts. With `ordered`, the series also get
+    their `work_order`, which is worked out once per config.
     """
     entries = valid_entries(landing.config).selectExpr(
         "config_id",
@@ -30,26 +31,27 @@ def worklist(landing: Landing) -> DataFrame:
     planned = first_entries(entries, "config_id", "series_id")
     if landing.source is not None:
         planned = planned.where(F.col("source") == landing.source)
+    if ordered:
+        planned = with_work_order(planned, Groups(landing.config, ["config_id"]))
     return landing.runs.withColumn("start_date", window_start(landing.incremental_days)).join(planned, "config_id")
 
 
-def with_work_order(work: DataFrame, runs: Groups) -> DataFrame:
-    """Number each run's series from 1: providers as they first appear in the config, then by entry."""
-    firsts = work.groupBy("run_id", "source").agg(F.min("entry_id").alias("first_of_source"))
-    placed = runs.number(join_summary(work, firsts, ["run_id", "source"]), ["first_of_source", "entry_id"])
+def with_work_order(work: DataFrame, groups: Groups) -> DataFrame:
+    """Number the series of each run or config from 1: providers as they first appear, then by entry."""
+    provider = [*groups.keys, "source"]
+    firsts = work.groupBy(provider).agg(F.min("entry_id").alias("first_of_source"))
+    placed = groups.number(join_summary(work, firsts, provider), ["first_of_source", "entry_id"])
     return placed.withColumn("work_order", F.col("place").cast("int")).drop("place", "first_of_source")
 
 
-def deliveries(landing: Landing, work: DataFrame | None = None) -> DataFrame:
+def deliveries(landing: Landing, ordered: bool = False) -> DataFrame:
     """The worklist with what each series got: `used_source`, `outcome`, `reason`, `figures`, `rows_fetched`.
 
     Once the BLS quota runs out in a run, that series and all later BLS series use RESERVE under the same id.
     An error after that switch is only a soft failure. Figures are clipped to the run's window and have one
     value per date, the last that the provider sent, so the calendar bounds the size of a row.
-
-    Pass `work` to start from a worklist that has further columns.
     """
-    work = worklist(landing) if work is None else work
+    work = worklist(landing, ordered)
     needed = {None: SOURCES, BLS: (BLS, RESERVE)}.get(landing.source, (landing.source,))
     readings = landing.readings(*needed)
     offered = readings.withColumnRenamed("source", "used_source")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.joins import KeySet
 from tidegauge.schemas import OBSERVATION_KEY
 from tidegauge.session import materialize
+from tidegauge.skew.joins import KeySet
 
 # A version of a figure. Its fields are in order of precedence, so the greatest version is the newest.
 _VERSION = "struct(load_timestamp, written_by_run, written_by_row, value)"

@@ -10,10 +10,10 @@ from tidegauge.functions.dates import freshness_days
 from tidegauge.functions.measures import is_rapid_change, percent_change
 from tidegauge.functions.parsing import to_code
 from tidegauge.functions.text import LISTED_ITEMS, abridged_list, metadata_json
-from tidegauge.operators.groups import Groups, first_rows
-from tidegauge.operators.joins import join_summary
 from tidegauge.operators.series import last_move
 from tidegauge.schemas import BACKFILL, CRITICAL, OBSERVATION_KEY, TREASURY, WARNING
+from tidegauge.skew.groups import Groups, first_rows
+from tidegauge.skew.joins import join_summary
 
 REPORTED_DUPLICATES = 5
 
@@ -34,7 +34,7 @@ MISSING_DATA, DUPLICATES, FRESHNESS, RAPID_CHANGE = range(4)
 def missing_data(runs: DataFrame, delivered: DataFrame) -> DataFrame:
     """Findings for each series that a backfill left empty, and each other run that fetched nothing at all."""
     is_backfill = F.col("mode") == BACKFILL
-    # A run takes part with a row of its own, so that it is judged even if it has no series.
+    # A run takes part with a row of its own, so that it is checked even if it has no series.
     whole_runs = runs.where(~is_backfill).selectExpr("run_id", "mode", "0L AS rows_fetched")
     finding = F.when(is_backfill, _finding("missing_series_data", mode="mode", rows_fetched="fetched"))
     finding = finding.otherwise(_finding("incremental_no_new_rows", mode="mode", total_fetched="fetched"))
@@ -117,7 +117,7 @@ def run_findings(
     """All checks for all runs against the merged observations, numbered within each run as `finding_no`.
 
     `stats` are the runs' deliveries with their write statistics. The table is examined once per series,
-    however many runs track that series, and each run judges freshness by the day on which it started.
+    however many runs track that series, and each run measures freshness from the day on which it started.
     The `repeated_keys` of `stored_duplicates` concern every run.
     """
     moves = join_summary(stats, last_move(observations), ["series_id"], "left")

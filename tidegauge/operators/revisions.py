@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import moment
-from tidegauge.operators.groups import Groups, last_row, sequence
 from tidegauge.operators.merge import screen
 from tidegauge.schemas import OBSERVATION_KEY
+from tidegauge.skew.groups import Groups, last_row, sequence
 
 FETCH_ORDER = ["fetched_at", "row_id"]
 

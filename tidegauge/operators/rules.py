@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.text import LISTED_ITEMS, abridged_list, metadata_json, plain_number
 from tidegauge.operators.catalog import tracked_series
-from tidegauge.operators.groups import first_rows
-from tidegauge.operators.joins import join_summary
 from tidegauge.schemas import CRITICAL, INFO
+from tidegauge.skew.groups import first_rows
+from tidegauge.skew.joins import join_summary
 
 INGESTION_STATUS = "ingestion_status"
 DQ_COUNT = "dq_count"

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tidegauge.functions.dates import moment
 from tidegauge.functions.measures import severity_counts, severity_names
 from tidegauge.operators.catalog import tracked_series
-from tidegauge.operators.groups import Groups, first_rows
-from tidegauge.operators.joins import KeySet, join_summary
 from tidegauge.operators.quality import summarize_findings
 from tidegauge.schemas import CRITICAL, SEVERITIES, WARNING
+from tidegauge.skew.groups import Groups, first_rows
+from tidegauge.skew.joins import KeySet, join_summary
 
 LATEST = "latest"
 ALL_SEVERITIES = "all"

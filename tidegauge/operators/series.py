@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import years_before
 from tidegauge.operators.catalog import filter_catalog
-from tidegauge.operators.groups import first_rows
 from tidegauge.schemas import OBSERVATION_KEY
+from tidegauge.skew.groups import first_rows
 
 
 def clip_dates(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.operators import deliveries
-from tidegauge.operators.groups import Groups
 from tidegauge.queries.catalog import VALID_ENTRIES
 from tidegauge.queries.providers import PROVIDER_STEPS
 from tidegauge.queries.snapshot import landing_of
@@ -13,7 +12,7 @@ from tidegauge.sources.tables import Tables
 
 def ingest_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's series with their provider, request id, start date and order of work."""
-    work = _ordered_worklist(landing_of(spark, data_dir))
+    work = deliveries.worklist(landing_of(spark, data_dir), ordered=True)
     return work.select("run_id", "series_id", "entry_id", "source", "request_id", "start_date", "work_order")
 
 
@@ -91,8 +90,7 @@ RUN_OBSERVATIONS_SQL = f"WITH {DELIVERY_STEPS} SELECT * FROM run_rows"
 def run_series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each run fetched and could write for each of its series, and which series failed."""
     tables = Tables(spark, data_dir)
-    landing = Landing.from_tables(tables)
-    delivered = deliveries.deliveries(landing, _ordered_worklist(landing))
+    delivered = deliveries.deliveries(Landing.from_tables(tables), ordered=True)
     stats = deliveries.with_write_stats(delivered, tables.series_catalog)
     return stats.select("run_id", "series_id", "work_order", "rows_fetched", "rows_processed", "failed")
 
@@ -101,8 +99,3 @@ RUN_SERIES_STATS_SQL = f"""
     WITH {DELIVERY_STEPS}, catalog AS (SELECT * FROM series_catalog), {STATS_STEP}
     SELECT run_id, series_id, work_order, rows_fetched, rows_processed, failed FROM stats
 """
-
-
-def _ordered_worklist(landing: Landing) -> DataFrame:
-    work = deliveries.worklist(landing)
-    return deliveries.with_work_order(work, Groups(work, ["run_id"]))

@@ -166,7 +166,7 @@ SERIES_INGEST_RELIABILITY_SQL = f"""
 
 
 def health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each config's ingestion is online, judged by its latest run."""
+    """Whether each config's ingestion is online, going by its latest run."""
     tables = Tables(spark, data_dir)
     return health.health_monitor(tables.ingestion_log, tables.dq_report)
 

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.operators.joins import KeySet
 from tidegauge.session import materialize
+from tidegauge.skew.joins import KeySet
 
 GROUP_LIMIT_SETTING = "spark.tidegauge.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 1_000_000

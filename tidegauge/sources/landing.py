@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import INCREMENTAL_DAYS
-from tidegauge.operators.joins import KeySet
 from tidegauge.schemas import BACKFILL, BLS, CENSUS, MODES, RESERVE, SOURCES, TREASURY
+from tidegauge.skew.joins import KeySet
 from tidegauge.sources.providers import bls, census, replies, reserve, treasury
 from tidegauge.sources.tables import Tables
 

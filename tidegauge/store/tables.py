@@ -11,6 +11,9 @@ from tidegauge import schemas
 # Years up to this one hold few figures and lie beyond any backfill, so they share one partition.
 ARCHIVE_YEAR = 2014
 
+# Projections and mistyped dates from this year on share one too.
+FAR_FUTURE_YEAR = 2045
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,7 +52,7 @@ def _by_hash(*columns: str) -> str:
     return f"pmod(hash({', '.join(columns)}), 4)"
 
 
-_BY_OBSERVATION_YEAR = f"greatest(year(observation_date), {ARCHIVE_YEAR})"
+_BY_OBSERVATION_YEAR = f"least(greatest(year(observation_date), {ARCHIVE_YEAR}), {FAR_FUTURE_YEAR})"
 
 SERIES_CATALOG = Table("series_catalog", schemas.SERIES_CATALOG, ("series_id",))
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.functions.measures import is_rapid_change
-from tidegauge.operators.groups import last_row
 from tidegauge.operators.revisions import FETCH_ORDER
 from tidegauge.operators.series import newest_two
 from tidegauge.plans.ingest import ingest, merge_runs
 from tidegauge.plans.upsert import upsert_fetched
 from tidegauge.schemas import OBSERVATION_KEY
+from tidegauge.skew.groups import last_row
 from tidegauge.sources.landing import Landing
 from tidegauge.store import Store
 from tidegauge.store.tables import LATEST_VALUES
