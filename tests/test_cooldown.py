@@ -43,7 +43,7 @@ def test_storms_match_a_plain_loop(any_group_size):
             "rule_name": chance.choice(list(hours)),
             "timestamp": start + timedelta(minutes=6 * chance.randrange(50)),
         }
-        for _ in range(600)
+        for _ in range(2000)
     ]
 
     expected, last = [], {}

@@ -71,8 +71,8 @@ class Commands:
         options, landing = self.options, self._landing()
         if options.mode:
             landing = landing.of_mode(options.mode)
-        refresh = daily_refresh(self.store, landing, options.reports, self.now, options.source, self._rules())
-        print(f"All runs passed. Reports are in {refresh.report_folder}")
+        daily_refresh(self.store, landing, options.reports, self.now, options.source, self._rules())
+        print("All runs passed.")
 
     def upsert(self) -> None:
         """Merge staged fetch batches into the observations, and count all rows rejected so far."""

@@ -16,7 +16,10 @@ from tidegauge.skew.groups import Groups, group_limit, sequence
 from tidegauge.skew.joins import join_summary
 
 # The most alerts that are gathered in one row to be folded.
-FOLD_LIMIT = 10_000
+FOLD_LIMIT = 100_000
+
+# Spark copies a fold's accumulator at every step, so a group is folded in chunks of this many alerts.
+FOLD_CHUNK = 128
 
 # The cooldown as an interval of whole microseconds. 100 million hours outlast the calendar.
 _WAIT = "cast(round(least(greatest(cooldown_hours, 0), 1e8) * 3.6e9) AS bigint) * INTERVAL 1 MICROSECOND"
@@ -55,9 +58,12 @@ def apply_cooldown(
 
 
 def _fold(candidates: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
+    """Walk through each group in one row. Its first alert is always emitted."""
     others = [name for name in candidates.columns if name not in (*keys, "timestamp", tie_break)]
-    emitted = """aggregate(queue, slice(queue, 1, 0), (emitted, alert) ->
-        if(alert.timestamp < try_element_at(emitted, -1).quiet_until, emitted, concat(emitted, array(alert))))"""
+    from_last_emitted = f"""aggregate(slice(queue, done + 1, {FOLD_CHUNK}), slice(emitted, -1, 1), (recent, alert) ->
+        if(alert.timestamp < element_at(recent, -1).quiet_until, recent, concat(recent, array(alert))))"""
+    emitted = f"""aggregate(sequence(1, size(queue), {FOLD_CHUNK}), slice(queue, 1, 1), (emitted, done) ->
+        concat(emitted, slice({from_last_emitted}, 2, {FOLD_CHUNK})))"""
     return (
         candidates.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("timestamp", tie_break, *others))).alias("queue"))
@@ -82,6 +88,7 @@ def _follow_pointers(candidates: DataFrame, keys: Sequence[str], tie_break: str)
     chain = queue.where("at = 1").select(*keys, "at")
     while not hops.isEmpty():
         chain = chain.join(hops, [*keys, "at"], "left").selectExpr(*keys, "explode(array_compact(array(at, to))) AS at")
-        first, second = hops.withColumnRenamed("to", "via"), hops.withColumnRenamed("at", "via")
-        hops = materialize(first.join(second, [*keys, "via"]).drop("via"))
+        # Grouping tells Spark that an alert has one hop. Its size estimate would else be squared in every pass.
+        onward = hops.groupBy(*keys, F.col("at").alias("via")).agg(F.max("to").alias("to"))
+        hops = materialize(join_summary(hops.withColumnRenamed("to", "via"), onward, [*keys, "via"]).drop("via"))
     return queue.join(chain, [*keys, "at"], "semi").drop("at").unionByName(candidates.where(~waits))

@@ -13,7 +13,7 @@ from tidegauge.functions.text import LISTED_ITEMS, abridged_list, metadata_json,
 from tidegauge.operators.catalog import tracked_series
 from tidegauge.schemas import CRITICAL, INFO
 from tidegauge.skew.groups import first_rows
-from tidegauge.skew.joins import join_summary
+from tidegauge.skew.joins import every_salt, join_summary, salt
 
 INGESTION_STATUS = "ingestion_status"
 DQ_COUNT = "dq_count"
@@ -45,9 +45,6 @@ ALERT_COLUMNS = [
     "metadata",
 ]
 
-# The number of salt values over which the rows that meet a rule are spread.
-RULE_LANES = 1024
-
 
 def flatten_rules(rules: DataFrame) -> DataFrame:
     """The named rules as a flat table with all defaults applied. A setting is null where a type has none."""
@@ -202,8 +199,7 @@ def _for_each_rule(rows: DataFrame, rules: DataFrame, *spread_by: str) -> DataFr
     A rule file is short, and Spark broadcasts it when its measured size allows. Otherwise the salt spreads
     the rows over many tasks, each with its own copy of the rules.
     """
-    salted = rows.withColumn("lane", F.pmod(F.hash(*spread_by), F.lit(RULE_LANES)))
-    return salted.join(rules.withColumn("lane", F.expr(f"explode(sequence(0, {RULE_LANES - 1}))")), "lane")
+    return rows.withColumn("salt", salt(spread_by)).join(rules.withColumn("salt", every_salt()), "salt")
 
 
 def _meets_threshold(measure: str, *operators: str) -> str:

@@ -7,10 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import Any
 
-from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegauge.paths import full_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -66,23 +67,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists on any file system that Spark can read."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
-
-
-def full_path(spark: SparkSession, path: str) -> str:
-    """A path made absolute, with the scheme of its file system."""
-    file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def utc_now() -> datetime:
     """The UTC clock time without a zone, which is how all tables store time."""
     return datetime.now(UTC).replace(tzinfo=None)
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -14,6 +14,16 @@ SALTS = 64
 _MORE_PARTITIONS_THAN_ANY_JOB = 2**24
 
 
+def salt(columns: Sequence[str]) -> Column:
+    """One of the salts, chosen by a row's own values so that a retried task chooses the same."""
+    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
+
+
+def every_salt() -> Column:
+    """Repeats a row once for each salt."""
+    return F.expr(f"explode(sequence(0, {SALTS - 1}))")
+
+
 class KeySet:
     """The distinct values of a one-column frame, by which a large table is filtered.
 
@@ -38,8 +48,8 @@ class KeySet:
         matches = key == F.col("_key")
         if self.size <= self._limit:
             return rows.join(F.broadcast(self._values), matches, how)
-        copies = self._values.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-        return rows.join(copies, matches & (_salt(rows.columns) == F.col("_salt")), how)
+        copies = self._values.withColumn("_salt", every_salt())
+        return rows.join(copies, matches & (salt(rows.columns) == F.col("_salt")), how)
 
 
 def forget_partitioning(frame: DataFrame) -> DataFrame:
@@ -65,7 +75,7 @@ def join_bulky(rows: DataFrame, bulky: DataFrame, key: str, spread_by: str) -> D
     Adaptive execution judges skew by a join's input, and here the weight is in the output. So the rows are
     salted, and each large row is copied to just the salts that need it.
     """
-    salted = rows.withColumn("_salt", _salt([spread_by]))
+    salted = rows.withColumn("_salt", salt([spread_by]))
     copies = salted.select(key, "_salt").distinct().join(bulky, key)
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
@@ -73,7 +83,3 @@ def join_bulky(rows: DataFrame, bulky: DataFrame, key: str, spread_by: str) -> D
 def spread_before_growth(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are about to multiply. Left to itself, Spark would pack such small rows into few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def _salt(columns: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))

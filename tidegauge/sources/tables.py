@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge import schemas
-from tidegauge.session import path_exists
+from tidegauge.paths import path_exists
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

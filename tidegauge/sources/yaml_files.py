@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge import schemas
-from tidegauge.session import materialize, path_exists
+from tidegauge.paths import path_exists
+from tidegauge.session import materialize
 from tidegauge.skew.groups import Groups
 from tidegauge.sources.tables import empty_frame
 

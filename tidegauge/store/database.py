@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.session import full_path, path_exists
+from tidegauge.paths import full_path, has_entries, make_folder
 from tidegauge.sources.tables import empty_frame
 from tidegauge.store.tables import Table
 
@@ -36,6 +36,7 @@ class Store:
         """Create the table, or adopt the files that an earlier session wrote, and return its full name."""
         name = f"{self.database}.{table.name}"
         if name not in self._ready:
+            make_folder(self.spark, self._folder(table))
             partitioning = f"PARTITIONED BY ({PARTITION} int)" if table.partition else ""
             self.spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet
@@ -75,6 +76,7 @@ class Store:
 
         If only some stored rows can share a key with them, pass those as `among` to spare the others.
         """
+        self.ensure(table)
         if self._was_written(table):
             rows = rows.join(self.read(table) if among is None else among, list(table.key), "anti")
         self._write(table, rows, overwrite=False)
@@ -105,7 +107,7 @@ class Store:
         return f"{self.location}/{table.name}"
 
     def _was_written(self, table: Table) -> bool:
-        return path_exists(self.spark, self._folder(table))
+        return has_entries(self.spark, self._folder(table))
 
     def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         """Write evenly sized files that are sorted by key, so that scans can skip by their statistics."""
