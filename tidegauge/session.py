@@ -57,7 +57,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, for use by several later steps."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Fresh column identities: the optimizer fails on a union of two checkpoints that share some.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
