@@ -13,7 +13,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,15 +28,15 @@ from tidegauge.llm.arrays import byte_class, offsets_of, strings, utf8
 from tidegauge.llm.backtracking import BacktrackingEncoder
 from tidegauge.llm.corpus import use_small_batches, whole_text
 
-# A task remembers the tokens of this many words, and then starts afresh.
-REMEMBERED_WORDS = 500_000
-
-# Words of more bytes than this seldom come again, and are not remembered.
-LONG_WORD = 64
+# A task remembers words and their ids up to this size. Then it keeps the older half, which has the common ones.
+REMEMBERED_BYTES = 32 * 2**20
 
 # Bytes with which no white space of Unicode begins.
 NEVER_SPACE = r"[^\x00-\x20\xC2\xE1-\xE3]"
 
+# A made-up text that shows whether a tokenizer can be applied word by word.
+PROBE = "It's one of the  words, e.g. in the U.S.: 12 of them?!\n Yes; the end."
+
 
 def encode(docs: DataFrame, tokenizer_path: str, special_tokens: bool = True, output: str = "ids") -> DataFrame:
     """Add the token ids of each whole `text`. No token is added, and nothing is truncated or padded.
@@ -96,35 +96,48 @@ class _TextEncoder:
         self.added = {t["content"]: t["id"] for t in definition["added_tokens"] if special_tokens or not t["special"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.remembered: dict[str, bytes] = {}
+        self.words, self.packed_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+        probe = " ".join([PROBE, *self.added])
+        described.no_padding()
+        described.no_truncation()
+        if self.encode(pa.array([probe]))[0].as_py() != described.encode(probe, add_special_tokens=False).ids:
+            raise ValueError("The tokenizer's pieces reach across spaces or punctuation.")
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Texts are cut before each space that a visible character follows. No piece reaches across such a cut."""
-        if len(self.remembered) > REMEMBERED_WORDS:
-            self.remembered.clear()
+        """The ids of each text."""
+        while self.words.nbytes + self.packed_ids.nbytes > REMEMBERED_BYTES:
+            half = len(self.words) // 2
+            self.words, self.packed_ids = self.words[:half], self.packed_ids[:half]
         data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & byte_class(NEVER_SPACE)[data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = strings(data, cuts).dictionary_encode()
-        known = self.remembered.get
-        packed = pa.array([known(word) or self._encode_word(word) for word in words.dictionary.to_pylist()], pa.binary())
-        ids, ends = utf8(packed.take(words.indices))
+        cuts, known = _word_cuts(data, offsets), len(self.words)
+        numbered = pa.concat_arrays([self.words, strings(data, cuts)]).dictionary_encode()
+        fresh = [self._encode_word(word) for word in numbered.dictionary[known:].to_numpy(zero_copy_only=False)]
+        self.words = numbered.dictionary
+        self.packed_ids = pa.concat_arrays([self.packed_ids, pa.array(fresh, pa.large_binary())])
+        ids, ends = utf8(self.packed_ids.take(numbered.indices[known:]))
         return pa.ListArray.from_arrays(ends[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32))
 
     def _encode_word(self, word: str) -> bytes:
-        ids = array("i")
+        ids = []
         for part in self.around_added.split(word):
             if part in self.added:
                 ids.append(self.added[part])
                 continue
             normal = self.normalizer.normalize_str(part) if self.normalizer is not None else part
             for piece, _ in self.splitter.pre_tokenize_str(normal):
-                ids.extend(self.pieces.encode(piece))
-        if len(word) <= LONG_WORD:
-            self.remembered[word] = ids.tobytes()
-        return ids.tobytes()
+                ids += self.pieces.encode(piece)
+        return array("i", ids).tobytes()
+
+
+def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places that no piece reaches across: before a text, a space that leads a word, and a mark that ends one."""
+    here, following = data[:-1], data[1:]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (here == ord(" ")) & byte_class(NEVER_SPACE)[following]
+    is_cut[1:-1] |= byte_class("[A-Za-z]")[here] & byte_class("[.,;:!?]")[following]
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
 
 
 class _OffsetTable:
