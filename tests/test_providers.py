@@ -1,5 +1,7 @@
 """Reading each provider's responses. All bodies, the damaged ones too, are made up for these tests."""
 
+from itertools import product
+
 from tests.building import (
     bls_reply,
     day,
@@ -13,6 +15,7 @@ from tests.building import (
     runs,
 )
 from tests.building import config as entries
+from tidegauge.sources.landing import Landing
 from tidegauge.sources.providers import bls, census, reserve, treasury
 from tidegauge.sources.providers.replies import unfold
 
@@ -80,6 +83,33 @@ def test_a_body_must_be_complete_json_of_the_declared_shape():
     assert outcomes(readings) == {repr(body): outcome for body, outcome in expected.items()}
 
 
+def test_no_provider_reads_a_body_with_a_tail_or_a_nested_cell():
+    bodies = {
+        "RESERVE": '{"observations": [{"date": "2024-01-01", "value": CELL}], "note": "[1]"}',
+        "BLS": """{"status": "REQUEST_SUCCEEDED", "Results": {"series": [
+            {"seriesID": CELL, "data": [{"year": "2024", "period": "M01"}]}]}}""",
+        "TREASURY": '{"data": [{"when": "2024-01-01", "amount": "1"}], "meta": {"total-pages": CELL}}',
+        "CENSUS": '[["when", "amount", "note"], ["2024-01", "1", CELL]]',
+    }
+    cases = {
+        "plain": ('"1"', ""),
+        "bracket": ('"[1]"', ""),
+        "escaped bracket": (r'"\u005b1]"', ""),
+        "bad list": ("[1]", ""),
+        "bad object": ("{}", ""),
+        "bad field": ('"1"', ',"x":1'),
+        "bad item": ('"1"', ",1"),
+        "bad object end": ('"1"', ',"complete":true} <html>'),
+        "bad list end": ('"1"', "] <html>"),
+    }
+    landed, expected = [], {}
+    for (source, body), (case, (cell, tail)) in product(bodies.items(), cases.items()):
+        landed.append(reply(source, f"{source} {case}", body.replace("CELL", cell) + tail))
+        expected[f"{source} {case}"] = "ok" if "bad" not in case else "empty" if source == "CENSUS" else "error"
+    fields = mapping("TREASURY", *expected).union(mapping("CENSUS", *expected))
+    assert outcomes(Landing(runs("r"), entries(), responses(*landed), fields).outcomes()) == expected
+
+
 def test_bls_skips_other_periods_and_later_series():
     first = [{"year": "2024", "period": period, "value": value} for period, value in [("M13", "9"), ("Q2", "-")]]
     second = [{"year": "2024", "period": "M01", "value": "7"}]

@@ -205,7 +205,9 @@ CENSUS_TRADE_OBSERVATIONS_SQL = f"""
 
 def best_time_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each indicator request, the time slot with the most usable figures in its run's window."""
-    chosen = _census_readings(spark, data_dir).where("is_eits AND time_slot_id IS NOT NULL")
+    tables = Tables(spark, data_dir)
+    discovered = census.read(tables.responses.where("role = 'discovery'"), tables.source_mapping, tables.run_requests)
+    chosen = discovered.where("is_eits AND time_slot_id IS NOT NULL")
     return chosen.select("run_id", "request_id", "time_slot_id", "valid_rows")
 
 

@@ -7,10 +7,11 @@ from tidegauge.functions.parsing import is_period, period_to_date, to_number
 from tidegauge.schemas import BLS
 from tidegauge.sources.providers import replies
 
-BODY = """struct<status: string, message: array<string>,
-    Results: struct<series: array<struct<data: array<struct<year: string, period: string, value: string>>>>>>"""
+BODY = """struct<status: {cell}, message: array<{cell}>, Results: struct<series: array<struct<
+    seriesID: {cell}, data: array<struct<year: {cell}, period: {cell}, value: {cell}>>>>>>"""
 ITEMS = "get(payload.Results.series, 0).data"
-CELLS = f"flatten(array_compact(array(payload.message, {ITEMS}.year, {ITEMS}.period, {ITEMS}.value)))"
+CELLS = """flatten(array_compact(array(array(payload.status), payload.message, payload.Results.series.seriesID,
+    flatten(array_compact(transform(payload.Results.series, s -> concat(s.data.year, s.data.period, s.data.value)))))))"""
 
 # The provider's status for a served request, and the phrases with which it reports a spent quota.
 SERVED = "REQUEST_SUCCEEDED"

@@ -13,7 +13,7 @@ from tidegauge.functions.parsing import to_day, to_month, to_number
 from tidegauge.schemas import CENSUS
 from tidegauge.sources.providers import replies
 
-BODY = "array<array<string>>"
+BODY = "array<array<{cell}>>"
 CELLS = "flatten(array_compact(payload))"
 
 # The columns of a discovery response.

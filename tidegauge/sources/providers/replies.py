@@ -32,20 +32,23 @@ _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'f
 def with_payload(responses: DataFrame, schema: str, cells: str) -> DataFrame:
     """Add `payload`: the parsed body, or null unless that is complete JSON of the declared shape.
 
-    `cells` is a SQL expression that lists the payload's cells, none of which may be a list or an object.
+    `schema` has `{cell}` for the type of a cell. `cells` is a SQL expression that lists the payload's cells, none
+    of which may be a list or an object.
     """
-    # Spark stops reading after the first JSON value. A field placed behind the body is only reached if
-    # the body ends exactly where that value does.
+    # Spark stops reading after the first JSON value, so the body is wrapped. Text behind it could pass as more of
+    # an object or as more of a list, but never as both.
     wrapped = f"""if({SUCCEEDED}, concat('{{"body":', body, ',"complete":true}}'), NULL)"""
-    envelope = f"from_json({wrapped}, 'body {schema}, complete boolean, damage string', {_STRICT_JSON})"
-    # Spark hands over a list or object in the place of a string as its JSON text, without complaint. Cells
-    # are looked at one by one only if any of them holds a bracket.
-    has_nested_cell = f"""concat_ws('', {cells}) RLIKE r'[\\[{{]' AND exists({cells}, cell ->
-        cell RLIKE r'^[\\[{{]' AND try_parse_json(cell) IS NOT NULL
-        AND NOT contains(body, to_json(cast(cell AS variant))))"""
+    fields = f"body {schema.format(cell='string')}, complete boolean, damage string"
+    envelope = f"from_json({wrapped}, '{fields}', {_STRICT_JSON})"
+    is_whole = "envelope.complete AND envelope.damage IS NULL AND json_array_length(concat('[', body, ']')) = 1"
+    # Spark hands over a list or object in the place of a string as its JSON text, without complaint. So the rare
+    # body with a bracket in a cell is read once more, this time with the cells' JSON types.
+    typed = f"try_variant_get(try_parse_json(body), '$', '{schema.format(cell='variant')}')"
+    has_nested_cell = f"""concat_ws('', {cells}) RLIKE r'[\\[{{]' AND exists(array({typed}), payload ->
+        payload IS NULL OR exists({cells}, cell -> schema_of_variant(cell) RLIKE '^(ARRAY|OBJECT)'))"""
     return (
         responses.withColumn("envelope", F.expr(envelope))
-        .withColumn("payload", F.expr("if(envelope.complete AND envelope.damage IS NULL, envelope.body, NULL)"))
+        .withColumn("payload", F.expr(f"if({is_whole}, envelope.body, NULL)"))
         .withColumn("payload", F.expr(f"if({has_nested_cell}, NULL, payload)"))
     )
 

@@ -7,7 +7,7 @@ from tidegauge.functions.parsing import to_day, to_number
 from tidegauge.schemas import RESERVE
 from tidegauge.sources.providers import replies
 
-BODY = "struct<observations: array<struct<date: string, value: string>>>"
+BODY = "struct<observations: array<struct<date: {cell}, value: {cell}>>>"
 CELLS = "concat(payload.observations.date, payload.observations.value)"
 
 

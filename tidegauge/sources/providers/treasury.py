@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.parsing import to_day, to_number
 from tidegauge.schemas import TREASURY
+from tidegauge.session import materialize
 from tidegauge.sources.providers import replies
 
-BODY = "struct<data: array<map<string, string>>, meta: struct<`total-pages`: string>>"
+BODY = "struct<data: array<map<string, {cell}>>, meta: struct<`total-pages`: {cell}>>"
 DATE_CELL, VALUE_CELL = "record[date_field]", "record[value_field]"
-CELLS = f"flatten(transform(payload.data, record -> array({DATE_CELL}, {VALUE_CELL})))"
+CELLS = f"""flatten(array_compact(array(array(payload.meta.`total-pages`),
+    flatten(transform(payload.data, record -> array({DATE_CELL}, {VALUE_CELL}))))))"""
 
 PAGE_MISSING = "a page of the response is missing"
 
@@ -20,22 +22,26 @@ def pages(responses: DataFrame, mapping: DataFrame) -> DataFrame:
     """One row per request and landed page, with the `reason` why the request fails and the page's `figures`.
 
     A request needs its pages from 1 up to the first that is empty or reaches its own page total. Only the
-    needed pages of a request that does not fail have figures.
+    needed pages of a request that does not fail have figures. Only the pages' headers meet to decide that.
     """
     last_needed = f"min(if(final.is_last OR final.reason IS NOT NULL, page, NULL)) {_IN_REQUEST}"
     is_complete = f"count(needed.records) {_IN_REQUEST} = last_needed"
-    all_dropped = f"max(needed.records) {_IN_REQUEST} > 0 AND max(array_size(needed.figures)) {_IN_REQUEST} = 0"
+    all_dropped = f"max(needed.records) {_IN_REQUEST} > 0 AND max(needed.kept) {_IN_REQUEST} = 0"
     reason = f"""coalesce(
         max(needed.reason) {_IN_REQUEST},
         if({is_complete}, NULL, '{PAGE_MISSING}'),
         if({all_dropped}, '{replies.NO_USABLE_ITEM}', NULL))"""
-    return (
-        _final_pages(responses, mapping)
+    landed = materialize(_final_pages(responses, mapping))
+    page_key = [*replies.REQUEST_KEY, "page"]
+    header = "struct(final.reason, final.records, final.is_last, array_size(final.figures) AS kept)"
+    verdicts = (
+        landed.selectExpr(*page_key, f"{header} AS final")
         .withColumn("last_needed", F.expr(last_needed))
         .withColumn("needed", F.expr("if(page <= last_needed, final, NULL)"))
-        .withColumn("reason", F.expr(reason))
-        .selectExpr(*replies.REQUEST_KEY, "page", "reason", "if(reason IS NULL, needed.figures, NULL) AS figures")
+        .selectExpr(*page_key, "last_needed", f"{reason} AS reason")
     )
+    figures = "if(reason IS NULL AND page <= last_needed, final.figures, NULL) AS figures"
+    return landed.join(verdicts, page_key).selectExpr(*page_key, "reason", figures)
 
 
 def read(responses: DataFrame, mapping: DataFrame) -> DataFrame:
