@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegauge.functions.arrays import computed_once
 from tidegauge.functions.dates import month_number
 from tidegauge.operators.catalog import tracked_series, valid_entries
 from tidegauge.operators.series import clip_dates, period_figures
 from tidegauge.session import materialize
-from tidegauge.skew.joins import forget_partitioning, join_summary, spread_before_growth
+from tidegauge.skew.joins import join_summary, spread_before_growth
 
 # About this many series of a config form one side of a tile of its correlation matrix.
 TILE_SIDE = 64
@@ -32,16 +33,19 @@ def indicator_correlations(
         .join(vectors.toDF("series_a", "a"), "series_a")
         .join(vectors.toDF("series_b", "b"), "series_b")
     )
+    shared = "filter(arrays_zip(a, b), month -> month.a IS NOT NULL AND month.b IS NOT NULL)"
+    # Figures are measured from those of the first shared month, so large levels cost no precision.
+    x, y = "(month.a - shared[0].a)", "(month.b - shared[0].b)"
+    terms = {"x": x, "y": y, "xx": f"{x} * {x}", "yy": f"{y} * {y}", "xy": f"{x} * {y}"}
+    zeros = ", ".join(f"0D AS {name}" for name in terms)
+    added = ", ".join(f"so_far.{name} + {term} AS {name}" for name, term in terms.items())
+    sums = f"aggregate(shared, struct({zeros}), (so_far, month) -> struct({added}))"
+    correlation = "try_divide(xy - x * y / months, sqrt(xx - x * x / months) * sqrt(yy - y * y / months))"
     return (
-        forget_partitioning(sides)
-        .select("series_a", "series_b", F.inline(F.arrays_zip("a", "b")))
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("series_a", "series_b")
-        .agg(
-            F.count("*").alias("months"),
-            F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) AS correlation"),
-        )
-        .where(F.col("months") >= min_months)
+        sides.selectExpr("series_a", "series_b", f"{computed_once(shared)} AS shared")
+        .where(F.size("shared") >= max(min_months, 1))
+        .selectExpr("series_a", "series_b", "bigint(size(shared)) AS months", f"inline(array({sums}))")
+        .selectExpr("series_a", "series_b", "months", f"{correlation} AS correlation")
     )
 
 

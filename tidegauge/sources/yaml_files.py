@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidegauge import schemas
 from tidegauge.paths import path_exists
 from tidegauge.session import materialize
-from tidegauge.skew.groups import Groups
+from tidegauge.skew.groups import sequence
 from tidegauge.sources.tables import empty_frame
 
 SERIES_SETTINGS = """
@@ -53,4 +53,4 @@ def _read_items(spark: SparkSession, path: str, section: str, schema: str) -> Da
             F.lit(section).alias("section"), "_metadata.file_name", F.posexplode(items).alias("position", "item")
         )
     )
-    return Groups(listed, ["section"]).number(listed, ["file_name", "position"])
+    return sequence(listed, ["section"], ["file_name", "position"], spread=True)
