@@ -3,7 +3,9 @@
 import contextlib
 import io
 import json
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,11 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Fill a test's own files with made-up junk, so that whatever opens one of them fails."""
+    assert [path.write_bytes(b"?" * path.stat().st_size) for path in files]
+
+
 def _numbered(ddl: str, id_column: str, defaults: dict, rows: tuple[dict, ...], make_id=int) -> DataFrame:
     return frame(ddl, [{id_column: make_id(number), **defaults, **row} for number, row in enumerate(rows, 1)])
 

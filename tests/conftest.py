@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.building import plan_of
 from tidegauge.session import CHECKPOINT_SETTING, build_session
 from tidegauge.skew.groups import GROUP_LIMIT_SETTING
 from tidegauge.store import Store
@@ -57,6 +58,21 @@ def configure(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def materialized_plans(spark, monkeypatch, configure) -> list[str]:
+    """The plans of all frames that are materialized during the test."""
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recorded(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    return plans
+
+
 @pytest.fixture(params=["ordinary groups", "oversized groups"])
 def any_group_size(request, configure) -> None:
     """Run a test twice, the second time with every group of more than two rows counted as oversized."""

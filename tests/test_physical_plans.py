@@ -3,9 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests import building
 from tests.building import plan_of
+from tidegauge.operators import deliveries as operators
 from tidegauge.queries import alerts, analysis, deliveries, providers, quality, rules, runs, series
+from tidegauge.queries.snapshot import landing_of
+from tidegauge.sources.landing import Landing
+from tidegauge.sources.tables import Tables
 
 
 @pytest.mark.parametrize(
@@ -21,8 +27,9 @@ from tidegauge.queries import alerts, analysis, deliveries, providers, quality,
         runs.series_ingest_reliability,
     ],
 )
-def test_no_product_no_python_and_no_single_task(spark, data_dir, query):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas|SinglePartition", plan_of(query(spark, data_dir)))
+def test_no_product_no_python_and_no_single_task(spark, data_dir, query, materialized_plans):
+    plans = plan_of(query(spark, data_dir)) + "".join(materialized_plans)
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas|SinglePartition", plans)
 
 
 @pytest.mark.parametrize("query", [series.rolling_avg, series.yoy_change, analysis.spike_detection])
@@ -39,8 +46,32 @@ def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(spark, data_dir
     assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, data_dir)))
 
 
-def test_a_body_is_parsed_once(spark, data_dir):
-    assert plan_of(providers.response_outcomes(spark, data_dir)).count("from_json") == 4
+@pytest.mark.parametrize("query", [providers.response_outcomes, deliveries.run_observations])
+def test_a_body_is_parsed_once(spark, data_dir, query, materialized_plans):
+    assert (plan_of(query(spark, data_dir)) + "".join(materialized_plans)).count("from_json") == 4
+
+
+def test_a_few_runs_are_picked_in_the_scan_of_the_responses(spark, data_dir, materialized_plans):
+    waiting = landing_of(spark, data_dir)
+    operators.deliveries(waiting.of_runs(waiting.runs.limit(2)))
+    scans = re.findall(r"responses\.parquet.*PushedFilters: .*", "".join(materialized_plans))
+    assert len(scans) == 4 and all("In(run_id" in scan for scan in scans)
+
+
+def test_a_landing_that_is_partitioned_by_run_is_pruned(spark, tmp_path):
+    landed = building.responses(*[building.reserve_reply("A", run_id=run_id) for run_id in ("007", "008")])
+    landed.write.partitionBy("run_id").parquet(str(tmp_path / "responses.parquet"))
+    building.spoil(tmp_path.glob("*/run_id=008/*.parquet"))
+    waiting = Landing(building.runs(), building.config(), Tables(spark, tmp_path).responses, building.mapping())
+    assert building.column_of(waiting.of_runs(building.runs("007")).readings("RESERVE"), "run_id") == ["007"]
+
+
+def test_the_worklist_of_one_huge_config_is_spread_over_tasks(configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    waiting = building.landing(building.runs(*map(str, range(20))), building.config(*map(str, range(200))))
+    sizes = building.column_of(operators.worklist(waiting).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 4000 and max(sizes) < 1200
 
 
 def test_date_bounds_and_column_choices_reach_the_scan(spark, data_dir, configure):

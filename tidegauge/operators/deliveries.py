@@ -7,20 +7,17 @@ from tidegauge.functions.arrays import computed_once
 from tidegauge.functions.dates import window_start
 from tidegauge.operators.catalog import first_entries, valid_entries
 from tidegauge.schemas import BLS, RESERVE, SOURCES
+from tidegauge.session import materialize, run_together
 from tidegauge.skew.groups import Groups
-from tidegauge.skew.joins import join_summary
+from tidegauge.skew.joins import join_bulky, join_summary
 from tidegauge.sources.landing import Landing
 from tidegauge.sources.providers.replies import ERROR, NO_RESPONSE, QUOTA
 
 SOFT_FAILURE = "soft_failure"
 
 
-def worklist(landing: Landing, ordered: bool = False) -> DataFrame:
-    """One row per run and configured series: from which provider, under which id and from which date.
-
-    Of a series that a config lists twice, the first valid entry counts. With `ordered`, the series also get
-    their `work_order`, which is worked out once per config.
-    """
+def planned_series(landing: Landing) -> DataFrame:
+    """The series that each config asks for. Of one that it lists twice, the first valid entry counts."""
     entries = valid_entries(landing.config).selectExpr(
         "config_id",
         "series_id",
@@ -29,11 +26,19 @@ def worklist(landing: Landing, ordered: bool = False) -> DataFrame:
         "coalesce(nullif(source_series_id, ''), series_id) AS request_id",
     )
     planned = first_entries(entries, "config_id", "series_id")
-    if landing.source is not None:
-        planned = planned.where(F.col("source") == landing.source)
+    return planned if landing.source is None else planned.where(F.col("source") == landing.source)
+
+
+def worklist(landing: Landing, ordered: bool = False) -> DataFrame:
+    """One row per run and configured series: from which provider, under which id and from which date.
+
+    With `ordered`, the series also get their `work_order`, which is worked out once per config.
+    """
+    planned = planned_series(landing)
     if ordered:
         planned = with_work_order(planned, Groups(landing.config, ["config_id"]))
-    return landing.runs.withColumn("start_date", window_start(landing.incremental_days)).join(planned, "config_id")
+    runs = landing.runs.withColumn("start_date", window_start(landing.incremental_days))
+    return join_bulky(planned, runs, "config_id", spread_by="series_id")
 
 
 def with_work_order(work: DataFrame, groups: Groups) -> DataFrame:
@@ -51,9 +56,12 @@ def deliveries(landing: Landing, ordered: bool = False) -> DataFrame:
     An error after that switch is only a soft failure. Figures are clipped to the run's window and have one
     value per date, the last that the provider sent, so the calendar bounds the size of a row.
     """
-    work = worklist(landing, ordered)
     needed = {None: SOURCES, BLS: (BLS, RESERVE)}.get(landing.source, (landing.source,))
-    readings = landing.readings(*needed)
+    work, readings = run_together(
+        landing.runs.sparkSession,
+        lambda: materialize(worklist(landing, ordered)),
+        lambda: materialize(landing.readings(*needed)),
+    )
     offered = readings.withColumnRenamed("source", "used_source")
     outcome = f"coalesce(outcome, '{ERROR}')"
     dated = "transform(figures, f -> struct(f.observation_date, f.item_no, f.value))"

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.tidegauge.maxBroadcastKeys"
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 
+# So few texts are written into the filter itself, where they let a scan skip folders and row groups.
+LISTED_KEYS = 200
+
 # The number of tasks over which the rows of one key are spread by salting.
 SALTS = 64
 
@@ -28,7 +32,7 @@ class KeySet:
     """The distinct values of a one-column frame, by which a large table is filtered.
 
     The values are counted on creation. If they are few they are broadcast, and the table is not shuffled.
-    Otherwise the join is salted.
+    Otherwise the join is salted. A handful of texts need no join at all.
     """
 
     def __init__(self, values: DataFrame):
@@ -38,12 +42,19 @@ class KeySet:
 
     def matching(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows whose key is in the set."""
+        if self._listed:
+            return rows.where(key.isin(self._listed))
         return self._filter(rows, key, "semi") if self.size else rows.limit(0)
 
     def others(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows whose key is not in the set."""
         return self._filter(rows, key, "anti") if self.size else rows
 
+    @cached_property
+    def _listed(self) -> list[str]:
+        is_short = 0 < self.size <= min(LISTED_KEYS, self._limit) and self._values.dtypes == [("_key", "string")]
+        return [value for (value,) in self._values.collect()] if is_short else []
+
     def _filter(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
         matches = key == F.col("_key")
         if self.size <= self._limit:
@@ -70,10 +81,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def join_bulky(rows: DataFrame, bulky: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Join rows to a table with one large row per key.
+    """Join rows to a table with one large row, or with many rows, per key.
 
     Adaptive execution judges skew by a join's input, and here the weight is in the output. So the rows are
-    salted, and each large row is copied to just the salts that need it.
+    salted, and each row of the table is copied to just the salts that need it.
     """
     salted = rows.withColumn("_salt", salt([spread_by]))
     copies = salted.select(key, "_salt").distinct().join(bulky, key)

@@ -36,7 +36,7 @@ class Landing:
         return cls(tables.run_requests, tables.series_config, tables.responses, tables.source_mapping)
 
     def of_runs(self, runs: DataFrame) -> "Landing":
-        """The landing of the given runs. The responses of other runs are then not parsed."""
+        """The landing of the given runs. Other runs' responses are not parsed, nor read if the runs are few."""
         responses = KeySet(runs.select("run_id")).matching(self.responses, F.col("run_id"))
         return replace(self, runs=runs, responses=responses)
 
