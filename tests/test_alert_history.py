@@ -39,7 +39,7 @@ def test_rebuilding_a_digest_replaces_only_that_day(store):
 
 def test_acknowledgements_change_only_their_targets(store):
     store.append_new(ALERT_HISTORY, history({"acknowledged": None}, {"acknowledged": None}, {}, days_ago(90)))
-    old_files = set(store.read(ALERT_HISTORY, [202507]).inputFiles())
+    old_files = set(store.read(ALERT_HISTORY, [(202507,)]).inputFiles())
     asked = [{"kind": "acknowledge", "target_id": name} for name in ("a001", "a001", "A002", "unknown")]
 
     alerting.acknowledge(store, actions(*asked, {"kind": "set_status", "target_id": "a003"}))

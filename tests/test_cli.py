@@ -79,6 +79,21 @@ def test_a_stream_catches_up_and_stops(run, store, tmp_path):
     assert column_of(store.read(tables.LATEST_VALUES), "value") == [3]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_whole_result_is_written_beside_its_preview(spark, run, tmp_path, file_format):
+    _, printed = run("--rows", 2, "--output", tmp_path / "all", "--output-format", file_format, "sql", "FROM range(900)")
+    assert "only showing top 2 rows" in printed
+    assert spark.read.load(str(tmp_path / "all"), file_format).count() == 900
+
+
+def test_history_and_metrics(run, store):
+    store.append_new(tables.OBSERVATIONS, building.observations(A={"2020-01-01": 1.25, "2025-01-01": 2.5}))
+    store.append_new(tables.INGESTION_LOG, building.log("r"))
+    _, printed = run("history", "A", "--since", "2021-01-01")
+    assert "2.5" in printed and "1.25" not in printed
+    assert "100.0" in run("metrics")[1]
+
+
 def test_an_unknown_mode_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("ingest", "--data", "anywhere", "--mode", "weekly")

@@ -1,6 +1,7 @@
 """The ingestion and the daily job from end to end: loads, revisions, failures and restarts."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -11,24 +12,35 @@ from tests.building import (
     column_of,
     config,
     day,
+    fetched,
     landing,
+    log,
     minute,
     observations,
     reserve_reply,
     rows_of,
     rules,
     runs,
+    spoil,
 )
+from tidegauge.cli import main
+from tidegauge.operators.health import health_monitor
 from tidegauge.plans import ingest as ingestion
 from tidegauge.plans.daily import daily_refresh
 from tidegauge.plans.health import UnhealthyRuns
 from tidegauge.plans.ingest import ingest, merge_runs
+from tidegauge.plans.upsert import upsert_fetched
 from tidegauge.store import Store
+from tidegauge.store.layout import BUCKETS_SETTING
 from tidegauge.store.tables import ALERT_HISTORY, DQ_REPORT, INGESTION_LOG, OBSERVATIONS, SERIES_CATALOG
 
 COUNTS = ("run_id", "total_rows_inserted", "total_rows_updated", "status")
 
 
+def lines(folder, pattern: str) -> list[str]:
+    return sorted(line for path in folder.glob(pattern) for line in path.read_text().splitlines())
+
+
 def test_a_stopped_job_is_resumed_and_a_finished_one_repeats_nothing(spark, store):
     store.append_new(SERIES_CATALOG, catalog("A"))
     store.append_new(OBSERVATIONS, observations(A={"2001-01-01": 7, "2020-01-01": 8}))
@@ -115,12 +127,70 @@ def test_a_run_is_partial_if_its_findings_cannot_be_saved(store, one_good_run, m
     ]
 
 
-def test_a_job_that_breaks_logs_its_runs_as_failed(store, one_good_run, monkeypatch):
-    monkeypatch.setattr(ingestion, "record_runs", out_of_space)
+ON_FAILURE = {"name": "down", "condition": {"type": "ingestion_status", "statuses": ["failed"]}}
+
+
+def test_a_broken_daily_job_reports_and_alerts_and_a_restart_repairs_it(store, one_good_run, tmp_path):
+    def broken_checks(*_):
+        raise OSError("first line\nsecond line")
+
+    store.append_new(OBSERVATIONS, observations(A={"2025-08-01": 0.25}))
+    job = store, one_good_run, str(tmp_path / "reports"), NOW, "RESERVE", rules(ON_FAILURE)
+    with pytest.raises(OSError, match="first line"):
+        daily_refresh(*job, checks=broken_checks)
+    logged = rows_of(store.read(INGESTION_LOG), *COUNTS, "series_ingested", "error_message")
+    assert logged == [("r", 1, 0, "failed", ["A"], "first line\nsecond line")]
+    assert lines(tmp_path, "reports/*/run_ids/*.txt") == ["r"]
+    assert [json.loads(line)["status"] for line in lines(tmp_path, "reports/*/health/*.json")] == ["failed"]
+    assert column_of(store.read(ALERT_HISTORY), "rule_name") == ["down"]
+
+    daily_refresh(*job)
+    assert rows_of(store.read(INGESTION_LOG), *COUNTS, "error_message") == [("r", 1, 0, "success", None)]
+    assert column_of(store.read(DQ_REPORT), "code") == ["rapid_change_detected"]
+
+
+def test_a_break_before_the_merge_is_logged_and_raises_alerts(store, one_good_run, monkeypatch):
+    monkeypatch.setattr(ingestion, "apply_writes", out_of_space)
     with pytest.raises(OSError, match="disk full"):
-        ingest(store, one_good_run)
-    assert rows_of(store.read(INGESTION_LOG), "status", "error_message") == [("failed", "OSError: disk full")]
-    assert store.read(OBSERVATIONS).count() == 1
+        ingest(store, one_good_run, rules=rules(ON_FAILURE))
+    assert rows_of(store.read(INGESTION_LOG), *COUNTS, "error_message") == [("r", 0, 0, "failed", "disk full")]
+    assert rows_of(store.read(ALERT_HISTORY), "run_id", "timestamp") == [("r", NOW)]
+
+
+@pytest.mark.parametrize(("loaded", "status"), [([], "success"), ([{"run_id": "r", "status": "partial"}], "partial")])
+def test_a_run_is_merged_once_and_cannot_revert_a_newer_figure(store, one_good_run, loaded, status):
+    store.append_new(INGESTION_LOG, log(*loaded))
+    ingest(store, one_good_run)
+    assert column_of(store.read(OBSERVATIONS), "value") == [1]
+    upsert_fetched(store, fetched({"observation_date": day("2025-09-01"), "value": 2}))
+    ingest(store, one_good_run)
+    assert column_of(store.read(OBSERVATIONS), "value") == [2]
+    assert column_of(store.read(INGESTION_LOG), "status") == [status]
+
+
+@pytest.mark.parametrize("minutes_apart", [0, 600])
+def test_the_log_keeps_the_order_of_runs_and_ignores_the_wall_clock(store, one_good_run, minutes_apart):
+    waiting = replace(one_good_run, runs=runs("r", {"run_id": "s", "started_at": minute(minutes_apart)}))
+    ingest(store, waiting, rules=rules({"condition": {"type": "data_freshness"}}))
+    assert rows_of(health_monitor(store.read(INGESTION_LOG), store.read(DQ_REPORT)), "run_id", "online") == [("s", False)]
+    assert main(["--store", store.location, "run-health", "--fail-on-status"]) == 1
+    assert store.read(ALERT_HISTORY).isEmpty()
+
+
+def test_a_small_run_opens_no_other_year_or_bucket(spark, configure, tmp_path):
+    configure(BUCKETS_SETTING, 3)
+    store, names = Store(spark, str(tmp_path)), list("ABCDEFGH")
+    store.append_new(SERIES_CATALOG, catalog(*names))
+    store.append_new(OBSERVATIONS, observations(A={"2024-12-01": 0.25}, **dict.fromkeys(names[1:], {"2025-08-01": 1})))
+    ((year, bucket),) = store.partition_sizes(OBSERVATIONS, observations(A={"2025-09-01": 1}))
+    spoil(set(tmp_path.glob("observations/*/*/*.parquet")) - set(tmp_path.glob(f"*/part={year}/bucket={bucket}/*")))
+
+    waiting = landing(runs("r"), config("A"), reserve_reply("A", ("2025-09-01", "1"))).of_source("RESERVE")
+    ingest(store, waiting, rules=rules({"condition": {"type": "missing_data", "days": 5}}))
+
+    assert rows_of(store.read(INGESTION_LOG), *COUNTS) == [("r", 1, 0, "success")]
+    assert column_of(store.read(DQ_REPORT), "metadata") == ['{"pct_change":300.0}']
+    assert column_of(store.read(ALERT_HISTORY), "details") == ["1 series have no data in the last 5 days"]
 
 
 def test_an_unknown_mode_is_rejected_before_anything_is_logged(store, one_good_run):
@@ -141,12 +211,9 @@ def test_the_daily_job_writes_everything_before_it_fails(store, tmp_path):
     with pytest.raises(UnhealthyRuns) as gate:
         daily_refresh(store, waiting, str(tmp_path / "reports"), NOW, "reserve", rule_file)
 
-    def lines(pattern: str) -> list[str]:
-        return sorted(line for path in tmp_path.glob(pattern) for line in path.read_text().splitlines())
-
     assert gate.value.failures == 1
     assert column_of(store.read(SERIES_CATALOG), "series_id") == ["A", "B"]
     assert column_of(store.read(OBSERVATIONS), "series_id") == ["A"]
     assert column_of(store.read(ALERT_HISTORY), "run_id") == ["silent"]
-    assert lines("reports/*/run_ids/*.txt") == ["r", "silent"]
-    assert [json.loads(line)["passed"] for line in lines("reports/*/health/*.json")] == [True, False]
+    assert lines(tmp_path, "reports/*/run_ids/*.txt") == ["r", "silent"]
+    assert [json.loads(line)["passed"] for line in lines(tmp_path, "reports/*/health/*.json")] == [True, False]

@@ -19,7 +19,7 @@ def stored_figures(store) -> list[tuple]:
 def test_the_last_fetch_wins_and_merging_again_changes_nothing(store):
     store.append_new(SERIES_CATALOG, catalog("A"))
     store.append_new(OBSERVATIONS, observations(A={"2020-01-01": 1, "2025-01-01": 2, "2025-02-01": 3}))
-    old_files = set(store.read(OBSERVATIONS, [2020]).inputFiles())
+    old_files = set(store.read(OBSERVATIONS, until=day("2020-12-31")).inputFiles())
     batch = fetched(
         fetch(7, 5),
         fetch(None, 5),

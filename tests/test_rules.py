@@ -2,7 +2,7 @@
 
 import json
 
-from tests.building import column_of, config, findings, log, minute, observations, rows_of, rules
+from tests.building import column_of, config, findings, history, log, minute, observations, rows_of, rules
 from tidegauge.operators import rules as operators
 from tidegauge.plans.alerting import check_and_store
 from tidegauge.store.tables import ALERT_HISTORY
@@ -100,3 +100,21 @@ def test_stored_alerts_keep_their_cooldown_across_jobs(store):
     assert check(59, 60) == ["at 000", "at 060"]
     assert check(0, 30, 59, 60) == ["at 000", "at 060"]
     assert len(set(column_of(store.read(ALERT_HISTORY).where("NOT acknowledged"), "alert_id"))) == 2
+
+
+def test_a_cooldown_stays_with_its_rule_when_the_file_is_edited(store):
+    watch = {"condition": {"type": "ingestion_status", "statuses": ["success"]}}
+    check_and_store(store, rules(watch), log("r"), findings(), config(), observations())
+    edited, later = rules(watch | {"name": "new"}, watch, watch), log({"run_id": "s", "run_timestamp": minute(10)})
+    check_and_store(store, edited, later, findings(), config(), observations())
+    stored = rows_of(store.read(ALERT_HISTORY), "run_id", "rule_name", "rule_occurrence")
+    assert stored == [("r", "rule", 1), ("s", "new", 1), ("s", "rule", 2)]
+
+
+def test_a_stored_alert_silences_only_the_time_after_it(store):
+    store.append_new(ALERT_HISTORY, history({"timestamp": minute(-50)}, {"timestamp": minute(200)}))
+    rule_file = rules({"condition": {"type": "ingestion_status", "statuses": ["success"]}, "cooldown_hours": 1})
+    minutes = (9, 10, 199, 200, 259, 260)
+    logged = log(*[{"run_id": f"{number:03d}", "run_timestamp": minute(number)} for number in minutes])
+    check_and_store(store, rule_file, logged, findings(), config(), observations())
+    assert column_of(store.read(ALERT_HISTORY), "run_id") == [None, None, "010", "199", "260"]

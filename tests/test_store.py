@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import TODAY, column_of, findings, log, monthly, observations, rows_of
+from tests.building import TODAY, column_of, day, findings, log, minute, monthly, observations, rows_of, spoil
 from tidegauge.operators import changes, runs
 from tidegauge.plans.setup import setup_store
 from tidegauge.store import Store
-from tidegauge.store.tables import DQ_REPORT, INGESTION_LOG, OBSERVATIONS
+from tidegauge.store.layout import BUCKETS_SETTING
+from tidegauge.store.tables import DQ_REPORT, INGESTION_LOG, NOTABLE_OBSERVATIONS, OBSERVATIONS
 
 
 def test_views_follow_the_tables_and_agree_with_the_operators(store):
@@ -51,6 +52,45 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(store):
     assert column_of(store.read(OBSERVATIONS), "value") == [1, 2]
 
 
+def test_a_publish_that_stops_halfway_loses_nothing(spark, store, tmp_path, monkeypatch):
+    def empty_one_year_and_die(*_):
+        year = f"{store.ensure(OBSERVATIONS)} PARTITION (part = 2025, bucket = 0)"
+        spark.sql(f"INSERT OVERWRITE {year} SELECT * FROM {{nothing}}", nothing=OBSERVATIONS.conform(observations()))
+        raise OSError("power cut")
+
+    store.append_new(OBSERVATIONS, observations(A={"2023-01-01": 1, "2024-01-01": 2, "2025-01-01": 3}))
+    monkeypatch.setattr(store, "_publish", empty_one_year_and_die)
+    with pytest.raises(OSError, match="power cut"):
+        store.upsert(OBSERVATIONS, observations(A={"2024-01-01": 20, "2025-02-01": 4}))
+    assert column_of(store.sql("FROM observations"), "value") == [1, 2]
+
+    reopened = Store(spark, store.location, database="after_power_cut")
+    for table in (OBSERVATIONS, NOTABLE_OBSERVATIONS):
+        assert column_of(reopened.read(table), "value") == [1, 3, 4, 20]
+    for value in (5, 6):
+        reopened.upsert(OBSERVATIONS, observations(A={f"2024-0{value}-01": value}))
+    assert column_of(reopened.sql("FROM observations"), "value") == [1, 3, 4, 5, 6, 20]
+    assert column_of(reopened.read(NOTABLE_OBSERVATIONS), "value") == [1, 3, 4, 5, 6]
+    assert len(list(tmp_path.glob("store/staging/*/*"))) == 1
+
+
+def test_date_bounds_open_only_their_partitions(store, tmp_path):
+    days = ["1999-12-31", "2023-12-31", "2024-01-01", "2024-01-02", "2024-12-31", "2025-01-01"]
+    store.append_new(OBSERVATIONS, observations(A={text: number for number, text in enumerate(days)}))
+    long_ago = {"series_id": "A", "finding_timestamp": minute(-60 * 24 * 70)}
+    store.append_new(DQ_REPORT, findings({"series_id": "A"}, long_ago))
+    setup_store(store, TODAY)
+    spoil(path for part in (1990, 2023, 2025, 202507) for path in tmp_path.glob(f"store/*/part={part}/**/*.parquet"))
+    assert column_of(store.read(OBSERVATIONS, since=day("2024-01-02"), until=day("2024-12-31")), "value") == [3, 4]
+    assert column_of(store.sql("FROM dq_report_trend_by_series"), "occurrence_count") == [1]
+
+
+def test_a_store_keeps_the_layout_that_it_was_created_with(spark, tmp_path, configure):
+    for buckets in (5, 9):
+        configure(BUCKETS_SETTING, buckets)
+        assert Store(spark, str(tmp_path)).layout.buckets == 5
+
+
 def test_rows_without_a_required_column_are_refused(store):
     with pytest.raises(ValueError, match="observation_date"):
         store.append_new(OBSERVATIONS, observations(A=monthly([1])).drop("observation_date"))

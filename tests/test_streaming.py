@@ -1,7 +1,6 @@
 """Streams across late deliveries, restarts and replayed batches."""
 
 import itertools
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -140,11 +139,10 @@ def test_a_late_alert_counts_once_on_its_own_day(store, landed, catch_up):
     assert rows_of(store.read(tables.ALERT_DIGESTS)) == [(1, day("2024-08-26"), 0, 1, 1, 2), (1, TODAY, 0, 1, 0, 1)]
 
 
-def test_a_closed_day_takes_no_more_alerts(store, landed, catch_up):
-    three_days = history(*[{"timestamp": minute(-60 * 24 * days)} for days in range(3)])
-    for _ in range(2):
-        catch_up(partial(stream_digest, close_after_days=1), landed(three_days, schemas.ALERT_HISTORY))
-    assert [total for _, total in rows_of(store.read(tables.ALERT_DIGESTS), "digest_date", "total_count")] == [1, 2, 2]
+def test_state_is_kept_off_the_heap(store, landed, tmp_path):
+    query = stream_digest(landed(history({}), schemas.ALERT_HISTORY), store, Progress(str(tmp_path / "progress")))
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
 
 
 def test_findings_count_whether_they_come_before_or_after_their_run(store, landed, catch_up):

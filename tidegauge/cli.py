@@ -4,28 +4,30 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime, time
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge import schemas
-from tidegauge.operators import alerts, catalog, changes, runs
+from tidegauge.operators import alerts, audit, catalog, changes, runs
 from tidegauge.operators.health import Gates
 from tidegauge.plans import alerting, maintenance, setup
 from tidegauge.plans.daily import daily_refresh
 from tidegauge.plans.health import UnhealthyRuns, enforce_gate, report_health
 from tidegauge.plans.ingest import ingest
 from tidegauge.plans.upsert import upsert_fetched
-from tidegauge.session import build_session, utc_now
-from tidegauge.sources import yaml_files
+from tidegauge.session import build_session, materialize, utc_now
+from tidegauge.sources import files, yaml_files
 from tidegauge.sources.landing import ALL_SOURCES, Landing
 from tidegauge.sources.tables import Tables
 from tidegauge.store import Store
 from tidegauge.store.tables import (
     ALERT_HISTORY,
     CORE_TABLES,
+    DIGEST_OUTBOX,
     DQ_REPORT,
     INGESTION_LOG,
+    NOTABLE_OBSERVATIONS,
     OBSERVATIONS,
     REJECTED_ROWS,
     SERIES_CATALOG,
@@ -36,6 +38,7 @@ from tidegauge.streaming.observations import stream_latest_values, stream_runs,
 from tidegauge.streaming.runner import Progress, file_stream
 
 TABLES_BY_NAME = {table.name: table for table in CORE_TABLES}
+WRITERS = {"parquet": files.write_parquet, "json": files.write_json}
 
 
 class Commands:
@@ -48,7 +51,9 @@ class Commands:
         self.now = options.now or utc_now()
 
     def setup(self) -> None:
-        """Create the store's tables and views where they are absent."""
+        """Create the store's tables and views where they are absent, and finish an interrupted write."""
+        for table in CORE_TABLES:
+            self.store.recover(table)
         for name, kind in setup.setup_store(self.store, self.options.now and self.now.date()).items():
             print(f"{kind} {self.store.database}.{name}")
 
@@ -63,8 +68,8 @@ class Commands:
         self._show(catalog.catalog_violations(config).orderBy("entry_id", "violation"))
 
     def ingest(self) -> None:
-        """Ingest the waiting runs of one mode."""
-        ingest(self.store, self._landing(), self.options.mode)
+        """Ingest the waiting runs of one mode, and raise their alerts."""
+        ingest(self.store, self._landing(), self.options.mode, rules=self._rules())
 
     def daily(self) -> None:
         """Seed, ingest all waiting runs, write health reports, raise alerts and apply the health gate."""
@@ -84,6 +89,17 @@ class Commands:
         observations, series = self.store.read(OBSERVATIONS), self.store.read(SERIES_CATALOG)
         self._show(changes.executive_summary(observations, series, self.options.tier).orderBy("series_id"))
 
+    def history(self) -> None:
+        """Show the figures of some series between two days."""
+        options = self.options
+        stored = self.store.read(OBSERVATIONS, since=options.since, until=options.until)
+        chosen = stored.where(stored.series_id.isin(options.series))
+        self._show(chosen.select(schemas.OBSERVATION_COLUMNS).orderBy(schemas.OBSERVATION_KEY))
+
+    def metrics(self) -> None:
+        """Show each config's success rate, growth and time per series, month by month."""
+        self._show(runs.ingestion_metrics(self.store.read(INGESTION_LOG)).orderBy("config_id", "month_start"))
+
     def dq_report(self) -> None:
         """Show the status, finding counts and newest findings of some runs."""
         log, findings = self.store.read(INGESTION_LOG), self.store.read(DQ_REPORT)
@@ -104,21 +120,19 @@ class Commands:
 
     def check_alerts(self) -> None:
         """Evaluate the alert rules on all logged runs and store the alerts that get through."""
-        read = self.store.read
-        alerting.check_and_store(
-            self.store, self._rules(), read(INGESTION_LOG), read(DQ_REPORT), self._config(), read(OBSERVATIONS)
-        )
+        log, findings, newest = map(self.store.read, (INGESTION_LOG, DQ_REPORT, NOTABLE_OBSERVATIONS))
+        alerting.check_and_store(self.store, self._rules(), audit.timed_by_start(log), findings, self._config(), newest)
 
     def digest(self) -> None:
-        """Store the daily digests of today and some days before, and show the alerts that they list."""
-        midnight = datetime.combine(self.now, time.min)
-        history = alerts.recent_alerts(self.store.read(ALERT_HISTORY), midnight, self.options.days)
-        alerting.write_digests(self.store, history)
-        self._show(alerts.digest_top_alerts(history).orderBy(*alerts.DIGEST_KEY, "severity", "place"))
+        """Store the whole daily digests of today and some days before, and show them."""
+        since = self.now - timedelta(self.options.days)
+        alerting.write_digests(self.store, self.store.read(ALERT_HISTORY, since=since))
+        self._show(self.store.read(DIGEST_OUTBOX, since=since).orderBy(*DIGEST_OUTBOX.key))
 
     def export_alerts(self) -> None:
         """Write recent alerts as CSV."""
-        options, history = self.options, self.store.read(ALERT_HISTORY)
+        options = self.options
+        history = self.store.read(ALERT_HISTORY, since=self.now - timedelta(options.days))
         acknowledged = False if options.open_only else None
         alerting.export_alerts(history, options.path, self.now, options.days, options.severity, acknowledged)
 
@@ -186,6 +200,10 @@ class Commands:
         return Landing(inputs.run_requests, self._config(), inputs.responses, inputs.source_mapping)
 
     def _show(self, frame: DataFrame) -> None:
+        """Print the first rows of a result, after writing all of them if there is a place for that."""
+        if self.options.output:
+            frame = materialize(frame)
+            WRITERS[self.options.output_format](frame, self.options.output)
         frame.show(self.options.rows, truncate=False)
 
 
@@ -196,7 +214,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--database", help="name of the store in Spark's catalog")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--now", type=datetime.fromisoformat, help="UTC time to use in place of the clock")
-    parser.add_argument("--rows", type=int, default=runs.MAX_REPORT_LIMIT, help="most rows to print")
+    parser.add_argument("--rows", type=int, default=runs.MAX_REPORT_LIMIT, help="rows to print as a preview")
+    parser.add_argument("--output", help="new folder for the whole of the result that a command prints")
+    parser.add_argument("--output-format", choices=WRITERS, default="parquet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     data, config, rules, chosen_runs = (argparse.ArgumentParser(add_help=False) for _ in range(4))
@@ -225,6 +245,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.upsert, data)
     option = command(Commands.summary)
     option("--tier", type=int, default=1)
+    option = command(Commands.history)
+    option("series", nargs="+")
+    option("--since", type=datetime.fromisoformat)
+    option("--until", type=datetime.fromisoformat)
+    command(Commands.metrics)
     option = command(Commands.dq_report, chosen_runs)
     option("--severity", default=runs.ALL_SEVERITIES)
     option("--limit", type=int, default=50)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tidegauge.functions.dates import moment
 from tidegauge.functions.measures import severity_counts
 from tidegauge.schemas import CRITICAL, INFO, WARNING
-from tidegauge.skew.groups import first_rows
+from tidegauge.skew.groups import Groups, first_rows
+from tidegauge.skew.joins import join_summary
 
 DIGEST_KEY = ["config_id", "digest_date"]
 
@@ -66,6 +67,15 @@ def digest_top_alerts(history: DataFrame) -> DataFrame:
     )
 
 
+def whole_digests(history: DataFrame) -> DataFrame:
+    """Every alert with its `place` in its digest, whether the short form has it `featured`, and the digest's counts."""
+    alerts = history.select("*", _digest_date())
+    placed = Groups(alerts, DIGEST_KEY).number(alerts, ["timestamp", "alert_id"])
+    featured = digest_top_alerts(history).selectExpr("alert_id", "true AS featured")
+    marked = placed.join(featured, "alert_id", "left").fillna(False, "featured")
+    return join_summary(marked, digest_counts(history), DIGEST_KEY)
+
+
 def newly_acknowledged(history: DataFrame, actions: DataFrame) -> DataFrame:
     """The alerts that operators' acknowledgements change, as they are afterwards."""
     targets = actions.where("kind = 'acknowledge'").selectExpr("target_id AS alert_id").distinct()

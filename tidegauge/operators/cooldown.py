@@ -6,6 +6,7 @@ pointer doubling (Wyllie, 1979), which uses only joins and a logarithmic number
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tidegauge.session import materialize
 from tidegauge.skew.groups import Groups, group_limit, sequence
 from tidegauge.skew.joins import join_summary
 
-# The most alerts that are gathered in one row to be folded.
+# The most alerts whose times and ids are gathered in one row to be folded.
 FOLD_LIMIT = 100_000
 
 # Spark copies a fold's accumulator at every step, so a group is folded in chunks of this many alerts.
@@ -38,6 +39,30 @@ def last_emitted(alerts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return alerts.groupBy(*keys).agg(F.max("timestamp").alias("last_emitted"))
 
 
+def days_in_reach(alerts: DataFrame) -> tuple[date | None, date | None]:
+    """The first and last day of the alerts that could suppress one of these. Without alerts the last is None."""
+    first = "date_from_unix_date(int(greatest(min(unix_date(date(timestamp)) - {}), unix_date(DATE '0001-01-01'))))"
+    wait_days = "least(greatest(cooldown_hours, 0), 1e8) / 24 - 1"
+    return tuple(alerts.selectExpr(first.format(wait_days), "max(date(timestamp))").first())
+
+
+def outside_waits(alerts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The alerts that do not fall in the wait after a stored alert of their group. Both have `cooldown_hours`.
+
+    Time is cut into slots of one cooldown. A wait then covers the end of one slot and the start of the next,
+    so two times per slot say all, however many alerts are stored.
+    """
+    slot = f"(timestamp - TIMESTAMP_NTZ '0001-01-01 00:00:00') div nullif({_WAIT}, INTERVAL 0 SECOND)"
+    halves = f"stack(2, {slot}, timestamp, NULL, {slot} + 1, NULL, timestamp + {_WAIT}) AS (slot, begins, ends)"
+    waits = (
+        stored.selectExpr(*keys, halves)
+        .groupBy(*keys, "slot")
+        .agg(F.min("begins").alias("begins"), F.max("ends").alias("ends"))
+    )
+    slotted = join_summary(alerts.withColumn("slot", F.expr(slot)), waits, [*keys, "slot"], "left")
+    return slotted.where("(timestamp >= begins OR timestamp < ends) IS NOT TRUE").select(alerts.columns)
+
+
 def apply_cooldown(
     alerts: DataFrame, keys: Sequence[str], tie_break: str, earlier: DataFrame | None = None
 ) -> DataFrame:
@@ -46,27 +71,28 @@ def apply_cooldown(
     An alert gets through if it comes at least the group's `cooldown_hours` after the last one that did.
     `earlier` is the result of `last_emitted` for the alerts that were emitted before these.
     """
-    candidates = alerts.withColumn("quiet_until", F.expr(f"timestamp + {_WAIT}"))
+    identity = [*keys, "timestamp", tie_break]
+    candidates = alerts.selectExpr(*identity, "cooldown_hours", f"timestamp + {_WAIT} AS quiet_until")
     if earlier is not None:
         is_due = f"last_emitted IS NULL OR cooldown_hours <= 0 OR timestamp >= last_emitted + {_WAIT}"
         candidates = join_summary(candidates, earlier, keys, "left").where(is_due).drop("last_emitted")
-    ordinary, storms = Groups(alerts, keys, min(FOLD_LIMIT, group_limit(alerts.sparkSession))).split(candidates)
+    groups = Groups(alerts, keys, min(FOLD_LIMIT, group_limit(alerts.sparkSession)))
+    ordinary, storms = groups.split(candidates.drop("cooldown_hours"))
     emitted = _fold(ordinary, keys, tie_break)
     if storms is not None:
         emitted = emitted.unionByName(_follow_pointers(storms, keys, tie_break))
-    return emitted.select(alerts.columns)
+    return alerts.join(emitted, identity, "semi").select(alerts.columns)
 
 
 def _fold(candidates: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
     """Walk through each group in one row. Its first alert is always emitted."""
-    others = [name for name in candidates.columns if name not in (*keys, "timestamp", tie_break)]
     from_last_emitted = f"""aggregate(slice(queue, done + 1, {FOLD_CHUNK}), slice(emitted, -1, 1), (recent, alert) ->
         if(alert.timestamp < element_at(recent, -1).quiet_until, recent, concat(recent, array(alert))))"""
     emitted = f"""aggregate(sequence(1, size(queue), {FOLD_CHUNK}), slice(queue, 1, 1), (emitted, done) ->
         concat(emitted, slice({from_last_emitted}, 2, {FOLD_CHUNK})))"""
     return (
         candidates.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("timestamp", tie_break, *others))).alias("queue"))
+        .agg(F.sort_array(F.collect_list(F.struct("timestamp", tie_break, "quiet_until"))).alias("queue"))
         .selectExpr(*keys, f"inline({emitted})")
     )
 

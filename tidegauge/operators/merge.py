@@ -11,17 +11,20 @@ from tidegauge.skew.joins import KeySet
 _VERSION = "struct(load_timestamp, written_by_run, written_by_row, value)"
 
 
-def screen(fetched: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screen(fetched: DataFrame, catalog: DataFrame, winners: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The fetched rows that may be stored, and those that may not, once each and with the `reason`.
 
     A row needs a date and a series that is in the catalog. Only the distinct series are looked up, so the
-    rows of a series that is fetched very often are never brought together.
+    rows of a series that is fetched very often are never brought together. Given the `winners`, one fetched
+    row per series and date, only those are accepted, and the others are read just if some are refused.
     """
-    unknown = KeySet(materialize(fetched.select("series_id").distinct().join(catalog, "series_id", "anti")))
-    dated, series_id = fetched.where("observation_date IS NOT NULL"), F.col("series_id")
-    rejected = fetched.where("observation_date IS NULL").unionByName(unknown.matching(dated, series_id))
+    candidates = fetched if winners is None else winners
+    # Rows without a date all get a key that no catalog holds.
+    key = F.expr("named_struct('series', if(observation_date IS NULL, NULL, series_id))")
+    keys = candidates.select(key.alias("key")).distinct()
+    refused = KeySet(materialize(keys.join(catalog, F.expr("key.series = series_id"), "anti")))
     reason = F.expr("if(observation_date IS NULL, 'null_date', 'unknown_series')")
-    return unknown.others(dated, series_id), rejected.distinct().withColumn("reason", reason)
+    return refused.others(candidates, key), refused.matching(fetched, key).distinct().withColumn("reason", reason)
 
 
 def writes_from_fetches(fetched: DataFrame) -> DataFrame:

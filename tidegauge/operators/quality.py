@@ -65,21 +65,6 @@ def duplicates(rows: DataFrame, within: Sequence[str] = (), limit: int = REPORTE
     return reported.withColumn("finding", finding).select(*within, *OBSERVATION_KEY, "finding.*", "duplicate_count")
 
 
-def stored_duplicates(observations: DataFrame) -> list[Row]:
-    """The findings of `duplicates` for a table that should have none, as at most five rows.
-
-    To spare a shuffle of every key, each series' year is reduced to a bitmap of its days. Only a series
-    with more rows than bits is looked at further.
-    """
-    day = "dayofyear(observation_date)"
-    words = [f"bit_count(bit_or(if({day} div 64 = {word}, shiftleft(1L, {day} % 64), 0)))" for word in range(6)]
-    years = observations.groupBy("series_id", F.year("observation_date")).agg(
-        F.expr(f"count(*) > {' + '.join(words)} AS repeats")
-    )
-    suspects = years.where("repeats")
-    return [] if suspects.isEmpty() else duplicates(observations.join(suspects, "series_id", "semi")).collect()
-
-
 def freshness(catalog: DataFrame, observations: DataFrame, today: date) -> DataFrame:
     """Findings for the catalog's series that have no rows, or whose newest row is too old for their frequency."""
     newest = observations.groupBy("series_id").agg(F.max("observation_date").alias("observation_date"))
@@ -118,7 +103,7 @@ def run_findings(
 
     `stats` are the runs' deliveries with their write statistics. The table is examined once per series,
     however many runs track that series, and each run measures freshness from the day on which it started.
-    The `repeated_keys` of `stored_duplicates` concern every run.
+    The `repeated_keys`, the table's few findings of `duplicates`, concern every run.
     """
     moves = join_summary(stats, last_move(observations), ["series_id"], "left")
     checked = _with_rapid_change(_with_freshness(moves, F.col("started_at")))

@@ -6,7 +6,7 @@ figures behind the alert.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.text import LISTED_ITEMS, abridged_list, metadata_json, plain_number
@@ -66,11 +66,17 @@ def flatten_rules(rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_identities(rules: DataFrame) -> DataFrame:
+    """Each flat rule's id and cooldown, with what outlasts edits of the file: its name, and which of that name it is."""
+    occurrence = "row_number() OVER (PARTITION BY name ORDER BY rule_id) AS rule_occurrence"
+    return rules.selectExpr("rule_id", "name AS rule_name", occurrence, "cooldown_hours")
+
+
 def status_alerts(rules: DataFrame, log: DataFrame) -> DataFrame:
     """An alert for every run that ended in a status that a rule watches."""
-    watched = _enabled(rules, INGESTION_STATUS).withColumn("status", F.explode(F.array_distinct("statuses")))
+    firings = _for_each_rule(log, _enabled(rules, INGESTION_STATUS), "run_id").where("array_contains(statuses, status)")
     details = F.format_string("Ingestion run completed with status: %s", "status")
-    return _alerts(log.join(watched, "status"), details, metadata_json(run_id="run_id", status="status"), "status")
+    return _alerts(firings, details, metadata_json(run_id="run_id", status="status"), "status")
 
 
 def finding_count_alerts(rules: DataFrame, log: DataFrame, findings: DataFrame) -> DataFrame:
@@ -136,18 +142,8 @@ def overdue_alerts(
     runs = log.withColumn("run_date", F.col("run_timestamp").cast("date"))
     run_days = runs.select("config_id", "run_date").distinct()
     chosen = _enabled(rules, *rule_types)
-    is_overdue = f"coalesce(datediff(run_date, newest_date) > days, rule_type = '{MISSING_DATA}')"
-    overdue = (
-        _for_each_rule(run_days, chosen, "config_id", "run_date")
-        .join(_series_by_newest_date(config, observations), "config_id")
-        .where(is_overdue)
-        .groupBy("config_id", "run_date", "rule_id")
-        .agg(
-            F.sum("series").alias("series_count"),
-            F.slice(F.sort_array(F.flatten(F.collect_list("first_ids"))), 1, LISTED_ITEMS).alias("first_ids"),
-        )
-        .withColumn("series_list", abridged_list(F.col("first_ids"), F.col("series_count"), " and %d more"))
-    )
+    trials = _for_each_rule(run_days, chosen, "config_id", "run_date")
+    overdue = _overdue_series(trials, _series_by_newest_date(config, observations))
     is_stale = F.col("rule_type") == DATA_FRESHNESS
     stale = F.format_string("%d series haven't been updated in %d days", "series_count", "days")
     missing = F.format_string("%d series have no data in the last %d days", "series_count", "days")
@@ -189,6 +185,34 @@ def _series_by_newest_date(config: DataFrame, observations: DataFrame) -> DataFr
     )
 
 
+def _overdue_series(trials: DataFrame, by_newest_date: DataFrame) -> DataFrame:
+    """For each config, run day and rule with overdue series: their `series_count` and `series_list`.
+
+    A config's newest dates and deadlines are put in one order, so each deadline reads off running aggregates.
+    """
+    counted_by = f"array_compact(array('{MISSING_DATA}', if(newest_date IS NULL, NULL, '{DATA_FRESHNESS}')))"
+    series = by_newest_date.selectExpr(
+        "*", f"explode({counted_by}) AS rule_type", "posexplode(first_ids) AS (place, series_id)"
+    ).selectExpr("config_id", "rule_type", "unix_date(newest_date) AS day", "series_id", "if(place = 0, series, 0) AS n")
+    deadlines = trials.selectExpr(
+        "config_id", "rule_type", "unix_date(run_date) - bigint(days) AS day", "run_date", "rule_id"
+    )
+    in_order = Window.partitionBy("config_id", "rule_type").orderBy("day", "series_id")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    timeline = series.unionByName(deadlines, allowMissingColumns=True).withColumns(
+        {"series_count": F.sum("n").over(before), "contender": F.col("series_id")}
+    )
+    # The larger of an id and the smallest before it goes on to contend for the next place.
+    places = [f"smallest_{place}" for place in range(LISTED_ITEMS)]
+    for smallest in places:
+        loser = F.expr(f"CASE WHEN contender > {smallest} THEN contender WHEN contender < {smallest} THEN {smallest} END")
+        timeline = timeline.withColumn(smallest, F.min("contender").over(before)).withColumn("contender", loser)
+    series_list = abridged_list(F.array_compact(F.array(*places)), F.col("series_count"), " and %d more")
+    return timeline.where("rule_id IS NOT NULL AND series_count > 0").select(
+        "config_id", "run_date", "rule_id", "series_count", series_list.alias("series_list")
+    )
+
+
 def _enabled(rules: DataFrame, *rule_types: str) -> DataFrame:
     return rules.where(F.col("enabled") & F.col("rule_type").isin(*rule_types))
 

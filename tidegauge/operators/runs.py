@@ -14,7 +14,7 @@ from tidegauge.functions.dates import moment
 from tidegauge.functions.measures import severity_counts, severity_names
 from tidegauge.operators.catalog import tracked_series
 from tidegauge.operators.quality import summarize_findings
-from tidegauge.schemas import CRITICAL, SEVERITIES, WARNING
+from tidegauge.schemas import CRITICAL, SEVERITIES, SUCCESS, WARNING
 from tidegauge.skew.groups import Groups, first_rows
 from tidegauge.skew.joins import KeySet, join_summary
 
@@ -204,6 +204,25 @@ def ingest_reliability(log: DataFrame, config: DataFrame) -> DataFrame:
     )
 
 
+def ingestion_metrics(log: DataFrame) -> DataFrame:
+    """Per config and month with runs: their success rate, the store's growth, and the seconds per ingested series."""
+    return (
+        log.groupBy("config_id", F.expr("trunc(date(run_timestamp), 'month') AS month_start"))
+        .agg(
+            F.count("*").alias("run_count"),
+            F.expr(f"100 * count_if(status = '{SUCCESS}') / count(*) AS success_pct"),
+            F.sum("total_rows_inserted").alias("rows_inserted"),
+            F.sum("duration_seconds").alias("seconds"),
+            F.sum(F.size(F.array_distinct(F.array_compact("series_ingested")))).alias("series"),
+        )
+        .selectExpr(
+            "* EXCEPT (seconds, series)",
+            "sum(rows_inserted) OVER (PARTITION BY config_id ORDER BY month_start) AS rows_inserted_to_date",
+            "try_divide(seconds, series) AS seconds_per_series",
+        )
+    )
+
+
 def _newest_runs_first() -> list[Column]:
     return [F.desc("run_timestamp"), F.asc("run_id")]
 

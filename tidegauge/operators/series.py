@@ -6,7 +6,7 @@ The observations table has one row per series and date, so the calendar bounds t
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import years_before
@@ -85,6 +85,21 @@ def newest_two(observations: DataFrame) -> DataFrame:
     return first_rows(observations, ["series_id"], [F.desc("observation_date")], 2, "recency")
 
 
+def notable_rows(observations: DataFrame) -> DataFrame:
+    """The two newest rows of each series and year, and all rows whose key is `repeated`.
+
+    They give the same newest dates, last moves and duplicates as the whole table, and can be renewed year by year.
+    """
+    newest_first = Window.partitionBy("series_id", "year").orderBy(F.desc("observation_date"))
+    same_date = newest_first.rangeBetween(Window.currentRow, Window.currentRow)
+    return (
+        observations.withColumn("year", F.year("observation_date"))
+        .withColumns({"recency": F.row_number().over(newest_first), "repeated": F.count("*").over(same_date) > 1})
+        .where("recency <= 2 OR repeated")
+        .select(*OBSERVATION_KEY, "value", "repeated")
+    )
+
+
 def last_move(observations: DataFrame) -> DataFrame:
     """Each series' newest date and value, and as `prev_value` the value of the row before."""
     return (

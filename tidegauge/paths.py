@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can read."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,10 +24,32 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def has_entries(spark: SparkSession, folder: str) -> bool:
-    """Whether an existing folder holds anything."""
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just made, with its content."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of what a folder holds, or none if it does not exist."""
     file_system, location = _resolve(spark, folder)
-    return len(file_system.listStatus(location)) > 0
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().toString() for entry in file_system.listStatus(location)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

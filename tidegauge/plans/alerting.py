@@ -9,12 +9,23 @@ from pyspark.sql.types import StructType
 
 from tidegauge.functions.text import stable_id
 from tidegauge.operators import alerts
-from tidegauge.operators.cooldown import apply_cooldown, last_emitted
-from tidegauge.operators.rules import evaluate_rules, flatten_rules
-from tidegauge.session import materialize
+from tidegauge.operators.audit import timed_by_start
+from tidegauge.operators.cooldown import apply_cooldown, days_in_reach, outside_waits
+from tidegauge.operators.deliveries import planned_series
+from tidegauge.operators.rules import evaluate_rules, flatten_rules, rule_identities
+from tidegauge.session import materialize, run_together
+from tidegauge.skew.joins import KeySet
 from tidegauge.sources.files import read_csv, write_csv
+from tidegauge.sources.landing import Landing
 from tidegauge.store import Store
-from tidegauge.store.tables import ALERT_DIGESTS, ALERT_HISTORY
+from tidegauge.store.tables import (
+    ALERT_DIGESTS,
+    ALERT_HISTORY,
+    DIGEST_OUTBOX,
+    DQ_REPORT,
+    INGESTION_LOG,
+    NOTABLE_OBSERVATIONS,
+)
 
 EXPORT_SCHEMA = """
     alert_id string, rule_name string, severity string, description string, timestamp timestamp_ntz,
@@ -27,18 +38,46 @@ def check_and_store(
 ) -> None:
     """Evaluate the rule file on the given runs, and store the alerts that their cooldowns let through.
 
-    A cooldown holds per config and rule, and goes on from the alerts that are already stored.
+    A cooldown holds per config and rule, and also follows each alert that is already stored. A rule is known by
+    its name and by which of that name it is, so moving it within the file changes nothing. A stored alert that
+    has only a name belongs to the first rule of that name.
     """
-    keys = ["config_id", "rule_id"]
-    candidates = materialize(evaluate_rules(flatten_rules(rules), log, findings, config, observations))
-    emitted = apply_cooldown(candidates, keys, "run_id", last_emitted(store.read(ALERT_HISTORY), keys))
-    stamps = {"alert_id": stable_id("run_id", "rule_id"), "acknowledged": F.lit(False)}
-    store.append_new(ALERT_HISTORY, emitted.withColumns(stamps))
+    flat, keys = flatten_rules(rules), ["config_id", "rule_id"]
+    identities = materialize(rule_identities(flat))
+    candidates = materialize(evaluate_rules(flat, log, findings, config, observations))
+    since, until = days_in_reach(candidates)
+    if until is None:
+        store.ensure(ALERT_HISTORY)
+        return
+    history = store.read(ALERT_HISTORY, since=since, until=until)
+    if not history.isEmpty():
+        stored = history.drop("rule_id").fillna(1, "rule_occurrence").join(identities, ["rule_name", "rule_occurrence"])
+        candidates = materialize(outside_waits(candidates, stored, keys))
+    emitted = apply_cooldown(candidates, keys, "run_id").join(identities.select("rule_id", "rule_occurrence"), "rule_id")
+    stamps = {"alert_id": stable_id("run_id", "rule_name", "rule_occurrence"), "acknowledged": F.lit(False)}
+    store.append_new(ALERT_HISTORY, emitted.withColumns(stamps), among=history)
+
+
+def alert_on_runs(store: Store, rules: DataFrame, landing: Landing) -> None:
+    """Store the alerts of a landing's logged runs. Series that it did not ask for do not count as failed."""
+    runs, run_id = KeySet(landing.runs.select("run_id")), F.col("run_id")
+    asked = planned_series(landing).join(landing.runs.select("config_id").distinct(), "config_id", "semi")
+    config = materialize(landing.config.join(asked, "entry_id", "semi"))
+    log = materialize(timed_by_start(runs.matching(store.read(INGESTION_LOG), run_id)))
+    findings = runs.matching(store.read(DQ_REPORT, since=log.agg(F.min("run_timestamp")).first()[0]), run_id)
+    check_and_store(store, rules, log, findings, config, store.read_matching(NOTABLE_OBSERVATIONS, config))
 
 
 def write_digests(store: Store, history: DataFrame) -> None:
-    """Store the digest of every config and day that the given alerts fall on. They must cover whole days."""
-    store.upsert(ALERT_DIGESTS, alerts.digest_counts(history))
+    """Store the digest of every config and day that the given alerts fall on. They must cover whole days.
+
+    `alert_digests` gets the counts, and `digest_outbox` the counts beside every alert, for a mail tool to read.
+    """
+    run_together(
+        store.spark,
+        lambda: store.upsert(ALERT_DIGESTS, alerts.digest_counts(history)),
+        lambda: store.upsert(DIGEST_OUTBOX, alerts.whole_digests(history), by=alerts.DIGEST_KEY),
+    )
 
 
 def acknowledge(store: Store, actions: DataFrame) -> None:

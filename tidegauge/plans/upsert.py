@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 
 from tidegauge.operators import merge, revisions
-from tidegauge.session import run_together
+from tidegauge.schemas import OBSERVATION_KEY
+from tidegauge.session import materialize, run_together
+from tidegauge.skew.groups import last_row
 from tidegauge.store import Store
 from tidegauge.store.tables import OBSERVATIONS, REJECTED_ROWS, SERIES_CATALOG, VINTAGES
 
 
-def apply_writes(store: Store, writes: DataFrame, keep_newer: bool = False) -> None:
-    """Merge writes into the stored observations. Only the years that they fall in are read and rewritten."""
-    if years := store.partition_sizes(OBSERVATIONS, writes):
-        merged = merge.merge_observations(store.read(OBSERVATIONS, years), writes, keep_newer)
+def apply_writes(store: Store, writes: DataFrame, keep_newer: bool = False) -> DataFrame:
+    """Merge writes into the observations. Only the partitions that they fall in are read, rewritten and returned."""
+    if touched := store.partition_sizes(OBSERVATIONS, writes):
+        merged = merge.merge_observations(store.read(OBSERVATIONS, touched), writes, keep_newer)
         store.replace_partitions(OBSERVATIONS, merged)
+    return store.read(OBSERVATIONS, touched)
 
 
 def upsert_fetched(store: Store, fetched: DataFrame, keep_newer: bool = False) -> None:
@@ -20,7 +23,8 @@ def upsert_fetched(store: Store, fetched: DataFrame, keep_newer: bool = False) -
 
     Rows without a date, or of a series that the catalog lacks, go to the `rejected_rows` table instead.
     """
-    accepted, rejected = merge.screen(fetched, store.read(SERIES_CATALOG))
+    winners = materialize(last_row(fetched.drop("batch_id"), OBSERVATION_KEY, revisions.FETCH_ORDER))
+    accepted, rejected = merge.screen(fetched, store.read(SERIES_CATALOG), winners)
     run_together(
         store.spark,
         lambda: apply_writes(store, merge.writes_from_fetches(accepted), keep_newer),

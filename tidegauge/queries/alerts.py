@@ -12,7 +12,7 @@ from tidegauge.queries.snapshot import NOW, scratch_store
 from tidegauge.schemas import CRITICAL, WARNING
 from tidegauge.session import scratch_path
 from tidegauge.sources.tables import Tables
-from tidegauge.store.tables import ALERT_DIGESTS, ALERT_HISTORY
+from tidegauge.store.tables import ALERT_DIGESTS, ALERT_HISTORY, DIGEST_OUTBOX
 
 BRIEF_COLUMNS = ["alert_id", "config_id", "rule_name", "severity", "timestamp"]
 
@@ -95,6 +95,27 @@ DIGEST_TOP_ALERTS_SQL = """
 """
 
 
+def digest_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each config's whole daily digests as stored for a mail tool: every alert beside the digest's counts."""
+    tables = Tables(spark, data_dir)
+    store = scratch_store(tables)
+    alerting.write_digests(store, tables.alert_history)
+    return store.read(DIGEST_OUTBOX)
+
+
+DIGEST_OUTBOX_SQL = f"""
+    SELECT alert_id, config_id, digest_date,
+           row_number() OVER (PARTITION BY config_id, digest_date ORDER BY timestamp, alert_id)::INTEGER AS place,
+           rule_name, severity, description, timestamp, details,
+           row_number() OVER (PARTITION BY config_id, digest_date, severity ORDER BY timestamp, alert_id)
+               <= CASE severity WHEN 'critical' THEN 10 WHEN 'warning' THEN 10 WHEN 'info' THEN 5 ELSE 0 END
+               AS featured,
+           critical_count, warning_count, info_count, total_count
+    FROM (SELECT *, timestamp::DATE AS digest_date FROM alert_history)
+    JOIN ({ALERT_DIGEST_SQL}) USING (config_id, digest_date)
+"""
+
+
 def alert_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open critical and warning alerts of the last 30 days, as read back from their CSV export."""
     history, path = Tables(spark, data_dir).alert_history, scratch_path(spark, "alerts")
@@ -114,7 +135,7 @@ def acknowledge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = scratch_store(tables, ALERT_HISTORY)
     alerting.acknowledge(store, tables.operator_actions)
-    return store.read(ALERT_HISTORY).drop("run_id", "rule_id")
+    return store.read(ALERT_HISTORY).select(tables.alert_history.columns)
 
 
 ACKNOWLEDGE_ALERTS_SQL = """

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.operators import comparisons, forecasts, patterns
+from tidegauge.operators import calendars, comparisons, forecasts, patterns
 from tidegauge.queries.catalog import TRACKED_SERIES, VALID_ENTRIES
 from tidegauge.sources.tables import Tables
 
@@ -13,6 +13,33 @@ CORRELATION_START = date(2015, 10, 1)
 TREND_START = date(2020, 10, 1)
 
 
+def calendar_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series by month, quarter and year, with growth, compounded annual rate and logarithm."""
+    return calendars.calendar_panel(Tables(spark, data_dir).observations)
+
+
+CALENDAR_PANEL_SQL = """
+    WITH means AS (
+        SELECT series_id, period_type, months, date_trunc(period_type, observation_date)::DATE AS period_start,
+               count(*) AS value_count, avg(value) AS mean, if(abs(mean) <= 1e-9, 0, mean) AS level
+        FROM observations, (VALUES ('month', 1), ('quarter', 3), ('year', 12)) AS periods(period_type, months)
+        WHERE value IS NOT NULL GROUP BY series_id, period_type, months, period_start
+    ),
+    changes AS (
+        SELECT own.*, (own.level - prior.level) / nullif(prior.level, 0) * 100 AS growth,
+               if(own.level > 0 AND prior.level > 0, (pow(own.level / prior.level, 12 / own.months) - 1) * 100, NULL)
+                   AS rate
+        FROM means own LEFT JOIN means prior
+            ON own.series_id = prior.series_id AND own.period_type = prior.period_type
+            AND own.period_start = prior.period_start + to_months(prior.months)
+    )
+    SELECT series_id, period_type, period_start, value_count, mean AS value,
+           if(isfinite(growth), growth, NULL) AS growth_pct, if(isfinite(rate), rate, NULL) AS annual_rate_pct,
+           ln(if(level > 0, level, NULL)) AS log_value
+    FROM changes
+"""
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing periods inside each series, by its own frequency."""
     tables = Tables(spark, data_dir)

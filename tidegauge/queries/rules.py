@@ -153,17 +153,17 @@ def alert_check_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     check_and_store(
         store, tables.alert_rules, tables.ingestion_log, tables.dq_report, tables.series_config, tables.observations
     )
-    return store.read(ALERT_HISTORY).selectExpr("run_id", "rule_id", "* EXCEPT (run_id, rule_id, metadata)")
+    stored = store.read(ALERT_HISTORY).drop("metadata", "rule_occurrence")
+    return stored.selectExpr("run_id", "rule_id", "* EXCEPT (run_id, rule_id)")
 
 
-# The form of `alert_id` is not part of this statement.
-ALERT_CHECK_AND_STORE_SQL = f"""
+# Needs the `firings` of the rules.
+AFTER_COOLDOWNS = f"""
     WITH RECURSIVE queue AS (
         SELECT firings.*, config_id, description,
                timestamp + to_microseconds(round(cooldown_hours * 3.6e9)::BIGINT) AS quiet_until,
                row_number() OVER (PARTITION BY config_id, rule_id ORDER BY timestamp, run_id) AS place
-        FROM ({EVALUATE_RULES_SQL}) firings
-        JOIN ingestion_log USING (run_id) JOIN ({RULES_SCAN_SQL}) USING (rule_id)
+        FROM firings JOIN ingestion_log USING (run_id) JOIN ({RULES_SCAN_SQL}) USING (rule_id)
     ),
     emitted AS (
         SELECT config_id, rule_id, place, quiet_until FROM queue WHERE place = 1
@@ -176,6 +176,9 @@ ALERT_CHECK_AND_STORE_SQL = f"""
     FROM queue SEMI JOIN emitted USING (config_id, rule_id, place)
 """
 
+# The form of `alert_id` is not part of this statement.
+ALERT_CHECK_AND_STORE_SQL = f"WITH firings AS ({EVALUATE_RULES_SQL}) FROM ({AFTER_COOLDOWNS})"
+
 
 def _overdue(spark: SparkSession, data_dir: str, rule_type: str) -> DataFrame:
     tables = Tables(spark, data_dir)

@@ -16,6 +16,20 @@ SEVERITY_COUNTS = """count(*) FILTER (WHERE severity = 'critical') AS critical_c
     count(*) FILTER (WHERE severity = 'info') AS info_count"""
 
 
+def ingestion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each config's success rate, inserted rows and seconds per series, month by month."""
+    return runs.ingestion_metrics(Tables(spark, data_dir).ingestion_log)
+
+
+INGESTION_METRICS_SQL = """
+    SELECT config_id, date_trunc('month', run_timestamp)::DATE AS month_start, count(*) AS run_count,
+           100 * avg((status = 'success')::INTEGER) AS success_pct, sum(total_rows_inserted)::BIGINT AS rows_inserted,
+           (sum(rows_inserted) OVER (PARTITION BY config_id ORDER BY month_start))::BIGINT AS rows_inserted_to_date,
+           sum(duration_seconds) / nullif(sum(list_unique(series_ingested)), 0) AS seconds_per_series
+    FROM ingestion_log GROUP BY config_id, month_start
+"""
+
+
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest runs of each config."""
     return runs.recent_runs(Tables(spark, data_dir).ingestion_log).select(

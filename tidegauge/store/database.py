@@ -1,26 +1,32 @@
 """One store: a database of Parquet tables under one folder."""
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.paths import full_path, has_entries, make_folder
+from tidegauge.paths import full_path, list_folder, make_folder
+from tidegauge.session import run_together
 from tidegauge.sources.tables import empty_frame
-from tidegauge.store.tables import Table
+from tidegauge.store import staging
+from tidegauge.store.layout import BUCKET, PERIOD, Layout
+from tidegauge.store.tables import Table, extracts_of
 
-PARTITION = "part"
+# The values of a table's partition columns.
+Partition = tuple[int, ...]
 
 
 class Store:
     """Reads and writes the tables under one folder, creating each on first use.
 
-    Parquet has no UPDATE, so a change rewrites the partitions that it touches and no others. Spark swaps
-    them in only after all tasks have succeeded, so a lost executor or a failed job leaves the table as it
-    was. Every write can be repeated without harm. A table must have one writer at a time.
+    Parquet has no UPDATE, so a change rewrites the partitions that it touches and no others. They are staged
+    first. If the application dies while they are published, readers get them from the staged copy, and the
+    next write finishes the job. Every write can be repeated without harm. A table must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -31,31 +37,52 @@ class Store:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{path}}", path=self.location)
         if database and unquote(spark.catalog.getDatabase(database).locationUri) != unquote(self.location):
             raise ValueError(f"The database {database} already stands for another folder.")
+        self.layout = Layout.of_store(spark, self.location)
 
     def ensure(self, table: Table) -> str:
         """Create the table, or adopt the files that an earlier session wrote, and return its full name."""
         name = f"{self.database}.{table.name}"
         if name not in self._ready:
             make_folder(self.spark, self._folder(table))
-            partitioning = f"PARTITIONED BY ({PARTITION} int)" if table.partition else ""
+            columns = ", ".join(f"{column} int" for column in self.layout.partitioning(table))
+            partitioning = f"PARTITIONED BY ({columns})" if columns else ""
             self.spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet
                 OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {{path}}""",
                 path=self._folder(table),
             )
-            if table.partition and self._was_written(table):
+            if columns and self._was_written(table):
                 self.spark.catalog.recoverPartitions(name)
             self._ready.add(name)
         return name
 
-    def read(self, table: Table, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The table as it is now, or some of its partitions. Read it again after a change."""
-        name = self.ensure(table)
-        self.spark.catalog.refreshTable(name)
-        rows = self.spark.table(name)
+    def read(
+        self,
+        table: Table,
+        partitions: Iterable[Partition] | None = None,
+        since: date | None = None,
+        until: date | None = None,
+    ) -> DataFrame:
+        """The table as it is now, or some partitions, or the rows of some days. Read it again after a change.
+
+        Both days are included, and only the partitions between them are opened.
+        """
+        rows = self._current(table)
         if partitions is not None:
-            rows = rows.where(F.col(PARTITION).isin(list(partitions)))
-        return rows.drop(PARTITION)
+            rows = rows.where(_is_among(self.layout.partitioning(table), partitions))
+        for day, reaches in ((since, ">="), (until, "<=")):
+            if day is not None:
+                bound = f"DATE '{day.isoformat()[:10]}'"
+                period = self.layout.period(table, bound)
+                rows = rows.where(f"{PERIOD} {reaches} {period} AND date({table.dated_by}) {reaches} {bound}")
+        return rows.drop(PERIOD, BUCKET)
+
+    def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """What a bucketed table holds for the series or configs of some rows. Only their buckets are opened."""
+        keys = rows.select(table.bucketed_by).distinct()
+        buckets = rows.selectExpr(self.layout.partitioning(table)[BUCKET]).distinct().collect()
+        nearby = self._current(table).where(_is_among([BUCKET], buckets)).drop(PERIOD, BUCKET)
+        return nearby.join(keys, table.bucketed_by, "semi")
 
     def sql(self, query: str, args: dict[str, Any] | list | None = None) -> DataFrame:
         """Run SQL that names the store's tables and views plainly, with `?` or `:name` bound to `args`."""
@@ -67,53 +94,99 @@ class Store:
         finally:
             catalog.setCurrentDatabase(previous)
 
-    def partition_sizes(self, table: Table, rows: DataFrame) -> dict[int, int]:
-        """How many of the rows belong in each partition. These are years, months or a few buckets."""
-        return dict(rows.groupBy(F.expr(table.partition)).count().collect())
+    def partition_sizes(self, table: Table, rows: DataFrame) -> dict[Partition, int]:
+        """How many of the rows belong in each partition. The calendar and the layout bound their number."""
+        sizes = rows.groupBy(*map(F.expr, self.layout.partitioning(table).values())).count().collect()
+        return {size[:-1]: size[-1] for size in sizes}
 
     def append_new(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> None:
         """Add the rows whose key is not stored yet. The rows themselves must not repeat a key.
 
         If only some stored rows can share a key with them, pass those as `among` to spare the others.
         """
-        self.ensure(table)
-        if self._was_written(table):
+        self.recover(table)
+        rows, has_rows = table.conform(rows), self._was_written(table)
+        if extracts_of(table):
+            # Only a staged write changes a table and its extracts together.
+            stored = self.read(table, self.partition_sizes(table, rows) if has_rows else [])
+            self.replace_partitions(table, stored.unionByName(rows.join(stored, list(table.key), "anti")))
+            return
+        if has_rows:
             rows = rows.join(self.read(table) if among is None else among, list(table.key), "anti")
         self._write(table, rows, overwrite=False)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows, replacing stored ones with the same key. The rows themselves must not repeat a key."""
+    def upsert(self, table: Table, rows: DataFrame, by: Sequence[str] | None = None) -> None:
+        """Add the rows in place of stored ones with the same key, or with the same values in the columns `by`."""
         rows = table.conform(rows).persist()
         try:
             if touched := self.partition_sizes(table, rows):
-                others = self.read(table, touched).join(rows, list(table.key), "anti")
+                others = self.read(table, touched).join(rows, list(by or table.key), "anti")
                 self.replace_partitions(table, others.unionByName(rows))
         finally:
             rows.unpersist()
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole content of the partitions that they fall in. They may derive from those."""
-        if not table.partition:
+        if not self.layout.partitioning(table):
             raise ValueError(f"{table.name} has no partitions; rows can only be added to it.")
-        self._write(table, rows, overwrite=True)
+        self.recover(table)
+        with staging.staged(table.conform(rows), self._staging_area(table)) as copy:
+            self._publish(table, copy)
 
-    def truncate_partition(self, table: Table, partition: int) -> None:
+    def truncate_partition(self, table: Table, partition: Partition) -> None:
         """Leave one partition without rows."""
-        nothing = empty_frame(self.spark, table.ddl)
-        target = f"{self.ensure(table)} PARTITION ({PARTITION} = {partition})"
-        self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{nothing}}", nothing=nothing)
+        self.recover(table)
+        place = ", ".join(map("{} = {}".format, self.layout.partitioning(table), partition))
+        for target in (table, *extracts_of(table)):
+            statement = f"INSERT OVERWRITE {self.ensure(target)} PARTITION ({place}) SELECT * FROM {{nothing}}"
+            self.spark.sql(statement, nothing=empty_frame(self.spark, target.ddl))
+
+    def recover(self, table: Table) -> None:
+        """Finish the publishing of a change that an earlier write staged, if it did not get to the end."""
+        if copy := staging.pending_copy(self.spark, self._staging_area(table)):
+            self._publish(table, copy)
+            staging.mark_published(self.spark, copy)
 
     def _folder(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
 
+    def _staging_area(self, table: Table) -> str:
+        return f"{self.location}/staging/{(table.extracted_from or table).name}"
+
     def _was_written(self, table: Table) -> bool:
-        return has_entries(self.spark, self._folder(table))
+        return bool(list_folder(self.spark, self._folder(table)))
+
+    def _current(self, table: Table) -> DataFrame:
+        """All rows with their partition columns. A pending copy stands in for the partitions that it holds."""
+        name = self.ensure(table)
+        self.spark.catalog.refreshTable(name)
+        rows = self.spark.table(name)
+        if copy := staging.pending_copy(self.spark, self._staging_area(table)):
+            newer = self._read_copy(table, copy)
+            replaced = _is_among(self.layout.partitioning(table), self.partition_sizes(table, newer))
+            rows = rows.where(f"NOT {replaced}").unionByName(self._with_partitions(table, newer))
+        return rows
+
+    def _read_copy(self, table: Table, copy: str) -> DataFrame:
+        rows = self.spark.read.schema((table.extracted_from or table).schema).parquet(copy)
+        return table.extract(rows) if table.extract else rows
+
+    def _publish(self, table: Table, copy: str) -> None:
+        targets = (table, *extracts_of(table))
+        writes = [partial(self._write, target, self._read_copy(target, copy), overwrite=True) for target in targets]
+        run_together(self.spark, *writes)
+
+    def _with_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
+        derived = [f"{sql} AS {column}" for column, sql in self.layout.partitioning(table).items()]
+        return table.conform(rows).selectExpr("*", *derived)
 
     def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         """Write evenly sized files that are sorted by key, so that scans can skip by their statistics."""
-        rows = table.conform(rows)
-        layout = []
-        if table.partition:
-            rows, layout = rows.withColumn(PARTITION, F.expr(table.partition)), [PARTITION]
-        arranged = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, *table.key)
-        arranged.write.insertInto(self.ensure(table), overwrite=overwrite)
+        columns = list(self.layout.partitioning(table))
+        balanced = self._with_partitions(table, rows).hint("rebalance", *columns)
+        balanced.sortWithinPartitions(*columns, *table.key).write.insertInto(self.ensure(table), overwrite=overwrite)
+
+
+def _is_among(columns: Collection[str], partitions: Iterable[Partition]) -> str:
+    listed = ", ".join(f"({', '.join(map(str, partition))})" for partition in partitions)
+    return f"({', '.join(columns)}) IN ({listed})" if listed else "false"

@@ -1,0 +1,40 @@
+"""Staged copies of partitions that are about to replace stored ones.
+
+A copy is marked ready once it is whole. From then on it is *pending* until it has been published, so an
+application that dies while Spark swaps partition folders leaves all rows behind for the next one.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegauge.paths import list_folder, make_folder, path_exists, remove_folder
+
+READY, PUBLISHED = "_ready", "_published"
+
+
+@contextmanager
+def staged(rows: DataFrame, area: str) -> Iterator[str]:
+    """Write the rows to a new folder in an area and give its path. The copy goes only if the block succeeds."""
+    spark, copy = rows.sparkSession, f"{area}/{uuid.uuid4().hex}"
+    rows.write.parquet(copy)
+    make_folder(spark, f"{copy}/{READY}")
+    yield copy
+    # The mark goes first, so that a half-removed copy is never taken for a pending one.
+    remove_folder(spark, f"{copy}/{READY}")
+    remove_folder(spark, copy)
+
+
+def pending_copy(spark: SparkSession, area: str) -> str | None:
+    """The copy that is ready but not published. Every write finishes it first, so there is at most one."""
+    for copy in list_folder(spark, area):
+        if not path_exists(spark, f"{copy}/{PUBLISHED}") and path_exists(spark, f"{copy}/{READY}"):
+            return copy
+    return None
+
+
+def mark_published(spark: SparkSession, copy: str) -> None:
+    """Note that a copy which an earlier write left behind has been published. Its files are left alone."""
+    make_folder(spark, f"{copy}/{PUBLISHED}")

@@ -1,5 +1,6 @@
 """The stored tables: their columns, keys and partitioning."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,22 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tidegauge import schemas
-
-# Years up to this one hold few figures and lie beyond any backfill, so they share one partition.
-ARCHIVE_YEAR = 2014
-
-# Projections and mistyped dates from this year on share one too.
-FAR_FUTURE_YEAR = 2045
+from tidegauge.operators.series import notable_rows
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's definition. `partition` is a SQL expression over columns that never change for a key."""
+    """A table's definition.
+
+    It is partitioned by the month of `dated_by`, or by its year if `yearly`, and by a hash of `bucketed_by`.
+    Neither column ever changes for a key. A table that is `extracted_from` another is partitioned like it,
+    and the store fills each partition with the `extract` of the other's whenever that is written.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...]
-    partition: str | None = None
+    dated_by: str | None = None
+    yearly: bool = False
+    bucketed_by: str | None = None
+    extracted_from: "Table | None" = None
+    extract: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -44,15 +49,12 @@ class Table:
         )
 
 
-def _by_month(column: str) -> str:
-    return f"year({column}) * 100 + month({column})"
+def extracts_of(table: Table) -> list[Table]:
+    """The tables that are kept in step with a table."""
+    return [extract for extract in EXTRACTS if extract.extracted_from == table]
 
 
-def _by_hash(*columns: str) -> str:
-    return f"pmod(hash({', '.join(columns)}), 4)"
-
-
-_BY_OBSERVATION_YEAR = f"least(greatest(year(observation_date), {ARCHIVE_YEAR}), {FAR_FUTURE_YEAR})"
+_BY_YEAR_AND_SERIES = {"dated_by": "observation_date", "yearly": True, "bucketed_by": "series_id"}
 
 SERIES_CATALOG = Table("series_catalog", schemas.SERIES_CATALOG, ("series_id",))
 
@@ -60,17 +62,36 @@ OBSERVATIONS = Table(
     "observations",
     f"{schemas.OBSERVATIONS}, written_by_run string, written_by_row bigint, inserted_by_run string",
     tuple(schemas.OBSERVATION_KEY),
-    _BY_OBSERVATION_YEAR,
+    **_BY_YEAR_AND_SERIES,
 )
 
+# All that the quality checks and alert rules need to know of the observations.
+NOTABLE_OBSERVATIONS = Table(
+    "notable_observations",
+    "series_id string NOT NULL, observation_date date NOT NULL, value double, repeated boolean NOT NULL",
+    OBSERVATIONS.key,
+    **_BY_YEAR_AND_SERIES,
+    extracted_from=OBSERVATIONS,
+    extract=notable_rows,
+)
+
+EXTRACTS = (NOTABLE_OBSERVATIONS,)
+
+# `provisional` is true for a run that broke, false for one that this store has finished, and null for a loaded row.
 INGESTION_LOG = Table(
-    "ingestion_log", f"{schemas.INGESTION_LOG}, patched_by bigint", ("run_id",), _by_month("run_timestamp")
+    "ingestion_log",
+    f"{schemas.INGESTION_LOG}, patched_by bigint, started_at timestamp_ntz, provisional boolean",
+    ("run_id",),
+    dated_by="run_timestamp",
 )
 
-DQ_REPORT = Table("dq_report", f"{schemas.DQ_REPORT}, finding_no int", ("report_id",), _by_month("finding_timestamp"))
+DQ_REPORT = Table("dq_report", f"{schemas.DQ_REPORT}, finding_no int", ("report_id",), dated_by="finding_timestamp")
 
 ALERT_HISTORY = Table(
-    "alert_history", f"{schemas.ALERT_HISTORY}, run_id string, rule_id bigint", ("alert_id",), _by_month("timestamp")
+    "alert_history",
+    f"{schemas.ALERT_HISTORY}, run_id string, rule_id bigint, rule_occurrence int",
+    ("alert_id",),
+    dated_by="timestamp",
 )
 
 # Every store has these five. The tables below appear when a job first needs them.
@@ -83,7 +104,7 @@ VINTAGES = Table(
     """series_id string NOT NULL, observation_date date NOT NULL, vintage_no int NOT NULL, value double,
     valid_from timestamp_ntz NOT NULL, valid_to timestamp_ntz""",
     (*schemas.OBSERVATION_KEY, "vintage_no"),
-    _BY_OBSERVATION_YEAR,
+    **_BY_YEAR_AND_SERIES,
 )
 
 ALERT_DIGESTS = Table(
@@ -91,14 +112,24 @@ ALERT_DIGESTS = Table(
     """config_id bigint NOT NULL, digest_date date NOT NULL, critical_count bigint NOT NULL,
     warning_count bigint NOT NULL, info_count bigint NOT NULL, total_count bigint NOT NULL""",
     ("config_id", "digest_date"),
-    _by_month("digest_date"),
+    dated_by="digest_date",
+)
+
+DIGEST_OUTBOX = Table(
+    "digest_outbox",
+    """alert_id string NOT NULL, config_id bigint NOT NULL, digest_date date NOT NULL, place int NOT NULL,
+    rule_name string NOT NULL, severity string NOT NULL, description string, timestamp timestamp_ntz NOT NULL,
+    details string, featured boolean NOT NULL, critical_count bigint NOT NULL, warning_count bigint NOT NULL,
+    info_count bigint NOT NULL, total_count bigint NOT NULL""",
+    ("config_id", "digest_date", "place"),
+    dated_by="digest_date",
 )
 
 ALERT_COOLDOWNS = Table(
     "alert_cooldowns",
     "config_id bigint NOT NULL, rule_name string NOT NULL, last_emitted timestamp_ntz NOT NULL",
     ("config_id", "rule_name"),
-    _by_hash("config_id"),
+    bucketed_by="config_id",
 )
 
 LATEST_VALUES = Table(
@@ -107,7 +138,7 @@ LATEST_VALUES = Table(
     rapid_change boolean NOT NULL,
     fetches array<struct<observation_date: date, fetched_at: timestamp_ntz, row_id: bigint, value: double>>""",
     ("series_id",),
-    _by_hash("series_id"),
+    bucketed_by="series_id",
 )
 
 RUN_HEALTH = Table(
@@ -116,5 +147,5 @@ RUN_HEALTH = Table(
     status string NOT NULL, dq_critical bigint NOT NULL, dq_warning bigint NOT NULL, dq_info bigint NOT NULL,
     passed boolean NOT NULL""",
     ("run_id",),
-    _by_month("run_timestamp"),
+    dated_by="run_timestamp",
 )

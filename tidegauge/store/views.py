@@ -4,11 +4,13 @@ from datetime import date
 
 from tidegauge.operators.changes import DECADES, IN_OWN_DECADE, ROLLING_AVERAGES, YEAR_AGO_VALUE
 from tidegauge.operators.runs import FINDING_COLUMNS, TREND_DAYS
+from tidegauge.store.layout import PERIOD, month_period
 
 
 def view_queries(database: str, today: date | None = None) -> dict[str, str]:
     """Each view's query by its name. Without `today`, the trend view follows the clock."""
     day = f"DATE '{today}'" if today else "current_date()"
+    trend_start = f"date_sub({day}, {TREND_DAYS})"
     return {
         "dq_report_latest_runs": f"""
             WITH findings AS (
@@ -36,7 +38,8 @@ def view_queries(database: str, today: date | None = None) -> dict[str, str]:
             SELECT series_id, code, severity, count(*) AS occurrence_count,
                    max(finding_timestamp) AS last_seen, min(finding_timestamp) AS first_seen
             FROM {database}.dq_report
-            WHERE series_id IS NOT NULL AND finding_timestamp >= date_sub({day}, {TREND_DAYS})
+            WHERE series_id IS NOT NULL AND finding_timestamp >= {trend_start}
+              AND {PERIOD} >= {month_period(trend_start)}
             GROUP BY ALL
         """,
         "view_yoy_change": f"""

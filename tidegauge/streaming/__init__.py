@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep a store's tables current while files land.
 
-By default no job has a watermark: a revision of an old figure, a late alert and a late finding all count.
+No job has a watermark: a revision of an old figure, a late alert and a late finding all count.
 Every batch is written in a way that is safe to repeat, so after a restart each input row has taken effect
 exactly once.
 """

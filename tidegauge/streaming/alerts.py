@@ -1,7 +1,6 @@
 """Streams of alerts: cooldowns and daily digests."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.operators.alerts import digest_counts
@@ -24,7 +23,7 @@ def stream_cooldown(candidates: DataFrame, rules: DataFrame, store: Store, progr
 
     def emit(batch: DataFrame) -> None:
         alerts = with_cooldown_hours(batch, flatten_rules(rules))
-        emitted = materialize(apply_cooldown(alerts, keys, "alert_id", store.read(ALERT_COOLDOWNS)))
+        emitted = materialize(apply_cooldown(alerts, keys, "alert_id", store.read_matching(ALERT_COOLDOWNS, batch)))
         months = store.partition_sizes(ALERT_HISTORY, emitted)
         # The alerts are stored before the waits advance, so a replay either repeats them or emits nothing new.
         store.append_new(ALERT_HISTORY, emitted, among=store.read(ALERT_HISTORY, months))
@@ -33,18 +32,6 @@ def stream_cooldown(candidates: DataFrame, rules: DataFrame, store: Store, progr
     return progress.start(candidates, emit)
 
 
-def stream_digest(
-    alerts: DataFrame, store: Store, progress: Progress, close_after_days: int | None = None
-) -> StreamingQuery:
-    """Keep the `alert_digests` table current. Spark's state holds four counters per config and day.
-
-    By default no day is ever closed. With `close_after_days`, a day that lies further behind the newest alert
-    leaves the state, and alerts that still arrive for it are ignored.
-    """
-    if close_after_days is None:
-        digests = digest_counts(alerts)
-    else:
-        midnight = F.expr("timestamp_seconds(unix_date(date(timestamp)) * 86400L)")
-        timed = alerts.withColumn("midnight", midnight).withWatermark("midnight", f"{close_after_days + 1} days")
-        digests = digest_counts(timed, "midnight")
-    return progress.start(digests, lambda changed: store.upsert(ALERT_DIGESTS, changed))
+def stream_digest(alerts: DataFrame, store: Store, progress: Progress) -> StreamingQuery:
+    """Keep the `alert_digests` table current. No day is ever closed; the state has four counters per config and day."""
+    return progress.start(digest_counts(alerts), lambda changed: store.upsert(ALERT_DIGESTS, changed))

@@ -44,9 +44,8 @@ def stream_latest_values(fetched: DataFrame, store: Store, progress: Progress) -
     """
 
     def update(batch: DataFrame) -> None:
-        if buckets := store.partition_sizes(LATEST_VALUES, batch):
-            known = store.read(LATEST_VALUES, buckets).select("series_id", F.inline("fetches"))
-            store.replace_partitions(LATEST_VALUES, _latest_values(known.unionByName(batch)))
+        known = store.read_matching(LATEST_VALUES, batch).select("series_id", F.inline("fetches"))
+        store.upsert(LATEST_VALUES, _latest_values(known.unionByName(batch)))
 
     dated = fetched.where("observation_date IS NOT NULL").select(*OBSERVATION_KEY, *FETCH_ORDER, "value")
     return progress.start(dated, update)

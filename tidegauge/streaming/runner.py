@@ -6,6 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# No stream ever drops its state, so unless the session says otherwise that is kept on disk and saved as changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None, file_format: str = "parquet"
@@ -30,6 +38,9 @@ class Progress:
 
     def start(self, stream: DataFrame, apply_batch: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand each batch of new or updated rows to a function, which may see a batch twice after a crash."""
+        conf = stream.sparkSession.conf
+        for name, default in STATE_SETTINGS.items():
+            conf.set(name, conf.get(name, default))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
