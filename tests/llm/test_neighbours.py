@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -50,13 +51,14 @@ def test_a_vector_is_in_reach_as_often_as_the_confidence_says():
     assert np.mean(reached) == pytest.approx(0.8, abs=0.03)
 
 
-def test_the_tree_hands_out_every_point_in_order_of_distance():
+@pytest.mark.parametrize("reach", [20.0, math.inf])
+def test_the_tree_hands_out_every_point_within_reach_in_order_of_distance(reach):
     points = np.random.default_rng(1).integers(0, 6, (900, 3)).astype(float)
     tree, point = KdTree(points, 8), np.array([2.2, 7.0, 0.9])
-    batches = list(tree.nearest_first(point))
-    numbers, distances = (np.concatenate([batch[part] for batch in batches]) for part in (0, 1))
-    assert sorted(numbers) == list(range(900)) and len(batches[0][0]) < 50
-    assert distances == pytest.approx(((points[numbers] - point) ** 2).sum(axis=1)) and (np.diff(distances) >= 0).all()
+    distances = ((points - point) ** 2).sum(axis=1)
+    shells = list(tree.nearest_first(point, lambda: reach))
+    assert sorted(np.concatenate(shells)) == np.flatnonzero(distances <= reach).tolist() and len(shells) > 1
+    assert all(distances[near].max() <= distances[far].min() + 1e-9 for near, far in pairwise(shells))
     assert all(tree.leaf_distances(own)[leaf] == 0 for own, leaf in zip(points, tree.leaf_of(points), strict=True))
 
 

@@ -1,11 +1,14 @@
 """A kd-tree over points of few dimensions that hands out a point's neighbours from the nearest outwards."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 from tidegauge.llm.arrays import offsets_of, ranges
 
+# A search starts with this many leaves and points, and takes so many times more at each step.
+FIRST_LEAVES, FIRST_SHELL, GROWTH = 16, 128, 4
+
 
 class KdTree:
     """A complete tree that halves its points at the median of their widest axis, until leaves are small enough.
@@ -36,6 +39,7 @@ class KdTree:
         self._starts = offsets_of(self._sizes)
         self._order = np.concatenate(list(members.values()))
         self._points = points[self._order]
+        self._squares = _squared_lengths(self._points)
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf in which each point lies, numbered from 0."""
@@ -48,27 +52,27 @@ class KdTree:
         """The squared distance from a point to each leaf's box."""
         return _squared_lengths(np.clip(point, self._low, self._high) - point)
 
-    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Batches of point numbers with their ascending squared distances, and a lower bound for all later ones.
+    def nearest_first(self, point: np.ndarray, reach: Callable[[], float]) -> Iterator[np.ndarray]:
+        """Shells of point numbers, each nearer than the next, until the squared distance exceeds `reach()`.
 
-        Leaves are opened from the nearest outwards, ever more at a time. A point of an open leaf waits until no
-        closed leaf can hold a nearer one.
+        The reach may shrink between shells. Leaves are opened from the nearest outwards, and a point of an open
+        leaf waits until no closed leaf can hold a nearer one.
         """
         bounds = self.leaf_distances(point)
-        queue = np.argsort(bounds)
+        closed = np.argsort(bounds)
         waiting, distances = np.empty(0, np.int64), np.empty(0)
-        opened = 0
-        while opened < self.leaves:
-            leaves = queue[opened : 4 * opened + 2]
-            opened += len(leaves)
+        at_once, shell = FIRST_LEAVES, FIRST_SHELL
+        while len(closed := closed[bounds[closed] <= reach()]):
+            leaves, closed, at_once = closed[:at_once], closed[at_once:], at_once * GROWTH
             fresh = ranges(self._starts[leaves], self._sizes[leaves])
-            waiting = np.concatenate([waiting, self._order[fresh]])
-            distances = np.concatenate([distances, _squared_lengths(self._points.take(fresh, axis=0) - point)])
-            frontier = bounds[queue[opened]] if opened < self.leaves else np.inf
-            due = np.flatnonzero(distances <= frontier)
-            due = due[np.argsort(distances[due])]
-            yield waiting[due], distances[due], frontier
-            waiting, distances = np.delete(waiting, due), np.delete(distances, due)
+            away = self._squares[fresh] - self._points.take(fresh, axis=0) @ (2 * point) + point @ point
+            waiting, distances = np.concatenate([waiting, fresh]), np.concatenate([distances, away])
+            frontier = bounds[closed[0]] if len(closed) else np.inf
+            while len(due := np.flatnonzero(distances <= min(frontier, reach()))):
+                if len(due) > shell:
+                    due, shell = due[np.argpartition(distances[due], shell)[:shell]], shell * GROWTH
+                yield self._order[waiting[due]]
+                distances[due] = np.nan
 
 
 def _squared_lengths(rows: np.ndarray) -> np.ndarray:

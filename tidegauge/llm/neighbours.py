@@ -36,9 +36,6 @@ LEAF_SIZE = 64
 # A cell stands for at least this many sampled points, which bounds the number of cells by the sample's size.
 SAMPLED_PER_CELL = 8
 
-# The stopping test is repeated after this many verified vectors at most.
-VERIFIED_AT_ONCE = 512
-
 _TILE = ["cell", "row_block", "query_block"]
 
 
@@ -181,19 +178,15 @@ class _Block:
     def search(self, query_id: int, query: np.ndarray, floor: float, k: int) -> list[tuple[int, float]]:
         """The ids and scores of the best rows that turn up before the test says stop. None is below the floor."""
         length, best = lengths(query), {}
-        for rows, distances, frontier in self.tree.nearest_first(self.projection.of_queries(query[None])[0]):
-            done = 0
-            while done < (due := np.searchsorted(distances, self.projection.reach(floor, length), "right")):
-                chosen = rows[done : min(due, done + VERIFIED_AT_ONCE)]
-                done += len(chosen)
-                # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-                ids, scores = self.ids[chosen], np.einsum("ij,j->i", self.vectors.take(chosen, axis=0), query)
-                good = (scores >= floor) & (ids != query_id)
-                for vec_id, score in zip(ids[good].tolist(), scores[good].tolist(), strict=True):
-                    best[vec_id] = max(score, best.get(vec_id, score))
-                if len(best) >= k and good.any():
-                    best = dict(sorted(best.items(), key=lambda hit: (-hit[1], hit[0]))[:k])
-                    floor = min(best.values())
-            if frontier > self.projection.reach(floor, length):
-                break
+        reach = self.projection.reach(floor, length)
+        for rows in self.tree.nearest_first(self.projection.of_queries(query[None])[0], lambda: reach):
+            # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
+            ids, scores = self.ids[rows], np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
+            good = np.flatnonzero((scores >= floor) & (ids != query_id))
+            for vec_id, score in zip(ids[good].tolist(), scores[good].tolist(), strict=True):
+                best[vec_id] = max(score, best.get(vec_id, score))
+            if len(good) and len(best) >= k:
+                best = dict(sorted(best.items(), key=lambda hit: (-hit[1], hit[0]))[:k])
+                floor = min(best.values())
+                reach = self.projection.reach(floor, length)
         return list(best.items())
