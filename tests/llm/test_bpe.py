@@ -33,7 +33,7 @@ def hostile_texts() -> list[str]:
     parts += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "The", "ΟΔΟΣ", "İ", "ß", "42", "½", "。", "🌊"]
     mixed = ["".join(draw.choices(parts, k=25)) for _ in range(400)]
     points = [point for point in range(0x1FFFF) if not 0xD800 <= point < 0xE000]
-    anything = ["".join(chr(draw.choice(points)) + draw.choice(["", "", " ", "a"]) for _ in range(30)) for _ in range(200)]
+    anything = [glue.join(map(chr, draw.choices(points, k=30))) for glue in ["", "", " ", "a"] * 50]
     return [*mixed, *anything, "a" * 30_001, "ab" * 9_000 + "c", " " * 5_000]
 
 

@@ -64,7 +64,8 @@ def test_the_tree_hands_out_every_point_within_reach_in_order_of_distance(reach)
 
 def test_recall_over_many_cells_follows_the_confidence(spark):
     draw = np.random.default_rng(1)
-    vectors = (draw.normal(size=(30, 24)).repeat(100, axis=0) + draw.normal(size=(3000, 24))) * draw.uniform(1, 2, (3000, 1))
+    clustered = draw.normal(size=(30, 24)).repeat(100, axis=0) + draw.normal(size=(3000, 24))
+    vectors = clustered * draw.uniform(1, 2, (3000, 1))
     rows = table(spark, enumerate(vectors.tolist()))
 
     def recall_at(confidence: float) -> float:

@@ -21,11 +21,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
         results[name] = docs.orderBy("doc_id").collect()
 
     ids = {name: [row.doc_id for row in rows] for name, rows in results.items()}
-    assert (ids["quality_rules"], ids["line_dedup"], ids["simhash_near_dedup"]) == ([1, 2, 3, 4, 5], [1, 2, 3, 4], [1, 3, 4])
+    assert ids["quality_rules"] == [1, 2, 3, 4, 5]
+    assert (ids["line_dedup"], ids["simhash_near_dedup"]) == ([1, 2, 3, 4], [1, 3, 4])
     assert (results["line_dedup"][3].text, results["line_dedup"][3].n_chars) == (prose(4), len(prose(4)))
     assert set(ids["mix_sources"]) == {1, 3, 4} and 3 < len(ids["mix_sources"]) < 6
     library = Tokenizer.from_file(tokenizer_path())
-    assert [row.ids for row in results["bpe_encoding"]] == [library.encode(row.text).ids for row in results["mix_sources"]]
+    expected = [library.encode(row.text).ids for row in results["mix_sources"]]
+    assert [row.ids for row in results["bpe_encoding"]] == expected
     assert sorted(row.place for row in results["bpe_encoding"]) == list(range(len(ids["mix_sources"])))
 
 

@@ -41,7 +41,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, configure, dtype,
 def test_odd_lists_of_files(spark, tmp_path):
     path = str(tmp_path / "tokens.bin")
     np.array([3, END], "<u2").tofile(path)
-    files = spark.createDataFrame([(path, 4, 1), (path, 4, 2), (None, 4, 3), (path, None, 4)], ["path", "length", "start"])
+    listed = [(path, 4, 1), (path, 4, 2), (None, 4, 3), (path, None, 4)]
+    files = spark.createDataFrame(listed, ["path", "length", "start"])
     assert in_any_order(count_tokens(files, END).collect()) == [(path, 0, 0, 1, True)]
     assert count_tokens(files.limit(0), END).collect() == []
     with pytest.raises(Exception, match="whole tokens of 8 bytes"):

@@ -53,7 +53,7 @@ def prefix_scan(
         window = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(window) for name, (combine, _) in scans.items()}
 
-    totals = sliced.groupBy("_group", "_slice").agg(*[combine(name).alias(name) for name, (combine, _) in scans.items()])
-    seeds = totals.withColumns(earlier(["_group"], "_slice")).withColumn("_at", F.lit(-1))
-    seeded = sliced.unionByName(seeds, allowMissingColumns=True)
+    totals = [combine(name).alias(name) for name, (combine, _) in scans.items()]
+    seeds = sliced.groupBy("_group", "_slice").agg(*totals).withColumns(earlier(["_group"], "_slice"))
+    seeded = sliced.unionByName(seeds.withColumn("_at", F.lit(-1)), allowMissingColumns=True)
     return seeded.withColumns(earlier(["_group", "_slice"], "_at")).where("_at >= 0").drop(*marks)

@@ -130,12 +130,8 @@ class _Scanner:
 
     def _best_chain(self, match: Match, earlier: list[Span]) -> Span:
         """The chain that covers most and ends in this match, given the best chains of all earlier matches."""
-        label, start, template_start = (
-            self.labels[match.sequence],
-            match.end - match.length,
-            match.sequence_end - match.length,
-        )
-        best = match.length, start, template_start
+        label, start = self.labels[match.sequence], match.end - match.length
+        best = match.length, start, match.sequence_end - match.length
         for chain in reversed(earlier):
             if start - chain.end > self.max_gap:
                 break

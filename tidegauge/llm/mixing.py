@@ -83,7 +83,8 @@ def _plan(docs: DataFrame, schedule: DataFrame, budget: Budget) -> DataFrame:
     sized = materialize(docs.select(_key(docs, budget.seed).alias("key"), _source(), size))
     sources = _demands(sized, schedule, budget)
     queued = prefix_scan(sized, ["source"], ["key.lot", "key.doc_id"], before=(F.sum, F.col("size")))
-    chosen = look_up(_with_last_start(materialize(queued.fillna(0, "before")), sources), sources, "source", F.col("key"))
+    queued = materialize(queued.fillna(0, "before"))
+    chosen = look_up(_with_last_start(queued, sources), sources, "source", F.col("key"))
 
     by_knot = sources.select(F.posexplode("rates")).groupBy("pos").agg(_exact_sum(F.col("col"))).collect()
     all_rates = F.lit([rate for _, rate in sorted(by_knot)] or [0.0, 0.0])

@@ -173,8 +173,9 @@ def aligned_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a class model that is learnt from six sevenths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    return class_lm.score_documents(widen(read_documents(spark, data_dir)), held_out).selectExpr(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "unigram_score AS base_score", "score", "perplexity"
+    scored = class_lm.score_documents(widen(read_documents(spark, data_dir)), held_out)
+    return scored.withColumnRenamed("unigram_score", "base_score").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
     )
 
 

@@ -42,7 +42,8 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     """
     blocks = _blocks(files, np.dtype(dtype).itemsize, block_tokens)
     search = partial(_search, separator=np.dtype(dtype).type(separator), dtype=dtype)
-    searched = materialize(blocks.mapInArrow(search, "path string, start long, stop long, total long, ends array<long>"))
+    with_ends = "path string, start long, stop long, total long, ends array<long>"
+    searched = materialize(blocks.mapInArrow(search, with_ends))
 
     summaries = searched.selectExpr("path", "start", "size(ends) AS found", "array_max(ends) AS last_end")
     carried = prefix_scan(
