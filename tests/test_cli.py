@@ -81,7 +81,8 @@ def test_a_stream_catches_up_and_stops(run, store, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_a_whole_result_is_written_beside_its_preview(spark, run, tmp_path, file_format):
-    _, printed = run("--rows", 2, "--output", tmp_path / "all", "--output-format", file_format, "sql", "FROM range(900)")
+    output = "--output", tmp_path / "all", "--output-format", file_format
+    _, printed = run("--rows", 2, *output, "sql", "FROM range(900)")
     assert "only showing top 2 rows" in printed
     assert spark.read.load(str(tmp_path / "all"), file_format).count() == 900
 

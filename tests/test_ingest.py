@@ -172,7 +172,8 @@ def test_a_run_is_merged_once_and_cannot_revert_a_newer_figure(store, one_good_r
 def test_the_log_keeps_the_order_of_runs_and_ignores_the_wall_clock(store, one_good_run, minutes_apart):
     waiting = replace(one_good_run, runs=runs("r", {"run_id": "s", "started_at": minute(minutes_apart)}))
     ingest(store, waiting, rules=rules({"condition": {"type": "data_freshness"}}))
-    assert rows_of(health_monitor(store.read(INGESTION_LOG), store.read(DQ_REPORT)), "run_id", "online") == [("s", False)]
+    monitor = health_monitor(store.read(INGESTION_LOG), store.read(DQ_REPORT))
+    assert rows_of(monitor, "run_id", "online") == [("s", False)]
     assert main(["--store", store.location, "run-health", "--fail-on-status"]) == 1
     assert store.read(ALERT_HISTORY).isEmpty()
 

@@ -92,7 +92,8 @@ def test_runs_are_looked_up_exactly_and_once():
 def test_each_enabled_rule_of_a_known_type_fires_once():
     rule_file = rules(
         {"condition": {"type": "ingestion_status", "statuses": ["partial", "partial"]}},
-        *[{"condition": {"type": name}} for name in ("dq_count", "data_freshness", "missing_data", "error_rate", "other")],
+        *[{"condition": {"type": name}} for name in ("dq_count", "data_freshness", "missing_data", "error_rate")],
+        {"condition": {"type": "other"}},
         {"condition": {"type": "dq_count"}, "enabled": False},
         {"condition": {"type": "dq_count"}, "name": None},
     )

@@ -67,7 +67,7 @@ def flatten_rules(rules: DataFrame) -> DataFrame:
 
 
 def rule_identities(rules: DataFrame) -> DataFrame:
-    """Each flat rule's id and cooldown, with what outlasts edits of the file: its name, and which of that name it is."""
+    """Each flat rule's id and cooldown, and what outlasts edits: its name, and which of that name it is."""
     occurrence = "row_number() OVER (PARTITION BY name ORDER BY rule_id) AS rule_occurrence"
     return rules.selectExpr("rule_id", "name AS rule_name", occurrence, "cooldown_hours")
 
@@ -191,9 +191,11 @@ def _overdue_series(trials: DataFrame, by_newest_date: DataFrame) -> DataFrame:
     A config's newest dates and deadlines are put in one order, so each deadline reads off running aggregates.
     """
     counted_by = f"array_compact(array('{MISSING_DATA}', if(newest_date IS NULL, NULL, '{DATA_FRESHNESS}')))"
-    series = by_newest_date.selectExpr(
-        "*", f"explode({counted_by}) AS rule_type", "posexplode(first_ids) AS (place, series_id)"
-    ).selectExpr("config_id", "rule_type", "unix_date(newest_date) AS day", "series_id", "if(place = 0, series, 0) AS n")
+    series = (
+        by_newest_date.withColumn("day", F.unix_date("newest_date"))
+        .selectExpr("*", f"explode({counted_by}) AS rule_type", "posexplode(first_ids) AS (place, series_id)")
+        .selectExpr("config_id", "rule_type", "day", "series_id", "if(place = 0, series, 0) AS n")
+    )
     deadlines = trials.selectExpr(
         "config_id", "rule_type", "unix_date(run_date) - bigint(days) AS day", "run_date", "rule_id"
     )
@@ -205,7 +207,7 @@ def _overdue_series(trials: DataFrame, by_newest_date: DataFrame) -> DataFrame:
     # The larger of an id and the smallest before it goes on to contend for the next place.
     places = [f"smallest_{place}" for place in range(LISTED_ITEMS)]
     for smallest in places:
-        loser = F.expr(f"CASE WHEN contender > {smallest} THEN contender WHEN contender < {smallest} THEN {smallest} END")
+        loser = F.when(F.isnotnull("contender") & F.isnotnull(smallest), F.greatest("contender", smallest))
         timeline = timeline.withColumn(smallest, F.min("contender").over(before)).withColumn("contender", loser)
     series_list = abridged_list(F.array_compact(F.array(*places)), F.col("series_count"), " and %d more")
     return timeline.where("rule_id IS NOT NULL AND series_count > 0").select(

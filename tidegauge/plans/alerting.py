@@ -53,7 +53,8 @@ def check_and_store(
     if not history.isEmpty():
         stored = history.drop("rule_id").fillna(1, "rule_occurrence").join(identities, ["rule_name", "rule_occurrence"])
         candidates = materialize(outside_waits(candidates, stored, keys))
-    emitted = apply_cooldown(candidates, keys, "run_id").join(identities.select("rule_id", "rule_occurrence"), "rule_id")
+    occurrences = identities.select("rule_id", "rule_occurrence")
+    emitted = apply_cooldown(candidates, keys, "run_id").join(occurrences, "rule_id")
     stamps = {"alert_id": stable_id("run_id", "rule_name", "rule_occurrence"), "acknowledged": F.lit(False)}
     store.append_new(ALERT_HISTORY, emitted.withColumns(stamps), among=history)
 

@@ -11,7 +11,8 @@ BODY = """struct<status: {cell}, message: array<{cell}>, Results: struct<series:
     seriesID: {cell}, data: array<struct<year: {cell}, period: {cell}, value: {cell}>>>>>>"""
 ITEMS = "get(payload.Results.series, 0).data"
 CELLS = """flatten(array_compact(array(array(payload.status), payload.message, payload.Results.series.seriesID,
-    flatten(array_compact(transform(payload.Results.series, s -> concat(s.data.year, s.data.period, s.data.value)))))))"""
+    flatten(array_compact(transform(payload.Results.series, series ->
+        concat(series.data.year, series.data.period, series.data.value)))))))"""
 
 # The provider's status for a served request, and the phrases with which it reports a spent quota.
 SERVED = "REQUEST_SUCCEEDED"
