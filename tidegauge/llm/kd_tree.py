@@ -7,7 +7,7 @@ import numpy as np
 from tidegauge.llm.arrays import offsets_of, ranges
 
 # A search starts with this many leaves and points, and takes so many times more at each step.
-FIRST_LEAVES, FIRST_SHELL, GROWTH = 16, 128, 4
+FIRST_LEAVES, FIRST_SHELL, GROWTH = 16, 256, 8
 
 
 class KdTree:

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.corpus import use_small_batches
@@ -150,8 +150,8 @@ def _visit(index: DataFrame, visits: DataFrame, projection: Projection, k: int,
         found = []
         if len(rows) and len(queries):
             block = _Block(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks()), projection)
-            asked = queries["query_id"].to_pylist(), _matrix(queries["query"].combine_chunks()), queries["floor"].to_numpy()
-            for query_id, query, floor in zip(*asked, strict=True):
+            ids, floors = queries["query_id"].to_pylist(), queries["floor"].to_numpy()
+            for query_id, query, floor in zip(ids, _matrix(queries["query"].combine_chunks()), floors, strict=True):
                 found += [(query_id, *hit) for hit in block.search(query_id, query, floor, k)]
         hit_type = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
         return pa.Table.from_struct_array(pa.array(found, hit_type))
@@ -164,8 +164,9 @@ def _visit(index: DataFrame, visits: DataFrame, projection: Projection, k: int,
     queries = visits.join(grid, "cell").selectExpr(
         "*", "explode(sequence(0, across - 1)) AS row_block", "pmod(xxhash64(query_id, query), down) AS query_block"
     )
-    rows, queries = (spread_before_growth(side.drop("across", "down"), *_TILE).groupBy(_TILE) for side in (rows, queries))
-    return rows.cogroup(queries).applyInArrow(search_tile, "query_id long, vec_id long, score double")
+    rows, queries = (spread_before_growth(side.drop("across", "down"), *_TILE) for side in (rows, queries))
+    tiles = rows.groupBy(_TILE).cogroup(queries.groupBy(_TILE))
+    return tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
 
 
 class _Block:
@@ -174,12 +175,17 @@ class _Block:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection):
         self.ids, self.vectors, self.projection = ids, vectors, projection
         self.tree = KdTree(projection.of_rows(vectors), LEAF_SIZE)
+        # Single precision settles most rows at half the memory traffic. The slack bounds its rounding error.
+        self.rough = (vectors / projection.longest).astype(np.float32)
+        self.slack = (vectors.shape[1] + 2) * np.finfo(np.float32).eps
 
     def search(self, query_id: int, query: np.ndarray, floor: float, k: int) -> list[tuple[int, float]]:
         """The ids and scores of the best rows that turn up before the test says stop. None is below the floor."""
         length, best = lengths(query), {}
-        reach = self.projection.reach(floor, length)
-        for rows in self.tree.nearest_first(self.projection.of_queries(query[None])[0], lambda: reach):
+        direction, reach = (query / length).astype(np.float32), self.projection.reach(floor, length)
+        for shell in self.tree.nearest_first(self.projection.of_queries(query[None])[0], lambda: reach):
+            needed = floor / length / self.projection.longest - self.slack
+            rows = shell[self.rough.take(shell, axis=0) @ direction >= needed]
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
             ids, scores = self.ids[rows], np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
             good = np.flatnonzero((scores >= floor) & (ids != query_id))
