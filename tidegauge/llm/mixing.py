@@ -12,7 +12,7 @@ by content, so neither partitioning nor row order matters. An empty table gives
 columns only take part in the shuffle, whatever their names.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,11 +86,13 @@ def _plan(docs: DataFrame, schedule: DataFrame, budget: Budget) -> DataFrame:
     queued = materialize(queued.fillna(0, "before"))
     chosen = look_up(_with_last_start(queued, sources), sources, "source", F.col("key"))
 
-    by_knot = sources.select(F.posexplode("rates")).groupBy("pos").agg(_exact_sum(F.col("col"))).collect()
-    all_rates = F.lit([rate for _, rate in sorted(by_knot)] or [0.0, 0.0])
+    knots = sources.select(F.posexplode(F.arrays_zip("rates", "demand"))).groupBy("pos")
+    totals = sorted(knots.agg(_exact_sum(F.col("col.rates")), _exact_sum(F.col("col.demand"))).collect())
+    all_rates, all_demand = (F.lit([total[part] for total in totals] or [0.0]) for part in (1, 2))
 
     def position(start: Column, earlier_passes: Column) -> Column:
-        return _position(earlier_passes * F.col("source_size") + start + F.col("size") / 2, all_rates)
+        middle = earlier_passes * F.col("source_size") + start + F.col("size") / 2
+        return _with_value(_moment_due(middle), lambda moment: _demand_at(moment, all_rates, all_demand))
 
     starts = F.array_compact(F.array_append(F.array_repeat("before", F.col("full_passes")), F.col("last_start")))
     return chosen.withColumn("positions", F.when(F.col("size") > 0, F.transform(starts, position)).otherwise(F.array()))
@@ -143,14 +145,27 @@ def _with_last_start(queued: DataFrame, sources: DataFrame) -> DataFrame:
     return in_turn.unionByName(fillers.drop("filled", "smaller")).drop("rest")
 
 
-def _position(given: Column, all_rates: Column) -> Column:
-    """The demand of all sources at the moment when that of the row's source reaches `given` words."""
+def _moment_due(words: Column) -> Column:
+    """When the demand of the row's source reaches so many words: the `knot` before, and the `time` since then."""
     rates, demand = F.col("rates"), F.col("demand")
-    knot = F.least(F.size(F.filter(demand, lambda due: due < given)), F.size(demand) - 1) - 1
-    rate, slope, open_words = rates[knot], rates[knot + 1] - rates[knot], given - demand[knot]
-    # The root of rate * t + slope * t^2 / 2 = open_words, in a form that also holds for a flat curve.
-    t = 2 * open_words / (rate + F.sqrt(F.greatest(rate * rate + 2 * slope * open_words, F.lit(0.0))))
-    return _integral(all_rates)[knot] + t * (all_rates[knot] + t * (all_rates[knot + 1] - all_rates[knot]) / 2)
+
+    def after(knot: Column) -> Column:
+        rate, slope, open_words = rates[knot], rates[knot + 1] - rates[knot], words - demand[knot]
+        # The root of rate * t + slope * t^2 / 2 = open_words, in a form that also holds for a flat curve.
+        time = 2 * open_words / (rate + F.sqrt(F.greatest(rate * rate + 2 * slope * open_words, F.lit(0.0))))
+        return F.struct(knot.alias("knot"), time.alias("time"))
+
+    return _with_value(F.least(F.size(F.filter(demand, lambda due: due < words)), F.size(demand) - 1) - 1, after)
+
+
+def _demand_at(moment: Column, rates: Column, demand: Column) -> Column:
+    knot, time = moment.knot, moment.time
+    return demand[knot] + time * (rates[knot] + time * (rates[knot + 1] - rates[knot]) / 2)
+
+
+def _with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once. Within a lambda, Spark would else do so at each mention."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _integral(curve: Column) -> Column:
