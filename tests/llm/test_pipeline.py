@@ -28,6 +28,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     library = Tokenizer.from_file(tokenizer_path())
     expected = [library.encode(row.text).ids for row in results["mix_sources"]]
     assert [row.ids for row in results["bpe_encoding"]] == expected
+    assert [row.decoded for row in results["bpe_encoding"]] == library.decode_batch(expected)
     assert sorted(row.place for row in results["bpe_encoding"]) == list(range(len(ids["mix_sources"])))
 
 

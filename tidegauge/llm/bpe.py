@@ -69,6 +69,21 @@ def decode(rows: DataFrame, tokenizer_path: str, ids: str = "ids", output: str =
     return rows.withColumn(output, F.make_valid_utf8(token_bytes(ids).cast("string")))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, special_tokens: bool = True) -> DataFrame:
+    """Add `ids` and `decoded` as `encode` and `decode` do, but with one Python worker for each task and not two."""
+    definition = _read_definition(tokenizer_path)
+    encoder, table = _TextEncoder(definition, special_tokens), _OffsetTable(definition)
+
+    @F.arrow_udf("ids array<int>, bytes binary")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(encoder.encode, batches):
+            yield pa.StructArray.from_arrays([ids, table.decode(ids)], ["ids", "bytes"])
+
+    use_small_batches(docs.sparkSession)
+    results = {"ids": F.col("ids.ids"), "decoded": F.make_valid_utf8(F.col("ids.bytes").cast("string"))}
+    return docs.withColumn("ids", both_ways(whole_text())).withColumns(results)
+
+
 def _read_definition(path: str) -> dict:
     """A tokenizer file in the JSON format of the tokenizers library, if it is of a kind that is supported."""
     definition = json.loads(Path(path).read_text(encoding="utf-8"))
