@@ -39,8 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per input row: `doc_id`, its `place` in training, `n_tokens`, the `ids`, and what they decode to."""
-    path = tokenizer_path()
-    decoded = bpe.decode(bpe.encode(mixing.number_stored_mix(docs.select("doc_id", "text")), path), path)
+    decoded = bpe.encode_and_decode(mixing.number_stored_mix(docs.select("doc_id", "text")), tokenizer_path())
     return decoded.select("doc_id", "place", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
