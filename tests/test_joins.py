@@ -25,7 +25,8 @@ def largest_share(result) -> float:
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
-def test_a_key_set_is_broadcast_only_within_its_limit(configure, no_automatic_broadcast, limit, is_broadcast):
+def test_a_key_set_is_broadcast_only_within_its_limit(monkeypatch, configure, no_automatic_broadcast, limit, is_broadcast):
+    monkeypatch.setattr("tidegauge.skew.joins.LISTED_KEYS", 1)
     configure(BROADCAST_LIMIT_SETTING, limit)
     rows = frame("k string, n int", [("a", 1), ("a", 2), ("b", 3), (None, 4)])
     keys = KeySet(frame("key string", [("a",), ("z",)]))
@@ -56,3 +57,8 @@ def test_a_bulky_row_is_handed_out_by_many_tasks(spark, no_automatic_broadcast,
     assert sorted(joined.columns) == ["id", "k", "load"]
     assert joined.count() == 10001
     assert largest_share(joined) < 0.3
+
+
+def test_a_handful_of_texts_filter_without_a_join():
+    matched = KeySet(frame("k string", [("a",), (None,)])).matching(frame("k string", [("a",), ("b",), ()]), F.col("k"))
+    assert "Join" not in plan_of(matched) and column_of(matched, "k") == ["a"]
