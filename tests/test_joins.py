@@ -25,7 +25,9 @@ def largest_share(result) -> float:
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
-def test_a_key_set_is_broadcast_only_within_its_limit(monkeypatch, configure, no_automatic_broadcast, limit, is_broadcast):
+def test_a_key_set_is_broadcast_only_within_its_limit(
+    monkeypatch, configure, no_automatic_broadcast, limit, is_broadcast
+):
     monkeypatch.setattr("tidegauge.skew.joins.LISTED_KEYS", 1)
     configure(BROADCAST_LIMIT_SETTING, limit)
     rows = frame("k string, n int", [("a", 1), ("a", 2), ("b", 3), (None, 4)])

@@ -41,9 +41,9 @@ def last_emitted(alerts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def days_in_reach(alerts: DataFrame) -> tuple[date | None, date | None]:
     """The first and last day of the alerts that could suppress one of these. Without alerts the last is None."""
-    first = "date_from_unix_date(int(greatest(min(unix_date(date(timestamp)) - {}), unix_date(DATE '0001-01-01'))))"
-    wait_days = "least(greatest(cooldown_hours, 0), 1e8) / 24 - 1"
-    return tuple(alerts.selectExpr(first.format(wait_days), "max(date(timestamp))").first())
+    earliest = "min(unix_date(date(timestamp)) - ceil(least(greatest(cooldown_hours, 0), 1e8) / 24))"
+    first = f"date_from_unix_date(int(greatest({earliest}, unix_date(DATE '0001-01-01'))))"
+    return tuple(alerts.selectExpr(first, "max(date(timestamp))").first())
 
 
 def outside_waits(alerts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
