@@ -1,7 +1,9 @@
 """Reading landed files as a stream, and running a job on each batch of it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None, file_format: str = "parquet"
@@ -38,13 +42,25 @@ class Progress:
 
     def start(self, stream: DataFrame, apply_batch: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand each batch of new or updated rows to a function, which may see a batch twice after a crash."""
-        conf = stream.sparkSession.conf
-        for name, default in STATE_SETTINGS.items():
-            conf.set(name, conf.get(name, default))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: apply_batch(batch))
-            .trigger(**trigger)
-            .start(checkpointLocation=self.checkpoint)
-        )
+        writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply_batch(batch))
+        with _stream_defaults(stream.sparkSession):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as a starting stream needs to copy them.
+
+    Every shuffle partition has a database of its own, so by default there is one for each core.
+    """
+    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _STARTING:
+        left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in left_open:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in left_open:
+                spark.conf.unset(name)
