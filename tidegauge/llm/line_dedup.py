@@ -1,9 +1,11 @@
 """Delete from each document the blocks of lines that an earlier document already holds.
 
-Documents overlap if they share rare lines. Rarity is relative: wherever a document has enough shared lines in
-a row to make a block, the rarest of them pairs it with that line's first holder. So no limit on frequency lets
-a much-copied passage escape, and a group of n copies makes n - 1 pairs. Each pair is aligned by patience diff,
-and the common blocks go from the later document. Only hashes take part; texts are shuffled once, to be cut.
+Documents overlap if they share rare lines. Wherever a document has enough shared lines in a row to make a block,
+the rarest of them pairs it with that line's first holder. A block of several lines none of which is rare goes by
+their joint hash instead. So no limit on frequency lets a much-copied passage escape, and a group of n copies makes
+n - 1 pairs. Each pair is aligned by patience diff, and the common blocks go from the later document. The diff sees
+just the surroundings of the blocks that made the pair, so a long document is cheap however many partners it has.
+Only hashes take part; texts are shuffled once, to be cut.
 
 Lines end at line feeds and are compared exactly. Those without a word are never compared, and go only from
 inside a block. Earlier means a smaller id, so rows with the same id, repeated rows among them, do not affect
@@ -27,6 +29,10 @@ from tidegauge.skew.joins import join_summary
 MIN_BLOCK_WORDS = 8
 
 _DOCUMENT = ["doc_id", "text_hash"]
+_EARLIER = ["earlier_id", "earlier_hash"]
+
+# These stand for the lines that an excerpt skips. They differ, so no block reaches across a gap.
+_OLD_GAP, _NEW_GAP = 0, 1
 
 
 def deduplicate_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
@@ -56,31 +62,78 @@ def hash_lines(docs: DataFrame) -> DataFrame:
 
 
 def overlapping_pairs(hashed: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
-    """Each document of `hash_lines` with the `earlier_id` of every document that it is to be aligned with."""
+    """Each document of `hash_lines` with the `earlier_id` and `earlier_hash` of every one to align it with.
+
+    `places` and `earlier_places` tell where, among the lines with words, the blocks that made the pair lie.
+    """
+    blocks = materialize(_shortest_blocks(hashed, min_block_words))
+    # The first holder of a line that stands more than twice may lack the rest of a block that a later one has.
+    is_open = (F.col("frequency") > 2) & F.isnotnull("joint_hash")
+    unsettled = blocks.where(is_open).drop("first")
+    settled = join_summary(unsettled, unsettled.groupBy("joint_hash").agg(_first_place()), ["joint_hash"])
+    found = blocks.where(~is_open).unionByName(settled).where("first.doc_id < doc_id")
+    return found.groupBy(
+        *_DOCUMENT, F.col("first.doc_id").alias("earlier_id"), F.col("first.text_hash").alias("earlier_hash")
+    ).agg(F.collect_set("pos").alias("places"), F.collect_set("first.pos").alias("earlier_places"))
+
+
+def paired_excerpts(hashed: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
+    """For each overlapping pair the `old` and `new` hashes to align, and the new lines' `words` and `numbers`."""
+
+    def around(places: str, lines: str) -> Column:
+        def span(place: Column) -> Column:
+            last = F.least(place + min_block_words, F.size(lines) - 1)
+            return F.sequence(F.greatest(place - min_block_words, F.lit(0)), last)
+
+        return F.sort_array(F.array_distinct(F.flatten(F.transform(places, span))))
+
+    def excerpt(values: str, gap: int) -> str:
+        return f"transform(near, (at, i) -> if(get(near, i - 1) < at - 1, {gap}, {values}[at])) AS {values}"
+
+    earlier = hashed.selectExpr("doc_id AS earlier_id", "text_hash AS earlier_hash", "lines.check AS old")
+    later = hashed.selectExpr(*_DOCUMENT, "lines.check AS new", "lines.words AS words", "lines.number AS numbers")
+    return (
+        join_summary(overlapping_pairs(hashed, min_block_words), earlier, _EARLIER)
+        .withColumn("near", around("earlier_places", "old"))
+        .selectExpr(*_DOCUMENT, "places", excerpt("old", _OLD_GAP))
+        .join(later, _DOCUMENT)
+        .withColumn("near", around("places", "new"))
+        .selectExpr(*_DOCUMENT, "old", *[excerpt(values, _NEW_GAP) for values in ("new", "words", "numbers")])
+    )
+
+
+def _first_place() -> Column:
+    return F.min(F.struct(*_DOCUMENT, "pos")).alias("first")
+
+
+def _shortest_blocks(hashed: DataFrame, min_block_words: int) -> DataFrame:
+    """From each shared line, the fewest shared lines in a row that make a block.
+
+    Each has the `frequency` and `first` place of its rarest line, and a `joint_hash` if it has several lines.
+    """
     lines = hashed.select(*_DOCUMENT, F.posexplode("lines")).select(*_DOCUMENT, "pos", "col.words", "col.hash")
-    holders = lines.groupBy("hash").agg(F.count("*").alias("frequency"), F.min("doc_id").alias("earlier_id"))
-    shared = join_summary(lines, holders.where("frequency > 1"), ["hash"]).where("earlier_id < doc_id")
+    holders = lines.groupBy("hash").agg(F.count("*").alias("frequency"), _first_place())
+    shared = join_summary(lines, holders.where("frequency > 1"), ["hash"])
 
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("pos")
     runs = shared.withColumns(
         {"run": F.col("pos") - F.row_number().over(in_order), "before": F.sum("words").over(in_order) - F.col("words")}
     )
     shortest_block = Window.partitionBy(*_DOCUMENT, "run").orderBy("before").rangeBetween(0, min_block_words - 1)
+    joint_hash = F.xxhash64(F.collect_list("hash").over(shortest_block))
     blocks = runs.select(
         *_DOCUMENT,
-        F.sum("words").over(shortest_block).alias("words"),
-        F.min(F.struct("frequency", "earlier_id")).over(shortest_block).alias("rarest"),
+        "pos",
+        F.sum("words").over(shortest_block).alias("total"),
+        F.min(F.struct("frequency", "first")).over(shortest_block).alias("rarest"),
+        F.when(F.col("words") < min_block_words, joint_hash).alias("joint_hash"),
     )
-    return blocks.where(F.col("words") >= min_block_words).select(*_DOCUMENT, "rarest.earlier_id").distinct()
+    return blocks.where(F.col("total") >= min_block_words).select(*_DOCUMENT, "pos", "rarest.*", "joint_hash")
 
 
 def _cut(docs: DataFrame, min_block_words: int) -> DataFrame:
     use_small_batches(docs.sparkSession)
-    hashed = hash_lines(docs)
-    earlier = hashed.selectExpr("doc_id AS earlier_id", "lines.check AS old")
-    later = hashed.selectExpr(*_DOCUMENT, "lines.check AS new", "lines.words AS words", "lines.number AS numbers")
-    pairs = join_summary(overlapping_pairs(hashed, min_block_words), earlier, ["earlier_id"]).join(later, _DOCUMENT)
-    blocks = pairs.mapInArrow(
+    blocks = paired_excerpts(hash_lines(docs), min_block_words).mapInArrow(
         partial(_align, min_block_words=min_block_words), "doc_id long, text_hash long, first int, last int"
     )
     removals = (
