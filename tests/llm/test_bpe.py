@@ -34,7 +34,8 @@ def hostile_texts() -> list[str]:
     mixed = ["".join(draw.choices(parts, k=25)) for _ in range(400)]
     points = [point for point in range(0x1FFFF) if not 0xD800 <= point < 0xE000]
     anything = [glue.join(map(chr, draw.choices(points, k=30))) for glue in ["", "", " ", "a"] * 50]
-    return [*mixed, *anything, "a" * 30_001, "ab" * 9_000 + "c", " " * 5_000]
+    words = [" ".join("".join(draw.choices(bpe.LETTERS, k=size)) for size in range(1, 9)) for _ in range(300)]
+    return [*mixed, *anything, *words, " ".join(bpe.LETTERS), bpe.LETTERS, "a" * 30_001, "ab" * 9_000 + "c", " " * 5_000]
 
 
 @pytest.mark.parametrize("word_end", ["", "</w>"])

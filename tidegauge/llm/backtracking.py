@@ -54,12 +54,13 @@ class BacktrackingEncoder:
         size, shorter, compatible, width = self._size, self._shorter, self._compatible, self._width
         if len(compatible) > TABLE_SIZE:
             compatible.clear()
-        longest = [0] * len(piece)
+        length = len(piece)
+        longest = [0] * length
         for last, token in self._automaton.iter(self._spell(piece)):
             longest[last + 1 - size[token]] = token
 
         tokens, at = [], 0
-        while at < len(piece):
+        while at < length:
             token = longest[at]
             while tokens:
                 pair = tokens[-1] * width + token

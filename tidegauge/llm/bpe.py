@@ -34,8 +34,11 @@ REMEMBERED_BYTES = 32 * 2**20
 # Bytes with which no white space of Unicode begins.
 NEVER_SPACE = r"[^\x00-\x20\xC2\xE1-\xE3]"
 
+# The Latin, Greek and Cyrillic letters. Unlike marks and Hangul jamo, no two of them compose into one character.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
 # A made-up text that shows whether a tokenizer can be applied word by word.
-PROBE = "It's one of the  words, e.g. in the U.S.: 12 of them?!\n Yes; the end."
+PROBE = "It's one of the  words, e.g. in the U.S.: 12 of them?!\n Yes; the end of McDonald's Überstundenzuschläge."
 
 
 def encode(docs: DataFrame, tokenizer_path: str, special_tokens: bool = True, output: str = "ids") -> DataFrame:
@@ -107,7 +110,7 @@ class _TextEncoder:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.pieces = BacktrackingEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
         described = Tokenizer.from_str(json.dumps(definition))
-        self.normalizer, self.splitter = described.normalizer, described.pre_tokenizer
+        self.splitter = _Splitter(described)
         self.added = {t["content"]: t["id"] for t in definition["added_tokens"] if special_tokens or not t["special"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -125,26 +128,58 @@ class _TextEncoder:
             half = len(self.words) // 2
             self.words, self.packed_ids = self.words[:half], self.packed_ids[:half]
         data, offsets = utf8(texts)
-        cuts, known = _word_cuts(data, offsets), len(self.words)
-        numbered = pa.concat_arrays([self.words, strings(data, cuts)]).dictionary_encode()
-        fresh = [self._encode_word(word) for word in numbered.dictionary[known:].to_numpy(zero_copy_only=False)]
-        self.words = numbered.dictionary
-        self.packed_ids = pa.concat_arrays([self.packed_ids, pa.array(fresh, pa.large_binary())])
-        ids, ends = utf8(self.packed_ids.take(numbered.indices[known:]))
+        cuts = _word_cuts(data, offsets)
+        numbered = strings(data, cuts).dictionary_encode()
+        ids, ends = utf8(self._recall(numbered.dictionary).take(numbered.indices))
         return pa.ListArray.from_arrays(ends[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32))
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of some distinct words. Those that are not remembered yet are encoded and added."""
+        asked = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        fresh = words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(fresh))
+        packed = pa.array(map(self._encode_word, fresh.to_numpy(zero_copy_only=False)), pa.large_binary())
+        self.words, self.packed_ids = pa.concat_arrays([self.words, fresh]), pa.concat_arrays([self.packed_ids, packed])
+        return self.packed_ids.take(places)
+
     def _encode_word(self, word: str) -> bytes:
         ids = []
         for part in self.around_added.split(word):
             if part in self.added:
                 ids.append(self.added[part])
                 continue
-            normal = self.normalizer.normalize_str(part) if self.normalizer is not None else part
-            for piece, _ in self.splitter.pre_tokenize_str(normal):
+            for piece in self.splitter.split(part):
                 ids += self.pieces.encode(piece)
         return array("i", ids).tobytes()
 
 
+class _Splitter:
+    """Cuts a word into normalised pieces that are spelled in the byte-level alphabet.
+
+    The tokenizer is asked once how it spells each letter, and whether that stays in one piece with its
+    neighbours. A word of such letters is then spelled from that table, and any other goes to the tokenizer.
+    """
+
+    def __init__(self, described: Tokenizer):
+        self.normalizer, self.pre_tokenizer = described.normalizer, described.pre_tokenizer
+        spelled = {letter: "".join(self._ask(letter)) for letter in LETTERS}
+        plain = [letter for letter, alone in spelled.items() if alone and self._ask(f"a{letter}a") == [f"a{alone}a"]]
+        spelled[" "] = "".join(self._ask(" a")).removesuffix("a")
+        lead = " ?" if self._ask(" a") == [f"{spelled[' ']}a"] else ""
+        self.plain_word = re.compile(f"{lead}[{''.join(plain)}]+" if plain else "(?!)")
+        self.spelling = str.maketrans(spelled)
+
+    def split(self, word: str) -> list[str]:
+        """The pieces of a word."""
+        return [word.translate(self.spelling)] if self.plain_word.fullmatch(word) else self._ask(word)
+
+    def _ask(self, word: str) -> list[str]:
+        normal = self.normalizer.normalize_str(word) if self.normalizer is not None else word
+        return [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(normal)]
+
+
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places that no piece reaches across: before a text, a space that leads a word, and a mark that ends one."""
     here, following = data[:-1], data[1:]
