@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm.corpus import WORD, doc_id, sealed, use_small_batches, whole_text, word_count
-from tidegauge.llm.patience import common_blocks
+from tidegauge.llm.patience import long_blocks
 from tidegauge.session import materialize
 from tidegauge.skew.joins import join_summary
 
@@ -160,7 +160,6 @@ def _align(pairs: Iterator[pa.RecordBatch], min_block_words: int) -> Iterator[pa
         blocks = [
             (pair["doc_id"], pair["text_hash"], pair["numbers"][block[0]], pair["numbers"][block[-1]])
             for pair in batch.to_pylist()
-            for block in common_blocks(pair["old"], pair["new"])
-            if sum(pair["words"][block.start : block.stop]) >= min_block_words
+            for block in long_blocks(pair["old"], pair["new"], pair["words"], min_block_words)
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(blocks, block_type))

@@ -2,7 +2,8 @@
 
 from bisect import bisect_left
 from collections.abc import Hashable, Iterator, Sequence
-from itertools import groupby, pairwise
+from functools import cache
+from itertools import accumulate, groupby, pairwise
 
 Lines = Sequence[Hashable]
 
@@ -48,6 +49,32 @@ def common_blocks(old: Lines, new: Lines) -> Iterator[range]:
             yield range(block[0], block[-1] + 1)
 
 
+def long_blocks(old: Lines, new: Lines, words: Sequence[int], least: int) -> Iterator[range]:
+    """Common stretches of `least` words or more, which cover every line of `new` that lies in one. They may overlap.
+
+    A diff gives each line one place, so it can cut a block of which a line also stands elsewhere in `old`. The
+    lines of a piece that is too short are therefore grown again, each to a stretch that is just long enough.
+    """
+    before = [0, *accumulate(words)]
+
+    @cache
+    def old_stretches(length: int) -> set[tuple]:
+        return {tuple(old[place : place + length]) for place in range(len(old) - length + 1)}
+
+    def regrown(at: int) -> range | None:
+        for start in range(max(at - least + 1, 0), at + 1):
+            stop = max(bisect_left(before, before[start] + least), at + 1)
+            if stop <= len(new) and tuple(new[start:stop]) in old_stretches(stop - start):
+                return range(start, stop)
+        return None
+
+    for block in common_blocks(old, new):
+        if before[block.stop] - before[block.start] >= least:
+            yield block
+        else:
+            yield from filter(None, map(regrown, block))
+
+
 def _unique_places(lines: Lines, places: range) -> dict[Hashable, int]:
     seen: dict[Hashable, int | None] = {}
     for place in places:
