@@ -24,6 +24,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An ingestion generates more classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts. With a class loader per session, every start of a stream would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

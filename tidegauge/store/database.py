@@ -160,7 +160,8 @@ class Store:
         """All rows with their partition columns. A pending copy stands in for the partitions that it holds."""
         name = self.ensure(table)
         self.spark.catalog.refreshTable(name)
-        rows = self.spark.table(name)
+        # A table that is known to be empty drops out of a plan, together with the joins and shuffles around it.
+        rows = self.spark.table(name) if self._was_written(table) else self.spark.table(name).limit(0)
         if copy := staging.pending_copy(self.spark, self._staging_area(table)):
             newer = self._read_copy(table, copy)
             replaced = _is_among(self.layout.partitioning(table), self.partition_sizes(table, newer))
