@@ -13,6 +13,7 @@ from tests.building import (
     config,
     day,
     fetched,
+    findings,
     landing,
     log,
     minute,
@@ -26,6 +27,7 @@ from tests.building import (
 from tidegauge.cli import main
 from tidegauge.operators.health import health_monitor
 from tidegauge.plans import ingest as ingestion
+from tidegauge.plans.alerting import alert_on_runs
 from tidegauge.plans.daily import daily_refresh
 from tidegauge.plans.health import UnhealthyRuns
 from tidegauge.plans.ingest import ingest, merge_runs
@@ -194,6 +196,22 @@ def test_a_small_run_opens_no_other_year_or_bucket(spark, configure, tmp_path):
     assert column_of(store.read(ALERT_HISTORY), "details") == ["1 series have no data in the last 5 days"]
 
 
+def test_the_daily_job_opens_no_findings_of_earlier_months(store, one_good_run, tmp_path):
+    store.append_new(OBSERVATIONS, observations(A={"2025-08-01": 0.25}))
+    store.append_new(DQ_REPORT, findings({"run_id": "old", "finding_timestamp": minute(-60 * 24 * 70)}))
+    spoil(tmp_path.glob("store/dq_report/*/*.parquet"))
+    refresh = daily_refresh(store, one_good_run, str(tmp_path / "reports"), NOW, "RESERVE")
+    assert rows_of(refresh.health, "run_id", "dq_warning", "passed") == [("r", 1, True)]
+
+
+def test_a_loaded_run_alerts_on_findings_from_the_day_before_its_end(store, one_good_run):
+    store.append_new(INGESTION_LOG, log({"run_id": "r", "run_timestamp": minute(24 * 60 + 1)}))
+    store.append_new(DQ_REPORT, findings({"severity": "critical", "finding_timestamp": minute(24 * 60 - 1)}))
+    on_critical = {"type": "dq_count", "severity": "critical", "threshold": 1.0, "operator": ">="}
+    alert_on_runs(store, rules({"condition": on_critical}), one_good_run)
+    assert column_of(store.read(ALERT_HISTORY), "run_id") == ["r"]
+
+
 def test_an_unknown_mode_is_rejected_before_anything_is_logged(store, one_good_run):
     with pytest.raises(ValueError, match="Unknown mode"):
         ingest(store, one_good_run, "weekly")

@@ -13,19 +13,12 @@ from tidegauge.operators.audit import timed_by_start
 from tidegauge.operators.cooldown import apply_cooldown, days_in_reach, outside_waits
 from tidegauge.operators.deliveries import planned_series
 from tidegauge.operators.rules import evaluate_rules, flatten_rules, rule_identities
+from tidegauge.plans.health import audit_trail
 from tidegauge.session import materialize, run_together
-from tidegauge.skew.joins import KeySet
 from tidegauge.sources.files import read_csv, write_csv
 from tidegauge.sources.landing import Landing
 from tidegauge.store import Store
-from tidegauge.store.tables import (
-    ALERT_DIGESTS,
-    ALERT_HISTORY,
-    DIGEST_OUTBOX,
-    DQ_REPORT,
-    INGESTION_LOG,
-    NOTABLE_OBSERVATIONS,
-)
+from tidegauge.store.tables import ALERT_DIGESTS, ALERT_HISTORY, DIGEST_OUTBOX, NOTABLE_OBSERVATIONS
 
 EXPORT_SCHEMA = """
     alert_id string, rule_name string, severity string, description string, timestamp timestamp_ntz,
@@ -43,8 +36,11 @@ def check_and_store(
     has only a name belongs to the first rule of that name.
     """
     flat, keys = flatten_rules(rules), ["config_id", "rule_id"]
-    identities = materialize(rule_identities(flat))
-    candidates = materialize(evaluate_rules(flat, log, findings, config, observations))
+    identities, candidates = run_together(
+        store.spark,
+        lambda: materialize(rule_identities(flat)),
+        lambda: materialize(evaluate_rules(flat, log, findings, config, observations)),
+    )
     since, until = days_in_reach(candidates)
     if until is None:
         store.ensure(ALERT_HISTORY)
@@ -61,12 +57,11 @@ def check_and_store(
 
 def alert_on_runs(store: Store, rules: DataFrame, landing: Landing) -> None:
     """Store the alerts of a landing's logged runs. Series that it did not ask for do not count as failed."""
-    runs, run_id = KeySet(landing.runs.select("run_id")), F.col("run_id")
     asked = planned_series(landing).join(landing.runs.select("config_id").distinct(), "config_id", "semi")
     config = materialize(landing.config.join(asked, "entry_id", "semi"))
-    log = materialize(timed_by_start(runs.matching(store.read(INGESTION_LOG), run_id)))
-    findings = runs.matching(store.read(DQ_REPORT, since=log.agg(F.min("run_timestamp")).first()[0]), run_id)
-    check_and_store(store, rules, log, findings, config, store.read_matching(NOTABLE_OBSERVATIONS, config))
+    log, findings = audit_trail(store, landing.runs)
+    newest = store.read_matching(NOTABLE_OBSERVATIONS, config)
+    check_and_store(store, rules, timed_by_start(log), findings, config, newest)
 
 
 def write_digests(store: Store, history: DataFrame) -> None:
