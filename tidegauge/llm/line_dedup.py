@@ -1,11 +1,13 @@
 """Delete from each document the blocks of lines that an earlier document already holds.
 
-Documents overlap if they share rare lines. Wherever a document has enough shared lines in a row to make a block,
-the rarest of them pairs it with that line's first holder. A block of several lines none of which is rare goes by
-their joint hash instead. So no limit on frequency lets a much-copied passage escape, and a group of n copies makes
-n - 1 pairs. Each pair is aligned by patience diff, and the common blocks go from the later document. The diff sees
-just the surroundings of the blocks that made the pair, so a long document is cheap however many partners it has.
-Only hashes take part; texts are shuffled once, to be cut.
+Two documents overlap if they share a block of `min_block_words` words, or if one holds every line of the other.
+Such a pair is aligned by patience diff, and all its common blocks go from the later document, however short.
+
+Each shortest block of that many words, and each short line that stands in many documents, pairs a document with
+its first holder. So no limit on frequency lets a much-copied passage escape, and a large group of n copies makes
+n - 1 pairs. A rare short line is tried with each earlier holder, and stays only if none of them overlaps the
+document. The diff sees just the lines that a pair shares, so a long document is cheap however many short partners
+it has. Only hashes take part; texts are shuffled once, to be cut.
 
 Lines end at line feeds and are compared exactly. Those without a word are never compared, and go only from
 inside a block. Earlier means a smaller id, so rows with the same id, repeated rows among them, do not affect
@@ -21,15 +23,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm.corpus import WORD, doc_id, sealed, use_small_batches, whole_text, word_count
-from tidegauge.llm.patience import long_blocks
+from tidegauge.llm.patience import common_blocks, long_blocks
 from tidegauge.session import materialize
 from tidegauge.skew.joins import join_summary
 
-# Shorter blocks, such as a heading or a greeting, are shared by documents that have nothing to do with each other.
+# A shorter block, such as a heading or a greeting, is by itself no sign that two documents overlap.
 MIN_BLOCK_WORDS = 8
 
+# A line that stands in so many documents is boilerplate, whatever its length.
+MANY_DOCUMENTS = 5
+
 _DOCUMENT = ["doc_id", "text_hash"]
-_EARLIER = ["earlier_id", "earlier_hash"]
 
 # These stand for the lines that an excerpt skips. They differ, so no block reaches across a gap.
 _OLD_GAP, _NEW_GAP = 0, 1
@@ -47,9 +51,11 @@ def drop_repeated_blocks(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS
 
 
 def hash_lines(docs: DataFrame) -> DataFrame:
-    """One row per distinct document, with its `lines` that have words: `number`, `words`, `hash` and `check`.
+    """One row per line with words that stands under several ids: `number`, `words`, `hash` and `check`.
 
-    Documents are paired by `hash` and aligned by the independent `check`, so one collision deletes nothing.
+    `pos` is its place among the lines with words. Its `document` and its `first` holder are each a `doc_id`, a
+    `text_hash` and the `size` in such lines. Documents are paired by `hash` and aligned by the independent `check`,
+    so one collision deletes nothing.
     """
 
     def describe(line: Column, number: Column) -> Column:
@@ -58,77 +64,78 @@ def hash_lines(docs: DataFrame) -> DataFrame:
 
     lines = F.filter(F.transform(F.split(whole_text(), "\n"), describe), lambda line: line.words > 0)
     described = docs.select(doc_id(), F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
-    return materialize(described.dropna(subset="doc_id").dropDuplicates(_DOCUMENT))
+    distinct = materialize(described.dropna(subset="doc_id").dropDuplicates(_DOCUMENT))
+    document = F.struct(*_DOCUMENT, F.size("lines").alias("size")).alias("document")
+    hashed = distinct.select(document, F.posexplode("lines")).select("document", "pos", "col.*")
+    holders = hashed.groupBy("hash").agg(_first_holder(), F.max("document.doc_id").alias("last_id"))
+    return materialize(join_summary(hashed, holders.where("first.doc_id < last_id").drop("last_id"), ["hash"]))
 
 
 def overlapping_pairs(hashed: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
-    """Each document of `hash_lines` with the `earlier_id` and `earlier_hash` of every one to align it with.
+    """Each `document` of `hash_lines` with every `earlier` one to align it with, and that one's `earlier_id`.
 
-    `places` and `earlier_places` tell where, among the lines with words, the blocks that made the pair lie.
+    A pair that only rare short lines made is not `certain`: the diff has yet to show that it overlaps.
     """
-    blocks = materialize(_shortest_blocks(hashed, min_block_words))
-    # The first holder of a line that stands more than twice may lack the rest of a block that a later one has.
-    is_open = (F.col("frequency") > 2) & F.isnotnull("joint_hash")
-    unsettled = blocks.where(is_open).drop("first")
-    settled = join_summary(unsettled, unsettled.groupBy("joint_hash").agg(_first_place()), ["joint_hash"])
-    found = blocks.where(~is_open).unionByName(settled).where("first.doc_id < doc_id")
-    return found.groupBy(
-        *_DOCUMENT, F.col("first.doc_id").alias("earlier_id"), F.col("first.text_hash").alias("earlier_hash")
-    ).agg(F.collect_set("pos").alias("places"), F.collect_set("first.pos").alias("earlier_places"))
+    is_short = F.col("words") < min_block_words
+    blocks = _shortest_blocks(hashed, min_block_words)
+    by_block = join_summary(blocks, blocks.groupBy("joint_hash").agg(_first_holder()), ["joint_hash"])
+
+    short = hashed.where(is_short).select("document", "hash", "first").distinct()
+    counted = materialize(join_summary(short, short.groupBy("hash").agg(F.count("*").alias("holders")), ["hash"]))
+    is_rare = F.col("holders") < MANY_DOCUMENTS
+    rare = counted.where(is_rare).select("document", "hash")
+    found = rare.join(rare.toDF("earlier", "hash"), "hash").selectExpr("document", "earlier", "false AS certain")
+    for sure in (hashed.where(~is_short), by_block, counted.where(~is_rare)):
+        found = found.unionByName(sure.selectExpr("document", "first AS earlier", "true AS certain"))
+    pairs = found.where("earlier.doc_id < document.doc_id").groupBy("document", "earlier")
+    return pairs.agg(F.max("certain").alias("certain")).withColumn("earlier_id", F.col("earlier.doc_id"))
 
 
 def paired_excerpts(hashed: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
-    """For each overlapping pair the `old` and `new` hashes to align, and the new lines' `words` and `numbers`."""
-
-    def around(places: str, lines: str) -> Column:
-        def span(place: Column) -> Column:
-            last = F.least(place + min_block_words, F.size(lines) - 1)
-            return F.sequence(F.greatest(place - min_block_words, F.lit(0)), last)
-
-        return F.sort_array(F.array_distinct(F.flatten(F.transform(places, span))))
-
-    def excerpt(values: str, gap: int) -> str:
-        return f"transform(near, (at, i) -> if(get(near, i - 1) < at - 1, {gap}, {values}[at])) AS {values}"
-
-    earlier = hashed.selectExpr("doc_id AS earlier_id", "text_hash AS earlier_hash", "lines.check AS old")
-    later = hashed.selectExpr(*_DOCUMENT, "lines.check AS new", "lines.words AS words", "lines.number AS numbers")
-    return (
-        join_summary(overlapping_pairs(hashed, min_block_words), earlier, _EARLIER)
-        .withColumn("near", around("earlier_places", "old"))
-        .selectExpr(*_DOCUMENT, "places", excerpt("old", _OLD_GAP))
-        .join(later, _DOCUMENT)
-        .withColumn("near", around("places", "new"))
-        .selectExpr(*_DOCUMENT, "old", *[excerpt(values, _NEW_GAP) for values in ("new", "words", "numbers")])
+    """For each pair all the lines that both hold, as they stand in the `old` and in the `new` document.
+
+    The shorter document's lines are looked up in the longer, so a pair costs no more than its shorter side.
+    """
+    line = F.struct("pos", "check", "words", "number")
+    held = hashed.groupBy("document", "check").agg(F.collect_list(line))
+    new_is_shorter = F.col("document.size") <= F.col("earlier.size")
+    pairs = overlapping_pairs(hashed, min_block_words).select(
+        F.when(new_is_shorter, F.col("document")).otherwise(F.col("earlier")).alias("shorter"),
+        F.when(new_is_shorter, F.col("earlier")).otherwise(F.col("document")).alias("longer"),
+        "certain",
+    )
+    sought = join_summary(pairs, held.toDF("shorter", "check", "in_shorter"), ["shorter"])
+    common = join_summary(sought, held.toDF("longer", "check", "in_longer"), ["longer", "check"])
+
+    def excerpt(side: Column) -> Column:
+        lines = F.when(side == F.col("shorter"), F.col("in_shorter")).otherwise(F.col("in_longer"))
+        return F.sort_array(F.flatten(F.collect_list(lines)))
+
+    earlier, later = F.least("shorter", "longer"), F.greatest("shorter", "longer")
+    by_pair = common.groupBy(later.alias("document"), earlier.alias("earlier"), "certain")
+    return by_pair.agg(excerpt(earlier).alias("old"), excerpt(later).alias("new")).selectExpr(
+        "document.doc_id",
+        "document.text_hash",
+        "old",
+        "new",
+        "certain OR size(old) = earlier.size OR size(new) = document.size AS certain",
     )
 
 
-def _first_place() -> Column:
-    return F.min(F.struct(*_DOCUMENT, "pos")).alias("first")
+def _first_holder() -> Column:
+    return F.min("document").alias("first")
 
 
 def _shortest_blocks(hashed: DataFrame, min_block_words: int) -> DataFrame:
-    """From each shared line, the fewest shared lines in a row that make a block.
-
-    Each has the `frequency` and `first` place of its rarest line, and a `joint_hash` if it has several lines.
-    """
-    lines = hashed.select(*_DOCUMENT, F.posexplode("lines")).select(*_DOCUMENT, "pos", "col.words", "col.hash")
-    holders = lines.groupBy("hash").agg(F.count("*").alias("frequency"), _first_place())
-    shared = join_summary(lines, holders.where("frequency > 1"), ["hash"])
-
-    in_order = Window.partitionBy(*_DOCUMENT).orderBy("pos")
-    runs = shared.withColumns(
+    """The `joint_hash` of the fewest shared lines in a row that make a block, from each short line on."""
+    in_order = Window.partitionBy("document").orderBy("pos")
+    runs = hashed.withColumns(
         {"run": F.col("pos") - F.row_number().over(in_order), "before": F.sum("words").over(in_order) - F.col("words")}
     )
-    shortest_block = Window.partitionBy(*_DOCUMENT, "run").orderBy("before").rangeBetween(0, min_block_words - 1)
-    joint_hash = F.xxhash64(F.collect_list("hash").over(shortest_block))
-    blocks = runs.select(
-        *_DOCUMENT,
-        "pos",
-        F.sum("words").over(shortest_block).alias("total"),
-        F.min(F.struct("frequency", "first")).over(shortest_block).alias("rarest"),
-        F.when(F.col("words") < min_block_words, joint_hash).alias("joint_hash"),
-    )
-    return blocks.where(F.col("total") >= min_block_words).select(*_DOCUMENT, "pos", "rarest.*", "joint_hash")
+    ahead = Window.partitionBy("document", "run").orderBy("before").rangeBetween(0, min_block_words - 1)
+    joint_hash = F.when(F.sum("words").over(ahead) >= min_block_words, F.xxhash64(F.collect_list("hash").over(ahead)))
+    blocks = runs.withColumn("joint_hash", joint_hash).where(F.col("words") < min_block_words)
+    return materialize(blocks.select("document", "joint_hash").dropna(subset="joint_hash"))
 
 
 def _cut(docs: DataFrame, min_block_words: int) -> DataFrame:
@@ -154,12 +161,25 @@ def _cut(docs: DataFrame, min_block_words: int) -> DataFrame:
 
 
 def _align(pairs: Iterator[pa.RecordBatch], min_block_words: int) -> Iterator[pa.RecordBatch]:
-    """The first and last line number, in the later document, of each common block that is long enough."""
+    """The first and last line number, in the later document, of each common block of the pairs that overlap."""
     block_type = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "first": pa.int32(), "last": pa.int32()})
     for batch in pairs:
-        blocks = [
-            (pair["doc_id"], pair["text_hash"], pair["numbers"][block[0]], pair["numbers"][block[-1]])
-            for pair in batch.to_pylist()
-            for block in long_blocks(pair["old"], pair["new"], pair["words"], min_block_words)
-        ]
+        blocks = []
+        for pair in batch.to_pylist():
+            old, _, _ = _with_gaps(pair["old"], _OLD_GAP)
+            new, words, numbers = _with_gaps(pair["new"], _NEW_GAP)
+            if pair["certain"] or any(long_blocks(old, new, words, min_block_words)):
+                document = pair["doc_id"], pair["text_hash"]
+                blocks += [(*document, numbers[block[0]], numbers[block[-1]]) for block in common_blocks(old, new)]
         yield pa.RecordBatch.from_struct_array(pa.array(blocks, block_type))
+
+
+def _with_gaps(excerpt: list[dict], gap: int) -> Iterator[tuple]:
+    """The hashes, the words and the numbers of an excerpt's lines, with a `gap` wherever it skips some."""
+    lines, following = [], excerpt[0]["pos"]
+    for line in excerpt:
+        if line["pos"] != following:
+            lines.append((gap, 0, None))
+        lines.append((line["check"], line["words"], line["number"]))
+        following = line["pos"] + 1
+    return zip(*lines, strict=True)
