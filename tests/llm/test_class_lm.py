@@ -25,7 +25,10 @@ def sentence(seed: int) -> str:
 
 
 def classes_of(model: class_lm.ClassModel, words) -> dict[str, int]:
-    return dict(zip(words, model.class_of_unit[model.units.of(pa.array(list(words)))].tolist(), strict=True))
+    common = dict(model.lexicon.words.select("word", "unit").dropna().collect())
+    named = np.array([common.get(word, -1) for word in words])
+    units = class_lm.units_of(pa.array(list(words)), named, model.lexicon.n_units)
+    return dict(zip(words, model.class_of_unit[units].tolist(), strict=True))
 
 
 def test_scores_equal_plain_counting_on_odd_rows_in_many_blocks(spark, configure):
@@ -70,6 +73,16 @@ def test_exchange_finds_the_parts_of_speech_whatever_the_partitioning(spark):
     assert fluent.score > fluent.unigram_score == pytest.approx(garbled.unigram_score)
 
 
+def test_a_word_seen_ten_times_is_placed_by_its_own_contexts_in_a_large_corpus(spark):
+    fitting = ["det1 meadowling verb1 adverb1", "det1 noun1 hurtling adverb1"]
+    swapped = ["det1 hurtling verb1 adverb1", "det1 noun1 meadowling adverb1"]
+    bulk = " ".join(map(sentence, range(600)))
+    docs = documents(spark, enumerate([*fitting, *swapped, *fitting * 10, *[bulk] * 100]))
+    rows = sorted(class_lm.score_documents(docs, F.col("doc_id") < 4, SMALL).where("held_out").collect())
+    assert rows[0].train_tokens > 1_200_000
+    assert rows[0].score > rows[2].score + 3 and rows[1].score > rows[3].score + 3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "never seen"), (2, None)]])
 def test_without_training_text(spark, rows):
     scored = class_lm.score_documents(documents(spark, rows), F.lit(True), class_lm.Training(n_classes=10, sweeps=1))

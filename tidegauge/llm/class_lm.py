@@ -1,10 +1,11 @@
 """Score documents with a Brown class-based bigram model that is learnt from the corpus.
 
 A token's probability is that of its class after the class of the token before, times that of the word within
-its class. Exchange clustering finds the classes. A common word is a *unit* of its own in that search. A rare
-word has too few neighbours to be placed by itself, so it moves together with all rare words of the same ending,
-which also gives unseen words a class. Every word keeps its own exact count, in a table that is joined and never
-collected, and transitions are counted over all training tokens. Only the units and classes are broadcast.
+its class. Exchange clustering finds the classes. Every word that is seen `min_count` times is a *unit* of its own
+in that search, however large the corpus. A rarer word has too few neighbours to be placed by itself, so it moves
+together with all rare words of the same ending, which also gives unseen words a class. Every word's exact count
+and unit stand in a table that is joined and never collected, and transitions are counted over all training tokens.
+Only the classes are broadcast, at one byte a unit for up to 255 classes.
 
 A null text is empty, and has just its end token. A document whose `held_out` is null is learnt from. Every row
 counts and is returned on its own, also if it is repeated or its id is null. Ties between words go by spelling,
@@ -17,14 +18,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.arrays import offsets_of, row_sums, utf8
-from tidegauge.llm.exchange import cluster
+from tidegauge.llm.balanced import prefix_scan
+from tidegauge.llm.exchange import cluster, count_bigrams, shard_count
+from tidegauge.llm.packed_counts import PIECE, compress, decompress
 from tidegauge.llm.token_blocks import END, pack, tokens_of, training_tokens_of
-from tidegauge.session import materialize
+from tidegauge.session import materialize_and_release
 
 # Endings, the last two bytes of a word, are hashed to this many units.
 ENDINGS = 1021
@@ -36,73 +38,70 @@ _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, unigram_s
 class Training:
     """How a model is learnt.
 
-    A word is common if it makes up `min_share` of the tokens and is seen `min_count` times, so there are at most
-    1 / `min_share` of them in a corpus of any size. `smoothing` is added to every word's and transition's count.
+    A word is common if it is seen `min_count` times. `smoothing` is added to every word's and transition's count.
     """
 
     n_classes: int = 64
     sweeps: int = 6
-    min_share: float = 1e-5
     min_count: int = 10
     smoothing: float = 0.5
 
     def __post_init__(self) -> None:
-        if self.n_classes < 2 or self.min_share <= 0 or self.smoothing <= 0:
-            raise ValueError("A model needs two classes, and a positive share and smoothing.")
+        if self.n_classes < 2 or self.smoothing <= 0:
+            raise ValueError("A model needs two classes and a positive smoothing.")
 
 
 DEFAULT_TRAINING = Training()
 
 
-class Units:
-    """Numbers the end token as 0, then the common words, then the endings of all other words."""
+@dataclass(frozen=True)
+class Lexicon:
+    """The `word`, `count` and `unit` of the whole vocabulary.
 
-    def __init__(self, common: list[str]):
-        self.named = pa.array([END, *common])
-        self.count = len(self.named) + ENDINGS
+    Units number the end token as 0, then the common words, then the endings. A rare word's `unit` is null.
+    """
 
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word."""
-        data, offsets = utf8(words, "  ")
-        ending = data[offsets[1:] - 3].astype(np.int64) << 8 | data.take(offsets[1:] - 4, mode="wrap")
-        named = pc.index_in(words, self.named).fill_null(-1).to_numpy()
-        return np.where(named >= 0, named, len(self.named) + ending % ENDINGS)
+    words: DataFrame
+    n_units: int
+    n_tokens: int
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A learnt model: the `word` and `count` of its whole vocabulary, and the small tables of its classes."""
+    """A learnt model: the table of its words, and the small tables of its classes."""
 
-    vocabulary: DataFrame
-    units: Units
+    lexicon: Lexicon
     class_of_unit: np.ndarray
     transitions: np.ndarray
     words_in_class: np.ndarray
     smoothing: float
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        """The `word` and `count` of every token that training has seen."""
+        return self.lexicon.words.select("word", "count")
+
+
+def units_of(words: pa.Array, named: np.ndarray, n_units: int) -> np.ndarray:
+    """The unit of each word: that which is `named` for it, or where this is negative that of its ending."""
+    data, offsets = utf8(words, "  ")
+    ending = data[offsets[1:] - 3].astype(np.int64) << 8 | data.take(offsets[1:] - 4, mode="wrap")
+    is_end = np.diff(offsets) == 2
+    return np.select([is_end, named >= 0], [0, named], n_units - ENDINGS + ending % ENDINGS)
+
 
 def score_documents(docs: DataFrame, held_out: Column, training: Training = DEFAULT_TRAINING) -> DataFrame:
-    """Learn from the documents that are not held out, and `score` all. The texts are read once."""
+    """Learn from the documents that are not held out, and `score` all. Texts are read and words looked up once."""
     blocks = pack(docs, held_out)
-    return score(blocks, train(blocks, training))
+    lexicon = _lexicon(blocks, training.min_count)
+    numbered = materialize_and_release(_look_up(blocks, lexicon))
+    return _score(numbered, _train(numbered, lexicon, training))
 
 
 def train(blocks: DataFrame, training: Training = DEFAULT_TRAINING) -> ClassModel:
     """Learn a model from the packed documents that are not held out."""
-    entries = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)").where("count > 0")
-    vocabulary = materialize(entries.groupBy("word").agg(F.sum("count").alias("count")))
-    least = max(training.min_count, training.min_share * (vocabulary.agg(F.sum("count")).first()[0] or 0))
-    common = vocabulary.where((F.col("count") >= least) & (F.col("word") != END)).toArrow()
-    units = Units(common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_pylist())
-    classes, transitions = cluster(_bigrams(blocks, units), units.count, training.n_classes, training.sweeps)
-
-    @F.arrow_udf("long")
-    def class_of(words: pa.Array) -> pa.Array:
-        return pa.array(classes[units.of(words)])
-
-    members = vocabulary.groupBy(class_of("word").alias("class")).count().toArrow()
-    words_in_class = np.bincount(members["class"], members["count"], training.n_classes)
-    return ClassModel(vocabulary, units, classes, transitions, words_in_class, training.smoothing)
+    lexicon = _lexicon(blocks, training.min_count)
+    return _train(_look_up(blocks, lexicon), lexicon, training)
 
 
 def score(blocks: DataFrame, model: ClassModel) -> DataFrame:
@@ -111,7 +110,62 @@ def score(blocks: DataFrame, model: ClassModel) -> DataFrame:
     Also `doc_id`, `held_out`, `n_tokens`, the `n_known` of them that training has seen, the model's
     `train_tokens`, and for comparison the `unigram_score` of an add-one model without classes.
     """
-    units, classes, smoothing = model.units, model.class_of_unit, model.smoothing
+    return _score(_look_up(blocks, model.lexicon), model)
+
+
+def _lexicon(blocks: DataFrame, min_count: int) -> Lexicon:
+    entries = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)").where("count > 0")
+    vocabulary = materialize_and_release(entries.groupBy("word").agg(F.sum("count").alias("count")))
+    is_common = (F.col("count") >= min_count) & (F.col("word") != END)
+    n_common, n_tokens = vocabulary.agg(F.count_if(is_common), F.sum("count")).first()
+    ranked = prefix_scan(vocabulary.where(is_common), [], [F.desc("count"), "word"], rank=(F.sum, F.lit(1)))
+    common = ranked.selectExpr("word", "count", "coalesce(rank, 0) + 1 AS unit")
+    words = common.unionByName(vocabulary.where(~is_common), allowMissingColumns=True)
+    return Lexicon(words, 1 + n_common + ENDINGS, n_tokens or 0)
+
+
+def _look_up(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The blocks with the compressed `units` and training `counts` of their words in place of the spellings."""
+    n_units, texts = lexicon.n_units, ["doc_ids", "held_out", "sizes", "tokens"]
+
+    def gather(known: pa.Table) -> pa.Table:
+        ordered = known.sort_by("slot")
+        lists = {name: [compress(ordered[name].fill_null(-1).to_numpy())] for name in ("slot", "unit", "count")}
+        return pa.table({"home": known["home"][:1]} | lists)
+
+    def number(packed: pa.Table, gathered: pa.Table) -> pa.Table:
+        words = packed["words"][0].values
+        named, counts = np.full(len(words), -1), np.zeros(len(words), np.int64)
+        if len(gathered):
+            slot, unit, count = (decompress(gathered[name][0]) for name in ("slot", "unit", "count"))
+            named[slot], counts[slot] = unit, count
+        numbers = {"units": [compress(units_of(words, named, n_units))], "counts": [compress(counts)]}
+        return pa.table({name: packed[name] for name in texts} | numbers)
+
+    slots = blocks.selectExpr("block AS home", "posexplode(words) AS (slot, word)")
+    known = slots.join(lexicon.words, "word").drop("word")
+    by_block = known.groupBy("home").applyInArrow(gather, "home long, slot binary, unit binary, count binary")
+    gathered = materialize_and_release(by_block)
+    schema = blocks.select(*texts).schema.add("units", "binary").add("counts", "binary")
+    return blocks.drop("counts").groupBy("block").cogroup(gathered.groupBy("home")).applyInArrow(number, schema)
+
+
+def _train(numbered: DataFrame, lexicon: Lexicon, training: Training) -> ClassModel:
+    n_units, n_shards = lexicon.n_units, shard_count(lexicon.n_units, lexicon.n_tokens)
+    bigrams = _bigrams(numbered, n_units, n_shards)
+    classes, transitions = cluster(bigrams, n_units, n_shards, training.n_classes, training.sweeps)
+
+    @F.arrow_udf("long")
+    def class_of(words: pa.Array, named: pa.Array) -> pa.Array:
+        return pa.array(classes[units_of(words, named.fill_null(-1).to_numpy(), n_units)], pa.int64())
+
+    members = lexicon.words.groupBy(class_of("word", "unit").alias("class")).count().toArrow()
+    words_in_class = np.bincount(members["class"], members["count"], training.n_classes)
+    return ClassModel(lexicon, classes, transitions, words_in_class, training.smoothing)
+
+
+def _score(numbered: DataFrame, model: ClassModel) -> DataFrame:
+    classes, smoothing = model.class_of_unit, model.smoothing
     smoothed = model.transitions + smoothing
     log_transition = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True))
     # Each class has one more member, which stands for its unseen words.
@@ -119,14 +173,13 @@ def score(blocks: DataFrame, model: ClassModel) -> DataFrame:
     train_tokens = int(model.transitions.sum())
     unigram_mass = train_tokens + model.words_in_class.sum() + 1
 
-    def score_block(packed: pa.Table, known: pa.Table) -> pa.Table:
-        block = packed.to_struct_array()[0]
-        word_class, sizes = classes[units.of(block["words"].values)], block["sizes"].values.to_numpy()
-        counts = np.bincount(known["slot"], known["count"], len(word_class))
+    def score_block(block: pa.StructScalar) -> pa.RecordBatch:
+        word_class, sizes = classes[decompress(block["units"])], block["sizes"].values.to_numpy()
+        counts = decompress(block["counts"])
         log_emission = np.log10((counts + smoothing) / class_mass[word_class])
         tokens, offsets = tokens_of(block), offsets_of(sizes)
         path = word_class[tokens]
-        return pa.table(
+        return pa.record_batch(
             {
                 "doc_id": block["doc_ids"].values,
                 "held_out": block["held_out"].values,
@@ -137,26 +190,24 @@ def score(blocks: DataFrame, model: ClassModel) -> DataFrame:
             }
         )
 
-    slots = blocks.selectExpr("block AS home", "posexplode(words) AS (slot, word)")
-    known = slots.join(model.vocabulary, "word").drop("word")
-    scored = blocks.drop("counts").groupBy("block").cogroup(known.groupBy("home")).applyInArrow(score_block, _SCORES)
+    def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (score_block(block) for batch in batches for block in batch.to_struct_array())
+
+    scored = numbered.mapInArrow(score_blocks, _SCORES)
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scored.withColumns({"perplexity": perplexity, "train_tokens": F.lit(train_tokens).cast("long")})
 
 
-def _bigrams(blocks: DataFrame, units: Units) -> DataFrame:
+def _bigrams(numbered: DataFrame, n_units: int, n_shards: int) -> DataFrame:
     """How often each unit follows each in training."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_struct_array():
-                path = units.of(block["words"].values)[training_tokens_of(block)]
-                pairs, counts = np.unique(_previous(path) * units.count + path, return_counts=True)
-                yield pa.record_batch({"pair": pairs, "count": counts})
+                path = decompress(block["units"])[training_tokens_of(block)]
+                yield count_bigrams(_previous(path), path, n_units, n_shards)
 
-    by_block = blocks.select("held_out", "sizes", "words", "tokens").mapInArrow(count, "pair long, count long")
-    totals = by_block.groupBy("pair").agg(F.sum("count").alias("count"))
-    return totals.selectExpr(f"int(pair DIV {units.count}) AS first", f"int(pair % {units.count}) AS second", "count")
+    return numbered.select("held_out", "sizes", "units", "tokens").mapInArrow(count, PIECE)
 
 
 def _previous(path: np.ndarray) -> np.ndarray:

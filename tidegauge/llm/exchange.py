@@ -14,45 +14,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.session import materialize
+from tidegauge.llm.packed_counts import PIECE, add_up, contents, deal
+from tidegauge.session import materialize_and_release
 
-# A shard holds at most about this many bigrams, even if every word has met every other.
+# The average shard holds at most this many bigrams, even if none of them is repeated.
 SHARD_BIGRAMS = 4_000_000
 MIN_SHARDS = 4
 
 # If all words moved at once they would chase each other, so each sits out one sweep in this many.
 REST_EVERY = 3
 
-_SHARD = "shard int, first array<int>, second array<int>, count array<long>"
 
+def shard_count(n_words: int, n_tokens: int) -> int:
+    """The number of shards for a corpus. Each bigram goes to the shards of both its words."""
+    return max(MIN_SHARDS, math.ceil(2 * min(n_words**2, n_tokens) / SHARD_BIGRAMS))
 
-def cluster(bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+
+def count_bigrams(first: np.ndarray, second: np.ndarray, n_words: int, n_shards: int) -> pa.RecordBatch:
+    """The counts of these bigrams as pieces. They are dealt by both words, so the commonest word is spread too."""
+    pairs, counts = np.unique(first * n_words + second, return_counts=True)
+    return deal(pairs, counts, np.add(*np.divmod(pairs, n_words)) % n_shards)
+
+
+def cluster(
+    bigrams: DataFrame, n_words: int, n_shards: int, n_classes: int, sweeps: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The best classes that the sweeps find, one for each word, and how often each class follows each.
 
-    `bigrams` has the `count` of each distinct pair `first`, `second`. Words are numbered from 0, the more common
-    first. Word 0 is the border between texts and has class 0 to itself.
+    `bigrams` has the pieces of `count_bigrams`. Words are numbered from 0, the more common first. Word 0 is the
+    border between texts and has class 0 to itself.
     """
-    n_shards = max(MIN_SHARDS, math.ceil(2 * n_words**2 / SHARD_BIGRAMS))
-    owners = F.array_distinct(F.array(F.col("first") % n_shards, F.col("second") % n_shards))
-    dealt = bigrams.select(F.explode(owners).alias("shard"), "first", "second", "count")
-    packed = dealt.repartition(n_shards, "shard").groupBy("shard").applyInArrow(_pack, _SHARD)
-    shards = materialize(packed).coalesce(n_shards)
+
+    def to_owners(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = add_up(pieces)
+        left, right = (words % n_shards for words in np.divmod(pairs, n_words))
+        apart = left != right
+        yield deal(pairs, counts, left)
+        yield deal(pairs[apart], counts[apart], right[apart])
+
+    def pack(key: tuple[pa.Scalar, ...], pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = add_up(pieces)
+        yield deal(pairs, counts, np.full(len(pairs), key[0].as_py()))
+
+    for step in (to_owners, pack):
+        bigrams = bigrams.repartition(n_shards, "shard").groupBy("shard").applyInArrow(step, PIECE)
+    shards = materialize_and_release(bigrams).coalesce(n_shards)
 
     def transitions_of(classes: np.ndarray) -> np.ndarray:
         count = partial(_count_transitions, classes=classes, n_classes=n_classes, n_shards=n_shards)
-        cells = shards.mapInArrow(count, "cell long, count long").toArrow()
+        by_shard = shards.mapInArrow(count, "cell long, count long")
+        cells = by_shard.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
         return np.bincount(cells["cell"], cells["count"], n_classes**2).reshape(n_classes, n_classes).astype(float)
 
-    classes = np.concatenate([[0], np.arange(n_words - 1) % (n_classes - 1) + 1])
+    classes = np.concatenate([[0], np.arange(n_words - 1) % (n_classes - 1) + 1]).astype(np.min_scalar_type(n_classes))
     tried = [(classes, transitions_of(classes))]
     for sweep in range(sweeps):
         classes, transitions = tried[-1]
         move = partial(_sweep, classes=classes, transitions=transitions, n_shards=n_shards, sweep=sweep)
-        moves = shards.mapInArrow(move, "word long, class long").toArrow()
-        if len(moves):
-            classes = classes.copy()
-            classes[moves["word"].to_numpy()] = moves["class"].to_numpy()
-            tried.append((classes, transitions_of(classes)))
+        moved = classes.copy()
+        for shard, own in shards.mapInArrow(move, "shard long, classes binary").collect():
+            moved[shard::n_shards] = np.frombuffer(own, classes.dtype)
+        if not np.array_equal(moved, classes):
+            tried.append((moved, transitions_of(moved)))
     return max(tried, key=lambda attempt: log_likelihood(attempt[1]))
 
 
@@ -65,42 +88,37 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _pack(bigrams: pa.Table) -> pa.Table:
-    ordered = bigrams.drop_columns("shard").sort_by("first").combine_chunks()
-    lists = {name: pa.ListArray.from_arrays([0, len(ordered)], ordered[name].chunk(0)) for name in ordered.column_names}
-    return pa.table({"shard": bigrams["shard"][:1], **lists})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for row in batch.to_struct_array():
-            yield row["shard"].as_py(), *(row[name].values.to_numpy() for name in ("first", "second", "count"))
+def _unpack(shards: Iterator[pa.RecordBatch], n_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in shards:
+        for piece in batch.to_struct_array():
+            pairs, counts = contents(piece)
+            yield piece["shard"].as_py(), *np.divmod(pairs, n_words), counts
 
 
 def _count_transitions(
     shards: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    for shard, first, second, count in _unpack(shards):
+    for shard, first, second, count in _unpack(shards, len(classes)):
         own = first % n_shards == shard
-        totals = np.bincount(classes[first[own]] * n_classes + classes[second[own]], count[own]).astype(np.int64)
+        cells = classes[first[own]].astype(np.int64) * n_classes + classes[second[own]]
+        totals = np.bincount(cells, count[own]).astype(np.int64)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
 
 def _sweep(
     shards: Iterator[pa.RecordBatch], classes: np.ndarray, transitions: np.ndarray, n_shards: int, sweep: int
 ) -> Iterator[pa.RecordBatch]:
-    for shard, first, second, count in _unpack(shards):
+    for shard, first, second, count in _unpack(shards, len(classes)):
         moved, table = classes.copy(), transitions.copy()
         words = np.arange(shard, len(classes), n_shards)
         words = words[(words > 0) & (words // n_shards % REST_EVERY != sweep % REST_EVERY)]
-        loops = np.bincount(first[first == second], count[first == second], len(classes))
+        loops = np.bincount(first[first == second] // n_shards, count[first == second], len(classes) // n_shards + 1)
         followers, leaders = _neighbours(words, first, second, count), _neighbours(words, second, first, count)
         for word, *sides in zip(words, followers, leaders, strict=True):
             after, before = (np.bincount(moved[others], times, len(table)) for others, times in sides)
             if after.any():
-                moved[word] = _exchange(table, moved[word], after, before, loops[word])
-        changed = np.flatnonzero(moved != classes)
-        yield pa.record_batch({"word": changed, "class": moved[changed]})
+                moved[word] = _exchange(table, moved[word], after, before, loops[word // n_shards])
+        yield pa.record_batch({"shard": [shard], "classes": [moved[shard::n_shards].tobytes()]})
 
 
 def _neighbours(
@@ -125,11 +143,14 @@ def _exchange(table: np.ndarray, current: int, after: np.ndarray, before: np.nda
         table[target, target] += sign * loops
 
     add(current, -1)
-    now = _x_log_x(table)
-    crosswise = _x_log_x(table + after) - now + _x_log_x(table.T + before) - now.T
-    np.fill_diagonal(crosswise, _x_log_x(table.diagonal() + after + before + loops) - now.diagonal())
-    sizes = table.sum(axis=1)
-    gains = crosswise.sum(axis=1) - 2 * (_x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes))
+    # Only the classes that the word has met can change the criterion, and most words have met few.
+    right, left = after.nonzero()[0], before.nonzero()[0]
+    cells, added = np.concatenate([table.T[right], table[left]]), np.concatenate([after[right], before[left]])
+    gains = (_x_log_x(cells + added[:, None]) - _x_log_x(cells)).sum(axis=0)
+    # The diagonal gets both sides and the loops at once, and the class itself grows.
+    own, sizes = table.diagonal(), table.sum(axis=1)
+    terms = [own + after + before + loops, own + after, own + before, own, sizes + (after.sum() + loops), sizes]
+    gains += np.array([1.0, -1.0, -1.0, 1.0, -2.0, 2.0]) @ _x_log_x(np.array(terms))
     best = 1 + int(np.argmax(gains[1:]))
     add(best, 1)
     return best

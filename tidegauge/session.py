@@ -65,6 +65,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but Spark drops the shuffles that made the frame now, not at a later garbage collection."""
+    shared_folder(frame.sparkSession)
+    fresh = frame.toDF(*frame.columns)
+    kept = fresh.checkpoint()
+    fresh._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return kept
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once, so that small ones use the cores that large ones leave idle."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
