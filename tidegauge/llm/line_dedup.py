@@ -127,15 +127,20 @@ def _first_holder() -> Column:
 
 
 def _shortest_blocks(hashed: DataFrame, min_block_words: int) -> DataFrame:
-    """The `joint_hash` of the fewest shared lines in a row that make a block, from each short line on."""
+    """The `joint_hash` of the fewest shared lines in a row that make a block, from each short line on and up to it."""
     in_order = Window.partitionBy("document").orderBy("pos")
     runs = hashed.withColumns(
-        {"run": F.col("pos") - F.row_number().over(in_order), "before": F.sum("words").over(in_order) - F.col("words")}
+        {"run": F.col("pos") - F.row_number().over(in_order), "through": F.sum("words").over(in_order)}
     )
-    ahead = Window.partitionBy("document", "run").orderBy("before").rangeBetween(0, min_block_words - 1)
-    joint_hash = F.when(F.sum("words").over(ahead) >= min_block_words, F.xxhash64(F.collect_list("hash").over(ahead)))
-    blocks = runs.withColumn("joint_hash", joint_hash).where(F.col("words") < min_block_words)
-    return materialize(blocks.select("document", "joint_hash").dropna(subset="joint_hash"))
+    in_run = Window.partitionBy("document", "run")
+    ahead = in_run.orderBy(F.col("through") - F.col("words")).rangeBetween(0, min_block_words - 1)
+    behind = in_run.orderBy("through").rangeBetween(1 - min_block_words, 0)
+    joint_hashes = [
+        F.when(F.sum("words").over(block) >= min_block_words, F.xxhash64(F.collect_list("hash").over(block)))
+        for block in (ahead, behind)
+    ]
+    blocks = runs.withColumn("joint_hashes", F.array(*joint_hashes)).where(F.col("words") < min_block_words)
+    return materialize(blocks.select("document", F.explode("joint_hashes").alias("joint_hash")).dropna())
 
 
 def _cut(docs: DataFrame, min_block_words: int) -> DataFrame:
