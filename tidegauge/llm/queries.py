@@ -11,9 +11,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.llm import bpe, class_lm, licences, line_dedup, mixing, neighbours, pii, quality, simhash
+from tidegauge.llm import (
+    bpe,
+    class_lm,
+    classifier,
+    licences,
+    line_dedup,
+    manifest,
+    mixing,
+    neighbours,
+    pii,
+    quality,
+    simhash,
+    whitening,
+)
 from tidegauge.llm.arrays import flat
 from tidegauge.llm.licence_texts import FAMILY_NAMES
+from tidegauge.session import materialize
 from tidegauge.sources.tables import widen
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -172,8 +186,7 @@ def aligned_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a class model that is learnt from six sevenths of the corpus."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    scored = class_lm.score_documents(widen(read_documents(spark, data_dir)), held_out)
+    scored = class_lm.score_documents(widen(read_documents(spark, data_dir)), held_out=_fold(7) == 2)
     return scored.withColumnRenamed("unigram_score", "base_score").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
     )
@@ -207,6 +220,60 @@ def projected_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, after it was put on a grid of integers near a million.
+
+    `deviation` is the vector's squared distance from the mean, times n squared. It is null if no long can hold it.
+    """
+    entries = F.col("embedding").cast("array<double>")
+    on_grid = F.transform(entries, lambda entry: F.when(F.abs(entry) < 2.0**56, F.floor(64 * entry) + 1_000_000))
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", on_grid.alias("embedding"))
+    model = whitening.fit(vectors, 32)
+    n, origin, differences = model.centre.count, model.centre.origin, model.centre.differences
+    sums = F.lit([int(total) for total in differences]).cast("array<long>")
+    shifted = F.zip_with("embedding", F.lit([int(entry) for entry in origin]).cast("array<long>"), F.try_subtract)
+    gaps = F.zip_with(shifted, sums, lambda entry, total: F.try_subtract(F.try_multiply(entry, F.lit(n)), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+    rows = materialize(whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened"))
+    shares = F.lit([float(variance / model.total_variance) for variance in model.variances]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        shares[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(rows)).alias("identity_error"),
+    )
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's digests, and whether its proof still holds after half of all texts lost their line feeds."""
+    text = F.when(_fold(2) == 0, F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
+    received = manifest.leaf_digest([text if field == "text" else field for field in manifest.FIELDS])
+    proven = manifest.build_manifest(widen(read_documents(spark, data_dir)), received=received).select(
+        *["doc_id", "leaf", "subroot", "root"],
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        manifest.fold_proof(F.col("received"), F.col("proof")).alias("folded_root"),
+    )
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def rule_ensemble_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by rules that are learnt from three quarters of the labels."""
+    held_out = _fold(4).eqNullSafe(2)
+    measured = materialize(classifier.measure(widen(read_documents(spark, data_dir))))
+    model = classifier.train(measured, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    return classifier.score(measured, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _listed(spans: Column, name: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[name], span.start, span.end)), ",")
 
