@@ -1,42 +1,46 @@
 """Delete from each document the blocks of lines that an earlier document already holds.
 
-Two documents overlap if they share a block of `min_block_words` words, or if one holds every line of the other.
-Such a pair is aligned by patience diff, and all its common blocks go from the later document, however short.
-
-Each shortest block of that many words, and each short line that stands in many documents, pairs a document with
-its first holder. So no limit on frequency lets a much-copied passage escape, and a large group of n copies makes
-n - 1 pairs. A rare short line is tried with each earlier holder, and stays only if none of them overlaps the
-document. The diff sees just the lines that a pair shares, so a long document is cheap however many short partners
-it has. Only hashes take part; texts are shuffled once, to be cut.
-
-Lines end at line feeds and are compared exactly. Those without a word are never compared, and go only from
-inside a block. Earlier means a smaller id, so rows with the same id, repeated rows among them, do not affect
-each other. A row with a null id has no place in that order and is left alone, and so is a null or empty text.
-Every row is returned. An empty table gives an empty result. Further columns play no part, whatever their names.
+One rule makes the pairs, however rare or frequent a line is: each shortest block of `min_block_words` words pairs a
+document with the first that holds it. A text of fewer words is paired with the first that holds all of it, and with
+its first copy. So a passage in n documents makes n - 1 pairs, and a short line such as `}` makes none by itself.
+
+A pair is aligned by patience diff, and whatever the diff aligns goes from the later document, however short. Of the
+lines that it leaves over, only blocks go that would make the pair by themselves. With `min_block_words=1` that is
+every line that an earlier document holds. Only hashes are paired and aligned; texts are shuffled once, to be cut.
+
+Lines end at line feeds and are compared exactly. Those without a word are never compared, and go only from inside
+a block. Earlier means a smaller id, so rows with the same id, repeated rows among them, do not affect each
+other; as first holders they tie, and a hash of the text decides. A row with a null id has no place in that order and
+is left alone, and so is a null or empty text. A text of any length is compared whole, at a few hundred bytes for
+each line that it shares. Every row is returned. An empty table gives an empty result. Further columns play no part,
+whatever their names.
 """
 
+from array import array
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.corpus import WORD, doc_id, sealed, use_small_batches, whole_text, word_count
-from tidegauge.llm.patience import common_blocks, long_blocks
+from tidegauge.llm.patience import Text, repeated_lines, shortest_blocks
 from tidegauge.session import materialize
-from tidegauge.skew.joins import join_summary
+from tidegauge.skew.joins import join_summary, spread_before_growth
 
 # A shorter block, such as a heading or a greeting, is by itself no sign that two documents overlap.
 MIN_BLOCK_WORDS = 8
 
-# A line that stands in so many documents is boilerplate, whatever its length.
-MANY_DOCUMENTS = 5
+# A document meets its shorter partners in bundles of about its own size, or of this many lines if that is more.
+BUNDLE_LINES = 2000
 
 _DOCUMENT = ["doc_id", "text_hash"]
 
-# These stand for the lines that an excerpt skips. They differ, so no block reaches across a gap.
-_OLD_GAP, _NEW_GAP = 0, 1
+# Seeds that keep the hash of some lines in a row apart from that of a text which has no others.
+_STRETCH, _WHOLE_TEXT = 0, 1
 
 
 def deduplicate_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
@@ -50,12 +54,11 @@ def drop_repeated_blocks(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def hash_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with words that stands under several ids: `number`, `words`, `hash` and `check`.
+def shared_lines(docs: DataFrame) -> DataFrame:
+    """One excerpt per `document` that shares lines with another id: those `lines`, and its `n_lines` with words.
 
-    `pos` is its place among the lines with words. Its `document` and its `first` holder are each a `doc_id`, a
-    `text_hash` and the `size` in such lines. Documents are paired by `hash` and aligned by the independent `check`,
-    so one collision deletes nothing.
+    A line has its `pos` among those with words, its `number` among all, its `words`, and two hashes. Documents are
+    paired by `hash` and aligned by the independent `check`, so one collision deletes nothing.
     """
 
     def describe(line: Column, number: Column) -> Column:
@@ -65,94 +68,54 @@ def hash_lines(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.transform(F.split(whole_text(), "\n"), describe), lambda line: line.words > 0)
     described = docs.select(doc_id(), F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
     distinct = materialize(described.dropna(subset="doc_id").dropDuplicates(_DOCUMENT))
-    document = F.struct(*_DOCUMENT, F.size("lines").alias("size")).alias("document")
-    hashed = distinct.select(document, F.posexplode("lines")).select("document", "pos", "col.*")
-    holders = hashed.groupBy("hash").agg(_first_holder(), F.max("document.doc_id").alias("last_id"))
-    return materialize(join_summary(hashed, holders.where("first.doc_id < last_id").drop("last_id"), ["hash"]))
-
-
-def overlapping_pairs(hashed: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
-    """Each `document` of `hash_lines` with every `earlier` one to align it with, and that one's `earlier_id`.
+    hashed = distinct.selectExpr(*_DOCUMENT, "size(lines) AS n_lines", "posexplode(lines)").select("*", "col.*")
+    holders = hashed.groupBy("hash").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+    excerpts = (
+        join_summary(hashed, holders.where("is_shared"), ["hash"])
+        .groupBy(*_DOCUMENT, "n_lines")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "number", "words", "hash", "check"))).alias("lines"))
+    )
+    document = F.struct(*_DOCUMENT, F.size("lines").alias("size"))
+    return materialize(excerpts.select(document.alias("document"), "n_lines", "lines"))
 
-    A pair that only rare short lines made is not `certain`: the diff has yet to show that it overlaps.
-    """
-    is_short = F.col("words") < min_block_words
-    blocks = _shortest_blocks(hashed, min_block_words)
-    by_block = join_summary(blocks, blocks.groupBy("joint_hash").agg(_first_holder()), ["joint_hash"])
 
-    short = hashed.where(is_short).select("document", "hash", "first").distinct()
-    counted = materialize(join_summary(short, short.groupBy("hash").agg(F.count("*").alias("holders")), ["hash"]))
-    is_rare = F.col("holders") < MANY_DOCUMENTS
-    rare = counted.where(is_rare).select("document", "hash")
-    found = rare.join(rare.toDF("earlier", "hash"), "hash").selectExpr("document", "earlier", "false AS certain")
-    for sure in (hashed.where(~is_short), by_block, counted.where(~is_rare)):
-        found = found.unionByName(sure.selectExpr("document", "first AS earlier", "true AS certain"))
-    pairs = found.where("earlier.doc_id < document.doc_id").groupBy("document", "earlier")
-    return pairs.agg(F.max("certain").alias("certain")).withColumn("earlier_id", F.col("earlier.doc_id"))
+def overlapping_pairs(excerpts: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
+    """Each `document` of `shared_lines` with every `earlier` one to align it with."""
+    schema = excerpts.select("document").schema.add("joint_hash", "long").add("sought", "boolean")
+    blocks = materialize(excerpts.mapInArrow(partial(_hash_blocks, least=min_block_words), schema))
+    first_holders = blocks.groupBy("joint_hash").agg(F.min("document").alias("earlier"))
+    paired = join_summary(blocks.where("sought"), first_holders, ["joint_hash"])
+    return paired.where("earlier.doc_id < document.doc_id").select("document", "earlier").distinct()
 
 
-def paired_excerpts(hashed: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
-    """For each pair all the lines that both hold, as they stand in the `old` and in the `new` document.
+def bundle_pairs(excerpts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows of one `longer` excerpt and some of its shorter `partners`, which may be earlier or later.
 
-    The shorter document's lines are looked up in the longer, so a pair costs no more than its shorter side.
+    A longer excerpt is copied about once for each time that its partners add up to its size. So all rows together
+    hold little more than the shorter sides of the pairs, and a document with very many partners has many rows.
     """
-    line = F.struct("pos", "check", "words", "number")
-    held = hashed.groupBy("document", "check").agg(F.collect_list(line))
-    new_is_shorter = F.col("document.size") <= F.col("earlier.size")
-    pairs = overlapping_pairs(hashed, min_block_words).select(
-        F.when(new_is_shorter, F.col("document")).otherwise(F.col("earlier")).alias("shorter"),
-        F.when(new_is_shorter, F.col("earlier")).otherwise(F.col("document")).alias("longer"),
-        "certain",
-    )
-    sought = join_summary(pairs, held.toDF("shorter", "check", "in_shorter"), ["shorter"])
-    common = join_summary(sought, held.toDF("longer", "check", "in_longer"), ["longer", "check"])
-
-    def excerpt(side: Column) -> Column:
-        lines = F.when(side == F.col("shorter"), F.col("in_shorter")).otherwise(F.col("in_longer"))
-        return F.sort_array(F.flatten(F.collect_list(lines)))
-
-    earlier, later = F.least("shorter", "longer"), F.greatest("shorter", "longer")
-    by_pair = common.groupBy(later.alias("document"), earlier.alias("earlier"), "certain")
-    return by_pair.agg(excerpt(earlier).alias("old"), excerpt(later).alias("new")).selectExpr(
-        "document.doc_id",
-        "document.text_hash",
-        "old",
-        "new",
-        "certain OR size(old) = earlier.size OR size(new) = document.size AS certain",
-    )
+    sides = "if(document.size <= earlier.size, array(document, earlier), array(earlier, document))"
+    sized = materialize(pairs.selectExpr(f"{sides}[0] AS shorter", f"{sides}[1] AS longer"))
+    demands = sized.groupBy("longer").agg(F.sum("shorter.size").alias("demand"))
+    bundle = F.expr(f"pmod(xxhash64(shorter), ceil(demand / greatest(longer.size, {BUNDLE_LINES})))")
+    bundled = join_summary(sized, demands, ["longer"]).select("shorter", "longer", bundle.alias("bundle"))
 
-
-def _first_holder() -> Column:
-    return F.min("document").alias("first")
-
-
-def _shortest_blocks(hashed: DataFrame, min_block_words: int) -> DataFrame:
-    """The `joint_hash` of the fewest shared lines in a row that make a block, from each short line on and up to it."""
-    in_order = Window.partitionBy("document").orderBy("pos")
-    runs = hashed.withColumns(
-        {"run": F.col("pos") - F.row_number().over(in_order), "through": F.sum("words").over(in_order)}
-    )
-    in_run = Window.partitionBy("document", "run")
-    ahead = in_run.orderBy(F.col("through") - F.col("words")).rangeBetween(0, min_block_words - 1)
-    behind = in_run.orderBy("through").rangeBetween(1 - min_block_words, 0)
-    joint_hashes = [
-        F.when(F.sum("words").over(block) >= min_block_words, F.xxhash64(F.collect_list("hash").over(block)))
-        for block in (ahead, behind)
-    ]
-    blocks = runs.withColumn("joint_hashes", F.array(*joint_hashes)).where(F.col("words") < min_block_words)
-    return materialize(blocks.select("document", F.explode("joint_hashes").alias("joint_hash")).dropna())
+    held = excerpts.select("document", F.struct("*"))
+    partners = spread_before_growth(bundled.join(held.toDF("shorter", "partner"), "shorter"), "longer", "bundle")
+    bundles = partners.groupBy("longer", "bundle").agg(F.sort_array(F.collect_list("partner")).alias("partners"))
+    copies = bundled.select("longer", "bundle").distinct().join(held.toDF("longer", "excerpt"), "longer")
+    return bundles.join(copies, ["longer", "bundle"]).selectExpr("excerpt AS longer", "partners")
 
 
 def _cut(docs: DataFrame, min_block_words: int) -> DataFrame:
+    if min_block_words < 1:
+        raise ValueError("A block needs at least one word.")
     use_small_batches(docs.sparkSession)
-    blocks = paired_excerpts(hash_lines(docs), min_block_words).mapInArrow(
-        partial(_align, min_block_words=min_block_words), "doc_id long, text_hash long, first int, last int"
-    )
-    removals = (
-        blocks.select(*_DOCUMENT, F.explode(F.sequence("first", "last")).alias("number"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_set("number")).alias("removed"))
+    excerpts = shared_lines(docs)
+    repeated = bundle_pairs(excerpts, overlapping_pairs(excerpts, min_block_words)).mapInArrow(
+        partial(_align, least=min_block_words), "doc_id long, text_hash long, number int"
     )
+    removals = repeated.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("number")).alias("removed"))
 
     marked = sealed(docs, doc_id=doc_id(), text_hash=F.xxhash64("text")).join(removals, _DOCUMENT, "left")
     lines = F.col("lines")
@@ -165,26 +128,62 @@ def _cut(docs: DataFrame, min_block_words: int) -> DataFrame:
     )
 
 
-def _align(pairs: Iterator[pa.RecordBatch], min_block_words: int) -> Iterator[pa.RecordBatch]:
-    """The first and last line number, in the later document, of each common block of the pairs that overlap."""
-    block_type = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "first": pa.int32(), "last": pa.int32()})
-    for batch in pairs:
-        blocks = []
-        for pair in batch.to_pylist():
-            old, _, _ = _with_gaps(pair["old"], _OLD_GAP)
-            new, words, numbers = _with_gaps(pair["new"], _NEW_GAP)
-            if pair["certain"] or any(long_blocks(old, new, words, min_block_words)):
-                document = pair["doc_id"], pair["text_hash"]
-                blocks += [(*document, numbers[block[0]], numbers[block[-1]]) for block in common_blocks(old, new)]
-        yield pa.RecordBatch.from_struct_array(pa.array(blocks, block_type))
-
-
-def _with_gaps(excerpt: list[dict], gap: int) -> Iterator[tuple]:
-    """The hashes, the words and the numbers of an excerpt's lines, with a `gap` wherever it skips some."""
-    lines, following = [], excerpt[0]["pos"]
-    for line in excerpt:
-        if line["pos"] != following:
-            lines.append((gap, 0, None))
-        lines.append((line["check"], line["words"], line["number"]))
+def _hash_blocks(excerpts: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    for batch in excerpts:
+        found = [(row, *block) for row, own in enumerate(batch.to_pylist()) for block in set(_joint_hashes(own, least))]
+        found_type = pa.struct({"row": pa.int64(), "joint_hash": pa.uint64(), "sought": pa.bool_()})
+        rows, hashes, sought = pa.array(found, found_type).flatten()
+        columns = [batch["document"].take(rows), hashes.view(pa.int64()), sought]
+        yield pa.record_batch(columns, ["document", "joint_hash", "sought"])
+
+
+def _joint_hashes(excerpt: dict, least: int) -> Iterator[tuple[int, bool]]:
+    """The hashes of an excerpt's blocks and shorter stretches, and whether it seeks the first holder of each."""
+    lines = _with_gaps(excerpt)
+    words = [line["words"] for line in lines]
+
+    def joint_hash(start: int, stop: int, seed: int = _STRETCH) -> int:
+        return xxhash.xxh64_intdigest(array("q", [line["hash"] for line in lines[start:stop]]), seed)
+
+    for block in shortest_blocks(words, least):
+        yield joint_hash(block.start, block.stop), True
+    for start in range(len(lines)):
+        totals = accumulate(takewhile(bool, words[start : start + least]))
+        yield from ((joint_hash(start, stop), False) for stop, total in enumerate(totals, start + 1) if total < least)
+    if all(words) and sum(words) < least:
+        yield from ((joint_hash(0, len(lines), seed), True) for seed in (_STRETCH, _WHOLE_TEXT))
+
+
+def _align(bundles: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The lines that the later document of each pair loses."""
+    line_type = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "number": pa.int32()})
+    for batch in bundles:
+        lost = []
+        for bundle in batch.to_pylist():
+            longer, *partners = (_Excerpt(excerpt, least) for excerpt in (bundle["longer"], *bundle["partners"]))
+            lost += longer.losses([partner for partner in partners if partner.key < longer.key])
+            lost += [line for partner in partners if partner.key > longer.key for line in partner.losses([longer])]
+        yield pa.RecordBatch.from_struct_array(pa.array(lost, line_type))
+
+
+class _Excerpt:
+    """A row of `shared_lines`, ready to be aligned."""
+
+    def __init__(self, excerpt: dict, least: int):
+        self.key, self.lines = [excerpt["document"][name] for name in _DOCUMENT], _with_gaps(excerpt)
+        self.text = Text([line["check"] for line in self.lines], [line["words"] for line in self.lines], least)
+
+    def losses(self, earlier: list["_Excerpt"]) -> list[tuple]:
+        """The document and number of each line that repeats earlier documents."""
+        lost = repeated_lines(self.text, [other.text for other in earlier]) if earlier else {}
+        bounds = [(self.lines[at]["number"], self.lines[at + goes_on]["number"]) for at, goes_on in lost.items()]
+        return [(*self.key, number) for first, end in bounds for number in range(first, max(end, first + 1))]
+
+
+def _with_gaps(excerpt: dict) -> list[dict]:
+    """An excerpt's lines, with one that has no words and equals no other text's wherever it skips some."""
+    gap, lines, following = {"words": 0, "check": object()}, [], 0
+    for line in excerpt["lines"]:
+        lines += [line] if line["pos"] == following else [gap, line]
         following = line["pos"] + 1
-    return zip(*lines, strict=True)
+    return lines if following == excerpt["n_lines"] else [*lines, gap]

@@ -1,85 +1,117 @@
-"""Patience diff of two sequences of lines, or of their hashes."""
+"""Patience diff of two sequences of lines, or of their hashes.
 
-from bisect import bisect_left
-from collections.abc import Hashable, Iterator, Sequence
-from functools import cache
-from itertools import accumulate, groupby, pairwise
+A text is indexed once. After that a diff costs about as much as its shorter side, however long the other is.
+"""
 
-Lines = Sequence[Hashable]
+from array import array
+from bisect import bisect_left, bisect_right
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import cached_property
+from itertools import accumulate, islice, pairwise
 
 
-def align(old: Lines, new: Lines) -> dict[int, int]:
-    """For each aligned place of `new`, its place in `old`. The aligned lines are in the same order in both.
+class Text:
+    """Lines with their numbers of words. A line of no words stands for a stretch that no other text holds."""
 
-    Equal lines at both ends are aligned first. Of the lines between that are unique on both sides, the longest
-    ascending selection follows, and the gaps that it leaves are treated in the same way.
+    def __init__(self, lines: Sequence[Hashable], words: Sequence[int] = (), min_block_words: int = 1):
+        self.lines, self.words, self.min_block_words = lines, words, min_block_words
+
+    def places(self, line: Hashable, within: range) -> Sequence[int]:
+        """Where a line stands within a range, without a copy."""
+        found = self._places.get(line)
+        return memoryview(found)[bisect_left(found, within.start) : bisect_left(found, within.stop)] if found else ()
+
+    @cached_property
+    def blocks(self) -> dict[tuple, list[range]]:
+        """The lines of each of the `shortest_blocks`, and where they stand."""
+        found: dict[tuple, list[range]] = {}
+        for block in shortest_blocks(self.words, self.min_block_words):
+            found.setdefault(tuple(self.lines[block.start : block.stop]), []).append(block)
+        return found
+
+    @cached_property
+    def _places(self) -> dict[Hashable, array]:
+        found: dict[Hashable, array] = {}
+        for place, line in enumerate(self.lines):
+            found.setdefault(line, array("i")).append(place)
+        return found
+
+
+def shortest_blocks(words: Sequence[int], least: int) -> Iterator[range]:
+    """The fewest lines in a row that have `least` words, from each line on and up to each. None is without words."""
+    before = [0, *accumulate(words)]
+    for at in range(len(words)):
+        ahead = at, bisect_left(before, before[at] + least)
+        behind = bisect_right(before, before[at + 1] - least) - 1, at + 1
+        for start, stop in {ahead, behind}:
+            if start >= 0 and stop <= len(words) and all(words[start:stop]):
+                yield range(start, stop)
+
+
+def align(old: Text, new: Text, old_start: int = 0, new_start: int = 0) -> Iterator[tuple[int, range]]:
+    """The stretches of `new` that the diff aligns, each with its start in `old`. They are in the same order in both.
+
+    Equal lines at the start and at the end are aligned first. Of the lines between that are unique on both sides,
+    the longest ascending selection follows, and the gaps that it leaves are treated in the same way. Where no line
+    is unique, the n-th copy on one side is taken for the n-th on the other.
     """
-    aligned = {}
-    gaps = [(range(len(old)), range(len(new)))]
+    gaps = [(range(old_start, len(old.lines)), range(new_start, len(new.lines)))]
     while gaps:
         olds, news = gaps.pop()
-        for edge, rest in ((0, slice(1, None)), (-1, slice(-1))):
-            while olds and news and old[olds[edge]] == new[news[edge]]:
-                aligned[news[edge]] = olds[edge]
-                olds, news = olds[rest], news[rest]
-        in_old, in_new = _unique_places(old, olds), _unique_places(new, news)
-        if anchors := _longest_ascending([(in_old[line], at) for line, at in in_new.items() if line in in_old]):
-            aligned.update((at, place) for place, at in anchors)
+        if size := _equal_lines(old, new, olds, news):
+            yield olds[0], news[:size]
+            olds, news = olds[size:], news[size:]
+        if size := _equal_lines(old, new, olds[::-1], news[::-1]):
+            yield olds[-size], news[-size:]
+            olds, news = olds[:-size], news[:-size]
+        if anchors := _anchors(old, new, olds, news):
+            yield from ((place, range(at, at + 1)) for place, at in anchors)
             fences = [(olds.start - 1, news.start - 1), *anchors, (olds.stop, news.stop)]
-            between = ((range(a[0] + 1, b[0]), range(a[1] + 1, b[1])) for a, b in pairwise(fences))
-            gaps += filter(all, between)
-    return aligned
+            gaps += filter(all, ((range(a[0] + 1, b[0]), range(a[1] + 1, b[1])) for a, b in pairwise(fences)))
 
 
-def common_blocks(old: Lines, new: Lines) -> Iterator[range]:
-    """The stretches of `new` that stand in `old` line for line.
+def repeated_lines(new: Text, earlier: Iterable[Text]) -> dict[int, bool]:
+    """The lines of `new` that are aligned with an earlier text that it overlaps, and whether their block goes on.
 
-    A diff cannot align a block that has moved or comes twice. So each line that it leaves over continues the
-    block before it if it can, and otherwise starts one where it first stands in `old`.
+    Texts overlap if they share a block, or if the diff aligns all of the new one. A diff keeps the order, so it
+    leaves a block over that has moved or comes twice. A further diff then starts where that block stands in both,
+    and only its first stretch counts.
     """
-    aligned = align(old, new)
-    first_place = {old[place]: place for place in reversed(range(len(old)))}
-    for at, line in enumerate(new):
-        if at not in aligned and line in first_place:
-            following = aligned.get(at - 1, len(old)) + 1
-            aligned[at] = following if following < len(old) and old[following] == line else first_place[line]
-    for shift, places in groupby(range(len(new)), lambda at: aligned[at] - at if at in aligned else None):
-        if shift is not None:
-            block = list(places)
-            yield range(block[0], block[-1] + 1)
-
-
-def long_blocks(old: Lines, new: Lines, words: Sequence[int], least: int) -> Iterator[range]:
-    """Common stretches of `least` words or more, which cover every line of `new` that lies in one. They may overlap.
-
-    A diff gives each line one place, so it can cut a block of which a line also stands elsewhere in `old`. The
-    lines of a piece that is too short are therefore grown again, each to a stretch that is just long enough.
-    """
-    before = [0, *accumulate(words)]
-
-    @cache
-    def old_stretches(length: int) -> set[tuple]:
-        return {tuple(old[place : place + length]) for place in range(len(old) - length + 1)}
-
-    def regrown(at: int) -> range | None:
-        for start in range(max(at - least + 1, 0), at + 1):
-            stop = max(bisect_left(before, before[start] + least), at + 1)
-            if stop <= len(new) and tuple(new[start:stop]) in old_stretches(stop - start):
-                return range(start, stop)
-        return None
-
-    for block in common_blocks(old, new):
-        if before[block.stop] - before[block.start] >= least:
-            yield block
-        else:
-            yield from filter(None, map(regrown, block))
-
-
-def _unique_places(lines: Lines, places: range) -> dict[Hashable, int]:
-    seen: dict[Hashable, int | None] = {}
-    for place in places:
-        seen[lines[place]] = None if lines[place] in seen else place
-    return {line: place for line, place in seen.items() if place is not None}
+    repeated, open_blocks = {}, dict(new.blocks)
+
+    def add(stretches: Iterable[tuple[int, range]]) -> None:
+        places = {at: place for start, stretch in stretches for place, at in enumerate(stretch, start)}
+        repeated.update((at, repeated.get(at) or places.get(at + 1) == place + 1) for at, place in places.items())
+
+    for old in earlier:
+        aligned = list(align(old, new))
+        is_contained = sum(len(stretch) for _, stretch in aligned) == len(new.lines)
+        if is_contained or not new.blocks.keys().isdisjoint(old.blocks.keys()):
+            add(aligned)
+        shared = [
+            (block.start, block.stop, old.blocks[lines][0].start)
+            for lines in open_blocks.keys() & old.blocks.keys()
+            for block in open_blocks.pop(lines)
+        ]
+        for start, stop, place in sorted(shared):
+            if not all(at in repeated for at in range(start, stop)):
+                add(islice(align(old, new, place, start), 1))
+    return repeated
+
+
+def _equal_lines(old: Text, new: Text, olds: range, news: range) -> int:
+    size, most = 0, min(len(olds), len(news))
+    while size < most and old.lines[olds[size]] == new.lines[news[size]]:
+        size += 1
+    return size
+
+
+def _anchors(old: Text, new: Text, olds: range, news: range) -> list[tuple[int, int]]:
+    shorter, within = (old, olds) if len(olds) < len(news) else (new, news)
+    common = [(old.places(line, olds), new.places(line, news)) for line in {shorter.lines[at] for at in within}]
+    unique = [(places, ats) for places, ats in common if len(places) == len(ats) == 1]
+    pairs = [pair for places, ats in unique or common for pair in zip(places, ats, strict=False)]
+    return _longest_ascending(sorted(pairs, key=lambda pair: pair[1]))
 
 
 def _longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
