@@ -2,10 +2,12 @@
 
 Every document is measured and held against the rules. Failures are then counted by host, and each rate is
 shrunk towards a beta prior that is fitted to all hosts, so that a few bad pages do not condemn a small site.
-A host whose shrunk rate is still too high loses all its documents, also those that slip through the rules.
+A host whose posterior leaves little doubt that its rate is too high loses all its documents, also those that
+slip through the rules.
 
-A null text is empty and fails for want of words. A document with a null source has no host and is judged
-alone. Every row counts and is returned on its own, also if it is repeated or its id is null. An empty table
+A null text is empty and fails for want of words. A text of any length is measured whole, which takes about twenty
+times its size in memory. A measure that ties with its limit passes. A document with a null source has no host and is
+judged alone. Every row counts and is returned on its own, also if it is repeated or its id is null. An empty table
 gives an empty result. Further columns play no part, whatever their names.
 """
 
@@ -33,7 +35,10 @@ PRIOR_STRENGTH = (2.0, 1000.0)
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits of a clean document and of an acceptable host."""
+    """The limits of a clean document and of an acceptable host.
+
+    A host is rejected if its posterior mean exceeds `max_host_rate` by more than `host_margin` posterior deviations.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -41,7 +46,7 @@ class Rules:
     max_duplicate_line_share: float = 0.5
     mean_word_length: tuple[float, float] = (2.0, 15.0)
     max_host_rate: float = 0.5
-    min_host_documents: int = 20
+    host_margin: float = 1.645
 
     def failures(self) -> dict[str, Column]:
         """For each rule, whether a measured document fails it."""
@@ -95,12 +100,13 @@ def host_verdicts(measured: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     priors = hosts.agg(*[_beta_prior(F.col(rule), documents).alias(rule) for rule in failed]).first().asDict()
     rates = {rule: (F.col(rule) + alpha) / (documents + alpha + beta) for rule, (alpha, beta) in priors.items()}
     host_rate = rates.pop(ANY_RULE)
+    deviation = F.sqrt(host_rate * (1 - host_rate) / (documents + sum(priors[ANY_RULE]) + 1))
     return hosts.select(
         "host",
         "documents",
         F.struct(*[rate.alias(rule) for rule, rate in rates.items()]).alias("rates"),
         host_rate.alias("host_rate"),
-        ((host_rate > rules.max_host_rate) & (documents >= rules.min_host_documents)).alias("host_rejected"),
+        (host_rate - rules.host_margin * deviation > rules.max_host_rate).alias("host_rejected"),
     )
 
 
@@ -108,13 +114,14 @@ def _beta_prior(failures: Column, documents: Column) -> Column:
     """Alpha and beta by the method of moments. Hosts count alike, so that one huge host does not set the prior.
 
     Observed rates vary by chance, the more so the smaller the hosts are. Only the variance beyond that
-    reflects real differences, and the less of it there is, the stronger the prior.
+    reflects real differences, and the less of it there is, the stronger the prior. But it never weighs more than
+    the documents behind its mean.
     """
     mean, by_chance = F.coalesce(F.avg(failures / documents), F.lit(0.0)), F.avg(1 / documents)
     beyond_chance = F.try_divide(F.var_samp(failures / documents), mean * (1 - mean)) - by_chance
     weakest, strongest = map(F.lit, PRIOR_STRENGTH)
     fitted = F.when(beyond_chance > 0, (1 - by_chance) / beyond_chance - 1).otherwise(strongest)
-    strength = F.least(F.greatest(fitted, weakest), strongest)
+    strength = F.greatest(F.least(fitted, F.count(documents) / by_chance, strongest), weakest)
     return F.struct(mean * strength, (1 - mean) * strength)
 
 
