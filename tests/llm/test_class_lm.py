@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
-from tests.llm.corpora import ascii_lower, documents, in_any_order, odd_rows, with_clashing_columns, words_of
-from tidegauge.llm import class_lm, queries
-from tidegauge.llm.token_blocks import pack
+from tests.llm.corpora import ascii_lower, documents, in_any_order, odd_rows, plan_of, with_clashing_columns, words_of
+from tidegauge.llm import class_lm, exchange, packed_counts, queries
+from tidegauge.llm.balanced import BROADCAST_BYTES_SETTING
+from tidegauge.llm.token_blocks import endings_of, pack
 
 GRAMMAR = [[f"{part}{n}" for n in range(12)] for part in ("det", "noun", "verb", "adverb")]
 SMALL = class_lm.Training(n_classes=8, sweeps=5)
@@ -25,10 +26,45 @@ def sentence(seed: int) -> str:
 
 
 def classes_of(model: class_lm.ClassModel, words) -> dict[str, int]:
-    common = dict(model.lexicon.words.select("word", "unit").dropna().collect())
-    named = np.array([common.get(word, -1) for word in words])
-    units = class_lm.units_of(pa.array(list(words)), named, model.lexicon.n_units)
-    return dict(zip(words, model.class_of_unit[units].tolist(), strict=True))
+    numbers, n_shards = dict(model.lexicon.words.select("word", "number").collect()), model.classes.n_shards
+    shards = [packed_counts.decompress(own) for own in model.classes.rows.orderBy("shard").toArrow()["classes"]]
+    known = {word: shards[number % n_shards][number // n_shards] for word, number in numbers.items()}
+    unseen = class_lm.class_by_ending(endings_of(pa.array(list(words))), model.classes.n_classes)
+    return {word: known.get(word, by_ending) for word, by_ending in zip(words, unseen, strict=True)}
+
+
+def test_each_gain_is_the_change_that_recomputing_the_likelihood_shows():
+    draw = np.random.default_rng(1)
+    for _ in range(100):
+        text, classes = draw.zipf(1.5, 80) % 12, draw.integers(0, 4, 12)
+        bigrams = np.zeros((12, 12))
+        np.add.at(bigrams, (np.roll(text, 1), text), 1)
+        members, apart = np.eye(4)[classes], bigrams - np.diag(bigrams.diagonal())
+        neighbours = np.stack([apart @ members, apart.T @ members], axis=1)
+        gains = exchange.class_gains(members.T @ bigrams @ members, classes, neighbours, bigrams.diagonal())
+        for word in range(12):
+            trials = [np.eye(4)[np.where(np.arange(12) == word, target, classes)] for target in range(4)]
+            likelihoods = np.array([exchange.log_likelihood(trial.T @ bigrams @ trial) for trial in trials])
+            assert gains[word] - gains[word, 0] == pytest.approx(likelihoods - likelihoods[0], abs=1e-9)
+
+
+def test_joined_classes_and_routes_of_several_legs_give_the_same_scores(spark, configure, monkeypatch):
+    docs = documents(spark, [(n, f"{sentence(n)} rare{n % 50} rare{n % 50}") for n in range(90)])
+    job = docs, F.col("doc_id") % 5 == 0, class_lm.Training(n_classes=8, sweeps=2)
+    monkeypatch.setattr(exchange, "MIN_SHARDS", 5)
+    expected = sorted(class_lm.score_documents(*job).collect())
+    configure(BROADCAST_BYTES_SETTING, 50)
+    monkeypatch.setattr(packed_counts, "FAN_OUT", 2)
+    joined = class_lm.score_documents(*job)
+    assert sorted(joined.collect()) == expected and "CoGroups" in plan_of(joined)
+
+
+def test_the_neighbours_of_the_commonest_word_stay_in_their_own_shards(spark):
+    sharding, rare = exchange.Sharding(n_words=8008, n_shards=8, n_classes=4), np.arange(8, 8008)
+    text = np.column_stack([np.ones_like(rare), rare]).ravel()
+    bigrams = spark.createDataFrame(sharding.count_bigrams(np.roll(text, 1), text, 0).to_pylist(), packed_counts.PIECE)
+    shards = sharding.link(bigrams).toArrow().to_struct_array()
+    assert [len(exchange.links_of(piece).own) for piece in shards] == [2000] * 8
 
 
 def test_scores_equal_plain_counting_on_odd_rows_in_many_blocks(spark, configure):
@@ -65,7 +101,7 @@ def test_exchange_finds_the_parts_of_speech_whatever_the_partitioning(spark):
     found = [set(classes_of(model, part).values()) for part in GRAMMAR]
     assert sum(map(len, found)) == len(set().union(*found))
     again = class_lm.train(pack(docs.repartition(5), F.lit(False)), SMALL)
-    assert np.array_equal(again.class_of_unit, model.class_of_unit)
+    assert sorted(again.classes.rows.collect()) == sorted(model.classes.rows.collect())
 
     unseen = documents(spark, [(1, sentence(1000)), (2, " ".join(reversed(sentence(1000).split())))])
     fluent, garbled = class_lm.score(pack(unseen, F.lit(True)), model).orderBy("doc_id").collect()
@@ -73,11 +109,11 @@ def test_exchange_finds_the_parts_of_speech_whatever_the_partitioning(spark):
     assert fluent.score > fluent.unigram_score == pytest.approx(garbled.unigram_score)
 
 
-def test_a_word_seen_ten_times_is_placed_by_its_own_contexts_in_a_large_corpus(spark):
+def test_a_word_seen_once_is_placed_by_its_own_contexts_in_a_large_corpus(spark):
     fitting = ["det1 meadowling verb1 adverb1", "det1 noun1 hurtling adverb1"]
     swapped = ["det1 hurtling verb1 adverb1", "det1 noun1 meadowling adverb1"]
     bulk = " ".join(map(sentence, range(600)))
-    docs = documents(spark, enumerate([*fitting, *swapped, *fitting * 10, *[bulk] * 100]))
+    docs = documents(spark, enumerate([*fitting, *swapped, *fitting, *[bulk] * 100]))
     rows = sorted(class_lm.score_documents(docs, F.col("doc_id") < 4, SMALL).where("held_out").collect())
     assert rows[0].train_tokens > 1_200_000
     assert rows[0].score > rows[2].score + 3 and rows[1].score > rows[3].score + 3

@@ -2,15 +2,29 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.session import materialize
+from tidegauge.session import materialize, shared_folder
 
 BROADCAST_BYTES_SETTING = "spark.tidegauge.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a table is sent to every task."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but Spark drops the shuffles that made the frame now, not at a later garbage collection."""
+    shared_folder(frame.sparkSession)
+    fresh = frame.toDF(*frame.columns)
+    kept = fresh.checkpoint()
+    fresh._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return kept
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
     """Left-join rows to a materialized table with one row per key. A null key matches a null key.
 
@@ -21,7 +35,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> D
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     rows = rows.withColumn("_key", F.struct(key))
     table = table.withColumn("_key", F.struct(key)).drop(key)
-    if size <= int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), "_key", "left").drop("_key")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), int(conf.get("spark.sql.shuffle.partitions"))))
     copies = salted.select("_key", "_salt").distinct().join(table, "_key")

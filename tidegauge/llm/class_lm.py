@@ -1,16 +1,15 @@
 """Score documents with a Brown class-based bigram model that is learnt from the corpus.
 
 A token's probability is that of its class after the class of the token before, times that of the word within
-its class. Exchange clustering finds the classes. Every word that is seen `min_count` times is a *unit* of its own
-in that search, however large the corpus. A rarer word has too few neighbours to be placed by itself, so it moves
-together with all rare words of the same ending, which also gives unseen words a class. Every word's exact count
-and unit stand in a table that is joined and never collected, and transitions are counted over all training tokens.
-Only the classes are broadcast, at one byte a unit for up to 255 classes.
-
-A null text is empty, and has just its end token. A document whose `held_out` is null is learnt from. Every row
-counts and is returned on its own, also if it is repeated or its id is null. Ties between words go by spelling,
-and between classes to the first. Without training text all classes are equally likely. An empty table gives an
-empty result. Further columns play no part, whatever their names.
+its class. Every word starts in a class that its ending chooses, and an unseen word stays there. Exchange clustering
+then tries every word that training has seen, however rare, in every class. Words, counts and classes stand in tables
+on the cluster, and the classes are broadcast only while they are within the limit for that.
+
+A null text is empty, and has just its end token. A text of any length is scored whole, which takes about twenty
+times its size in memory. A document whose `held_out` is null is learnt from. Every row counts and is returned on
+its own, also if it is repeated or its id is null. Ties between words go by spelling, and between classes to the
+first. Without training text all classes are equally likely. An empty table gives an empty result. Further columns
+play no part, whatever their names.
 """
 
 from collections.abc import Iterator
@@ -21,29 +20,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.llm.arrays import offsets_of, row_sums, utf8
-from tidegauge.llm.balanced import prefix_scan
-from tidegauge.llm.exchange import cluster, count_bigrams, shard_count
+from tidegauge.llm.arrays import offsets_of, row_sums
+from tidegauge.llm.balanced import materialize_and_release, prefix_scan
+from tidegauge.llm.class_table import CLASS_ROWS, ClassOf, ClassTable
+from tidegauge.llm.exchange import Sharding, cluster
 from tidegauge.llm.packed_counts import PIECE, compress, decompress
-from tidegauge.llm.token_blocks import END, pack, tokens_of, training_tokens_of
-from tidegauge.session import materialize_and_release
+from tidegauge.llm.token_blocks import END, endings_of, pack, tokens_of, training_tokens_of
 
-# Endings, the last two bytes of a word, are hashed to this many units.
-ENDINGS = 1021
+# 2**32 over the golden ratio, the usual factor of a multiplicative hash.
+_SCRAMBLER = 0x9E3779B9
 
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, unigram_score double, score double"
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is learnt.
-
-    A word is common if it is seen `min_count` times. `smoothing` is added to every word's and transition's count.
-    """
+    """How a model is learnt. `smoothing` is added to every word's and transition's count."""
 
     n_classes: int = 64
     sweeps: int = 6
-    min_count: int = 10
     smoothing: float = 0.5
 
     def __post_init__(self) -> None:
@@ -56,22 +51,19 @@ DEFAULT_TRAINING = Training()
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The `word`, `count` and `unit` of the whole vocabulary.
-
-    Units number the end token as 0, then the common words, then the endings. A rare word's `unit` is null.
-    """
+    """The `word`, `count` and `number` of the whole vocabulary. The end token is 0, and the commoner words follow."""
 
     words: DataFrame
-    n_units: int
+    n_words: int
     n_tokens: int
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A learnt model: the table of its words, and the small tables of its classes."""
+    """A learnt model: the tables of its words and their classes, and the small tables of the classes."""
 
     lexicon: Lexicon
-    class_of_unit: np.ndarray
+    classes: ClassTable
     transitions: np.ndarray
     words_in_class: np.ndarray
     smoothing: float
@@ -82,25 +74,22 @@ class ClassModel:
         return self.lexicon.words.select("word", "count")
 
 
-def units_of(words: pa.Array, named: np.ndarray, n_units: int) -> np.ndarray:
-    """The unit of each word: that which is `named` for it, or where this is negative that of its ending."""
-    data, offsets = utf8(words, "  ")
-    ending = data[offsets[1:] - 3].astype(np.int64) << 8 | data.take(offsets[1:] - 4, mode="wrap")
-    is_end = np.diff(offsets) == 2
-    return np.select([is_end, named >= 0], [0, named], n_units - ENDINGS + ending % ENDINGS)
+def class_by_ending(endings: np.ndarray, n_classes: int) -> np.ndarray:
+    """The classes in which words start. The first class is kept for the end token."""
+    return 1 + (endings * _SCRAMBLER >> 16) % (n_classes - 1)
 
 
 def score_documents(docs: DataFrame, held_out: Column, training: Training = DEFAULT_TRAINING) -> DataFrame:
     """Learn from the documents that are not held out, and `score` all. Texts are read and words looked up once."""
     blocks = pack(docs, held_out)
-    lexicon = _lexicon(blocks, training.min_count)
+    lexicon = _lexicon(blocks)
     numbered = materialize_and_release(_look_up(blocks, lexicon))
     return _score(numbered, _train(numbered, lexicon, training))
 
 
 def train(blocks: DataFrame, training: Training = DEFAULT_TRAINING) -> ClassModel:
     """Learn a model from the packed documents that are not held out."""
-    lexicon = _lexicon(blocks, training.min_count)
+    lexicon = _lexicon(blocks)
     return _train(_look_up(blocks, lexicon), lexicon, training)
 
 
@@ -113,59 +102,54 @@ def score(blocks: DataFrame, model: ClassModel) -> DataFrame:
     return _score(_look_up(blocks, model.lexicon), model)
 
 
-def _lexicon(blocks: DataFrame, min_count: int) -> Lexicon:
+def _lexicon(blocks: DataFrame) -> Lexicon:
     entries = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)").where("count > 0")
     vocabulary = materialize_and_release(entries.groupBy("word").agg(F.sum("count").alias("count")))
-    is_common = (F.col("count") >= min_count) & (F.col("word") != END)
-    n_common, n_tokens = vocabulary.agg(F.count_if(is_common), F.sum("count")).first()
-    ranked = prefix_scan(vocabulary.where(is_common), [], [F.desc("count"), "word"], rank=(F.sum, F.lit(1)))
-    common = ranked.selectExpr("word", "count", "coalesce(rank, 0) + 1 AS unit")
-    words = common.unionByName(vocabulary.where(~is_common), allowMissingColumns=True)
-    return Lexicon(words, 1 + n_common + ENDINGS, n_tokens or 0)
+    n_words, n_tokens = vocabulary.agg(F.count("*"), F.sum("count")).first()
+    ranked = prefix_scan(vocabulary, [], [F.col("word") != END, F.desc("count"), "word"], number=(F.sum, F.lit(1)))
+    return Lexicon(ranked.fillna(0, ["number"]), max(n_words, 1), n_tokens or 0)
 
 
 def _look_up(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The blocks with the compressed `units` and training `counts` of their words in place of the spellings."""
-    n_units, texts = lexicon.n_units, ["doc_ids", "held_out", "sizes", "tokens"]
+    """The blocks with the compressed `numbers` and training `counts` of their words in place of the spellings.
+
+    The number of an unseen word is negative: the complement of its ending.
+    """
+    texts = ["block", "doc_ids", "held_out", "sizes", "tokens"]
 
     def gather(known: pa.Table) -> pa.Table:
         ordered = known.sort_by("slot")
-        lists = {name: [compress(ordered[name].fill_null(-1).to_numpy())] for name in ("slot", "unit", "count")}
+        lists = {name: [compress(ordered[name].to_numpy())] for name in ("slot", "number", "count")}
         return pa.table({"home": known["home"][:1]} | lists)
 
-    def number(packed: pa.Table, gathered: pa.Table) -> pa.Table:
-        words = packed["words"][0].values
-        named, counts = np.full(len(words), -1), np.zeros(len(words), np.int64)
+    def fill_in(packed: pa.Table, gathered: pa.Table) -> pa.Table:
+        # The last word of a block is the end token.
+        numbers = np.append(~decompress(packed["endings"][0])[:-1], 0)
+        counts = np.zeros_like(numbers)
         if len(gathered):
-            slot, unit, count = (decompress(gathered[name][0]) for name in ("slot", "unit", "count"))
-            named[slot], counts[slot] = unit, count
-        numbers = {"units": [compress(units_of(words, named, n_units))], "counts": [compress(counts)]}
-        return pa.table({name: packed[name] for name in texts} | numbers)
+            slot, number, count = (decompress(gathered[name][0]) for name in ("slot", "number", "count"))
+            numbers[slot], counts[slot] = number, count
+        lists = {"numbers": [compress(numbers)], "counts": [compress(counts)]}
+        return pa.table({name: packed[name] for name in texts} | lists)
 
     slots = blocks.selectExpr("block AS home", "posexplode(words) AS (slot, word)")
     known = slots.join(lexicon.words, "word").drop("word")
-    by_block = known.groupBy("home").applyInArrow(gather, "home long, slot binary, unit binary, count binary")
+    by_block = known.groupBy("home").applyInArrow(gather, "home long, slot binary, number binary, count binary")
     gathered = materialize_and_release(by_block)
-    schema = blocks.select(*texts).schema.add("units", "binary").add("counts", "binary")
-    return blocks.drop("counts").groupBy("block").cogroup(gathered.groupBy("home")).applyInArrow(number, schema)
+    schema = blocks.select(*texts).schema.add("numbers", "binary").add("counts", "binary")
+    unspelled = blocks.select(*texts, "endings")
+    return unspelled.groupBy("block").cogroup(gathered.groupBy("home")).applyInArrow(fill_in, schema)
 
 
 def _train(numbered: DataFrame, lexicon: Lexicon, training: Training) -> ClassModel:
-    n_units, n_shards = lexicon.n_units, shard_count(lexicon.n_units, lexicon.n_tokens)
-    bigrams = _bigrams(numbered, n_units, n_shards)
-    classes, transitions = cluster(bigrams, n_units, n_shards, training.n_classes, training.sweeps)
-
-    @F.arrow_udf("long")
-    def class_of(words: pa.Array, named: pa.Array) -> pa.Array:
-        return pa.array(classes[units_of(words, named.fill_null(-1).to_numpy(), n_units)], pa.int64())
-
-    members = lexicon.words.groupBy(class_of("word", "unit").alias("class")).count().toArrow()
-    words_in_class = np.bincount(members["class"], members["count"], training.n_classes)
-    return ClassModel(lexicon, classes, transitions, words_in_class, training.smoothing)
+    sharding = Sharding.of_corpus(lexicon.n_words, lexicon.n_tokens, training.n_classes)
+    first = _first_classes(lexicon, sharding)
+    classes, transitions = cluster(_bigrams(numbered, sharding), first, sharding, training.sweeps)
+    return ClassModel(lexicon, classes, transitions, classes.sizes() * (lexicon.n_tokens > 0), training.smoothing)
 
 
 def _score(numbered: DataFrame, model: ClassModel) -> DataFrame:
-    classes, smoothing = model.class_of_unit, model.smoothing
+    smoothing, n_classes = model.smoothing, model.classes.n_classes
     smoothed = model.transitions + smoothing
     log_transition = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True))
     # Each class has one more member, which stands for its unseen words.
@@ -173,9 +157,13 @@ def _score(numbered: DataFrame, model: ClassModel) -> DataFrame:
     train_tokens = int(model.transitions.sum())
     unigram_mass = train_tokens + model.words_in_class.sum() + 1
 
-    def score_block(block: pa.StructScalar) -> pa.RecordBatch:
-        word_class, sizes = classes[decompress(block["units"])], block["sizes"].values.to_numpy()
-        counts = decompress(block["counts"])
+    def words_of(block: pa.StructScalar) -> np.ndarray:
+        return np.maximum(decompress(block["numbers"]), 0)
+
+    def score_block(block: pa.StructScalar, class_of: ClassOf) -> pa.RecordBatch:
+        numbers, counts = decompress(block["numbers"]), decompress(block["counts"])
+        word_class = np.where(numbers < 0, class_by_ending(~numbers, n_classes), class_of(words_of(block)))
+        sizes = block["sizes"].values.to_numpy()
         log_emission = np.log10((counts + smoothing) / class_mass[word_class])
         tokens, offsets = tokens_of(block), offsets_of(sizes)
         path = word_class[tokens]
@@ -190,24 +178,35 @@ def _score(numbered: DataFrame, model: ClassModel) -> DataFrame:
             }
         )
 
-    def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (score_block(block) for batch in batches for block in batch.to_struct_array())
-
-    scored = numbered.mapInArrow(score_blocks, _SCORES)
+    scored = model.classes.apply(numbered, "block", words_of, score_block, _SCORES)
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scored.withColumns({"perplexity": perplexity, "train_tokens": F.lit(train_tokens).cast("long")})
 
 
-def _bigrams(numbered: DataFrame, n_units: int, n_shards: int) -> DataFrame:
-    """How often each unit follows each in training."""
+def _first_classes(lexicon: Lexicon, sharding: Sharding) -> DataFrame:
+    def of_shard(own: pa.Table) -> pa.Table:
+        shard, numbers = own["shard"][0].as_py(), own["number"].to_numpy()
+        classes, endings = np.zeros_like(sharding.own_words(shard)), endings_of(own["word"].combine_chunks())
+        classes[numbers // sharding.n_shards] = class_by_ending(endings, sharding.n_classes) * (numbers > 0)
+        return pa.table({"shard": [shard], "classes": [compress(classes)]})
+
+    # The end token needs its class also if there is no training text.
+    end = lexicon.words.sparkSession.range(1).select(F.lit(END), "id")
+    words = lexicon.words.select("word", "number").union(end).withColumn("shard", F.col("number") % sharding.n_shards)
+    return words.repartition(sharding.n_shards, "shard").groupBy("shard").applyInArrow(of_shard, CLASS_ROWS)
+
+
+def _bigrams(numbered: DataFrame, sharding: Sharding) -> DataFrame:
+    """How often each word follows each in training."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_struct_array():
-                path = decompress(block["units"])[training_tokens_of(block)]
-                yield count_bigrams(_previous(path), path, n_units, n_shards)
+                path = decompress(block["numbers"])[training_tokens_of(block)]
+                yield sharding.count_bigrams(_previous(path), path, block["sender"].as_py())
 
-    return numbered.select("held_out", "sizes", "units", "tokens").mapInArrow(count, PIECE)
+    sender = F.xxhash64("block").alias("sender")
+    return numbered.select(sender, "held_out", "sizes", "numbers", "tokens").mapInArrow(count, PIECE)
 
 
 def _previous(path: np.ndarray) -> np.ndarray:

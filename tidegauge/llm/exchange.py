@@ -1,82 +1,132 @@
 """Exchange clustering: move each word to the class that makes a class bigram model most likely.
 
 The criterion is that of Brown et al. (1992), and the moves are those of Kneser and Ney (1993). As in Uszkoreit
-and Brants (2008), words are dealt to shards. In a sweep each shard moves its own words one after the other,
-and it learns of the other shards' moves before the next. A sweep shuffles nothing and reads no text.
+and Brants (2008), words are dealt to shards. In a sweep each shard moves its own words, the common ones one after
+the other and the rare ones in batches, and it learns of the other shards' moves before the next. A sweep reads no
+text. The number of shards follows the size of the corpus, and with it which words move at once.
+
+A shard holds the neighbours of its words, except those of the *hubs*, the commonest words, of which it has at most
+one. A hub may stand beside half the vocabulary, so its neighbours are counted by class in their own shards.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.llm.packed_counts import PIECE, add_up, contents, deal
-from tidegauge.session import materialize_and_release
+from tidegauge.llm.arrays import offsets_of, ranges
+from tidegauge.llm.balanced import materialize_and_release
+from tidegauge.llm.class_table import CLASS_ROWS, ClassOf, ClassTable
+from tidegauge.llm.packed_counts import Route, compress, contents, pieces
+from tidegauge.session import materialize
 
-# The average shard holds at most this many bigrams, even if none of them is repeated.
+# A shard holds at most about this many bigrams, even if none of them is repeated.
 SHARD_BIGRAMS = 4_000_000
 MIN_SHARDS = 4
+MAX_HUBS = 4096
 
 # If all words moved at once they would chase each other, so each sits out one sweep in this many.
 REST_EVERY = 3
 
+# The words of a batch hold about this share of all tokens, or have about this many neighbours, whichever is less.
+BATCH_SHARE, BATCH_NEIGHBOURS = 1e-3, 4096
+
+AFTER, BEFORE = 0, 1
+
+
+class Census(NamedTuple):
+    """How often each class follows each, and how often each stands after and before each hub."""
+
+    transitions: np.ndarray
+    beside_hubs: np.ndarray
+
+
+class Links(NamedTuple):
+    """How often an `other` word stands on a `side` of a shard's `own` word. Own words ascend."""
+
+    own: np.ndarray
+    side: np.ndarray
+    other: np.ndarray
+    count: np.ndarray
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """Words are numbered from 0, the more common first. Word 0 is the border of texts, and alone in class 0."""
+
+    n_words: int
+    n_shards: int
+    n_classes: int
 
-def shard_count(n_words: int, n_tokens: int) -> int:
-    """The number of shards for a corpus. Each bigram goes to the shards of both its words."""
-    return max(MIN_SHARDS, math.ceil(2 * min(n_words**2, n_tokens) / SHARD_BIGRAMS))
+    @classmethod
+    def of_corpus(cls, n_words: int, n_tokens: int, n_classes: int) -> "Sharding":
+        """Enough shards for a corpus. Each bigram goes to the shards of both its words."""
+        if n_words >= 2**31:
+            raise ValueError("A bigram is kept in one long, so there must be fewer than 2**31 distinct words.")
+        return cls(n_words, min(max(MIN_SHARDS, math.ceil(2 * n_tokens / SHARD_BIGRAMS)), n_words), n_classes)
 
+    @property
+    def n_hubs(self) -> int:
+        """The words below this number are hubs."""
+        return min(self.n_shards, MAX_HUBS)
 
-def count_bigrams(first: np.ndarray, second: np.ndarray, n_words: int, n_shards: int) -> pa.RecordBatch:
-    """The counts of these bigrams as pieces. They are dealt by both words, so the commonest word is spread too."""
-    pairs, counts = np.unique(first * n_words + second, return_counts=True)
-    return deal(pairs, counts, np.add(*np.divmod(pairs, n_words)) % n_shards)
+    def count_bigrams(self, first: np.ndarray, second: np.ndarray, sender: int) -> pa.RecordBatch:
+        """The counts of these bigrams as pieces. They are dealt by both words, so the commonest word is spread too."""
+        return self._by_pair().send(sender, *np.unique(first << 32 | second, return_counts=True))
 
+    def link(self, bigrams: DataFrame) -> DataFrame:
+        """From the pieces of `count_bigrams` to one piece for each shard, which holds its `Links`."""
+        by_owner, n_hubs = Route(self.n_shards, lambda keys: (keys >> 32) % self.n_shards), self.n_hubs
 
-def cluster(
-    bigrams: DataFrame, n_words: int, n_shards: int, n_classes: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best classes that the sweeps find, one for each word, and how often each class follows each.
+        def to_owners(shard: int, pairs: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+            first, second = pairs >> 32, pairs & 0xFFFFFFFF
+            for side, own, other in ((AFTER, first, second), (BEFORE, second, first)):
+                keys, held = own << 32 | side << 31 | other, np.flatnonzero((own >= n_hubs) | (other < n_hubs))
+                ascending = held if side == AFTER else held[np.argsort(keys[held])]
+                yield by_owner.send(shard, keys[ascending], counts[ascending])
 
-    `bigrams` has the pieces of `count_bigrams`. Words are numbered from 0, the more common first. Word 0 is the
-    border between texts and has class 0 to itself.
+        return by_owner.receive(self._by_pair().receive(bigrams, to_owners), _as_one_piece)
+
+    def words_of(self, piece: pa.StructScalar) -> np.ndarray:
+        """All words whose classes a shard needs."""
+        return np.concatenate([self.own_words(piece["shard"].as_py()), links_of(piece).other])
+
+    def own_words(self, shard: int) -> np.ndarray:
+        """The words that a shard moves."""
+        return np.arange(shard, self.n_words, self.n_shards)
+
+    def _by_pair(self) -> Route:
+        return Route(self.n_shards, lambda pairs: ((pairs >> 32) + (pairs & 0xFFFFFFFF)) % self.n_shards)
+
+
+def cluster(bigrams: DataFrame, first: DataFrame, sharding: Sharding, sweeps: int) -> tuple[ClassTable, np.ndarray]:
+    """The best classes that the sweeps find, and how often each follows each.
+
+    `bigrams` has the pieces of `count_bigrams`, and `first` the rows of the `ClassTable` to start from.
     """
+    shards = materialize_and_release(sharding.link(bigrams)).coalesce(sharding.n_shards)
 
-    def to_owners(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = add_up(pieces)
-        left, right = (words % n_shards for words in np.divmod(pairs, n_words))
-        apart = left != right
-        yield deal(pairs, counts, left)
-        yield deal(pairs[apart], counts[apart], right[apart])
-
-    def pack(key: tuple[pa.Scalar, ...], pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = add_up(pieces)
-        yield deal(pairs, counts, np.full(len(pairs), key[0].as_py()))
-
-    for step in (to_owners, pack):
-        bigrams = bigrams.repartition(n_shards, "shard").groupBy("shard").applyInArrow(step, PIECE)
-    shards = materialize_and_release(bigrams).coalesce(n_shards)
-
-    def transitions_of(classes: np.ndarray) -> np.ndarray:
-        count = partial(_count_transitions, classes=classes, n_classes=n_classes, n_shards=n_shards)
-        by_shard = shards.mapInArrow(count, "cell long, count long")
-        cells = by_shard.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-        return np.bincount(cells["cell"], cells["count"], n_classes**2).reshape(n_classes, n_classes).astype(float)
-
-    classes = np.concatenate([[0], np.arange(n_words - 1) % (n_classes - 1) + 1]).astype(np.min_scalar_type(n_classes))
-    tried = [(classes, transitions_of(classes))]
+    def assess(rows: DataFrame) -> tuple[ClassTable, Census]:
+        classes = ClassTable(materialize(rows), sharding.n_words, sharding.n_shards, sharding.n_classes)
+        shares = classes.apply(shards, "shard", sharding.words_of, partial(_count, sharding), "cell long, count long")
+        cells = shares.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+        n = sharding.n_classes
+        totals = np.bincount(cells["cell"], cells["count"], n * (n + 2 * sharding.n_hubs)).astype(float)
+        return classes, Census(totals[: n * n].reshape(n, n), totals[n * n :].reshape(-1, 2, n))
+
+    tried = [assess(first)]
     for sweep in range(sweeps):
-        classes, transitions = tried[-1]
-        move = partial(_sweep, classes=classes, transitions=transitions, n_shards=n_shards, sweep=sweep)
-        moved = classes.copy()
-        for shard, own in shards.mapInArrow(move, "shard long, classes binary").collect():
-            moved[shard::n_shards] = np.frombuffer(own, classes.dtype)
-        if not np.array_equal(moved, classes):
-            tried.append((moved, transitions_of(moved)))
-    return max(tried, key=lambda attempt: log_likelihood(attempt[1]))
+        classes, census = tried[-1]
+        move = partial(_sweep, sharding, census, sweep)
+        tried.append(assess(classes.apply(shards, "shard", sharding.words_of, move, CLASS_ROWS)))
+    classes, census = max(tried, key=lambda attempt: log_likelihood(attempt[1].transitions))
+    return classes, census.transitions
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -84,73 +134,139 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
 
 
-def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
-
-
-def _unpack(shards: Iterator[pa.RecordBatch], n_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    for batch in shards:
-        for piece in batch.to_struct_array():
-            pairs, counts = contents(piece)
-            yield piece["shard"].as_py(), *np.divmod(pairs, n_words), counts
-
-
-def _count_transitions(
-    shards: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int, n_shards: int
-) -> Iterator[pa.RecordBatch]:
-    for shard, first, second, count in _unpack(shards, len(classes)):
-        own = first % n_shards == shard
-        cells = classes[first[own]].astype(np.int64) * n_classes + classes[second[own]]
-        totals = np.bincount(cells, count[own]).astype(np.int64)
-        yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
-
-
-def _sweep(
-    shards: Iterator[pa.RecordBatch], classes: np.ndarray, transitions: np.ndarray, n_shards: int, sweep: int
-) -> Iterator[pa.RecordBatch]:
-    for shard, first, second, count in _unpack(shards, len(classes)):
-        moved, table = classes.copy(), transitions.copy()
-        words = np.arange(shard, len(classes), n_shards)
-        words = words[(words > 0) & (words // n_shards % REST_EVERY != sweep % REST_EVERY)]
-        loops = np.bincount(first[first == second] // n_shards, count[first == second], len(classes) // n_shards + 1)
-        followers, leaders = _neighbours(words, first, second, count), _neighbours(words, second, first, count)
-        for word, *sides in zip(words, followers, leaders, strict=True):
-            after, before = (np.bincount(moved[others], times, len(table)) for others, times in sides)
-            if after.any():
-                moved[word] = _exchange(table, moved[word], after, before, loops[word // n_shards])
-        yield pa.record_batch({"shard": [shard], "classes": [moved[shard::n_shards].tobytes()]})
-
-
-def _neighbours(
-    words: np.ndarray, own: np.ndarray, other: np.ndarray, count: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each word, the other words on one side of it, and how often they stand there."""
-    order = np.flatnonzero(np.isin(own, words) & (own != other))
-    order = order[np.argsort(own[order])]
-    for start, end in zip(np.searchsorted(own[order], words), np.searchsorted(own[order], words, "right"), strict=True):
-        yield other[order[start:end]], count[order[start:end]]
-
-
-def _exchange(table: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, loops: float) -> int:
-    """Take a word out of the transition table, put it into the class where it gains most, and return that class.
-
-    `after` and `before` count its neighbours by class, and `loops` the times that it follows itself.
+def class_gains(table: np.ndarray, current: np.ndarray, neighbours: np.ndarray, loops: np.ndarray) -> np.ndarray:
+    """For each word and class, how much likelier the corpus is with the word in that class than without the word.
+
+    `neighbours` counts the other words beside each by side and class, and `loops` the times that it follows itself.
     """
+    after, before = neighbours[:, AFTER], neighbours[:, BEFORE]
+    counts, sizes, home = after.sum(axis=1) + loops, table.sum(axis=1), (np.arange(len(current)), current)
+    distinct, which = np.unique(counts, return_inverse=True)
+    gains = (-2 * _growth(sizes, distinct[:, None]))[which]
+
+    # Most classes that a word has met it has met once, and what that gains is the same for all words.
+    lines, once = np.stack([table.T, table]), neighbours == 1
+    once[home[0], :, current] = False
+    met_once, all_lines = once.reshape(len(current), -1).astype(float), lines.reshape(-1, len(table))
+    gains += met_once @ _growth(all_lines, 1)
+    gains[home] = (met_once @ _growth(all_lines - 1, 1))[home] - 2 * _growth(sizes[current] - counts, counts)
+
+    word, side, met = np.unravel_index(np.flatnonzero((neighbours > 0) ^ once), once.shape)
+    added, cells = neighbours[word, side, met], lines[side, met]
+    at_home = np.flatnonzero(met == current[word])
+    cells[np.arange(len(word)), current[word]] -= added
+    cells[at_home] -= neighbours[word[at_home], 1 - side[at_home]]
+    cells[at_home, met[at_home]] -= loops[word[at_home]]
+    places = word[:, None] * len(table) + np.arange(len(table))
+    gains += np.bincount(places.ravel(), _growth(cells, added[:, None]).ravel(), gains.size).reshape(gains.shape)
+
+    # A cell of the diagonal gets both sides and the loops at once.
+    word, met = np.divmod(np.flatnonzero((after > 0) & (before > 0) | (loops[:, None] > 0)), len(table))
+    parts = after[word, met], before[word, met], loops[word]
+    own = table[met, met] - (met == current[word]) * sum(parts)
+    gains[word, met] += _growth(own, sum(parts)) - _growth(own, parts[AFTER]) - _growth(own, parts[BEFORE])
+    return gains
+
+
+def links_of(piece: pa.StructScalar) -> Links:
+    """What a shard holds."""
+    keys, counts = contents(piece)
+    return Links(keys >> 32, keys >> 31 & 1, keys & 0x7FFFFFFF, counts)
+
+
+def _as_one_piece(shard: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    yield pieces([(shard, keys, counts)])
+
+
+def _count(sharding: Sharding, piece: pa.StructScalar, class_of: ClassOf) -> pa.RecordBatch:
+    """A shard's share of the cells of a `Census`."""
+    (own, side, other, count), n, n_hubs = links_of(piece), sharding.n_classes, sharding.n_hubs
+    beside = side * n + class_of(own)
+    transitions = np.bincount(beside * n + class_of(other), count, 2 * n * n)[: n * n].reshape(n, n)
+    at_hub = np.flatnonzero((other < n_hubs) & (other != own))
+    beside_hubs = np.bincount(other[at_hub] * 2 * n + beside[at_hub], count[at_hub], n_hubs * 2 * n)
+    # No shard but that of the second word holds a bigram from a hub to another kind of word.
+    led = at_hub[(side[at_hub] == BEFORE) & (own[at_hub] >= n_hubs)]
+    from_hubs = np.bincount(class_of(other[led]).astype(np.int64) * n + class_of(own[led]), count[led], n * n)
+    totals = np.append(transitions.ravel() + from_hubs, beside_hubs.reshape(-1, 2, n)[:, ::-1]).astype(np.int64)
+    return pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
+
+
+def _sweep(sharding: Sharding, census: Census, sweep: int, piece: pa.StructScalar, class_of: ClassOf) -> pa.RecordBatch:
+    shard = _Shard(sharding, piece, class_of, census.transitions)
+    moving = np.flatnonzero(np.arange(len(shard.classes)) % REST_EVERY != sweep % REST_EVERY)
+    if shard.number < sharding.n_hubs and 0 in moving[:1]:
+        shard.move_hub(census.beside_hubs[shard.number])
+        moving = moving[1:]
+    for batch in shard.batches(moving):
+        shard.move(batch)
+    return pa.record_batch({"shard": [shard.number], "classes": [compress(shard.classes)]})
+
+
+class _Shard:
+    """A shard during a sweep: the `classes` of its words by their places in it, and its own copy of the table."""
+
+    def __init__(self, sharding: Sharding, piece: pa.StructScalar, class_of: ClassOf, transitions: np.ndarray):
+        self.number, self._n_shards, self._class_of = piece["shard"].as_py(), sharding.n_shards, class_of
+        self._links, self._table = links_of(piece), transitions.copy()
+        words = sharding.own_words(self.number)
+        self.classes = class_of(words).astype(np.int64)
+        self._offsets = np.searchsorted(self._links.own, np.append(words, sharding.n_words))
+
+    def batches(self, places: np.ndarray) -> list[np.ndarray]:
+        """The given words that have any neighbours, cut into those that move together."""
+        tokens = np.diff(offsets_of(self._links.count)[self._offsets])
+        places = places[tokens[places] > 0]
+        by_tokens = np.cumsum(tokens[places]) // (2 * BATCH_SHARE * self._table.sum() or 1)
+        by_links = np.cumsum(np.diff(self._offsets)[places]) // BATCH_NEIGHBOURS
+        return np.split(places, np.flatnonzero(np.diff(by_tokens + by_links, prepend=-1)))[1:]
+
+    def move(self, places: np.ndarray) -> None:
+        """Put each of some words into its best class, and bring the table up to date."""
+        n, sizes = len(self._table), self._offsets[places + 1] - self._offsets[places]
+        rows, word = ranges(self._offsets[places], sizes), np.repeat(np.arange(len(places)), sizes)
+        own, side, other, count = (column[rows] for column in self._links)
+        met, local = self._class_of(other).astype(np.int64), np.flatnonzero(other % self._n_shards == self.number)
+        local_places = other[local] // self._n_shards
+        # A bigram between two of these words is here twice.
+        weights = count.astype(float)
+        weights[local[np.isin(local_places, places)]] /= 2
+
+        def cells() -> np.ndarray:
+            met[local], mine = self.classes[local_places], self.classes[places][word]
+            return np.bincount(np.where(side == AFTER, mine * n + met, met * n + mine), weights, n * n).reshape(n, n)
+
+        left = cells()
+        neighbours = np.bincount((2 * word + side) * n + met, count * (own != other), len(places) * 2 * n)
+        loops = np.bincount(word, weights * (own == other), len(places))
+        self._choose(places, neighbours.reshape(-1, 2, n), loops)
+        self._table += cells() - left
+
+    def move_hub(self, neighbours: np.ndarray) -> None:
+        """The same for the shard's first word, unless that is the border of texts."""
+        if self.number == 0 or not neighbours.any():
+            return
+        own, _, other, count = (column[: self._offsets[1]] for column in self._links)
+        loops, left = count[own == other].sum() / 2, self.classes[0]
+        self._choose(np.array([0]), neighbours[None], np.array([loops]))
+        for target, sign in ((left, -1), (self.classes[0], 1)):
+            self._table[target, :] += sign * neighbours[AFTER]
+            self._table[:, target] += sign * neighbours[BEFORE]
+            self._table[target, target] += sign * loops
+
+    def _choose(self, places: np.ndarray, neighbours: np.ndarray, loops: np.ndarray) -> None:
+        gains = class_gains(self._table, self.classes[places], neighbours, loops)
+        # A move has to gain more than it costs to name a class, or a rare word would follow mere chance.
+        gains[np.arange(len(places)), self.classes[places]] += np.log(len(self._table))
+        self.classes[places] = 1 + gains[:, 1:].argmax(axis=1)
+
+
+def _growth(counts: np.ndarray, added: np.ndarray | int) -> np.ndarray:
+    grown = _x_log_x(counts + added)
+    grown -= _x_log_x(counts)
+    return grown
 
-    def add(target: int, sign: int) -> None:
-        table[target, :] += sign * after
-        table[:, target] += sign * before
-        table[target, target] += sign * loops
-
-    add(current, -1)
-    # Only the classes that the word has met can change the criterion, and most words have met few.
-    right, left = after.nonzero()[0], before.nonzero()[0]
-    cells, added = np.concatenate([table.T[right], table[left]]), np.concatenate([after[right], before[left]])
-    gains = (_x_log_x(cells + added[:, None]) - _x_log_x(cells)).sum(axis=0)
-    # The diagonal gets both sides and the loops at once, and the class itself grows.
-    own, sizes = table.diagonal(), table.sum(axis=1)
-    terms = [own + after + before + loops, own + after, own + before, own, sizes + (after.sum() + loops), sizes]
-    gains += np.array([1.0, -1.0, -1.0, 1.0, -2.0, 2.0]) @ _x_log_x(np.array(terms))
-    best = 1 + int(np.argmax(gains[1:]))
-    add(best, 1)
-    return best
+
+def _x_log_x(counts: np.ndarray) -> np.ndarray:
+    logs = np.maximum(counts, 1.0)
+    return np.multiply(np.log(logs, out=logs), counts, out=logs)

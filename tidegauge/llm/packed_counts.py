@@ -1,18 +1,67 @@
 """Counts of numeric keys that travel as one compressed piece for each shard, and not as a row for each key."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidegauge.llm.arrays import bundles, offsets_of
+from tidegauge.llm.arrays import bundles
 
 PIECE = "shard long, keys binary, counts binary"
 
 # Pieces are added up whenever they hold this many keys, so memory follows the distinct keys of a shard.
 _KEYS_AT_ONCE = 2_000_000
 
+# A sender makes pieces for at most this many shards.
+FAN_OUT = 256
+
+# Makes new pieces from the number of a shard and the keys and counts that have reached it.
+Arrival = Callable[[int, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of keys to their `target` shards.
+
+    Each leg puts one more digit of the shard's number right. So pieces stay large, and their number grows with
+    that of the shards and not with its square.
+    """
+
+    n_shards: int
+    target: Callable[[np.ndarray], np.ndarray]
+
+    def send(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """The pieces of some ascending keys for the first leg. The sender may be any number."""
+        return next(self._leg(self._strides()[0], sender, keys, counts))
+
+    def receive(self, sent: DataFrame, arrive: Arrival) -> DataFrame:
+        """Take the other legs, and call `arrive` once for every shard, also if nothing has reached it."""
+        for stride in self._strides()[1:]:
+            sent = self._at_shards(sent, partial(self._leg, stride))
+        nothing = F.lit(compress(np.zeros(0)))
+        every_shard = sent.sparkSession.range(self.n_shards).select("id", nothing, nothing)
+        return self._at_shards(sent.union(every_shard), arrive)
+
+    def _strides(self) -> list[int]:
+        return [FAN_OUT**power for power in reversed(range(32)) if FAN_OUT**power < max(self.n_shards, 2)]
+
+    def _leg(self, stride: int, sender: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        groups = self.target(keys) // stride
+        order = np.argsort((groups % FAN_OUT).astype(np.uint16), kind="stable")
+        shares = np.split(order, np.flatnonzero(np.diff(groups[order], prepend=-1)))[1:]
+        yield pieces((groups[own[0]] * stride + sender % stride, keys[own], counts[own]) for own in shares)
+
+    def _at_shards(self, sent: DataFrame, arrive: Arrival) -> DataFrame:
+        def at_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from arrive(key[0].as_py(), *add_up(batches))
+
+        return sent.repartition(self.n_shards, "shard").groupBy("shard").applyInArrow(at_shard, PIECE)
+
 
 def compress(numbers: np.ndarray) -> bytes:
     """Whole numbers as bytes. Their high bytes are mostly zero, and compress best when they stand together."""
@@ -26,16 +75,11 @@ def decompress(packed: pa.BinaryScalar) -> np.ndarray:
     return planes.reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
-def deal(keys: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One piece for each shard that gets any of the ascending keys."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    sizes = np.bincount(shards)
-    offsets, pieces = offsets_of(sizes), []
-    for shard in np.flatnonzero(sizes):
-        own = order[offsets[shard] : offsets[shard + 1]]
-        pieces.append((shard, compress(np.diff(keys[own], prepend=0)), compress(counts[own])))
+def pieces(shares: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One piece for each shard with its ascending keys and their counts."""
+    packed = [(shard, compress(np.diff(keys, prepend=0)), compress(counts)) for shard, keys, counts in shares]
     piece_type = pa.struct({"shard": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
-    return pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
+    return pa.RecordBatch.from_struct_array(pa.array(packed, piece_type))
 
 
 def contents(piece: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:

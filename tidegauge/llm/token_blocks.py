@@ -13,8 +13,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.llm.arrays import bundles, split_words
+from tidegauge.llm.arrays import bundles, split_words, utf8
 from tidegauge.llm.corpus import doc_id, use_small_batches, whole_text
+from tidegauge.llm.packed_counts import compress
 from tidegauge.session import materialize
 
 BLOCK_BYTES = 16 * 2**20
@@ -24,15 +25,15 @@ END = ""
 
 _BLOCK = """
     doc_ids array<long>, held_out array<boolean>, sizes array<long>,
-    words array<string>, counts array<long>, tokens binary
+    words array<string>, counts array<long>, endings binary, tokens binary
 """
 
 
 def pack(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per `block` of whole documents, whose tokens are their words with A-Z in lower case, and then the end.
 
-    `doc_ids`, `held_out` and `sizes` describe the documents. `words` are the block's distinct tokens, `counts`
-    their numbers in the documents that are not held out, and `tokens` the texts as indexes into `words`.
+    `doc_ids`, `held_out` and `sizes` describe the documents. `words` are the block's distinct tokens, with their
+    `endings` and their `counts` in the documents that are not held out. `tokens` are the texts as indexes into them.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,6 +44,12 @@ def pack(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> D
     return materialize(texts.mapInArrow(blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id()))
 
 
+def endings_of(words: pa.Array) -> np.ndarray:
+    """The last two bytes of each word as a number."""
+    data, offsets = utf8(words, "  ")
+    return data.take(offsets[1:] - 3, mode="wrap").astype(np.int64) << 8 | data.take(offsets[1:] - 4, mode="wrap")
+
+
 def tokens_of(block: pa.StructScalar) -> np.ndarray:
     """The tokens of all documents of a block."""
     planes = np.frombuffer(zstandard.decompress(block["tokens"].as_py()), np.uint8)
@@ -75,4 +82,4 @@ def _block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     # The high bytes of the indexes are mostly zero, and compress best when they stand together.
     packed = zstandard.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
     columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-    return pa.record_batch(columns | {"tokens": pa.array([packed])})
+    return pa.record_batch(columns | {"endings": pa.array([compress(endings_of(words))]), "tokens": pa.array([packed])})
