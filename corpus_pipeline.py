@@ -4,6 +4,9 @@ Each stage takes `(spark, docs, sf_dir)` and works on all rows that the stage be
 return the columns that they were given, whatever further ones there are. Null and empty texts fail the quality
 rules, repeated rows are near duplicates of which one stays, rows with a null id or source go through like any
 other, and an empty table stays empty. The operators' own descriptions tell what each stage makes of such rows.
+
+Every stage works on whole texts, so a task needs some tens of times its longest text in memory. Of documents that
+tie as copies the smallest id stays, and ties in the training order are broken by a hash of the row.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -7,6 +7,8 @@ bridge edits such as a filled-in holder. Case, punctuation, comment marks and li
 
 A null text is empty and has no findings. Every row is scanned and returned on its own, also if it is repeated
 or its id is null. An empty table gives an empty result. Further columns play no part, whatever their names.
+A text of any length is scanned whole, which takes about ten times its size in memory. If overlapping spans explain
+equally much, the first label wins, and then the earlier span.
 """
 
 from collections import defaultdict

@@ -7,7 +7,8 @@ are code points from 0, and ends are exclusive. Nothing is shuffled.
 
 A null text has no spans, and stays null when masked. Every row is returned on its own, also if it is repeated
 or its id is null. An empty table gives an empty result. All columns pass through, except that one with the name
-of the result is replaced.
+of the result is replaced. A text of any length is scanned whole, as a batch by itself if it is long, so a task needs
+memory for a few copies of its longest text.
 """
 
 from collections.abc import Collection

@@ -154,6 +154,7 @@ MIX_TARGETS_SQL = r"""
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     path = tokenizer_path()
+    # The digests need a second Python worker in any case, and decoding shares that one.
     decoded = bpe.decode(bpe.encode(widen(read_documents(spark, data_dir)), path), path)
     return decoded.select(
         "doc_id",

@@ -6,7 +6,8 @@ that might be the unharmed one, and the pairs that meet are verified by their Ha
 
 A null text, or one without words, has the fingerprint zero and links like any other. Every row is returned,
 also a repeated one. A null id joins a group but never names it, unless the group has no other. An empty table
-gives an empty result. Further columns play no part, whatever their names.
+gives an empty result. Further columns play no part, whatever their names. A text of any length is fingerprinted
+whole, which takes about fifteen times its size in memory. A bit on which the shingles tie is 0.
 """
 
 import math
