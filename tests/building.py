@@ -48,6 +48,11 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def data_files(folder: Path, table: str, period: int | str = "*") -> set[Path]:
+    """The Parquet files of a table, or of one of its periods, in the store that a test's folder holds."""
+    return set(folder.glob(f"store/{table}/*/part={period}/*/*.parquet"))
+
+
 def spoil(files: Iterable[Path]) -> None:
     """Fill a test's own files with made-up junk, so that whatever opens one of them fails."""
     assert [path.write_bytes(b"?" * path.stat().st_size) for path in files]

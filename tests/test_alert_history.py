@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from tests.building import NOW, TODAY, actions, column_of, history, minute, rows_of
+from tests.building import NOW, TODAY, actions, column_of, data_files, history, minute, rows_of
 from tidegauge.operators import alerts
 from tidegauge.plans import alerting
-from tidegauge.store.tables import ALERT_DIGESTS, ALERT_HISTORY
+from tidegauge.store.tables import ALERT_DIGESTS, ALERT_HISTORY, DIGEST_OUTBOX
 
 
 def days_ago(days: float, **fields) -> dict:
@@ -37,16 +37,16 @@ def test_rebuilding_a_digest_replaces_only_that_day(store):
     assert rows_of(store.read(ALERT_DIGESTS)) == [(1, TODAY - timedelta(1), 0, 1, 0, 1), (1, TODAY, 0, 1, 0, 2)]
 
 
-def test_acknowledgements_change_only_their_targets(store):
+def test_acknowledgements_change_only_their_targets(store, tmp_path):
     store.append_new(ALERT_HISTORY, history({"acknowledged": None}, {"acknowledged": None}, {}, days_ago(90)))
-    old_files = set(store.read(ALERT_HISTORY, [(202507,)]).inputFiles())
+    old_files = data_files(tmp_path, "alert_history", 202507)
     asked = [{"kind": "acknowledge", "target_id": name} for name in ("a001", "a001", "A002", "unknown")]
 
     alerting.acknowledge(store, actions(*asked, {"kind": "set_status", "target_id": "a003"}))
 
     stored = store.read(ALERT_HISTORY)
     assert [flag for _, flag in rows_of(stored, "alert_id", "acknowledged")] == [True, None, False, False]
-    assert old_files and old_files < set(stored.inputFiles())
+    assert old_files and old_files == data_files(tmp_path, "alert_history", 202507)
 
 
 def test_pruning_removes_old_alerts_and_the_tail_of_a_storm(store):
@@ -60,3 +60,9 @@ def test_pruning_removes_old_alerts_and_the_tail_of_a_storm(store):
             ("a004", None),
             ("a005", None),
         ]
+
+
+def test_a_rewritten_digest_loses_the_alerts_that_it_no_longer_has(store):
+    alerting.write_digests(store, history({}, {}, {}, days_ago(1)))
+    alerting.write_digests(store, history({"alert_id": "only"}))
+    assert rows_of(store.read(DIGEST_OUTBOX), "alert_id", "place") == [("a004", 1), ("only", 1)]

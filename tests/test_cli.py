@@ -98,3 +98,29 @@ def test_history_and_metrics(run, store):
 def test_an_unknown_mode_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("ingest", "--data", "anywhere", "--mode", "weekly")
+
+
+def test_a_load_reports_what_it_refuses_and_a_compaction_what_is_unused(run, store, tmp_path):
+    store.append_new(tables.INGESTION_LOG, building.log("earlier"))
+    write_tables(tmp_path, ingestion_log=building.log("r"), dq_report=building.findings({}, {"run_id": "unlogged"}))
+    assert "unlogged" in run("load", "dq_report", "ingestion_log", "--data", tmp_path, "--refuse")[1]
+    assert column_of(store.read(tables.DQ_REPORT), "run_id") == ["r"]
+    _, printed = run("compact", "--tables", "ingestion_log")
+    assert "ingestion_log: 2 files before, 1 in use now" in printed and printed.count("unused ") == 2
+
+
+def test_a_further_provider_and_a_longer_window(run, store, tmp_path):
+    revised = [{"value": days, "fetched_at": building.minute(24 * 60 * days)} for days in (0, 1)]
+    write_tables(
+        tmp_path,
+        series_config=building.config({"series_id": "A", "source": "ledger"}),
+        run_requests=building.runs("r"),
+        responses=building.responses(building.reply("LEDGER", "A", "2025-01-01;12.5")),
+        source_mapping=building.mapping(),
+        fetched_rows=building.fetched(*revised),
+    )
+    assert "273" in run("lookback", "--data", tmp_path)[1]
+    daily = "daily", "--data", tmp_path, "--reports", tmp_path / "reports", "--source", "ledger", "--window-days", 273
+    assert "the available ones are" in run(*daily)[1]
+    assert run("--provider", "examples.ledger_provider:PROVIDER", *daily)[0] == 0
+    assert column_of(store.read(tables.OBSERVATIONS), "value") == [12.5]

@@ -11,6 +11,7 @@ from tests.building import (
     catalog,
     column_of,
     config,
+    data_files,
     day,
     fetched,
     findings,
@@ -25,16 +26,18 @@ from tests.building import (
     spoil,
 )
 from tidegauge.cli import main
-from tidegauge.operators.health import health_monitor
-from tidegauge.plans import ingest as ingestion
+from tidegauge.operators.health import Gates, health_monitor
+from tidegauge.operators.quality import run_findings
 from tidegauge.plans.alerting import alert_on_runs
 from tidegauge.plans.daily import daily_refresh
 from tidegauge.plans.health import UnhealthyRuns
 from tidegauge.plans.ingest import ingest, merge_runs
+from tidegauge.plans.run_log import RunLog
 from tidegauge.plans.upsert import upsert_fetched
-from tidegauge.store import Store
-from tidegauge.store.layout import BUCKETS_SETTING
-from tidegauge.store.tables import ALERT_HISTORY, DQ_REPORT, INGESTION_LOG, OBSERVATIONS, SERIES_CATALOG
+from tidegauge.store import ConcurrentWrite, Store, Transaction
+from tidegauge.store.layout import bucket_of
+from tidegauge.store.tables import ALERT_HISTORY, DQ_REPORT, INGESTION_LOG, OBSERVATIONS, RUN_SERIES, SERIES_CATALOG
+from tidegauge.store.transaction import BUCKETS_SETTING
 
 COUNTS = ("run_id", "total_rows_inserted", "total_rows_updated", "status")
 
@@ -108,9 +111,10 @@ def one_good_run(store):
     return landing(runs("r"), config("A"), reserve_reply("A", ("2025-09-01", "1"))).of_source("RESERVE")
 
 
-def test_a_repeated_key_in_the_table_fails_the_run(store, one_good_run):
+def test_a_repeated_key_fails_the_run_although_its_year_stays_closed(store, one_good_run, tmp_path):
     damaged = observations(OLD={"2001-01-01": 1})
     store.append_new(OBSERVATIONS, damaged.union(damaged))
+    spoil(data_files(tmp_path, "observations"))
     ingest(store, one_good_run)
     assert rows_of(store.read(INGESTION_LOG), "status", "error_message") == [
         ("failed", "dq_critical=duplicate_observations(OLD)")
@@ -122,7 +126,7 @@ def out_of_space(*_):
 
 
 def test_a_run_is_partial_if_its_findings_cannot_be_saved(store, one_good_run, monkeypatch):
-    monkeypatch.setattr(ingestion, "_save_findings", out_of_space)
+    monkeypatch.setattr(RunLog, "_save_findings", out_of_space)
     ingest(store, one_good_run)
     assert rows_of(store.read(INGESTION_LOG), *COUNTS, "error_message") == [
         ("r", 1, 0, "partial", "dq_report_logging_failed")
@@ -152,7 +156,7 @@ def test_a_broken_daily_job_reports_and_alerts_and_a_restart_repairs_it(store, o
 
 
 def test_a_break_before_the_merge_is_logged_and_raises_alerts(store, one_good_run, monkeypatch):
-    monkeypatch.setattr(ingestion, "apply_writes", out_of_space)
+    monkeypatch.setattr(Transaction, "upsert", out_of_space)
     with pytest.raises(OSError, match="disk full"):
         ingest(store, one_good_run, rules=rules(ON_FAILURE))
     assert rows_of(store.read(INGESTION_LOG), *COUNTS, "error_message") == [("r", 0, 0, "failed", "disk full")]
@@ -180,13 +184,86 @@ def test_the_log_keeps_the_order_of_runs_and_ignores_the_wall_clock(store, one_g
     assert store.read(ALERT_HISTORY).isEmpty()
 
 
-def test_a_small_run_opens_no_other_year_or_bucket(spark, configure, tmp_path):
+def test_a_run_that_waited_behind_a_slow_one_is_still_the_latest(store, one_good_run):
+    store.append_new(INGESTION_LOG, log({"run_id": "slow", "run_timestamp": minute(60), "duration_seconds": 3600.0}))
+    ingest(store, replace(one_good_run, runs=runs({"run_id": "waited", "started_at": minute(10)})))
+    monitor = health_monitor(store.read(INGESTION_LOG), store.read(DQ_REPORT))
+    assert rows_of(monitor, "run_id", "online") == [("waited", False)]
+    assert main(["--store", store.location, "run-health", "--fail-on-status"]) == 1
+
+
+def test_a_repair_reverts_no_newer_figure_and_is_logged_last(spark, store):
+    store.append_new(SERIES_CATALOG, catalog("A"))
+    first, next_month = {"run_id": "a"}, {"run_id": "b", "started_at": minute(60 * 24 * 2)}
+    replies = [reserve_reply("A", ("2025-09-01", value), run_id=run_id) for run_id, value in [("a", "1"), ("b", "2")]]
+    waiting = landing(runs(first, next_month), config("A"), *replies).of_source("RESERVE")
+    with pytest.raises(OSError, match="disk full"):
+        ingest(store, waiting.of_runs(runs(first)), checks=out_of_space)
+    ingest(store, waiting.of_runs(runs(next_month)))
+    assert rows_of(store.read(INGESTION_LOG), *COUNTS) == [("a", 1, 0, "failed"), ("b", 0, 1, "success")]
+
+    ingest(Store(spark, store.location), replace(waiting, responses=waiting.responses.limit(0)))
+    assert rows_of(store.read(OBSERVATIONS), "value", "load_timestamp") == [(2, next_month["started_at"])]
+    by_end = rows_of(store.read(INGESTION_LOG), "run_timestamp", *COUNTS)
+    assert [row[1:] for row in by_end] == [("b", 0, 1, "success"), ("a", 1, 0, "success")]
+
+
+def test_providers_in_turn_end_like_one_job_for_all(spark, store, tmp_path):
+    def outcome(target: Store) -> list[list[tuple]]:
+        return [
+            rows_of(target.read(OBSERVATIONS), "series_id", "observation_date", "value", "load_timestamp"),
+            rows_of(target.read(INGESTION_LOG), *COUNTS, "series_ingested", "error_message", "finished_sources"),
+            rows_of(target.read(DQ_REPORT).drop("finding_timestamp")),
+            rows_of(target.read(RUN_SERIES)),
+        ]
+
+    def refresh(target: Store, source: str) -> None:
+        daily_refresh(target, waiting, str(tmp_path / "reports"), NOW, source, gates=Gates(status=False))
+
+    entries = [{"series_id": "B", "source": "BLS"}, "A", {"series_id": "C", "source": "CENSUS"}]
+    waiting = landing(
+        runs("r", {"run_id": "other", "config_id": 2}),
+        config(*entries, {"series_id": "D", "config_id": 2}),
+        reserve_reply("A"),
+        bls_reply("B", ("2025", "M08", "1"), ("2025", "M09", "3")),
+        reserve_reply("D", ("2025-09-01", "4"), run_id="other"),
+    )
+    refresh(store, "RESERVE")
+    assert rows_of(store.read(INGESTION_LOG), *COUNTS) == [("other", 1, 0, "success"), ("r", 0, 0, "success")]
+    assert column_of(store.read(DQ_REPORT), "code") == ["incremental_no_new_rows", "series_has_no_observations"]
+    complete_at_once = rows_of(store.read(INGESTION_LOG).where("run_id = 'other'"), "run_timestamp")
+
+    refresh(store, "BLS")
+    assert rows_of(store.read(INGESTION_LOG), *COUNTS, "series_ingested")[1] == ("r", 2, 0, "success", ["B", "A"])
+    refresh(store, "ALL")
+    assert rows_of(store.read(INGESTION_LOG).where("run_id = 'other'"), "run_timestamp") == complete_at_once
+
+    at_once = Store(spark, str(tmp_path / "at once"))
+    refresh(at_once, "ALL")
+    assert outcome(store) == outcome(at_once)
+
+    files = data_files(tmp_path, "*")
+    refresh(store, "BLS")
+    assert data_files(tmp_path, "*") == files
+
+
+def test_a_job_that_another_overtakes_logs_no_run_twice(store, one_good_run):
+    def checks_while_another_job_finishes(*arguments):
+        ingest(store, one_good_run.of_source("BLS"))
+        return run_findings(*arguments)
+
+    with pytest.raises(ConcurrentWrite):
+        ingest(store, one_good_run, checks=checks_while_another_job_finishes)
+    assert rows_of(store.read(INGESTION_LOG), *COUNTS, "finished_sources") == [("r", 1, 0, "failed", ["BLS"])]
+
+
+def test_a_small_run_opens_no_other_year_or_bucket(store, configure, tmp_path):
     configure(BUCKETS_SETTING, 3)
-    store, names = Store(spark, str(tmp_path)), list("ABCDEFGH")
+    names = list("ABCDEFGH")
     store.append_new(SERIES_CATALOG, catalog(*names))
     store.append_new(OBSERVATIONS, observations(A={"2024-12-01": 0.25}, **dict.fromkeys(names[1:], {"2025-08-01": 1})))
-    ((year, bucket),) = store.partition_sizes(OBSERVATIONS, observations(A={"2025-09-01": 1}))
-    spoil(set(tmp_path.glob("observations/*/*/*.parquet")) - set(tmp_path.glob(f"*/part={year}/bucket={bucket}/*")))
+    (bucket,) = catalog("A").selectExpr(bucket_of(OBSERVATIONS, 3)).first()
+    spoil(path for path in data_files(tmp_path, "observations") if not path.match(f"part=2025/bucket={bucket}/*"))
 
     waiting = landing(runs("r"), config("A"), reserve_reply("A", ("2025-09-01", "1"))).of_source("RESERVE")
     ingest(store, waiting, rules=rules({"condition": {"type": "missing_data", "days": 5}}))
@@ -199,7 +276,7 @@ def test_a_small_run_opens_no_other_year_or_bucket(spark, configure, tmp_path):
 def test_the_daily_job_opens_no_findings_of_earlier_months(store, one_good_run, tmp_path):
     store.append_new(OBSERVATIONS, observations(A={"2025-08-01": 0.25}))
     store.append_new(DQ_REPORT, findings({"run_id": "old", "finding_timestamp": minute(-60 * 24 * 70)}))
-    spoil(tmp_path.glob("store/dq_report/*/*.parquet"))
+    spoil(data_files(tmp_path, "dq_report"))
     refresh = daily_refresh(store, one_good_run, str(tmp_path / "reports"), NOW, "RESERVE")
     assert rows_of(refresh.health, "run_id", "dq_warning", "passed") == [("r", 1, True)]
 

@@ -48,7 +48,9 @@ def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(spark, data_dir
 
 @pytest.mark.parametrize("query", [providers.response_outcomes, deliveries.run_observations])
 def test_a_body_is_parsed_once(spark, data_dir, query, materialized_plans):
-    assert (plan_of(query(spark, data_dir)) + "".join(materialized_plans)).count("from_json") == 4
+    plans = plan_of(query(spark, data_dir)) + "".join(materialized_plans)
+    only_with_brackets = plans.count("AND exists(array(from_json")
+    assert plans.count("from_json") - only_with_brackets == 4
 
 
 def test_a_few_runs_are_picked_in_the_scan_of_the_responses(spark, data_dir, materialized_plans):

@@ -76,6 +76,8 @@ def test_a_body_must_be_complete_json_of_the_declared_shape():
     fine = [
         f' {{"extra": [{{}}],\n"observations": [{item}]}}\n',
         '{"observations": [{"date": "2024-01-01", "value": "[1]"}]}',
+        '{"observations": [{"date": "2024-01-01", "value": "1", "value": "2"}]}',
+        '{"observations": [{"date": "2024-01-01", "value": "[p]", "note": "", "note": ""}]}',
         '{"observations": [{"date": "2024-01-01"}]}',
     ]
     expected = dict.fromkeys(errors, "error") | dict.fromkeys(empty, "empty") | dict.fromkeys(fine, "ok")
@@ -95,7 +97,9 @@ def test_no_provider_reads_a_body_with_a_tail_or_a_nested_cell():
         "plain": ('"1"', ""),
         "bracket": ('"[1]"', ""),
         "escaped bracket": (r'"\u005b1]"', ""),
+        "quoted bracket": (r'"\\\"{"', ""),
         "bad list": ("[1]", ""),
+        "bad list of brackets": ('["[p]"]', ""),
         "bad object": ("{}", ""),
         "bad field": ('"1"', ',"x":1'),
         "bad item": ('"1"', ",1"),

@@ -2,9 +2,10 @@
 
 import random
 
-from tests.building import catalog, day, fetched, minute, observations, rows_of
-from tidegauge.operators import merge, revisions
+from tests.building import catalog, data_files, day, fetched, minute, observations, rows_of
+from tidegauge.operators import revisions
 from tidegauge.plans.upsert import upsert_fetched
+from tidegauge.store import Store
 from tidegauge.store.tables import OBSERVATIONS, REJECTED_ROWS, SERIES_CATALOG
 
 
@@ -16,10 +17,10 @@ def stored_figures(store) -> list[tuple]:
     return rows_of(store.read(OBSERVATIONS), "observation_date", "value", "load_timestamp")
 
 
-def test_the_last_fetch_wins_and_merging_again_changes_nothing(store):
+def test_the_last_fetch_wins_and_merging_again_changes_nothing(store, tmp_path):
     store.append_new(SERIES_CATALOG, catalog("A"))
     store.append_new(OBSERVATIONS, observations(A={"2020-01-01": 1, "2025-01-01": 2, "2025-02-01": 3}))
-    old_files = set(store.read(OBSERVATIONS, until=day("2020-12-31")).inputFiles())
+    old_files = data_files(tmp_path, "observations", 2020)
     batch = fetched(
         fetch(7, 5),
         fetch(None, 5),
@@ -40,7 +41,7 @@ def test_the_last_fetch_wins_and_merging_again_changes_nothing(store):
         assert stored_figures(store) == expected
 
     assert rows_of(store.read(REJECTED_ROWS), "row_id", "reason") == [(90, "null_date"), (91, "unknown_series")]
-    assert old_files and old_files < set(store.read(OBSERVATIONS).inputFiles())
+    assert old_files and old_files == data_files(tmp_path, "observations", 2020)
 
 
 def test_a_late_batch_overwrites_unless_newer_figures_are_to_be_kept(store):
@@ -52,20 +53,22 @@ def test_a_late_batch_overwrites_unless_newer_figures_are_to_be_kept(store):
     assert stored_figures(store) == [(day("2025-01-01"), 1, minute(10))]
 
 
-def test_keeping_newer_figures_makes_the_order_of_merges_irrelevant():
+def test_keeping_newer_figures_makes_the_order_of_merges_irrelevant(spark, store, tmp_path):
     chance = random.Random(11)
     rows = [
         fetch(chance.choice([None, 1, 2, 3]), chance.randrange(3), series_id=chance.choice("ABCD"), row_id=number)
         for number in range(-20, 20)
     ]
-    start = OBSERVATIONS.conform(observations(A={"2025-01-01": 99}))
-    at_once = merge.merge_observations(start, merge.writes_from_fetches(fetched(*rows)))
+    at_once = Store(spark, str(tmp_path / "at once"))
+    for target in (store, at_once):
+        target.append_new(SERIES_CATALOG, catalog(*"ABCD"))
+        target.append_new(OBSERVATIONS, observations(A={"2025-01-01": 99}))
+    upsert_fetched(at_once, fetched(*rows))
 
     chance.shuffle(rows)
-    stepwise = start
     for part in (rows[:15], rows[10:30], rows[30:], rows[:15]):
-        stepwise = merge.merge_observations(stepwise, merge.writes_from_fetches(fetched(*part)), keep_newer=True)
-    assert rows_of(stepwise) == rows_of(at_once)
+        upsert_fetched(store, fetched(*part), keep_newer=True)
+    assert rows_of(store.read(OBSERVATIONS)) == rows_of(at_once.read(OBSERVATIONS))
 
 
 def test_a_vintage_starts_at_every_change(any_group_size):
@@ -113,3 +116,23 @@ def test_batches_are_counted_as_if_merged_in_turn(any_group_size):
     )
     counts = revisions.upsert_batch_counts(rows, observations(A={"2025-01-01": 1}), catalog("A"))
     assert rows_of(counts) == [(1, 3, 0, 1, 1, 0), (2, 2, 0, 0, 2, 1), (3, 1, 1, 0, 0, 0)]
+
+
+def test_releases_and_revisions_beyond_the_window_are_missed(any_group_size):
+    def known(value: float | None, dated: int, fetched_on: int, **fields) -> dict:
+        return fetch(value, 24 * 60 * fetched_on + 5, observation_date=minute(24 * 60 * dated).date(), **fields)
+
+    rows = fetched(
+        known(1, -400, 0),
+        known(1, -30, 0),
+        known(1, -200, 10),
+        *[known(2, -400, 10, row_id=50)] * 2,
+        known(None, -400, 20),
+        known(2, -400, 30),
+        known(1, 0, 60),
+        known(3, 0, 60),
+        known(1, 30, 91),
+        known(1, 0, 0, series_id="QUIET"),
+        known(None, 0, 0, series_id="EMPTY"),
+    )
+    assert rows_of(revisions.lookback_audit(rows)) == [("A", 2, 1, 2, 1, 60.5, 410), ("QUIET", 0, 0, 0, 0, None, None)]

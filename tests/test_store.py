@@ -1,14 +1,49 @@
-"""Setting up a store, querying it with SQL, and what a failed write leaves behind."""
+"""Setting up a store, querying it with SQL, what a failed write leaves behind, and which files a job opens."""
 
+import random
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import TODAY, column_of, day, findings, log, minute, monthly, observations, rows_of, spoil
-from tidegauge.operators import changes, runs
+from tests.building import (
+    TODAY,
+    actions,
+    catalog,
+    column_of,
+    data_files,
+    day,
+    fetched,
+    findings,
+    history,
+    log,
+    minute,
+    monthly,
+    observations,
+    plan_of,
+    rows_of,
+    spoil,
+)
+from tidegauge.operators import changes, runs, summaries
+from tidegauge.plans.alerting import acknowledge
+from tidegauge.plans.compaction import compact
+from tidegauge.plans.maintenance import patch_runs
 from tidegauge.plans.setup import setup_store
-from tidegauge.store import Store
-from tidegauge.store.layout import BUCKETS_SETTING
-from tidegauge.store.tables import DQ_REPORT, INGESTION_LOG, NOTABLE_OBSERVATIONS, OBSERVATIONS
+from tidegauge.plans.upsert import upsert_fetched
+from tidegauge.store import ConcurrentWrite, Store
+from tidegauge.store.commits import Commits
+from tidegauge.store.files import TableFiles
+from tidegauge.store.tables import (
+    ALERT_HISTORY,
+    DQ_REPORT,
+    INGESTION_LOG,
+    OBSERVATIONS,
+    REJECTED_ROWS,
+    SERIES_CATALOG,
+    SERIES_SUMMARY,
+)
+from tidegauge.store.transaction import MAX_WRITES_SETTING, Transaction
 
 
 def test_views_follow_the_tables_and_agree_with_the_operators(store):
@@ -44,53 +79,167 @@ def test_a_new_catalog_adopts_the_stored_files(spark, tmp_path):
         Store(spark, str(tmp_path / "elsewhere"), database="reopened")
 
 
-def test_a_failed_rewrite_leaves_the_table_as_it_was(store):
+def test_a_failed_write_leaves_all_tables_of_its_transaction_as_they_were(store):
     store.append_new(OBSERVATIONS, observations(A=monthly([1, 2])))
     broken = store.read(OBSERVATIONS).withColumn("value", F.expr("if(value = 2, raise_error('task lost'), 7)"))
-    with pytest.raises(Exception, match="task lost"):
-        store.replace_partitions(OBSERVATIONS, broken)
-    assert column_of(store.read(OBSERVATIONS), "value") == [1, 2]
-
-
-def test_a_publish_that_stops_halfway_loses_nothing(spark, store, tmp_path, monkeypatch):
-    def empty_one_year_and_die(*_):
-        year = f"{store.ensure(OBSERVATIONS)} PARTITION (part = 2025, bucket = 0)"
-        spark.sql(f"INSERT OVERWRITE {year} SELECT * FROM {{nothing}}", nothing=OBSERVATIONS.conform(observations()))
+    with pytest.raises(Exception, match="task lost"), store.transaction() as change:
+        change.append(INGESTION_LOG, log("r"))
+        change.upsert(OBSERVATIONS, broken)
+    assert column_of(store.read(OBSERVATIONS), "value") == [1, 2] and store.read(INGESTION_LOG).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("step", "takes_effect"),
+    [((Transaction, "_summarize"), False), ((Commits, "add"), False), ((TableFiles, "show"), True)],
+    ids=["while writing", "before the commit", "before the views switch"],
+)
+def test_wherever_a_merge_stops_every_reader_finds_all_of_it_or_none(spark, store, monkeypatch, step, takes_effect):
+    def die(*_):
         raise OSError("power cut")
 
-    store.append_new(OBSERVATIONS, observations(A={"2023-01-01": 1, "2024-01-01": 2, "2025-01-01": 3}))
-    monkeypatch.setattr(store, "_publish", empty_one_year_and_die)
-    with pytest.raises(OSError, match="power cut"):
-        store.upsert(OBSERVATIONS, observations(A={"2024-01-01": 20, "2025-02-01": 4}))
-    assert column_of(store.sql("FROM observations"), "value") == [1, 2]
+    def assert_finds(reader: Store, values: list[int]) -> None:
+        in_summary = summaries.newest_figures(reader.read(SERIES_SUMMARY))
+        for rows in (reader.sql("FROM view_rolling_avg"), reader.sql("FROM observations"), reader.read(OBSERVATIONS)):
+            assert [value for _, value in rows_of(rows, "observation_date", "value")] == values
+        assert column_of(in_summary, "value") == values[-2:] and reader.read(REJECTED_ROWS).count() == len(values) - 3
 
-    reopened = Store(spark, store.location, database="after_power_cut")
-    for table in (OBSERVATIONS, NOTABLE_OBSERVATIONS):
-        assert column_of(reopened.read(table), "value") == [1, 3, 4, 20]
-    for value in (5, 6):
-        reopened.upsert(OBSERVATIONS, observations(A={f"2024-0{value}-01": value}))
-    assert column_of(reopened.sql("FROM observations"), "value") == [1, 3, 4, 5, 6, 20]
-    assert column_of(reopened.read(NOTABLE_OBSERVATIONS), "value") == [1, 3, 4, 5, 6]
-    assert len(list(tmp_path.glob("store/staging/*/*"))) == 1
+    old, new = [1, 2, 3], [1, 20, 3, 4]
+    store.append_new(SERIES_CATALOG, catalog("A"))
+    store.append_new(OBSERVATIONS, observations(A={"2023-01-01": 1, "2024-01-01": 2, "2025-01-01": 3}))
+    setup_store(store, TODAY)
+    assert_finds(store, old)
+    revised = {day("2024-01-01"): 20, day("2025-02-01"): 4, None: 9}
+    batch = fetched(*[{"observation_date": when, "value": value} for when, value in revised.items()])
+    with monkeypatch.context() as failing, pytest.raises(OSError, match="power cut"):
+        failing.setattr(*step, die)
+        upsert_fetched(store, batch)
+    assert column_of(spark.table(f"{store.database}.observations"), "value") == old
+
+    new_session = Store(spark, store.location, database=f"{store.database}_reopened")
+    setup_store(new_session, TODAY)
+    for reader in (store, new_session):
+        assert_finds(reader, new if takes_effect else old)
+    upsert_fetched(new_session, batch)
+    assert_finds(store, new)
+
+
+def test_of_two_jobs_on_one_table_the_later_fails_and_other_tables_do_not_matter(spark, store):
+    other = Store(spark, store.location)
+    with store.transaction() as change:
+        change.append(INGESTION_LOG, log("first"))
+        other.append_new(SERIES_CATALOG, catalog("A"))
+    with pytest.raises(ConcurrentWrite, match="ingestion_log"), store.transaction() as change:
+        change.append(INGESTION_LOG, log("late"))
+        other.append_new(INGESTION_LOG, log("quick"))
+    assert column_of(store.read(INGESTION_LOG), "run_id") == ["first", "quick"]
+    assert column_of(store.read(SERIES_CATALOG), "series_id") == ["A"]
+
+
+def test_a_one_row_merge_neither_opens_nor_rewrites_a_stored_figure(store, tmp_path):
+    store.append_new(SERIES_CATALOG, catalog("A"))
+    store.append_new(OBSERVATIONS, observations(A=monthly(list(range(20)))))
+    before = store.read(OBSERVATIONS)
+    stored = {path: path.read_bytes() for path in data_files(tmp_path, "observations")}
+    spoil(stored)
+    upsert_fetched(store, fetched({"value": 99}))
+
+    (added,) = data_files(tmp_path, "observations") - stored.keys()
+    assert pq.read_metadata(added).num_rows == 1
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert column_of(store.read(OBSERVATIONS), "value") == [*range(12), *range(13, 20), 99]
+    assert column_of(before, "value") == list(range(20))
+    assert "hashpartitioning" not in plan_of(store.read(OBSERVATIONS))
+
+
+def test_random_changes_equal_a_dictionary_and_keep_the_writes_few(store, configure):
+    configure(MAX_WRITES_SETTING, 4)
+    draw = random.Random(5)
+    expected = {f"bulk{n}": (minute(-60 * 24 * (n % 3) * 31), draw.randbytes(10_000).hex()) for n in range(30)}
+
+    def as_log(rows: dict):
+        return log(*[{"run_id": name, "run_timestamp": end, "status": status} for name, (end, status) in rows.items()])
+
+    store.append_new(INGESTION_LOG, as_log(expected))
+    (bulk,) = store.writes(INGESTION_LOG)
+    for step in range(10):
+        names = draw.sample([f"{kind}{n}" for kind in ("bulk", "new") for n in range(3)], 3)
+        rows = {name: (minute(-60 * 24 * draw.randrange(3) * 31), f"step {step}") for name in names[:2]}
+        if step % 3 == 2:
+            store.append_new(INGESTION_LOG, as_log(rows))
+            expected = rows | expected
+        else:
+            replaced = {name: expected.pop(name) for name in names if name in expected}
+            with store.transaction() as change:
+                change.upsert(INGESTION_LOG, as_log(rows), replacing=as_log(replaced))
+            expected |= rows
+        stored = rows_of(store.read(INGESTION_LOG), "run_id", "run_timestamp", "status")
+        assert stored == sorted((name, *rest) for name, rest in expected.items())
+    assert len(store.writes(INGESTION_LOG)) <= 4 and store.writes(INGESTION_LOG)[0] == bulk
+    compact(store, INGESTION_LOG)
+    assert rows_of(store.read(INGESTION_LOG), "run_id", "run_timestamp", "status") == stored
+
+
+def test_the_summary_follows_loads_and_merges_with_one_row_for_each_series(store):
+    def summary() -> tuple[list, list]:
+        stored = store.read(SERIES_SUMMARY)
+        assert column_of(stored, "series_id") == ["A", "B"]
+        return rows_of(summaries.newest_figures(stored), "series_id", "value"), rows_of(summaries.repeated_keys(stored))
+
+    twice = observations(A={"1999-01-01": 1, "2001-01-01": 2})
+    store.append_new(OBSERVATIONS, twice.union(twice).union(observations(A={"2024-01-01": 3}, B={"2025-01-01": 7})))
+    repeats = [("A", day("1999-01-01"), 2), ("A", day("2001-01-01"), 2)]
+    assert summary() == ([("A", 2), ("A", 3), ("B", 7)], repeats)
+    store.append_new(OBSERVATIONS, observations(A={"2010-01-01": 4, "2024-01-01": 99}))
+    assert summary() == ([("A", 3), ("A", 4), ("B", 7)], repeats)
+    store.upsert(OBSERVATIONS, observations(A={"1999-01-01": 5, "2024-01-01": None}))
+    assert summary() == ([("A", None), ("A", 4), ("B", 7)], repeats[1:])
+    assert column_of(store.read(OBSERVATIONS), "value") == [None, 2, 2, 4, 5, 7]
+    with pytest.raises(ValueError, match="not taken away"):
+        store.overwrite(OBSERVATIONS, twice)
 
 
 def test_date_bounds_open_only_their_partitions(store, tmp_path):
     days = ["1999-12-31", "2023-12-31", "2024-01-01", "2024-01-02", "2024-12-31", "2025-01-01"]
     store.append_new(OBSERVATIONS, observations(A={text: number for number, text in enumerate(days)}))
+    store.upsert(OBSERVATIONS, observations(A={"2024-12-31": 40, "2025-01-01": 50}))
     long_ago = {"series_id": "A", "finding_timestamp": minute(-60 * 24 * 70)}
     store.append_new(DQ_REPORT, findings({"series_id": "A"}, long_ago))
     setup_store(store, TODAY)
-    spoil(path for part in (1990, 2023, 2025, 202507) for path in tmp_path.glob(f"store/*/part={part}/**/*.parquet"))
-    assert column_of(store.read(OBSERVATIONS, since=day("2024-01-02"), until=day("2024-12-31")), "value") == [3, 4]
+    spoil(path for period in (1990, 2023, 2025, 202507) for path in data_files(tmp_path, "*", period))
+    assert column_of(store.read(OBSERVATIONS, since=day("2024-01-02"), until=day("2024-12-31")), "value") == [3, 40]
     assert column_of(store.sql("FROM dq_report_trend_by_series"), "occurrence_count") == [1]
 
 
-def test_a_store_keeps_the_layout_that_it_was_created_with(spark, tmp_path, configure):
-    for buckets in (5, 9):
-        configure(BUCKETS_SETTING, buckets)
-        assert Store(spark, str(tmp_path)).layout.buckets == 5
+def spoil_row_groups(path: Path) -> None:
+    """Fill the rows of a test's own file with made-up junk, and leave its footer and Bloom filters as they are."""
+    group = pq.read_metadata(path).row_group(0)
+    size, content = sum(group.column(n).total_compressed_size for n in range(group.num_columns)), path.read_bytes()
+    path.write_bytes(content[:4] + b"?" * size + content[4 + size :])
+    path.with_name(f".{path.name}.crc").write_bytes(b"")
+
+
+def test_one_acknowledgement_or_patch_reads_only_the_row_group_that_holds_it(store, tmp_path):
+    months = {f"id{n:03d}": minute(-60 * 24 * 31 * (n % 3)) for n in range(300)}
+    store.append_new(ALERT_HISTORY, history(*[{"alert_id": name, "timestamp": time} for name, time in months.items()]))
+    store.append_new(INGESTION_LOG, log(*[{"run_id": name, "run_timestamp": time} for name, time in months.items()]))
+    for path in data_files(tmp_path, "*") - data_files(tmp_path, "*", 202509):
+        spoil_row_groups(path)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.read(ALERT_HISTORY).collect()
+
+    acknowledge(store, actions({"kind": "acknowledge", "target_id": "id150"}))
+    patch_runs(store, actions({"kind": "set_status", "target_id": "id150", "status": "failed"}))
+    assert column_of(store.read(ALERT_HISTORY, [202509]).where("acknowledged"), "alert_id") == ["id150"]
+    assert column_of(store.read(INGESTION_LOG, [202509]).where("status = 'failed'"), "run_id") == ["id150"]
 
 
 def test_rows_without_a_required_column_are_refused(store):
     with pytest.raises(ValueError, match="observation_date"):
         store.append_new(OBSERVATIONS, observations(A=monthly([1])).drop("observation_date"))
+
+
+def test_a_store_of_the_earlier_layout_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "_layout.json").write_text("{}")
+    with pytest.raises(ValueError, match="version 0.2"):
+        Store(spark, str(tmp_path))

@@ -2,35 +2,41 @@
 
 import argparse
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge import schemas
-from tidegauge.operators import alerts, audit, catalog, changes, runs
+from tidegauge.functions.dates import INCREMENTAL_DAYS
+from tidegauge.operators import alerts, audit, catalog, changes, revisions, runs, summaries
+from tidegauge.operators.constraints import LOAD_VIOLATIONS
 from tidegauge.operators.health import Gates
-from tidegauge.plans import alerting, maintenance, setup
+from tidegauge.plans import alerting, compaction, loading, maintenance, setup
 from tidegauge.plans.daily import daily_refresh
 from tidegauge.plans.health import UnhealthyRuns, enforce_gate, report_health
 from tidegauge.plans.ingest import ingest
 from tidegauge.plans.upsert import upsert_fetched
 from tidegauge.session import build_session, materialize, utc_now
 from tidegauge.sources import files, yaml_files
-from tidegauge.sources.landing import ALL_SOURCES, Landing
+from tidegauge.sources.landing import Landing
+from tidegauge.sources.registry import ALL_SOURCES, registered
 from tidegauge.sources.tables import Tables
-from tidegauge.store import Store
+from tidegauge.store import ConcurrentWrite, Store
 from tidegauge.store.tables import (
     ALERT_HISTORY,
+    ALL_TABLES,
     CORE_TABLES,
     DIGEST_OUTBOX,
     DQ_REPORT,
     INGESTION_LOG,
-    NOTABLE_OBSERVATIONS,
     OBSERVATIONS,
     REJECTED_ROWS,
     SERIES_CATALOG,
+    SERIES_SUMMARY,
 )
 from tidegauge.streaming.alerts import stream_cooldown, stream_digest
 from tidegauge.streaming.health import stream_run_health
@@ -51,15 +57,23 @@ class Commands:
         self.now = options.now or utc_now()
 
     def setup(self) -> None:
-        """Create the store's tables and views where they are absent, and finish an interrupted write."""
-        for table in CORE_TABLES:
-            self.store.recover(table)
+        """Create the store's tables and views where they are absent."""
         for name, kind in setup.setup_store(self.store, self.options.now and self.now.date()).items():
             print(f"{kind} {self.store.database}.{name}")
 
     def load(self) -> None:
-        """Copy tables of a data folder into the store."""
-        setup.load_tables(self.store, self._inputs(), *[TABLES_BY_NAME[name] for name in self.options.tables])
+        """Copy tables of a data folder into the store, and report the rows that break a constraint."""
+        tables = [TABLES_BY_NAME[name] for name in self.options.tables]
+        self._show_violations(loading.load_tables(self.store, self._inputs(), *tables, refuse=self.options.refuse))
+
+    def compact(self) -> None:
+        """Fit the files of some or all tables to their size, and list the folders that are no longer used."""
+        tables = [table for table in ALL_TABLES if table.name in self.options.tables]
+        for name, report in compaction.compact(self.store, *tables, file_bytes=self.options.file_bytes).items():
+            if report.files_before:
+                print(f"{name}: {report.files_before} files before, {report.files_after} in use now")
+            for folder in report.leftovers:
+                print(f"unused {folder}")
 
     def seed(self) -> None:
         """Add newly configured series to the catalog, and list the rules that config entries break."""
@@ -100,6 +114,11 @@ class Commands:
         """Show each config's success rate, growth and time per series, month by month."""
         self._show(runs.ingestion_metrics(self.store.read(INGESTION_LOG)).orderBy("config_id", "month_start"))
 
+    def lookback(self) -> None:
+        """Show the series whose staged releases or revisions came too late for the incremental window."""
+        audited = revisions.lookback_audit(self._inputs().fetched_rows, self.options.window_days)
+        self._show(audited.where("releases_missed + revisions_missed > 0").orderBy("days_needed", ascending=False))
+
     def dq_report(self) -> None:
         """Show the status, finding counts and newest findings of some runs."""
         log, findings = self.store.read(INGESTION_LOG), self.store.read(DQ_REPORT)
@@ -120,7 +139,8 @@ class Commands:
 
     def check_alerts(self) -> None:
         """Evaluate the alert rules on all logged runs and store the alerts that get through."""
-        log, findings, newest = map(self.store.read, (INGESTION_LOG, DQ_REPORT, NOTABLE_OBSERVATIONS))
+        log, findings, series = map(self.store.read, (INGESTION_LOG, DQ_REPORT, SERIES_SUMMARY))
+        newest = summaries.newest_figures(series)
         alerting.check_and_store(self.store, self._rules(), audit.timed_by_start(log), findings, self._config(), newest)
 
     def digest(self) -> None:
@@ -152,8 +172,9 @@ class Commands:
         maintenance.export_table(table, self.store.read(table), self.options.path)
 
     def import_table(self) -> None:
-        """Load the CSV files of export-table."""
-        maintenance.import_table(self.store, TABLES_BY_NAME[self.options.table], self.options.path)
+        """Load the CSV files of export-table, and report the rows that break a constraint."""
+        table = TABLES_BY_NAME[self.options.table]
+        self._show_violations(loading.import_table(self.store, table, self.options.path, self.options.refuse))
 
     def sql(self) -> None:
         """Run SQL on the store's tables and views."""
@@ -197,7 +218,11 @@ class Commands:
 
     def _landing(self) -> Landing:
         inputs = self._inputs()
-        return Landing(inputs.run_requests, self._config(), inputs.responses, inputs.source_mapping)
+        landed = inputs.run_requests, self._config(), inputs.responses, inputs.source_mapping
+        return Landing(*landed, incremental_days=self.options.window_days)
+
+    def _show_violations(self, report: DataFrame) -> None:
+        self._show(report.where(f"{' + '.join(LOAD_VIOLATIONS)} > 0").orderBy("table_name", "parent_id"))
 
     def _show(self, frame: DataFrame) -> None:
         """Print the first rows of a result, after writing all of them if there is a place for that."""
@@ -217,11 +242,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=runs.MAX_REPORT_LIMIT, help="rows to print as a preview")
     parser.add_argument("--output", help="new folder for the whole of the result that a command prints")
     parser.add_argument("--output-format", choices=WRITERS, default="parquet")
+    parser.add_argument("--provider", action="append", default=[], help="a further provider, as MODULE:NAME")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    data, config, rules, chosen_runs = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, checked, config, rules, chosen_runs = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of the input tables")
     data.add_argument("--format", choices=["parquet", "json"], default="parquet", help="their file format")
+    data.add_argument("--window-days", type=int, default=INCREMENTAL_DAYS, help="how far an incremental run goes back")
+    checked.add_argument("--refuse", action="store_true", help="leave out the rows that break a constraint")
     config.add_argument("--config", help="YAML file or folder to use in place of the series_config table")
     rules.add_argument("--rules", help="YAML file to use in place of the alert_rules table")
     chosen_runs.add_argument("--run-id", nargs="+", default=[], help="run ids or 'latest' (the default)")
@@ -233,8 +261,11 @@ def build_parser() -> argparse.ArgumentParser:
         return added.add_argument
 
     command(Commands.setup)
-    option = command(Commands.load, data)
+    option = command(Commands.load, data, checked)
     option("tables", nargs="+", choices=TABLES_BY_NAME)
+    option = command(Commands.compact)
+    option("--tables", nargs="+", default=[], choices=[table.name for table in ALL_TABLES])
+    option("--file-bytes", type=int, default=compaction.FILE_BYTES, help="the size that no file should exceed")
     command(Commands.seed, data, config)
     option = command(Commands.ingest, data, config)
     option("--mode", choices=schemas.MODES, default=schemas.INCREMENTAL)
@@ -250,6 +281,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--since", type=datetime.fromisoformat)
     option("--until", type=datetime.fromisoformat)
     command(Commands.metrics)
+    command(Commands.lookback, data)
     option = command(Commands.dq_report, chosen_runs)
     option("--severity", default=runs.ALL_SEVERITIES)
     option("--limit", type=int, default=50)
@@ -269,8 +301,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--days", type=int, default=alerts.RETENTION_DAYS)
     option("--per-day", type=int, default=alerts.MAX_ALERTS_PER_DAY)
     command(Commands.apply_actions, data)
-    for transfer in (Commands.export_table, Commands.import_table):
-        option = command(transfer)
+    for option in (command(Commands.export_table), command(Commands.import_table, checked)):
         option("table", choices=TABLES_BY_NAME)
         option("path", help="folder of the CSV files")
     option = command(Commands.sql)
@@ -291,8 +322,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tidegauge").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
-        options.method(Commands(spark, options))
-    except (UnhealthyRuns, LookupError, ValueError) as error:
+        with ExitStack() as providers:
+            for name in options.provider:
+                providers.enter_context(registered(pkgutil.resolve_name(name)))
+            options.method(Commands(spark, options))
+    except (UnhealthyRuns, ConcurrentWrite, LookupError, ValueError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -76,9 +76,13 @@ def whole_digests(history: DataFrame) -> DataFrame:
     return join_summary(marked, digest_counts(history), DIGEST_KEY)
 
 
-def newly_acknowledged(history: DataFrame, actions: DataFrame) -> DataFrame:
-    """The alerts that operators' acknowledgements change, as they are afterwards."""
-    targets = actions.where("kind = 'acknowledge'").selectExpr("target_id AS alert_id").distinct()
+def acknowledged_ids(actions: DataFrame) -> DataFrame:
+    """Each `alert_id` that operators' actions acknowledge."""
+    return actions.where("kind = 'acknowledge'").selectExpr("target_id AS alert_id").distinct()
+
+
+def newly_acknowledged(history: DataFrame, targets: DataFrame) -> DataFrame:
+    """The alerts that acknowledging some ids changes, as they are afterwards."""
     return (
         history.where("acknowledged IS NOT TRUE")
         .join(targets, "alert_id", "semi")

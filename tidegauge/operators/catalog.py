@@ -7,21 +7,15 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import moment
 from tidegauge.functions.parsing import to_code
-from tidegauge.schemas import BLS, RESERVE, SOURCES
+from tidegauge.schemas import BLS, RESERVE
 from tidegauge.skew.joins import join_summary
+from tidegauge.sources.registry import source_names
 
 REQUIRED_FIELDS = ("series_id", "title", "units", "frequency", "seasonal_adjustment", "tier")
 COMPARED_FIELDS = ("title", "units", "frequency", "seasonal_adjustment", "tier", "source")
 
 _SOURCE = to_code(f"coalesce(source, '{RESERVE}')")
 
-# Conditions that make a config entry unusable. None of them is ever null.
-INVALID_WHEN = {
-    **{f"missing_{field}": f"{field} IS NULL" for field in REQUIRED_FIELDS},
-    "bad_tier": r"tier IS NOT NULL AND tier NOT RLIKE r'^[0-9]{1,9}\z'",
-    "unknown_source": f"{_SOURCE} NOT IN {SOURCES}",
-}
-
 # Conditions that deserve a look but do not keep an entry from being ingested.
 SUSPECT_WHEN = {
     "duplicate_series_id": "is_repeated",
@@ -30,12 +24,19 @@ SUSPECT_WHEN = {
     ),
 }
 
-_IS_INVALID = " OR ".join(f"({condition})" for condition in INVALID_WHEN.values())
+
+def invalid_when() -> dict[str, str]:
+    """The conditions that make a config entry unusable, with the providers as registered now. None is ever null."""
+    return {
+        **{f"missing_{field}": f"{field} IS NULL" for field in REQUIRED_FIELDS},
+        "bad_tier": r"tier IS NOT NULL AND tier NOT RLIKE r'^[0-9]{1,9}\z'",
+        "unknown_source": f"{_SOURCE} NOT IN {source_names()}",
+    }
 
 
 def valid_entries(config: DataFrame) -> DataFrame:
     """The usable config entries, with a numeric tier, an upper-case source and defaults filled in."""
-    return config.where(f"NOT ({_IS_INVALID})").withColumns(
+    return config.where(f"NOT ({_is_invalid()})").withColumns(
         {
             "tier": F.expr("try_cast(tier AS int)"),
             "source": F.expr(_SOURCE),
@@ -46,12 +47,12 @@ def valid_entries(config: DataFrame) -> DataFrame:
 
 def invalid_entries(config: DataFrame) -> DataFrame:
     """The entries that `valid_entries` leaves out, as typed, each with the list of its `problems`."""
-    return config.where(_IS_INVALID).withColumn("problems", _names_of_true(INVALID_WHEN))
+    return config.where(_is_invalid()).withColumn("problems", _names_of_true(invalid_when()))
 
 
 def entry_counts(config: DataFrame) -> DataFrame:
     """One row with the numbers of `valid` and `invalid` entries."""
-    return config.selectExpr(f"count_if(NOT ({_IS_INVALID})) AS valid", f"count_if({_IS_INVALID}) AS invalid")
+    return config.selectExpr(f"count_if(NOT ({_is_invalid()})) AS valid", f"count_if({_is_invalid()}) AS invalid")
 
 
 def catalog_violations(config: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def catalog_violations(config: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) > 1 AS is_repeated"))
         .where("is_repeated")
     )
-    violation = F.explode(_names_of_true(INVALID_WHEN | SUSPECT_WHEN))
+    violation = F.explode(_names_of_true(invalid_when() | SUSPECT_WHEN))
     return join_summary(config, repeated, ["config_id", "series_id"], "left").select(
         "entry_id", violation.alias("violation"), "config_id", "series_id"
     )
@@ -144,5 +145,9 @@ def catalog_drift(config: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _is_invalid() -> str:
+    return " OR ".join(f"({condition})" for condition in invalid_when().values())
+
+
 def _names_of_true(conditions: dict[str, str]) -> Column:
     return F.array_compact(F.array(*[F.when(F.expr(test), name) for name, test in conditions.items()]))

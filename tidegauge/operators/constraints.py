@@ -1,13 +1,60 @@
 """The keys, foreign keys and required columns that Parquet files do not enforce.
 
-Each check returns `table_name, violation, key_value, row_count`, so results can be unioned. Rows are counted
-before they are joined, so a key with very many rows costs no more than any other.
+Each check of a whole table returns `table_name, violation, key_value, row_count`, so results can be unioned.
+Rows are counted before they are joined, so a key with very many rows costs no more than any other.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.schemas import OBSERVATION_KEY
+from tidegauge.session import materialize
+from tidegauge.skew.joins import KeySet
+
+# Why a load refuses a row. Only the first that applies counts.
+LOAD_VIOLATIONS = ("null_required", "unknown_parent", "repeated_key")
+
+
+class LoadCheck:
+    """Holds the rows of a load against a table's `required` columns and the one-column keys of its `parents`."""
+
+    def __init__(self, rows: DataFrame, required: Sequence[str], parents: DataFrame | None):
+        self._rows, self._parent_id = rows, F.lit(None) if parents is None else F.col(parents.columns[0])
+        self._is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
+        complete = rows.where(self._is_complete)
+        self._sound, self._orphans = complete, complete.limit(0)
+        if parents is not None:
+            named = complete.select(self._parent_id).distinct()
+            unknown = KeySet(materialize(named.join(parents, parents.columns, "anti")))
+            self._sound = unknown.others(complete, self._parent_id)
+            self._orphans = unknown.matching(complete, self._parent_id)
+
+    def first_of_each(self, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """For each key, the first in `order` of the rows that are complete and have a parent. Ties go by content."""
+        others = [name for name in dict.fromkeys([*order, *self._rows.columns]) if name not in key]
+        return self._sound.groupBy(*key).agg(F.min(F.struct(*others)).alias("first")).select(*key, "first.*")
+
+    def report(self, accepted: DataFrame) -> DataFrame:
+        """Per `parent_id`, the `rows_offered` and the violations of all rows but the accepted ones."""
+        tagged = [
+            (self._rows, F.when(self._is_complete, "complete").otherwise("incomplete")),
+            (self._orphans, F.lit("orphans")),
+            (accepted, F.lit("accepted")),
+        ]
+        parent_id = self._parent_id.cast("string").alias("parent_id")
+        rows = reduce(DataFrame.union, [frame.select(parent_id, tag.alias("tag")) for frame, tag in tagged])
+        tags = ("complete", "incomplete", "orphans", "accepted")
+        counts = rows.groupBy("parent_id").agg(*[F.count_if(F.col("tag") == tag).alias(tag) for tag in tags])
+        return counts.selectExpr(
+            "parent_id",
+            "complete + incomplete AS rows_offered",
+            "incomplete AS null_required",
+            "orphans AS unknown_parent",
+            "complete - orphans - accepted AS repeated_key",
+        )
 
 
 def dangling_keys(rows: DataFrame, parents: DataFrame, key: str, table_name: str, violation: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """From waiting runs and their readings to the figures that each run delivers for each configured series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.arrays import computed_once
 from tidegauge.functions.dates import window_start
 from tidegauge.operators.catalog import first_entries, valid_entries
-from tidegauge.schemas import BLS, RESERVE, SOURCES
 from tidegauge.session import materialize, run_together
 from tidegauge.skew.groups import Groups
 from tidegauge.skew.joins import join_bulky, join_summary
 from tidegauge.sources.landing import Landing
 from tidegauge.sources.providers.replies import ERROR, NO_RESPONSE, QUOTA
+from tidegauge.sources.registry import provider
 
 SOFT_FAILURE = "soft_failure"
 
@@ -49,26 +51,32 @@ def with_work_order(work: DataFrame, groups: Groups) -> DataFrame:
     return placed.withColumn("work_order", F.col("place").cast("int")).drop("place", "first_of_source")
 
 
-def deliveries(landing: Landing, ordered: bool = False) -> DataFrame:
+def deliveries(landing: Landing, ordered: bool = False, covered: DataFrame | None = None) -> DataFrame:
     """The worklist with what each series got: `used_source`, `outcome`, `reason`, `figures`, `rows_fetched`.
 
-    Once the BLS quota runs out in a run, that series and all later BLS series use RESERVE under the same id.
-    An error after that switch is only a soft failure. Figures are clipped to the run's window and have one
-    value per date, the last that the provider sent, so the calendar bounds the size of a row.
+    Once a provider's quota runs out in a run, that series and all its later ones use its fallback under the same
+    id, as BLS series use RESERVE. An error after that switch is only a soft failure. Figures are clipped to the run's
+    window and have one value per date, the last that the provider sent, so the calendar bounds the size of a row.
+    The series that a run has `covered` are left out, and providers that no other series needs are not parsed.
     """
-    needed = {None: SOURCES, BLS: (BLS, RESERVE)}.get(landing.source, (landing.source,))
-    work, readings = run_together(
-        landing.runs.sparkSession,
-        lambda: materialize(worklist(landing, ordered)),
-        lambda: materialize(landing.readings(*needed)),
-    )
+
+    def read(sources: Sequence[str]) -> DataFrame:
+        return materialize(landing.readings(*dict.fromkeys([*sources, *_fallbacks(sources).values()])))
+
+    if covered is None:
+        jobs = lambda: materialize(worklist(landing, ordered)), lambda: read(landing.sources)
+        work, readings = run_together(landing.runs.sparkSession, *jobs)
+    else:
+        work = materialize(worklist(landing, ordered).join(covered, ["run_id", "series_id"], "anti"))
+        readings = read([row.source for row in work.select("source").distinct().collect()])
     offered = readings.withColumnRenamed("source", "used_source")
-    outcome = f"coalesce(outcome, '{ERROR}')"
+    routed = _with_fallback(work, readings, _fallbacks(landing.sources))
+    outcome = f"coalesce(nullif(outcome, '{QUOTA}'), '{ERROR}')"
     dated = "transform(figures, f -> struct(f.observation_date, f.item_no, f.value))"
     is_kept = "f.observation_date >= start_date AND NOT f.observation_date <=> get(dated, i + 1).observation_date"
     kept = f"transform(filter(dated, (f, i) -> {is_kept}), f -> struct(f.observation_date, f.value))"
     return (
-        join_summary(_with_fallback(work, readings), offered, ["run_id", "used_source", "request_id"], "left")
+        join_summary(routed, offered, ["run_id", "used_source", "request_id"], "left")
         .withColumn("dated", F.expr(f"sort_array({dated})"))
         .selectExpr(
             *work.columns,
@@ -82,17 +90,23 @@ def deliveries(landing: Landing, ordered: bool = False) -> DataFrame:
     )
 
 
-def _with_fallback(work: DataFrame, readings: DataFrame) -> DataFrame:
-    refused = readings.where(f"source = '{BLS}' AND outcome = '{QUOTA}'")
+def _fallbacks(sources: Sequence[str]) -> dict[str, str]:
+    return {name: provider(name).fallback for name in sources if provider(name).fallback}
+
+
+def _with_fallback(work: DataFrame, readings: DataFrame, fallbacks: dict[str, str]) -> DataFrame:
+    source = F.col("source")
+    fallback = F.coalesce(*[F.when(source == name, other) for name, other in fallbacks.items()], source)
+    refused = readings.where(source.isin(*fallbacks) & (F.col("outcome") == QUOTA))
     switches = (
         join_summary(work, refused, ["run_id", "source", "request_id"], "semi")
-        .groupBy("run_id")
+        .groupBy("run_id", "source")
         .agg(F.min("entry_id").alias("switch_at"))
     )
     return (
-        join_summary(work, switches, ["run_id"], "left")
-        .withColumn("fell_back", F.expr(f"coalesce(source = '{BLS}' AND entry_id >= switch_at, false)"))
-        .withColumn("used_source", F.expr(f"if(fell_back, '{RESERVE}', source)"))
+        join_summary(work, switches, ["run_id", "source"], "left")
+        .withColumn("fell_back", F.expr("coalesce(entry_id >= switch_at, false)"))
+        .withColumn("used_source", F.when(F.col("fell_back"), fallback).otherwise(source))
     )
 
 

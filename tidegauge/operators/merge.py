@@ -8,7 +8,7 @@ from tidegauge.session import materialize
 from tidegauge.skew.joins import KeySet
 
 # A version of a figure. Its fields are in order of precedence, so the greatest version is the newest.
-_VERSION = "struct(load_timestamp, written_by_run, written_by_row, value)"
+_VERSION = "struct(load_timestamp, written_by_run, written_by_row)"
 
 
 def screen(fetched: DataFrame, catalog: DataFrame, winners: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -27,52 +27,59 @@ def screen(fetched: DataFrame, catalog: DataFrame, winners: DataFrame | None = N
     return refused.others(candidates, key), refused.matching(fetched, key).distinct().withColumn("reason", reason)
 
 
-def writes_from_fetches(fetched: DataFrame) -> DataFrame:
-    """Fetched rows in the form that `merge_observations` takes. Ties in time go to the later row."""
-    return fetched.selectExpr(
+def writes_from_fetches(winners: DataFrame) -> DataFrame:
+    """The last fetched row of each series and date as a row of the observations."""
+    return winners.selectExpr(
         *OBSERVATION_KEY,
         "value",
         "fetched_at AS load_timestamp",
         "cast(NULL AS string) AS written_by_run",
         "row_id AS written_by_row",
+        "cast(NULL AS string) AS inserted_by_run",
     )
 
 
-def writes_from_runs(delivered: DataFrame) -> DataFrame:
-    """Runs' figures in the form that `merge_observations` takes. Ties in time go to the greater run id."""
-    return delivered.selectExpr(
-        *OBSERVATION_KEY,
-        "value",
-        "started_at AS load_timestamp",
-        "run_id AS written_by_run",
-        "cast(NULL AS bigint) AS written_by_row",
-    )
-
+def writes_from_runs(figures: DataFrame) -> DataFrame:
+    """One row of the observations for each series and date that some runs deliver.
 
-def merge_observations(stored: DataFrame, writes: DataFrame, keep_newer: bool = False) -> DataFrame:
-    """The stored rows after the newest write of each key was inserted or replaced the old figure.
-
-    A write wins even with a null value, and nothing is deleted. With `keep_newer`, a write loses to a newer
-    one that an earlier merge stored, which makes the outcome independent of the order of the merges.
-    Rows that were loaded in bulk and never merged always lose.
-
-    Every row remembers which run or fetched row wrote it and which run inserted it. That is what lets
-    a restarted job count its inserts after the fact.
+    The run that started last writes it, even with a null value, and the one that started first counts as having
+    inserted it. Runs that started together are in the order of their ids.
     """
-    incoming = writes.groupBy(*OBSERVATION_KEY).agg(
-        F.expr(f"max({_VERSION}) AS new"),
-        F.expr("min(struct(load_timestamp, written_by_run)).written_by_run AS first_run"),
-    )
-    current = stored.selectExpr(*OBSERVATION_KEY, "inserted_by_run", f"{_VERSION} AS old")
-    old_stays = "new IS NULL"
-    if keep_newer:
-        old_stays += " OR (old > new AND (old.written_by_run IS NOT NULL OR old.written_by_row IS NOT NULL))"
+    order = ["started_at", "run_id"]
     return (
-        current.join(incoming, OBSERVATION_KEY, "full")
+        figures.groupBy(*OBSERVATION_KEY)
+        .agg(F.max(F.struct(*order, "value")).alias("last"), F.min(F.struct(*order)).alias("first"))
         .selectExpr(
             *OBSERVATION_KEY,
-            f"if({old_stays}, old, new) AS version",
-            "if(old IS NULL, first_run, inserted_by_run) AS inserted_by_run",
+            "last.value",
+            "last.started_at AS load_timestamp",
+            "last.run_id AS written_by_run",
+            "cast(NULL AS bigint) AS written_by_row",
+            "first.run_id AS inserted_by_run",
         )
-        .select(*OBSERVATION_KEY, "version.*", "inserted_by_run")
     )
+
+
+def newer_than_stored(writes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The writes that no earlier merge has made or overtaken. One that finds its key stored inserts nothing.
+
+    Writing just these makes the outcome independent of the order of the merges. Rows that were loaded in bulk and
+    never merged always lose.
+    """
+    was_merged = "written_by_run IS NOT NULL OR written_by_row IS NOT NULL"
+    current = stored.selectExpr(*OBSERVATION_KEY, "true AS is_stored", f"if({was_merged}, {_VERSION}, NULL) AS old")
+    return (
+        writes.join(current, OBSERVATION_KEY, "left")
+        .where(f"old IS NULL OR old < {_VERSION}")
+        .withColumn("inserted_by_run", F.expr("if(is_stored, NULL, inserted_by_run)"))
+        .select(writes.columns)
+        # An unchecked load may have stored a key twice.
+        .distinct()
+    )
+
+
+def with_insert_counts(stats: DataFrame, written: DataFrame) -> DataFrame:
+    """Add `rows_inserted` to each run's series, from the rows that their merge wrote."""
+    inserts = written.selectExpr("inserted_by_run AS run_id", "series_id").dropna()
+    counts = inserts.groupBy("run_id", "series_id").agg(F.count("*").alias("rows_inserted"))
+    return stats.join(counts, ["run_id", "series_id"], "left").fillna(0, ["rows_inserted"])

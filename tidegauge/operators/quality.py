@@ -57,6 +57,11 @@ def duplicates(rows: DataFrame, within: Sequence[str] = (), limit: int = REPORTE
         .agg(F.count("*").alias("duplicate_count"))
         .where("duplicate_count > 1")
     )
+    return report_duplicates(repeated, within, limit)
+
+
+def report_duplicates(repeated: DataFrame, within: Sequence[str] = (), limit: int = REPORTED_DUPLICATES) -> DataFrame:
+    """The findings of `duplicates`, from keys whose `duplicate_count` is already known."""
     if within:
         reported = first_rows(repeated, within, OBSERVATION_KEY, limit, "place")
     else:

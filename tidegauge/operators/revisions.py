@@ -6,10 +6,10 @@ or, where they are too many for one task, put in order by many.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.dates import moment
+from tidegauge.functions.dates import INCREMENTAL_DAYS, moment
 from tidegauge.operators.merge import screen
 from tidegauge.schemas import OBSERVATION_KEY
 from tidegauge.skew.groups import Groups, last_row, sequence
@@ -65,6 +65,34 @@ def revision_stats(fetched: DataFrame) -> DataFrame:
     )
 
 
+def lookback_audit(fetched: DataFrame, window_days: int = INCREMENTAL_DAYS) -> DataFrame:
+    """For each series, how many releases and revisions came too late for an incremental window, and which would do.
+
+    A release is the first value of a date beyond those that the series' very first fetch knew. A revision is a value
+    that differs from the one fetched before. Its age is counted from the figure's date to the day of the fetch.
+    """
+    valued = fetched.dropna(subset=["observation_date", "value"]).select(*OBSERVATION_KEY, *FETCH_ORDER, "value")
+    ordinary, oversized = Groups(valued, OBSERVATION_KEY).split(valued)
+    dates = _arrivals(ordinary, window_days, spread=False)
+    if oversized is not None:
+        dates = dates.union(_arrivals(oversized.distinct(), window_days, spread=True))
+
+    first_known = Window.partitionBy("series_id").orderBy("first_fetch", F.desc("observation_date"))
+    is_release = F.col("observation_date") > F.first("observation_date").over(first_known)
+    return (
+        dates.withColumn("release_age", F.when(is_release, F.expr("datediff(date(first_fetch), observation_date)")))
+        .groupBy("series_id")
+        .agg(
+            F.count("release_age").alias("release_count"),
+            F.count_if(F.col("release_age") > window_days).alias("releases_missed"),
+            F.sum("revisions").alias("revision_count"),
+            F.sum("late_revisions").alias("revisions_missed"),
+            F.median("release_age").alias("median_release_age"),
+            F.max(F.greatest("release_age", "last_revision_age")).alias("days_needed"),
+        )
+    )
+
+
 def upsert_batch_counts(fetched: DataFrame, observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """What each batch would reject, insert, update and really revise if the batches were merged in turn.
 
@@ -97,6 +125,21 @@ def upsert_batch_counts(fetched: DataFrame, observations: DataFrame, catalog: Da
     )
 
 
+def _arrivals(fetches: DataFrame, window_days: int, spread: bool) -> DataFrame:
+    """One row per series and date, so that the calendar bounds a series: its first fetch and its revisions."""
+    return (
+        sequence(fetches, OBSERVATION_KEY, FETCH_ORDER, previous=["value"], spread=spread)
+        .withColumn("age", F.expr("if(value != previous_value, datediff(date(fetched_at), observation_date), NULL)"))
+        .groupBy(*OBSERVATION_KEY)
+        .agg(
+            F.min("fetched_at").alias("first_fetch"),
+            F.count("age").alias("revisions"),
+            F.count_if(F.col("age") > window_days).alias("late_revisions"),
+            F.max("age").alias("last_revision_age"),
+        )
+    )
+
+
 def _vintages(fetches: DataFrame, spread: bool) -> DataFrame:
     changes = (
         sequence(fetches, OBSERVATION_KEY, FETCH_ORDER, previous=["value"], spread=spread)

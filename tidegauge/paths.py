@@ -1,11 +1,20 @@
 """Paths on any file system that Spark can read."""
 
+import uuid
 from contextlib import closing
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    """The number of files under a folder, and their bytes."""
+
+    files: int
+    bytes: int
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """A path made absolute, with the scheme of its file system."""
     file_system, location = _resolve(spark, path)
@@ -25,7 +34,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller has just made, with its content."""
+    """Remove a folder that the caller itself has made, with its content."""
     file_system, location = _resolve(spark, path)
     file_system.delete(location, True)
 
@@ -38,11 +47,25 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.listStatus(location)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file."""
+def folder_size(spark: SparkSession, folder: str) -> Size:
+    """What a folder holds, at any depth."""
+    file_system, location = _resolve(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return Size(summary.getFileCount(), summary.getLength())
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Let a small new file appear whole. Returns False, and changes nothing, if the path is taken."""
     file_system, location = _resolve(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
+    if not file_system.exists(location) and file_system.rename(draft, location):
+        return True
+    file_system.delete(draft, False)
+    if not file_system.exists(location):
+        raise OSError(f"Could not write {path}.")
+    return False
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -53,5 +76,5 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

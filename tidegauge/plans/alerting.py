@@ -13,12 +13,14 @@ from tidegauge.operators.audit import timed_by_start
 from tidegauge.operators.cooldown import apply_cooldown, days_in_reach, outside_waits
 from tidegauge.operators.deliveries import planned_series
 from tidegauge.operators.rules import evaluate_rules, flatten_rules, rule_identities
+from tidegauge.operators.summaries import newest_figures
 from tidegauge.plans.health import audit_trail
 from tidegauge.session import materialize, run_together
 from tidegauge.sources.files import read_csv, write_csv
 from tidegauge.sources.landing import Landing
 from tidegauge.store import Store
-from tidegauge.store.tables import ALERT_DIGESTS, ALERT_HISTORY, DIGEST_OUTBOX, NOTABLE_OBSERVATIONS
+from tidegauge.store.layout import period_sizes
+from tidegauge.store.tables import ALERT_DIGESTS, ALERT_HISTORY, DIGEST_OUTBOX, SERIES_SUMMARY
 
 EXPORT_SCHEMA = """
     alert_id string, rule_name string, severity string, description string, timestamp timestamp_ntz,
@@ -60,7 +62,7 @@ def alert_on_runs(store: Store, rules: DataFrame, landing: Landing) -> None:
     asked = planned_series(landing).join(landing.runs.select("config_id").distinct(), "config_id", "semi")
     config = materialize(landing.config.join(asked, "entry_id", "semi"))
     log, findings = audit_trail(store, landing.runs)
-    newest = store.read_matching(NOTABLE_OBSERVATIONS, config)
+    newest = newest_figures(store.read_around(SERIES_SUMMARY, config))
     check_and_store(store, rules, timed_by_start(log), findings, config, newest)
 
 
@@ -77,22 +79,26 @@ def write_digests(store: Store, history: DataFrame) -> None:
 
 
 def acknowledge(store: Store, actions: DataFrame) -> None:
-    """Apply operators' acknowledgements to the stored history. Unknown alerts are ignored."""
-    store.upsert(ALERT_HISTORY, alerts.newly_acknowledged(store.read(ALERT_HISTORY), actions))
+    """Apply operators' acknowledgements to the stored history. Unknown alerts are ignored.
+
+    A few alerts are sought only in the row groups that may hold them, and only the changed rows are written.
+    """
+    targets = materialize(alerts.acknowledged_ids(actions))
+    with store.transaction() as change:
+        change.upsert(ALERT_HISTORY, alerts.newly_acknowledged(store.read_around(ALERT_HISTORY, targets), targets))
 
 
 def prune(
     store: Store, now: datetime, days: int = alerts.RETENTION_DAYS, per_day: int = alerts.MAX_ALERTS_PER_DAY
 ) -> None:
     """Cut the stored history down to its retention limits. Months that lose no alert are not rewritten."""
-    history = store.read(ALERT_HISTORY)
-    before = store.partition_sizes(ALERT_HISTORY, history)
-    after = store.partition_sizes(ALERT_HISTORY, alerts.retained_alerts(history, now, days, per_day))
-    if thinned := [month for month, size in after.items() if size < before[month]]:
-        kept = alerts.retained_alerts(store.read(ALERT_HISTORY, thinned), now, days, per_day)
-        store.replace_partitions(ALERT_HISTORY, kept)
-    for month in before.keys() - after.keys():
-        store.truncate_partition(ALERT_HISTORY, month)
+    with store.transaction() as change:
+        history = store.read(ALERT_HISTORY)
+        before = period_sizes(ALERT_HISTORY, history)
+        after = period_sizes(ALERT_HISTORY, alerts.retained_alerts(history, now, days, per_day))
+        if thinned := [month for month, size in before.items() if after.get(month, 0) < size]:
+            kept = alerts.retained_alerts(store.read(ALERT_HISTORY, after.keys() & thinned), now, days, per_day)
+            change.overwrite(ALERT_HISTORY, kept, thinned)
 
 
 def export_alerts(

@@ -2,22 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from tidegauge.operators.audit import patched_runs
-from tidegauge.sources.files import read_csv, write_csv
+from tidegauge.operators.audit import last_patches, patched_runs
+from tidegauge.session import materialize
+from tidegauge.sources.files import write_csv
 from tidegauge.store import Store
 from tidegauge.store.tables import INGESTION_LOG, Table
 
 
 def patch_runs(store: Store, actions: DataFrame) -> None:
-    """Apply operators' corrections of status and error to the stored run log."""
-    store.upsert(INGESTION_LOG, patched_runs(store.read(INGESTION_LOG), actions))
+    """Apply operators' corrections of status and error to the stored run log. Only the changed rows are written."""
+    patches = materialize(last_patches(actions))
+    with store.transaction() as change:
+        change.upsert(INGESTION_LOG, patched_runs(store.read_around(INGESTION_LOG, patches), patches))
 
 
 def export_table(table: Table, rows: DataFrame, path: str) -> None:
-    """Write a table's rows as CSV files that `import_table` can load into another store."""
+    """Write a table's rows as CSV files that `loading.import_table` can load into another store."""
     write_csv(table.conform(rows), path)
-
-
-def import_table(store: Store, table: Table, path: str) -> None:
-    """Load exported CSV files. Rows whose key is already stored are skipped."""
-    store.append_new(table, read_csv(store.spark, path, table.schema))

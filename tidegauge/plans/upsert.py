@@ -1,4 +1,4 @@
-"""Merge figures into a store's observations."""
+"""Merge staged fetch batches into a store's observations."""
 
 from pyspark.sql import DataFrame
 
@@ -10,28 +10,25 @@ from tidegauge.store import Store
 from tidegauge.store.tables import OBSERVATIONS, REJECTED_ROWS, SERIES_CATALOG, VINTAGES
 
 
-def apply_writes(store: Store, writes: DataFrame, keep_newer: bool = False) -> DataFrame:
-    """Merge writes into the observations. Only the partitions that they fall in are read, rewritten and returned."""
-    if touched := store.partition_sizes(OBSERVATIONS, writes):
-        merged = merge.merge_observations(store.read(OBSERVATIONS, touched), writes, keep_newer)
-        store.replace_partitions(OBSERVATIONS, merged)
-    return store.read(OBSERVATIONS, touched)
-
-
 def upsert_fetched(store: Store, fetched: DataFrame, keep_newer: bool = False) -> None:
-    """Merge staged fetch batches, so that the last fetched figure of each series and date wins.
+    """Merge staged fetch batches, all or nothing, so that the last fetched figure of each series and date wins.
 
-    Rows without a date, or of a series that the catalog lacks, go to the `rejected_rows` table instead.
+    Rows without a date, or of a series that the catalog lacks, go to the `rejected_rows` table instead. Only the
+    winners are written. The stored figures are not even read, unless newer ones among them are to be kept.
     """
     winners = materialize(last_row(fetched.drop("batch_id"), OBSERVATION_KEY, revisions.FETCH_ORDER))
-    accepted, rejected = merge.screen(fetched, store.read(SERIES_CATALOG), winners)
-    run_together(
-        store.spark,
-        lambda: apply_writes(store, merge.writes_from_fetches(accepted), keep_newer),
-        lambda: store.append_new(REJECTED_ROWS, rejected),
-    )
+    with store.transaction() as change:
+        accepted, rejected = merge.screen(fetched, store.read(SERIES_CATALOG), winners)
+        writes = merge.writes_from_fetches(accepted)
+        if keep_newer:
+            writes = merge.newer_than_stored(writes, store.read_around(OBSERVATIONS, writes))
+        run_together(
+            store.spark,
+            lambda: change.upsert(OBSERVATIONS, writes),
+            lambda: change.append(REJECTED_ROWS, store.unstored(REJECTED_ROWS, rejected)),
+        )
 
 
 def rebuild_vintages(store: Store, fetched: DataFrame) -> None:
-    """Write the `vintages` table from the whole fetch history of the years that `fetched` covers."""
-    store.replace_partitions(VINTAGES, revisions.vintage_history(fetched))
+    """Write the `vintages` table from the whole fetch history of the periods that `fetched` covers."""
+    store.overwrite(VINTAGES, revisions.vintage_history(fetched))

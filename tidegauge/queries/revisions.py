@@ -128,3 +128,24 @@ REVISION_STATS_SQL = """
           GROUP BY series_id, observation_date)
     GROUP BY series_id
 """
+
+
+def lookback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each series' releases and revisions the 60-day window misses, and how long it would have to be."""
+    return revisions.lookback_audit(Tables(spark, data_dir).fetched_rows)
+
+
+LOOKBACK_AUDIT_SQL = """
+    SELECT series_id, count(*) FILTER (is_release) AS release_count,
+           count(*) FILTER (is_release AND age > 60) AS releases_missed,
+           count(*) FILTER (is_revision) AS revision_count,
+           count(*) FILTER (is_revision AND age > 60) AS revisions_missed,
+           median(age::DOUBLE) FILTER (is_release) AS median_release_age,
+           (max(age) FILTER (is_release OR is_revision))::INTEGER AS days_needed
+    FROM (SELECT series_id, fetched_at::DATE - observation_date AS age, value <> lag(value) OVER fetches AS is_revision,
+                 row_number() OVER fetches = 1 AND observation_date > first(observation_date) OVER opening AS is_release
+          FROM fetched_rows WHERE observation_date IS NOT NULL AND value IS NOT NULL
+          WINDOW fetches AS (PARTITION BY series_id, observation_date ORDER BY fetched_at, row_id),
+                 opening AS (PARTITION BY series_id ORDER BY fetched_at, observation_date DESC))
+    GROUP BY series_id
+"""

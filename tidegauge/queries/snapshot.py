@@ -1,11 +1,11 @@
 """What the ready-made queries share: their clock, and a store to work on."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tidegauge.plans.setup import load_tables
-from tidegauge.session import scratch_path
+from tidegauge.session import run_together, scratch_path
 from tidegauge.sources.landing import Landing
 from tidegauge.sources.tables import Tables
 from tidegauge.store import Store
@@ -24,5 +24,5 @@ def landing_of(spark: SparkSession, data_dir: str) -> Landing:
 def scratch_store(inputs: Tables, *tables: Table) -> Store:
     """A new store in the checkpoint folder that starts with copies of the given input tables."""
     store = Store(inputs.spark, scratch_path(inputs.spark, "store"))
-    load_tables(store, inputs, *tables)
+    run_together(inputs.spark, *[partial(store.append_new, table, getattr(inputs, table.name)) for table in tables])
     return store

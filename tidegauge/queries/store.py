@@ -1,18 +1,37 @@
-"""Queries that set up a store and move data between stores."""
+"""Queries that set up a store, load, merge into and compact it, and move data between stores."""
 
-from functools import reduce
+from contextlib import suppress
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidegauge.operators.constraints import LOAD_VIOLATIONS
 from tidegauge.plans import setup
-from tidegauge.plans.maintenance import export_table, import_table
+from tidegauge.plans.compaction import compact
+from tidegauge.plans.loading import import_table, load, load_tables
+from tidegauge.plans.maintenance import export_table
+from tidegauge.plans.upsert import upsert_fetched
+from tidegauge.queries.revisions import UPSERT_OBSERVATIONS_SQL
 from tidegauge.queries.runs import DQ_SUMMARY_BY_RUN_SQL, DQ_TREND_BY_SERIES_SQL, RUNS_WITH_FINDINGS_SQL
 from tidegauge.queries.series import ROLLING_AVG_SQL, YOY_CHANGE_SQL
 from tidegauge.queries.snapshot import TODAY, scratch_store
 from tidegauge.schemas import OBSERVATION_COLUMNS
-from tidegauge.session import scratch_path
+from tidegauge.session import materialize, run_together, scratch_path
 from tidegauge.sources.tables import Tables
-from tidegauge.store.tables import CORE_TABLES, OBSERVATIONS
+from tidegauge.store import Store, Transaction
+from tidegauge.store.tables import (
+    ALERT_HISTORY,
+    CORE_TABLES,
+    DQ_REPORT,
+    INGESTION_LOG,
+    OBSERVATIONS,
+    SERIES_CATALOG,
+    Table,
+)
+
+# The number of writes by which `store_compaction` fills each table.
+INSTALMENTS = 4
 
 
 def setup_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +39,7 @@ def setup_store(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = scratch_store(tables)
     objects = setup.setup_store(store, TODAY)
-    setup.load_tables(store, tables, *CORE_TABLES)
+    load_tables(store, tables, *CORE_TABLES)
     count = "SELECT :name AS object_name, :kind AS object_type, count(*) AS row_count FROM IDENTIFIER(:source)"
     counts = [
         store.sql(count, {"name": name, "kind": kind, "source": f"{store.database}.{name}"})
@@ -53,3 +72,111 @@ def observations_csv_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OBSERVATIONS_CSV_TRANSFER_SQL = "SELECT * FROM observations"
+
+
+def checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and run, what a store that enforces its keys takes of the tables and then of the staged rows."""
+    tables = Tables(spark, data_dir)
+    store = scratch_store(tables)
+    first = load_tables(store, tables, SERIES_CATALOG, INGESTION_LOG, DQ_REPORT, OBSERVATIONS, refuse=True)
+    staged = tables.fetched_rows.withColumnRenamed("fetched_at", "load_timestamp")
+    report = first.union(load(store, OBSERVATIONS, staged, refuse=True, order=["row_id"])).dropna(subset="parent_id")
+    for table in (OBSERVATIONS, DQ_REPORT):
+        labels = f"'{table.name}' AS table_name", f"{table.parent.key[0]} AS parent_id"
+        report = report.unionByName(store.read(table).selectExpr(*labels, "1 AS rows_stored"), allowMissingColumns=True)
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_offered", "rows_stored", *LOAD_VIOLATIONS)]
+    return report.groupBy("table_name", "parent_id").agg(*totals)
+
+
+CHECKED_LOAD_SQL = """
+    WITH offered AS (
+        SELECT 'observations' AS table_name, series_id AS parent_id, observation_date::VARCHAR AS own_key,
+               series_id IN (SELECT series_id FROM series_catalog) AS is_known
+        FROM (FROM observations UNION ALL BY NAME FROM fetched_rows)
+        UNION ALL SELECT 'dq_report', run_id, report_id, run_id IN (SELECT run_id FROM ingestion_log) FROM dq_report
+    )
+    SELECT table_name, parent_id, count(*) AS rows_offered, count(DISTINCT own_key) FILTER (is_known) AS rows_stored,
+           count(*) - count(own_key) AS null_required, count(own_key) FILTER (NOT is_known) AS unknown_parent,
+           count(own_key) FILTER (is_known) - rows_stored AS repeated_key
+    FROM offered GROUP BY table_name, parent_id
+"""
+
+
+class PowerCut(Exception):
+    """The failure that `atomic_merge` rehearses."""
+
+
+class _StoreThatCannotCommit(Store):
+    def commit(self, change: Transaction) -> None:
+        raise PowerCut("All files are written, but the change has not taken effect.")
+
+
+def atomic_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: what SQL finds of each series after a merge has failed at the last moment, and after its retry."""
+    tables = Tables(spark, data_dir)
+    store = scratch_store(tables, SERIES_CATALOG, OBSERVATIONS)
+    setup.setup_store(store, TODAY)
+    by_series = """
+        SELECT :stage AS stage, series_id, row_count, mean_value, last_loaded, zeroifnull(changes) AS yoy_rows
+        FROM (SELECT series_id, count(*) AS row_count, avg(value) AS mean_value, max(load_timestamp) AS last_loaded
+              FROM observations GROUP BY ALL)
+        LEFT JOIN (SELECT series_id, count(*) AS changes FROM view_yoy_change GROUP BY ALL) USING (series_id)
+    """
+    with suppress(PowerCut):
+        upsert_fetched(_StoreThatCannotCommit(spark, store.location), tables.fetched_rows)
+    failed = materialize(store.sql(by_series, {"stage": "failed"}))
+    upsert_fetched(store, tables.fetched_rows)
+    return failed.union(store.sql(by_series, {"stage": "merged"}))
+
+
+_BY_SERIES = f"""
+    SELECT series_id, count(*) AS row_count, avg(value) AS mean_value, max(load_timestamp) AS last_loaded,
+           coalesce(any_value(changes), 0) AS yoy_rows
+    FROM observations
+    LEFT JOIN (SELECT series_id, count(*) AS changes FROM ({YOY_CHANGE_SQL}) GROUP BY ALL) USING (series_id)
+    GROUP BY series_id
+"""
+
+ATOMIC_MERGE_SQL = f"""
+    WITH merged AS ({UPSERT_OBSERVATIONS_SQL})
+    SELECT 'failed' AS stage, * FROM ({_BY_SERIES})
+    UNION ALL SELECT 'merged', * FROM (WITH observations AS (FROM merged) {_BY_SERIES})
+"""
+
+
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows by year, and the files before and after, of four tables that were filled bit by bit and compacted."""
+    tables, filled = Tables(spark, data_dir), (OBSERVATIONS, INGESTION_LOG, DQ_REPORT, ALERT_HISTORY)
+    store = scratch_store(tables, SERIES_CATALOG, OBSERVATIONS)
+
+    def fill(table: Table) -> None:
+        rows = tables.fetched_rows if table == OBSERVATIONS else getattr(tables, table.name)
+        for number in range(INSTALMENTS):
+            instalment = rows.where(F.pmod(F.xxhash64(rows[0]), INSTALMENTS) == number)
+            if table == OBSERVATIONS:
+                upsert_fetched(store, instalment, keep_newer=True)
+            else:
+                store.append_new(table, instalment)
+
+    run_together(spark, *[partial(fill, table) for table in filled])
+    reports = compact(store)
+
+    def by_year(table: Table) -> DataFrame:
+        report, time = reports[table.name], "load_timestamp" if table == OBSERVATIONS else table.dated_by
+        years = store.read(table).groupBy(F.lit(table.name).alias("table_name"), F.year(table.dated_by).alias("year"))
+        return years.agg(F.count("*").alias("row_count"), F.max(time).alias("newest")).selectExpr(
+            "*", f"{report.files_before}L AS files_before", f"{report.files_after}L AS files_after"
+        )
+
+    return reduce(DataFrame.union, map(by_year, filled))
+
+
+# The numbers of files are not part of this statement.
+STORE_COMPACTION_SQL = f"""
+    SELECT table_name, year(dated)::INTEGER AS year, count(*) AS row_count, max(stamped) AS newest
+    FROM (SELECT 'observations', observation_date, load_timestamp FROM ({UPSERT_OBSERVATIONS_SQL})
+          UNION ALL SELECT 'ingestion_log', run_timestamp, run_timestamp FROM ingestion_log
+          UNION ALL SELECT 'dq_report', finding_timestamp, finding_timestamp FROM dq_report
+          UNION ALL SELECT 'alert_history', timestamp, timestamp FROM alert_history) stored(table_name, dated, stamped)
+    GROUP BY ALL
+"""

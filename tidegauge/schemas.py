@@ -3,7 +3,7 @@
 Nothing is ever inferred from files. Timestamps are UTC clock times without a zone.
 """
 
-RESERVE, BLS, TREASURY, CENSUS = SOURCES = ("RESERVE", "BLS", "TREASURY", "CENSUS")
+RESERVE, BLS, TREASURY, CENSUS = ("RESERVE", "BLS", "TREASURY", "CENSUS")
 INCREMENTAL, BACKFILL = MODES = ("incremental", "backfill")
 CRITICAL, WARNING, INFO = SEVERITIES = ("critical", "warning", "info")
 SUCCESS, PARTIAL, FAILED = "success", "partial", "failed"

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -65,15 +66,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
-def materialize_and_release(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but Spark drops the shuffles that made the frame now, not at a later garbage collection."""
-    shared_folder(frame.sparkSession)
-    fresh = frame.toDF(*frame.columns)
-    kept = fresh.checkpoint()
-    fresh._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    return kept
-
-
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once, so that small ones use the cores that large ones leave idle."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
@@ -81,6 +73,16 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+@contextmanager
+def background_jobs(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], None]]:
+    """A function that starts a job beside the block. The block ends when they have, and fails if one of them does."""
+    futures = []
+    with ThreadPoolExecutor() as pool:
+        yield lambda job: futures.append(pool.submit(inheritable_thread_target(spark)(job)))
+    for future in futures:
+        future.result()
+
+
 def utc_now() -> datetime:
     """The UTC clock time without a zone, which is how all tables store time."""
     return datetime.now(UTC).replace(tzinfo=None)

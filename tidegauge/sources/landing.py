@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import INCREMENTAL_DAYS
-from tidegauge.schemas import BACKFILL, BLS, CENSUS, MODES, RESERVE, SOURCES, TREASURY
+from tidegauge.schemas import BACKFILL, MODES
 from tidegauge.skew.joins import KeySet
-from tidegauge.sources.providers import bls, census, replies, reserve, treasury
-from tidegauge.sources.tables import Tables
-
-ALL_SOURCES = "ALL"
+from tidegauge.sources.providers import replies
+from tidegauge.sources.registry import ALL_SOURCES, Provider, provider, source_names
+from tidegauge.sources.tables import Tables, empty_frame
 
 
 @dataclass(frozen=True)
@@ -35,6 +34,11 @@ class Landing:
         """The landing that a data folder holds."""
         return cls(tables.run_requests, tables.series_config, tables.responses, tables.source_mapping)
 
+    @property
+    def sources(self) -> tuple[str, ...]:
+        """The providers whose series are asked for."""
+        return source_names() if self.source is None else (self.source,)
+
     def of_runs(self, runs: DataFrame) -> "Landing":
         """The landing of the given runs. Other runs' responses are not parsed, nor read if the runs are few."""
         responses = KeySet(runs.select("run_id")).matching(self.responses, F.col("run_id"))
@@ -49,31 +53,26 @@ class Landing:
 
     def of_source(self, source: str) -> "Landing":
         """The landing of one provider's series, or of 'ALL'. The name may be in any case."""
-        name = source.strip().upper()
-        if name not in (*SOURCES, ALL_SOURCES):
-            raise ValueError(f"Unknown source {source!r}; use one of {', '.join(SOURCES)} or {ALL_SOURCES}.")
-        return replace(self, source=None if name == ALL_SOURCES else name)
+        return replace(self, source=None if source.strip().upper() == ALL_SOURCES else provider(source).name)
 
     def readings(self, *sources: str) -> DataFrame:
         """One row per landed request of the given providers, with its verdict and its figures."""
-        readers = {
-            RESERVE: lambda: reserve.read(self.responses),
-            BLS: lambda: bls.read(self.responses),
-            TREASURY: lambda: treasury.read(self.responses, self.mapping),
-            CENSUS: lambda: census.read(self.responses, self.mapping, self.runs, self.incremental_days),
-        }
-        return reduce(DataFrame.unionByName, [readers[name]().selectExpr(replies.READING_COLUMNS) for name in sources])
+        readings = [provider(name).read(self).selectExpr(replies.READING_COLUMNS) for name in sources]
+        return reduce(DataFrame.unionByName, readings or [empty_frame(self.runs.sparkSession, replies.READING)])
 
     def outcomes(self) -> DataFrame:
         """Every landed request labelled ok, empty, error or quota, with its row count and reason."""
-        strays = self.responses.where(~F.col("source").isin(*SOURCES)).select("run_id", "source", "request_id")
+        strays = self.responses.where(~F.col("source").isin(*source_names())).select("run_id", "source", "request_id")
         unknown = strays.distinct().selectExpr(
             "*", f"'{replies.ERROR}' AS outcome", "0L AS row_count", "'unknown source' AS reason"
         )
-        return self.readings(*SOURCES).drop("figures").unionByName(unknown)
+        return self.readings(*source_names()).drop("figures").unionByName(unknown)
 
     def figures(self) -> DataFrame:
         """All providers' figures in one long table under provider ids, with repeated dates and no window."""
-        single_page = replies.unfold(self.readings(RESERVE, BLS, CENSUS), "source", "1 AS page")
-        paged = replies.unfold(treasury.pages(self.responses, self.mapping), "page")
-        return single_page.unionByName(paged.withColumn("source", F.lit(TREASURY)))
+
+        def figures_of(own: Provider) -> DataFrame:
+            pages = own.read_pages(self) if own.read_pages else own.read(self).withColumn("page", F.lit(1))
+            return replies.unfold(pages, f"'{own.name}' AS source", "page")
+
+        return reduce(DataFrame.unionByName, [figures_of(provider(name)) for name in source_names()])

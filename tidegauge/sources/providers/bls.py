@@ -7,8 +7,8 @@ from tidegauge.functions.parsing import is_period, period_to_date, to_number
 from tidegauge.schemas import BLS
 from tidegauge.sources.providers import replies
 
-BODY = """struct<status: {cell}, message: array<{cell}>, Results: struct<series: array<struct<
-    seriesID: {cell}, data: array<struct<year: {cell}, period: {cell}, value: {cell}>>>>>>"""
+BODY = """struct<status: string, message: array<string>, Results: struct<series: array<struct<
+    seriesID: string, data: array<struct<year: string, period: string, value: string>>>>>>"""
 ITEMS = "get(payload.Results.series, 0).data"
 CELLS = """flatten(array_compact(array(array(payload.status), payload.message, payload.Results.series.seriesID,
     flatten(array_compact(transform(payload.Results.series, series ->

@@ -12,6 +12,10 @@ OK, EMPTY, ERROR, QUOTA = "ok", "empty", "error", "quota"
 
 REQUEST_KEY = ["run_id", "request_id"]
 READING_COLUMNS = ["run_id", "source", "request_id", "outcome", "row_count", "reason", "figures"]
+READING = """
+    run_id string, source string, request_id string, outcome string, row_count bigint, reason string,
+    figures array<struct<item_no: int, observation_date: date, value: double>>
+"""
 
 FIRST_DATA_PAGE = "role = 'data' AND page = 1"
 SUCCEEDED = "http_status BETWEEN 200 AND 299"
@@ -28,24 +32,27 @@ DATE_FAILURE = "if(exists(figures, f -> f.observation_date IS NULL), 'invalid ob
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'damage')"""
 
+# A JSON string without an opening bracket, escaped or not, and then any string with its quotes as groups.
+_PLAIN_TEXT = r'("(?:[^"\\\[{]++|\\(?!u00[57][bB]).)*+")'
+_ANY_TEXT = r'(")(?:[^"\\]++|\\.)*+(")'
+
 
 def with_payload(responses: DataFrame, schema: str, cells: str) -> DataFrame:
     """Add `payload`: the parsed body, or null unless that is complete JSON of the declared shape.
 
-    `schema` has `{cell}` for the type of a cell. `cells` is a SQL expression that lists the payload's cells, none
-    of which may be a list or an object.
+    `cells` is a SQL expression that lists the payload's cells, none of which may be a list or an object.
     """
     # Spark stops reading after the first JSON value, so the body is wrapped. Text behind it could pass as more of
     # an object or as more of a list, but never as both.
     wrapped = f"""if({SUCCEEDED}, concat('{{"body":', body, ',"complete":true}}'), NULL)"""
-    fields = f"body {schema.format(cell='string')}, complete boolean, damage string"
+    fields = f"body {schema}, complete boolean, damage string"
     envelope = f"from_json({wrapped}, '{fields}', {_STRICT_JSON})"
     is_whole = "envelope.complete AND envelope.damage IS NULL AND json_array_length(concat('[', body, ']')) = 1"
     # Spark hands over a list or object in the place of a string as its JSON text, without complaint. So the rare
-    # body with a bracket in a cell is read once more, this time with the cells' JSON types.
-    typed = f"try_variant_get(try_parse_json(body), '$', '{schema.format(cell='variant')}')"
-    has_nested_cell = f"""concat_ws('', {cells}) RLIKE r'[\\[{{]' AND exists(array({typed}), payload ->
-        payload IS NULL OR exists({cells}, cell -> schema_of_variant(cell) RLIKE '^(ARRAY|OBJECT)'))"""
+    # body with a bracket in a cell is read once more, this time without the texts that have one.
+    unbracketed = f"from_json(regexp_replace(body, r'{_PLAIN_TEXT}|{_ANY_TEXT}', '$1$2$3'), '{schema}')"
+    has_bracket = f"concat_ws('', {cells}) RLIKE r'[\\[{{]'"
+    has_nested_cell = f"{has_bracket} AND exists(array({unbracketed}), payload -> {has_bracket})"
     return (
         responses.withColumn("envelope", F.expr(envelope))
         .withColumn("payload", F.expr(f"if({is_whole}, envelope.body, NULL)"))
@@ -85,6 +92,19 @@ def with_verdict(
     )
 
 
+def single_page_readings(parsed: DataFrame, source: str, failure: str) -> DataFrame:
+    """The readings of a source that answers a request in one page, from its responses with their `figures`.
+
+    `failure` is SQL for the reason why a response fails, or null. A figure without a date fails it too.
+    """
+    requests = (
+        parsed.groupBy(*REQUEST_KEY)
+        .agg(final_attempt("final", FIRST_DATA_PAGE, f"coalesce({failure}, {DATE_FAILURE}) AS reason", "figures"))
+        .selectExpr("*", f"if(final IS NULL, '{NO_RESPONSE}', final.reason) AS reason", "final.figures")
+    )
+    return with_verdict(requests, source)
+
+
 def unfold(readings: DataFrame, *columns: str) -> DataFrame:
     """One row per figure of the readings, with its request and any further columns."""
     return readings.selectExpr(*REQUEST_KEY, *columns, "inline(figures)")

@@ -7,19 +7,13 @@ from tidegauge.functions.parsing import to_day, to_number
 from tidegauge.schemas import RESERVE
 from tidegauge.sources.providers import replies
 
-BODY = "struct<observations: array<struct<date: {cell}, value: {cell}>>>"
+BODY = "struct<observations: array<struct<date: string, value: string>>>"
 CELLS = "concat(payload.observations.date, payload.observations.value)"
 
 
 def read(responses: DataFrame) -> DataFrame:
     """The readings of RESERVE requests. A value that is no number, such as '.', stays as a null figure."""
     figure = replies.figure("i", to_day("item.date"), to_number("item.value"))
-    reason = f"coalesce({replies.BODY_FAILURE}, {replies.DATE_FAILURE})"
-    requests = (
-        replies.with_payload(responses.where(f"source = '{RESERVE}'"), BODY, CELLS)
-        .withColumn("figures", F.expr(f"transform(payload.observations, (item, i) -> {figure})"))
-        .groupBy(*replies.REQUEST_KEY)
-        .agg(replies.final_attempt("final", replies.FIRST_DATA_PAGE, f"{reason} AS reason", "figures"))
-        .selectExpr("*", f"if(final IS NULL, '{replies.NO_RESPONSE}', final.reason) AS reason", "final.figures")
-    )
-    return replies.with_verdict(requests, RESERVE)
+    parsed = replies.with_payload(responses.where(f"source = '{RESERVE}'"), BODY, CELLS)
+    figures = F.expr(f"transform(payload.observations, (item, i) -> {figure})")
+    return replies.single_page_readings(parsed.withColumn("figures", figures), RESERVE, replies.BODY_FAILURE)

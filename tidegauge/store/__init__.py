@@ -1,5 +1,7 @@
-"""The tables and views that the jobs maintain, kept as Parquet tables in Spark's catalog."""
+"""The tables that the jobs maintain: Parquet tables in Spark's catalog, with a view of the committed rows of each."""
 
+from tidegauge.store.commits import ConcurrentWrite
 from tidegauge.store.database import Store
+from tidegauge.store.transaction import Transaction
 
-__all__ = ["Store"]
+__all__ = ["ConcurrentWrite", "Store", "Transaction"]

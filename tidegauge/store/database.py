@@ -1,91 +1,113 @@
 """One store: a database of Parquet tables under one folder."""
 
 import hashlib
-from collections.abc import Collection, Iterable, Sequence
+import math
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from datetime import date
-from functools import partial
+from threading import RLock
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.paths import full_path, list_folder, make_folder
-from tidegauge.session import run_together
-from tidegauge.sources.tables import empty_frame
-from tidegauge.store import staging
-from tidegauge.store.layout import BUCKET, PERIOD, Layout
-from tidegauge.store.tables import Table, extracts_of
-
-# The values of a table's partition columns.
-Partition = tuple[int, ...]
+from tidegauge.paths import full_path, path_exists
+from tidegauge.session import background_jobs, materialize, run_together
+from tidegauge.skew.joins import LISTED_KEYS, join_summary
+from tidegauge.store.commits import Commits
+from tidegauge.store.files import TableFiles
+from tidegauge.store.layout import PERIOD, bucket_of, period_of
+from tidegauge.store.tables import ALL_TABLES, Table
+from tidegauge.store.transaction import Transaction
+from tidegauge.store.writes import Write, current_rows, within
 
 
 class Store:
     """Reads and writes the tables under one folder, creating each on first use.
 
-    Parquet has no UPDATE, so a change rewrites the partitions that it touches and no others. They are staged
-    first. If the application dies while they are published, readers get them from the staged copy, and the
-    next write finishes the job. Every write can be repeated without harm. A table must have one writer at a time.
+    Parquet has no UPDATE, so every change adds files, and each table's name is a view of the rows that count.
+    A change takes effect in one step, so wherever a job stops, all readers find all of it or none of it. A frame
+    keeps showing the rows of the moment when it was read, until a compaction drops their files. Of two jobs
+    that change one table at the same time, the later fails.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self.location = full_path(spark, location)
         self.database = database or f"tidegauge_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        self._ready: set[str] = set()
+        if path_exists(spark, f"{self.location}/_layout.json"):
+            raise ValueError("This store is of version 0.2. Read its folders as Parquet and load them into a new one.")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{path}}", path=self.location)
         if database and unquote(spark.catalog.getDatabase(database).locationUri) != unquote(self.location):
             raise ValueError(f"The database {database} already stands for another folder.")
-        self.layout = Layout.of_store(spark, self.location)
+        self._commits = Commits(spark, f"{self.location}/_commits")
+        self._files: dict[Table, TableFiles] = {}
+        self._lock = RLock()
+
+    def files(self, table: Table) -> TableFiles:
+        """The table's files, after the catalog has been brought up to date with the last commit."""
+        with self._lock:
+            if table not in self._files:
+                self._files[table] = TableFiles(self.spark, self.database, self.location, table)
+            files = self._files[table]
+            while (writes := self._commits.latest().get(table.name, [])) != files.shown:
+                files.show(writes)
+            return files
 
     def ensure(self, table: Table) -> str:
-        """Create the table, or adopt the files that an earlier session wrote, and return its full name."""
-        name = f"{self.database}.{table.name}"
-        if name not in self._ready:
-            make_folder(self.spark, self._folder(table))
-            columns = ", ".join(f"{column} int" for column in self.layout.partitioning(table))
-            partitioning = f"PARTITIONED BY ({columns})" if columns else ""
-            self.spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet
-                OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {{path}}""",
-                path=self._folder(table),
-            )
-            if columns and self._was_written(table):
-                self.spark.catalog.recoverPartitions(name)
-            self._ready.add(name)
-        return name
+        """Create the table, or adopt what an earlier session wrote, and return its full name."""
+        return self.files(table).view
+
+    def writes(self, table: Table) -> Sequence[Write]:
+        """The writes that make up the table now, oldest first."""
+        return self.files(table).shown
 
     def read(
-        self,
-        table: Table,
-        partitions: Iterable[Partition] | None = None,
-        since: date | None = None,
-        until: date | None = None,
+        self, table: Table, periods: Collection[int] | None = None, since: date | None = None, until: date | None = None
     ) -> DataFrame:
-        """The table as it is now, or some partitions, or the rows of some days. Read it again after a change.
+        """The table as it is now, or some periods, or the rows of some days.
+
+        Both days are included, and only the periods between them are opened.
+        """
+        rows = self._rows(table, within(self.writes(table), lambda period: periods is None or period in periods))
+        return _between(rows, table, since, until)
+
+    def read_around(self, table: Table, rows: DataFrame, since: date | None = None) -> DataFrame:
+        """At least the stored rows that agree with one of these in `dated_by` and `bucketed_by`, if they have those.
 
-        Both days are included, and only the partitions between them are opened.
+        Only their periods and buckets are opened. A few ids also reach the scan, which then skips row groups by
+        their statistics and Bloom filters.
         """
-        rows = self._current(table)
-        if partitions is not None:
-            rows = rows.where(_is_among(self.layout.partitioning(table), partitions))
-        for day, reaches in ((since, ">="), (until, "<=")):
-            if day is not None:
-                bound = f"DATE '{day.isoformat()[:10]}'"
-                period = self.layout.period(table, bound)
-                rows = rows.where(f"{PERIOD} {reaches} {period} AND date({table.dated_by}) {reaches} {bound}")
-        return rows.drop(PERIOD, BUCKET)
-
-    def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
-        """What a bucketed table holds for the series or configs of some rows. Only their buckets are opened."""
-        keys = rows.select(table.bucketed_by).distinct()
-        buckets = rows.selectExpr(self.layout.partitioning(table)[BUCKET]).distinct().collect()
-        nearby = self._current(table).where(_is_among([BUCKET], buckets)).drop(PERIOD, BUCKET)
-        return nearby.join(keys, table.bucketed_by, "semi")
+        writes, has_ids = self.writes(table), table.bucketed_by in rows.columns
+        buckets = math.lcm(*[write.buckets for write in writes]) if has_ids else 1
+        period = period_of(table) if table.dated_by in rows.columns else None
+
+        def prune() -> DataFrame:
+            if not writes or (buckets == 1 and not period):
+                return self._rows(table, writes)
+            places = rows.selectExpr(f"{period or 'NULL'} AS period", bucket_of(table, buckets)).distinct().collect()
+            periods, hashes = {place[0] for place in places}, {place[1] for place in places}
+            return self._rows(table, within(writes, lambda own: None in periods or own in periods), hashes)
+
+        def first_ids() -> list:
+            return [row[0] for row in rows.select(table.bucketed_by).distinct().take(LISTED_KEYS + 1)]
+
+        nearby, ids = run_together(self.spark, prune, first_ids) if writes and has_ids else (prune(), [None])
+        is_short = len(ids) <= LISTED_KEYS and None not in ids
+        return _between(nearby.where(F.col(table.bucketed_by).isin(ids)) if is_short else nearby, table, since, None)
+
+    def look_up(self, table: Table, rows: DataFrame, since: date | None = None) -> DataFrame:
+        """What `read_around` finds for exactly the series, runs, alerts or configs of some rows."""
+        ids = rows.select(table.bucketed_by).distinct()
+        return join_summary(self.read_around(table, rows, since), ids, ids.columns, "semi").select(table.schema.names)
 
     def sql(self, query: str, args: dict[str, Any] | list | None = None) -> DataFrame:
         """Run SQL that names the store's tables and views plainly, with `?` or `:name` bound to `args`."""
+        with self._lock:
+            written = self._commits.latest()
+            for table in {*self._files, *[table for table in ALL_TABLES if table.name in written]}:
+                self.ensure(table)
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.database)
@@ -94,100 +116,66 @@ class Store:
         finally:
             catalog.setCurrentDatabase(previous)
 
-    def partition_sizes(self, table: Table, rows: DataFrame) -> dict[Partition, int]:
-        """How many of the rows belong in each partition. The calendar and the layout bound their number."""
-        sizes = rows.groupBy(*map(F.expr, self.layout.partitioning(table).values())).count().collect()
-        return {size[:-1]: size[-1] for size in sizes}
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Write to any tables, and commit all of it if the block succeeds. Read within the block what it builds on."""
+        with self._lock:
+            seen = self._commits.latest()
+        with ExitStack() as ending:
+            with background_jobs(self.spark) as in_background:
+                change = ending.enter_context(closing(Transaction(self, seen, in_background)))
+                yield change
+            if change.changed:
+                self.commit(change)
+
+    def commit(self, change: Transaction) -> None:
+        """Let the files of a transaction count, and switch the views to them."""
+        with self._lock:
+            self._commits.add({table.name: writes for table, writes in change.changed.items()}, change.seen)
+            for table in change.changed:
+                self.ensure(table)
+
+    def drop_unused(self, table: Table) -> list[str]:
+        """Remove the folders that this object wrote and that no longer count, and return all other unused ones."""
+        with self._lock:
+            return self.files(table).drop_unused()
+
+    def unstored(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """The rows whose key is not stored yet. If only some stored rows can share a key with them, pass those."""
+        if not self.writes(table):
+            return rows
+        stored = self.read_around(table, table.conform(rows).select(*table.key)) if among is None else among
+        keys = stored.select(*[F.col(name).alias(f"stored_{name}") for name in table.key])
+        return rows.join(keys, [F.expr(f"{name} <=> stored_{name}") for name in table.key], "anti")
 
     def append_new(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> None:
-        """Add the rows whose key is not stored yet. The rows themselves must not repeat a key.
+        """Add the rows that are `unstored`. Nothing else is checked; `plans.loading.load` does that."""
+        with self.transaction() as change:
+            change.append(table, self.unstored(table, rows, among))
 
-        If only some stored rows can share a key with them, pass those as `among` to spare the others.
-        """
-        self.recover(table)
-        rows, has_rows = table.conform(rows), self._was_written(table)
-        if extracts_of(table):
-            # Only a staged write changes a table and its extracts together.
-            stored = self.read(table, self.partition_sizes(table, rows) if has_rows else [])
-            self.replace_partitions(table, stored.unionByName(rows.join(stored, list(table.key), "anti")))
-            return
-        if has_rows:
-            rows = rows.join(self.read(table) if among is None else among, list(table.key), "anti")
-        self._write(table, rows, overwrite=False)
-
-    def upsert(self, table: Table, rows: DataFrame, by: Sequence[str] | None = None) -> None:
+    def upsert(self, table: Table, rows: DataFrame, by: Sequence[str] = ()) -> None:
         """Add the rows in place of stored ones with the same key, or with the same values in the columns `by`."""
-        rows = table.conform(rows).persist()
-        try:
-            if touched := self.partition_sizes(table, rows):
-                others = self.read(table, touched).join(rows, list(by or table.key), "anti")
-                self.replace_partitions(table, others.unionByName(rows))
-        finally:
-            rows.unpersist()
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the whole content of the partitions that they fall in. They may derive from those."""
-        if not self.layout.partitioning(table):
-            raise ValueError(f"{table.name} has no partitions; rows can only be added to it.")
-        self.recover(table)
-        with staging.staged(table.conform(rows), self._staging_area(table)) as copy:
-            self._publish(table, copy)
-
-    def truncate_partition(self, table: Table, partition: Partition) -> None:
-        """Leave one partition without rows."""
-        self.recover(table)
-        place = ", ".join(map("{} = {}".format, self.layout.partitioning(table), partition))
-        for target in (table, *extracts_of(table)):
-            statement = f"INSERT OVERWRITE {self.ensure(target)} PARTITION ({place}) SELECT * FROM {{nothing}}"
-            self.spark.sql(statement, nothing=empty_frame(self.spark, target.ddl))
-
-    def recover(self, table: Table) -> None:
-        """Finish the publishing of a change that an earlier write staged, if it did not get to the end."""
-        if copy := staging.pending_copy(self.spark, self._staging_area(table)):
-            self._publish(table, copy)
-            staging.mark_published(self.spark, copy)
-
-    def _folder(self, table: Table) -> str:
-        return f"{self.location}/{table.name}"
-
-    def _staging_area(self, table: Table) -> str:
-        return f"{self.location}/staging/{(table.extracted_from or table).name}"
-
-    def _was_written(self, table: Table) -> bool:
-        return bool(list_folder(self.spark, self._folder(table)))
-
-    def _current(self, table: Table) -> DataFrame:
-        """All rows with their partition columns. A pending copy stands in for the partitions that it holds."""
-        name = self.ensure(table)
-        self.spark.catalog.refreshTable(name)
-        # A table that is known to be empty drops out of a plan, together with the joins and shuffles around it.
-        rows = self.spark.table(name) if self._was_written(table) else self.spark.table(name).limit(0)
-        if copy := staging.pending_copy(self.spark, self._staging_area(table)):
-            newer = self._read_copy(table, copy)
-            replaced = _is_among(self.layout.partitioning(table), self.partition_sizes(table, newer))
-            rows = rows.where(f"NOT {replaced}").unionByName(self._with_partitions(table, newer))
-        return rows
-
-    def _read_copy(self, table: Table, copy: str) -> DataFrame:
-        rows = self.spark.read.schema((table.extracted_from or table).schema).parquet(copy)
-        return table.extract(rows) if table.extract else rows
-
-    def _publish(self, table: Table, copy: str) -> None:
-        targets = (table, *extracts_of(table))
-        writes = [partial(self._write, target, self._read_copy(target, copy), overwrite=True) for target in targets]
-        run_together(self.spark, *writes)
-
-    def _with_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
-        derived = [f"{sql} AS {column}" for column, sql in self.layout.partitioning(table).items()]
-        return table.conform(rows).selectExpr("*", *derived)
-
-    def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        """Write evenly sized files that are sorted by key, so that scans can skip by their statistics."""
-        columns = list(self.layout.partitioning(table))
-        balanced = self._with_partitions(table, rows).hint("rebalance", *columns)
-        balanced.sortWithinPartitions(*columns, *table.key).write.insertInto(self.ensure(table), overwrite=overwrite)
-
-
-def _is_among(columns: Collection[str], partitions: Iterable[Partition]) -> str:
-    listed = ", ".join(f"({', '.join(map(str, partition))})" for partition in partitions)
-    return f"({', '.join(columns)}) IN ({listed})" if listed else "false"
+        with self.transaction() as change:
+            if by and self.writes(table):
+                rows = materialize(table.conform(rows))
+                groups = rows.select(*by).distinct()
+                change.upsert(table, rows, join_summary(self.read_around(table, groups), groups, by, "semi"))
+            else:
+                change.upsert(table, rows)
+
+    def overwrite(self, table: Table, rows: DataFrame, periods: Collection[int] = ()) -> None:
+        """Make the rows the whole content of the periods that they fall in, and of any further `periods`."""
+        with self.transaction() as change:
+            change.overwrite(table, rows, periods)
+
+    def _rows(self, table: Table, writes: Sequence[Write], hashes: Collection[int] | None = None) -> DataFrame:
+        return self.spark.sql(current_rows(table, self._files[table].name, writes, hashes))
+
+
+def _between(rows: DataFrame, table: Table, since: date | None, until: date | None) -> DataFrame:
+    for day, reaches in ((since, ">="), (until, "<=")):
+        if day is not None:
+            bound = f"DATE '{day.isoformat()[:10]}'"
+            rows = rows.where(f"{PERIOD} {reaches} {period_of(table, bound)}")
+            rows = rows.where(f"date({table.dated_by}) {reaches} {bound}")
+    return rows.drop(PERIOD)

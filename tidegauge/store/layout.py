@@ -1,60 +1,39 @@
-"""How a store cuts its tables into partitions. That is fixed when the store is created, and recorded in it."""
+"""How stored rows are cut into folders: by the write that brought them, by period, and by a hash bucket."""
 
-import json
-from dataclasses import asdict, dataclass
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import SparkSession
-
-from tidegauge.functions.dates import BACKFILL_DAYS
-from tidegauge.paths import path_exists, read_text, write_text
-from tidegauge.session import utc_now
 from tidegauge.store.tables import Table
 
-PERIOD, BUCKET = "part", "bucket"
+WRITE, PERIOD, BUCKET = "write_id", "part", "bucket"
 
-BUCKETS_SETTING = "spark.tidegauge.store.buckets"
+# Mistyped dates and projections beyond these years share the first and the last period.
+FIRST_YEAR, LAST_YEAR = 1900, 2100
 
-# Without that setting, a new store gets one bucket for so many cores of the cluster.
-CORES_PER_BUCKET = 4
+# Earlier years hold few figures and are seldom revised, so they go by decade.
+FIRST_SINGLE_YEAR = 2020
 
-# Mistyped dates and projections beyond these years share the first and the last partition.
-FIRST_YEAR, LAST_YEAR = 1900, 2100
 
+def period_of(table: Table, time: str | None = None) -> str:
+    """SQL for the period of a table's row, or of another time. A later time never has a smaller one."""
+    if not table.dated_by:
+        return "int(0)"
+    if not table.yearly:
+        return month_period(time or table.dated_by)
+    year = f"least(greatest(year({time or table.dated_by}), {FIRST_YEAR}), {LAST_YEAR})"
+    return f"if({year} < {FIRST_SINGLE_YEAR}, {year} - {year} % 10, {year})"
 
-@dataclass(frozen=True)
-class Layout:
-    """Series and configs are hashed to `buckets`. Years up to `archive_year` are seldom revised and go by decade."""
-
-    buckets: int
-    archive_year: int
-
-    @classmethod
-    def of_store(cls, spark: SparkSession, location: str) -> "Layout":
-        """The layout recorded in a store's folder. A new store gets one that suits the session."""
-        path = f"{location}/_layout.json"
-        if not path_exists(spark, path):
-            buckets = spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism // CORES_PER_BUCKET
-            beyond_backfills = utc_now().year - BACKFILL_DAYS // 365 - 1
-            write_text(spark, path, json.dumps(asdict(cls(max(int(buckets), 1), beyond_backfills))))
-        return cls(**json.loads(read_text(spark, path)))
-
-    def partitioning(self, table: Table) -> dict[str, str]:
-        """A table's partition columns, each with the SQL that derives it from a row."""
-        columns = {}
-        if table.dated_by:
-            columns[PERIOD] = self.period(table, table.dated_by)
-        if table.bucketed_by:
-            columns[BUCKET] = f"int(pmod(xxhash64({table.bucketed_by}), {self.buckets}))"
-        return columns
-
-    def period(self, table: Table, time: str) -> str:
-        """SQL for the period of a table in which a time falls. A later time never has a smaller one."""
-        if not table.yearly:
-            return month_period(time)
-        year = f"least(greatest(year({time}), {FIRST_YEAR}), {LAST_YEAR})"
-        return f"if({year} > {self.archive_year}, {year}, {year} - {year} % 10)"
+
+def period_sizes(table: Table, rows: DataFrame) -> dict[int, int]:
+    """How many of the rows belong in each of a table's periods. The calendar bounds their number."""
+    return dict(rows.groupBy(F.expr(period_of(table))).count().collect())
 
 
 def month_period(time: str) -> str:
     """SQL for the period of a table that is partitioned by month."""
-    return f"year({time}) * 100 + month({time})"
+    return f"coalesce(year({time}) * 100 + month({time}), 0)"
+
+
+def bucket_of(table: Table, buckets: int) -> str:
+    """SQL for the bucket of a table's row, among so many."""
+    return f"int(pmod(xxhash64({table.bucketed_by}), {buckets}))" if buckets > 1 else "int(0)"

@@ -8,96 +8,124 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tidegauge import schemas
-from tidegauge.operators.series import notable_rows
+from tidegauge.operators import summaries
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's definition.
 
-    It is partitioned by the month of `dated_by`, or by its year if `yearly`, and by a hash of `bucketed_by`.
-    Neither column ever changes for a key. A table that is `extracted_from` another is partitioned like it,
-    and the store fills each partition with the `extract` of the other's whenever that is written.
+    It is partitioned by the month of `dated_by`, or by its year if `yearly`, and by a hash of `bucketed_by`, the id
+    by which its rows are looked up. With `bloom_filter`, each row group tells whether it may hold such an id.
+    Every row refers to a row of the `parent` table by that one's key.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...]
+    bucketed_by: str
     dated_by: str | None = None
     yearly: bool = False
-    bucketed_by: str | None = None
-    extracted_from: "Table | None" = None
-    extract: Callable[[DataFrame], DataFrame] | None = None
+    bloom_filter: bool = False
+    parent: "Table | None" = None
+    summary: "Summary | None" = None
 
     @cached_property
     def schema(self) -> StructType:
         """The declared columns, without the partition column."""
         return StructType.fromDDL(self.ddl)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Rows with exactly this table's columns and types. Optional columns may be absent, others not."""
-        given = set(rows.columns)
-        missing = [field.name for field in self.schema if not field.nullable and field.name not in given]
-        if missing:
+    @property
+    def required(self) -> list[str]:
+        """The columns that are declared never to be null."""
+        return [field.name for field in self.schema if not field.nullable]
+
+    def conform(self, rows: DataFrame, *extras: str) -> DataFrame:
+        """Rows with just this table's columns and types, and any `extras`. Optional columns may be absent."""
+        given, schema = set(rows.columns), self.schema
+        if missing := [name for name in self.required if name not in given]:
             raise ValueError(f"Rows for {self.name} lack the required columns {', '.join(missing)}.")
-        return rows.selectExpr(
-            *[
-                f"cast({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()})"
-                f" AS {field.name}"
-                for field in self.schema
-            ]
-        )
+        columns = [
+            f"cast({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in schema
+        ]
+        return rows.selectExpr(*columns, *[name for name in extras if name not in schema.names])
+
 
+@dataclass(frozen=True)
+class Summary:
+    """A table that changes together with every write to another.
+
+    `update` makes its new rows from its earlier ones, the written rows, and whether those replace stored ones.
+    """
 
-def extracts_of(table: Table) -> list[Table]:
-    """The tables that are kept in step with a table."""
-    return [extract for extract in EXTRACTS if extract.extracted_from == table]
+    table: Table
+    update: Callable[[DataFrame, DataFrame, bool], DataFrame]
 
 
 _BY_YEAR_AND_SERIES = {"dated_by": "observation_date", "yearly": True, "bucketed_by": "series_id"}
+_BY_RUN = {"bucketed_by": "run_id", "bloom_filter": True}
 
-SERIES_CATALOG = Table("series_catalog", schemas.SERIES_CATALOG, ("series_id",))
+SERIES_CATALOG = Table("series_catalog", schemas.SERIES_CATALOG, ("series_id",), bucketed_by="series_id")
 
+SERIES_SUMMARY = Table("series_summary", summaries.SUMMARY, ("series_id",), bucketed_by="series_id")
+
+# A merged figure names the run or fetched row that wrote it, and the run that inserted it if that merge did.
 OBSERVATIONS = Table(
     "observations",
     f"{schemas.OBSERVATIONS}, written_by_run string, written_by_row bigint, inserted_by_run string",
     tuple(schemas.OBSERVATION_KEY),
     **_BY_YEAR_AND_SERIES,
+    parent=SERIES_CATALOG,
+    summary=Summary(SERIES_SUMMARY, summaries.update_summaries),
 )
 
-# All that the quality checks and alert rules need to know of the observations.
-NOTABLE_OBSERVATIONS = Table(
-    "notable_observations",
-    "series_id string NOT NULL, observation_date date NOT NULL, value double, repeated boolean NOT NULL",
-    OBSERVATIONS.key,
-    **_BY_YEAR_AND_SERIES,
-    extracted_from=OBSERVATIONS,
-    extract=notable_rows,
-)
-
-EXTRACTS = (NOTABLE_OBSERVATIONS,)
-
-# `provisional` is true for a run that broke, false for one that this store has finished, and null for a loaded row.
+# `provisional` is true for a run that broke, false for one that this store has logged, and null for a loaded row.
 INGESTION_LOG = Table(
     "ingestion_log",
-    f"{schemas.INGESTION_LOG}, patched_by bigint, started_at timestamp_ntz, provisional boolean",
+    f"""{schemas.INGESTION_LOG}, patched_by bigint, started_at timestamp_ntz, provisional boolean,
+    finished_sources array<string>, series_covered bigint""",
     ("run_id",),
+    **_BY_RUN,
     dated_by="run_timestamp",
 )
 
-DQ_REPORT = Table("dq_report", f"{schemas.DQ_REPORT}, finding_no int", ("report_id",), dated_by="finding_timestamp")
+DQ_REPORT = Table(
+    "dq_report",
+    f"{schemas.DQ_REPORT}, finding_no int",
+    ("report_id",),
+    **_BY_RUN,
+    dated_by="finding_timestamp",
+    parent=INGESTION_LOG,
+)
 
 ALERT_HISTORY = Table(
     "alert_history",
     f"{schemas.ALERT_HISTORY}, run_id string, rule_id bigint, rule_occurrence int",
     ("alert_id",),
+    bucketed_by="alert_id",
+    bloom_filter=True,
     dated_by="timestamp",
 )
 
 # Every store has these five. The tables below appear when a job first needs them.
 CORE_TABLES = (SERIES_CATALOG, OBSERVATIONS, INGESTION_LOG, DQ_REPORT, ALERT_HISTORY)
 
-REJECTED_ROWS = Table("rejected_rows", f"{schemas.FETCHED_ROWS}, reason string NOT NULL", ("row_id",))
+# The series that each run has covered, failed ones included. A row is committed together with its figures.
+RUN_SERIES = Table(
+    "run_series",
+    """run_id string NOT NULL, series_id string NOT NULL, mode string NOT NULL, started_at timestamp_ntz NOT NULL,
+    entry_id bigint NOT NULL, source string NOT NULL, used_source string NOT NULL, outcome string NOT NULL,
+    failed boolean NOT NULL, reason string, in_catalog boolean NOT NULL, frequency string,
+    rows_fetched bigint NOT NULL, rows_processed bigint NOT NULL, rows_inserted bigint NOT NULL""",
+    ("run_id", "series_id"),
+    **_BY_RUN,
+    dated_by="started_at",
+)
+
+REJECTED_ROWS = Table(
+    "rejected_rows", f"{schemas.FETCHED_ROWS}, reason string NOT NULL", ("row_id",), bucketed_by="row_id"
+)
 
 VINTAGES = Table(
     "vintages",
@@ -112,6 +140,7 @@ ALERT_DIGESTS = Table(
     """config_id bigint NOT NULL, digest_date date NOT NULL, critical_count bigint NOT NULL,
     warning_count bigint NOT NULL, info_count bigint NOT NULL, total_count bigint NOT NULL""",
     ("config_id", "digest_date"),
+    bucketed_by="config_id",
     dated_by="digest_date",
 )
 
@@ -122,6 +151,7 @@ DIGEST_OUTBOX = Table(
     details string, featured boolean NOT NULL, critical_count bigint NOT NULL, warning_count bigint NOT NULL,
     info_count bigint NOT NULL, total_count bigint NOT NULL""",
     ("config_id", "digest_date", "place"),
+    bucketed_by="config_id",
     dated_by="digest_date",
 )
 
@@ -147,5 +177,19 @@ RUN_HEALTH = Table(
     status string NOT NULL, dq_critical bigint NOT NULL, dq_warning bigint NOT NULL, dq_info bigint NOT NULL,
     passed boolean NOT NULL""",
     ("run_id",),
+    bucketed_by="run_id",
     dated_by="run_timestamp",
 )
+
+ALL_TABLES = (
+    *CORE_TABLES,
+    SERIES_SUMMARY,
+    RUN_SERIES,
+    REJECTED_ROWS,
+    VINTAGES,
+    ALERT_DIGESTS,
+    DIGEST_OUTBOX,
+    ALERT_COOLDOWNS,
+    LATEST_VALUES,
+    RUN_HEALTH,
+)

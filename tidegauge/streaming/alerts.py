@@ -23,11 +23,11 @@ def stream_cooldown(candidates: DataFrame, rules: DataFrame, store: Store, progr
 
     def emit(batch: DataFrame) -> None:
         alerts = with_cooldown_hours(batch, flatten_rules(rules))
-        emitted = materialize(apply_cooldown(alerts, keys, "alert_id", store.read_matching(ALERT_COOLDOWNS, batch)))
-        months = store.partition_sizes(ALERT_HISTORY, emitted)
-        # The alerts are stored before the waits advance, so a replay either repeats them or emits nothing new.
-        store.append_new(ALERT_HISTORY, emitted, among=store.read(ALERT_HISTORY, months))
-        store.upsert(ALERT_COOLDOWNS, last_emitted(emitted, keys))
+        with store.transaction() as change:
+            emitted = materialize(apply_cooldown(alerts, keys, "alert_id", store.look_up(ALERT_COOLDOWNS, batch)))
+            nearby = store.read_around(ALERT_HISTORY, emitted)
+            change.append(ALERT_HISTORY, store.unstored(ALERT_HISTORY, emitted, among=nearby))
+            change.upsert(ALERT_COOLDOWNS, last_emitted(emitted, keys))
 
     return progress.start(candidates, emit)
 

@@ -33,7 +33,7 @@ def stream_runs(
     figures are only merged, and the checks and the log are left to a batch job.
     """
     job = ingest if audit else merge_runs
-    return progress.start(runs, lambda batch: job(store, landed().of_runs(batch), keep_newer=True))
+    return progress.start(runs, lambda batch: job(store, landed().of_runs(batch)))
 
 
 def stream_latest_values(fetched: DataFrame, store: Store, progress: Progress) -> StreamingQuery:
@@ -44,7 +44,7 @@ def stream_latest_values(fetched: DataFrame, store: Store, progress: Progress) -
     """
 
     def update(batch: DataFrame) -> None:
-        known = store.read_matching(LATEST_VALUES, batch).select("series_id", F.inline("fetches"))
+        known = store.look_up(LATEST_VALUES, batch).select("series_id", F.inline("fetches"))
         store.upsert(LATEST_VALUES, _latest_values(known.unionByName(batch)))
 
     dated = fetched.where("observation_date IS NOT NULL").select(*OBSERVATION_KEY, *FETCH_ORDER, "value")
