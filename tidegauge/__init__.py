@@ -1,3 +1,3 @@
 """Ingest, check, analyse and monitor economic time series on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
