@@ -10,6 +10,13 @@ from tidegauge.store.layout import BUCKET, PERIOD, WRITE, bucket_of, period_of
 from tidegauge.store.tables import Table
 from tidegauge.store.writes import WITHDRAWN, Write, current_rows
 
+# Parquet's options for a Bloom filter on one column, of the size between 1 KB and 1 MB that suits each row group.
+BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#{}": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#{}": 11,
+}
+
 
 class TableFiles:
     """A stored table's folder, the catalog table `NAME_files` over it, and the view `NAME` of its current rows."""
@@ -45,8 +52,7 @@ class TableFiles:
         order = dict.fromkeys([PERIOD, BUCKET, table.bucketed_by, *table.key])
         writer = placed.hint("rebalance", PERIOD, BUCKET).sortWithinPartitions(*order).write
         if table.bloom_filter:
-            writer = writer.option(f"parquet.bloom.filter.enabled#{table.bucketed_by}", True)
-            writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
+            writer = writer.options(**{name.format(table.bucketed_by): value for name, value in BLOOM_FILTER.items()})
         writer.parquet(folder, mode="errorifexists", partitionBy=[PERIOD, BUCKET])
 
         if not (periods := self._numbers_in(folder)):

@@ -44,17 +44,12 @@ class Transaction:
         """
         marked = _marked(table, rows)
         if replacing is not None:
-            if table.summary:
-                raise ValueError(f"Rows of {table.name} can be revised, but not taken away.")
-            place = F.struct(F.expr(period_of(table)), *table.key).alias("place")
-            gone = replacing.select(F.struct("*").alias("row"), place).join(marked.select(place), "place", "anti")
-            marked = marked.union(_marked(table, gone.select("row.*"), withdrawn=True))
+            marked = marked.unionByName(_withdrawals(table, replacing, marked), allowMissingColumns=True)
         return self._add(table, marked, is_delta=True)
 
     def overwrite(self, table: Table, rows: DataFrame, periods: Collection[int] = ()) -> None:
         """Make the rows the whole content of the periods that they fall in, and of any further `periods`."""
-        if table.summary:
-            raise ValueError(f"Rows of {table.name} can be revised, but not taken away.")
+        _check_removable(table)
         write = self._write(table, _marked(table, rows))
         self._take_over(table, write, {*periods, *write.periods})
 
@@ -118,5 +113,18 @@ class Transaction:
         return files.write(number, marked, buckets or max(int(self._store.spark.conf.get(BUCKETS_SETTING, "1")), 1))
 
 
-def _marked(table: Table, rows: DataFrame, withdrawn: bool = False) -> DataFrame:
-    return table.conform(rows).withColumn(WITHDRAWN, F.lit(withdrawn))
+def _marked(table: Table, rows: DataFrame) -> DataFrame:
+    return table.conform(rows).withColumn(WITHDRAWN, F.lit(False))
+
+
+def _withdrawals(table: Table, replaced: DataFrame, rows: DataFrame) -> DataFrame:
+    """A mark for each replaced row that none of the new rows covers, with just the columns that locate it."""
+    _check_removable(table)
+    place = F.struct(F.expr(period_of(table)), *table.key).alias("_place")
+    located = replaced.select(*filter(None, dict.fromkeys([*table.key, table.bucketed_by, table.dated_by])), place)
+    return located.join(rows.select(place), "_place", "anti").drop("_place").withColumn(WITHDRAWN, F.lit(True))
+
+
+def _check_removable(table: Table) -> None:
+    if table.summary:
+        raise ValueError(f"Rows of {table.name} can be revised, but not taken away.")
