@@ -24,7 +24,7 @@ from tidegauge.session import build_session, materialize, utc_now
 from tidegauge.sources import files, yaml_files
 from tidegauge.sources.landing import Landing
 from tidegauge.sources.registry import ALL_SOURCES, registered
-from tidegauge.sources.tables import Tables
+from tidegauge.sources.tables import Tables, widen
 from tidegauge.store import ConcurrentWrite, Store
 from tidegauge.store.tables import (
     ALERT_HISTORY,
@@ -95,7 +95,7 @@ class Commands:
 
     def upsert(self) -> None:
         """Merge staged fetch batches into the observations, and count all rows rejected so far."""
-        upsert_fetched(self.store, self._inputs().fetched_rows)
+        upsert_fetched(self.store, widen(self._inputs().fetched_rows, *schemas.OBSERVATION_KEY))
         self._show(self.store.read(REJECTED_ROWS).groupBy("reason").count())
 
     def summary(self) -> None:

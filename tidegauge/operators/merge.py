@@ -78,8 +78,8 @@ def newer_than_stored(writes: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def with_insert_counts(stats: DataFrame, written: DataFrame) -> DataFrame:
-    """Add `rows_inserted` to each run's series, from the rows that their merge wrote."""
-    inserts = written.selectExpr("inserted_by_run AS run_id", "series_id").dropna()
+def with_insert_counts(stats: DataFrame, writes: DataFrame) -> DataFrame:
+    """Add `rows_inserted` to each run's series, from the writes that are newer than what is stored."""
+    inserts = writes.selectExpr("inserted_by_run AS run_id", "series_id").dropna()
     counts = inserts.groupBy("run_id", "series_id").agg(F.count("*").alias("rows_inserted"))
     return stats.join(counts, ["run_id", "series_id"], "left").fillna(0, ["rows_inserted"])

@@ -17,11 +17,12 @@ SUMMARY = """
 
 
 def update_summaries(earlier: DataFrame, written: DataFrame, is_merge: bool) -> DataFrame:
-    """The summaries of the series that were written to, given their earlier ones.
+    """The summaries of the series that were written to, given at least their earlier ones.
 
     A load may repeat a key. A merge does not, and its row takes the place of all stored copies.
     """
-    newest = _two_newest(newest_figures(earlier), written.select(*OBSERVATION_KEY, "value"))
+    known = earlier.join(written.select("series_id").distinct(), "series_id", "semi")
+    newest = _two_newest(newest_figures(known), written.select(*OBSERVATION_KEY, "value"))
     repeats = repeated_keys(earlier)
     if not is_merge:
         counts = written.groupBy(*OBSERVATION_KEY).count()

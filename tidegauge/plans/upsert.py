@@ -21,7 +21,7 @@ def upsert_fetched(store: Store, fetched: DataFrame, keep_newer: bool = False) -
         accepted, rejected = merge.screen(fetched, store.read(SERIES_CATALOG), winners)
         writes = merge.writes_from_fetches(accepted)
         if keep_newer:
-            writes = merge.newer_than_stored(writes, store.read_around(OBSERVATIONS, writes))
+            writes = materialize(merge.newer_than_stored(writes, store.read_around(OBSERVATIONS, writes)))
         run_together(
             store.spark,
             lambda: change.upsert(OBSERVATIONS, writes),

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.operators import merge, revisions
 from tidegauge.plans.upsert import rebuild_vintages, upsert_fetched
 from tidegauge.queries.snapshot import NOW, scratch_store
-from tidegauge.schemas import OBSERVATION_COLUMNS
-from tidegauge.sources.tables import Tables
+from tidegauge.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY
+from tidegauge.sources.tables import Tables, widen
 from tidegauge.store.tables import OBSERVATIONS, SERIES_CATALOG, VINTAGES
 
 START_OF_MONTH = datetime(NOW.year, NOW.month, 1)
@@ -18,7 +18,7 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored observations after all staged batches were merged; the last fetched figure wins."""
     tables = Tables(spark, data_dir)
     store = scratch_store(tables, SERIES_CATALOG, OBSERVATIONS)
-    upsert_fetched(store, tables.fetched_rows)
+    upsert_fetched(store, widen(tables.fetched_rows, *OBSERVATION_KEY))
     return store.read(OBSERVATIONS).select(OBSERVATION_COLUMNS)
 
 

@@ -11,10 +11,10 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def widen(scan: DataFrame) -> DataFrame:
-    """Spread a scan over all cores if its files are too few to keep them busy. A large scan is left as is."""
+def widen(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan over all cores, by any `keys`, if its files are too few to keep them busy. A large one stays."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
 
 
 class Tables:

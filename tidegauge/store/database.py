@@ -3,7 +3,7 @@
 import hashlib
 import math
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import closing, contextmanager
 from datetime import date
 from threading import RLock
 from typing import Any
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.paths import full_path, path_exists
-from tidegauge.session import background_jobs, materialize, run_together
+from tidegauge.session import materialize
 from tidegauge.skew.joins import LISTED_KEYS, join_summary
 from tidegauge.store.commits import Commits
 from tidegauge.store.files import TableFiles
@@ -76,26 +76,23 @@ class Store:
     def read_around(self, table: Table, rows: DataFrame, since: date | None = None) -> DataFrame:
         """At least the stored rows that agree with one of these in `dated_by` and `bucketed_by`, if they have those.
 
-        Only their periods and buckets are opened. A few ids also reach the scan, which then skips row groups by
-        their statistics and Bloom filters.
+        Only their periods and buckets are opened. If the table has Bloom filters, a few ids also reach the scan,
+        which then skips the row groups that lack them.
         """
-        writes, has_ids = self.writes(table), table.bucketed_by in rows.columns
+        writes, hashes, has_ids = self.writes(table), None, table.bucketed_by in rows.columns
         buckets = math.lcm(*[write.buckets for write in writes]) if has_ids else 1
         period = period_of(table) if table.dated_by in rows.columns else None
-
-        def prune() -> DataFrame:
-            if not writes or (buckets == 1 and not period):
-                return self._rows(table, writes)
+        if writes and (period or buckets > 1):
             places = rows.selectExpr(f"{period or 'NULL'} AS period", bucket_of(table, buckets)).distinct().collect()
             periods, hashes = {place[0] for place in places}, {place[1] for place in places}
-            return self._rows(table, within(writes, lambda own: None in periods or own in periods), hashes)
-
-        def first_ids() -> list:
-            return [row[0] for row in rows.select(table.bucketed_by).distinct().take(LISTED_KEYS + 1)]
+            writes = within(writes, lambda own: None in periods or own in periods)
 
-        nearby, ids = run_together(self.spark, prune, first_ids) if writes and has_ids else (prune(), [None])
-        is_short = len(ids) <= LISTED_KEYS and None not in ids
-        return _between(nearby.where(F.col(table.bucketed_by).isin(ids)) if is_short else nearby, table, since, None)
+        nearby = _between(self._rows(table, writes, hashes), table, since, None)
+        if writes and has_ids and table.bloom_filter:
+            ids = [row[0] for row in rows.select(table.bucketed_by).distinct().take(LISTED_KEYS + 1)]
+            if len(ids) <= LISTED_KEYS and None not in ids:
+                return nearby.where(F.col(table.bucketed_by).isin(ids))
+        return nearby
 
     def look_up(self, table: Table, rows: DataFrame, since: date | None = None) -> DataFrame:
         """What `read_around` finds for exactly the series, runs, alerts or configs of some rows."""
@@ -120,11 +117,9 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Write to any tables, and commit all of it if the block succeeds. Read within the block what it builds on."""
         with self._lock:
-            seen = self._commits.latest()
-        with ExitStack() as ending:
-            with background_jobs(self.spark) as in_background:
-                change = ending.enter_context(closing(Transaction(self, seen, in_background)))
-                yield change
+            change = Transaction(self, self._commits.latest())
+        with closing(change):
+            yield change
             if change.changed:
                 self.commit(change)
 

@@ -11,7 +11,7 @@ WRITE, PERIOD, BUCKET = "write_id", "part", "bucket"
 FIRST_YEAR, LAST_YEAR = 1900, 2100
 
 # Earlier years hold few figures and are seldom revised, so they go by decade.
-FIRST_SINGLE_YEAR = 2020
+FIRST_SINGLE_YEAR = 2015
 
 
 def period_of(table: Table, time: str | None = None) -> str:

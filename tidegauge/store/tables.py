@@ -70,10 +70,10 @@ SERIES_CATALOG = Table("series_catalog", schemas.SERIES_CATALOG, ("series_id",),
 
 SERIES_SUMMARY = Table("series_summary", summaries.SUMMARY, ("series_id",), bucketed_by="series_id")
 
-# A merged figure names the run or fetched row that wrote it, and the run that inserted it if that merge did.
+# A merged figure names the run or fetched row that wrote it.
 OBSERVATIONS = Table(
     "observations",
-    f"{schemas.OBSERVATIONS}, written_by_run string, written_by_row bigint, inserted_by_run string",
+    f"{schemas.OBSERVATIONS}, written_by_run string, written_by_row bigint",
     tuple(schemas.OBSERVATION_KEY),
     **_BY_YEAR_AND_SERIES,
     parent=SERIES_CATALOG,

@@ -1,16 +1,17 @@
 """Changes to several tables that take effect together or not at all."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.session import run_together
 from tidegauge.store.commits import State
 from tidegauge.store.files import TableFiles
 from tidegauge.store.layout import PERIOD, period_of
-from tidegauge.store.tables import Summary, Table
+from tidegauge.store.tables import Table
 from tidegauge.store.writes import WITHDRAWN, Write, newest_rows, within
 
 if TYPE_CHECKING:
@@ -25,10 +26,13 @@ DEFAULT_MAX_WRITES = 16
 
 
 class Transaction:
-    """Collects the writes of `Store.transaction`. Reads of the store see none of them until all are committed."""
+    """Collects the writes of `Store.transaction`. Reads of the store see none of them until all are committed.
 
-    def __init__(self, store: "Store", seen: State, in_background: Callable[[Callable[[], object]], None]):
-        self._store, self._in_background = store, in_background
+    The rows for a table with a summary are evaluated more than once, so materialize them if that is costly.
+    """
+
+    def __init__(self, store: "Store", seen: State):
+        self._store = store
         self.seen = seen
         self.changed: dict[Table, list[Write]] = {}
         self._made: list[tuple[TableFiles, int]] = []
@@ -66,16 +70,22 @@ class Transaction:
     def _add(self, table: Table, marked: DataFrame, is_delta: bool) -> DataFrame:
         if table in self.changed:
             raise ValueError(f"This transaction has already written to {table.name}.")
-        writes = self._with_newest_joined(table)
-        write = replace(self._write(table, marked, after=writes), is_delta=is_delta and bool(writes))
-        written = self._store.files(table).read(write)
-        self._note(table, writes, write)
-        if write.periods and table.summary:
-            self._in_background(lambda: self._summarize(table.summary, written, is_delta))
-        return written
-
-    def _summarize(self, summary: Summary, written: DataFrame, is_delta: bool) -> None:
-        self.upsert(summary.table, summary.update(self._store.look_up(summary.table, written), written, is_delta))
+        targets = {table: lambda: self._extended(table, marked, is_delta)}
+        if table.summary:
+            targets[table.summary.table] = lambda: self._summarize(table, marked, is_delta)
+        results = dict(zip(targets, run_together(self._store.spark, *targets.values()), strict=True))
+        for target, (earlier, write) in results.items():
+            self._note(target, earlier, write)
+        return self._store.files(table).read(results[table][1])
+
+    def _extended(self, table: Table, marked: DataFrame, is_delta: bool) -> tuple[list[Write], Write]:
+        earlier = self._with_newest_joined(table)
+        return earlier, replace(self._write(table, marked, after=earlier), is_delta=is_delta and bool(earlier))
+
+    def _summarize(self, table: Table, rows: DataFrame, is_delta: bool) -> tuple[list[Write], Write]:
+        target = table.summary.table
+        updated = table.summary.update(self._store.read_around(target, rows), rows, is_delta)
+        return self._extended(target, _marked(target, updated), is_delta=True)
 
     def _with_newest_joined(self, table: Table) -> list[Write]:
         """The table's writes, after the newest have become one if there are too many.
