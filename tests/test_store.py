@@ -43,7 +43,7 @@ from tidegauge.store.tables import (
     SERIES_CATALOG,
     SERIES_SUMMARY,
 )
-from tidegauge.store.transaction import MAX_WRITES_SETTING, Transaction
+from tidegauge.store.transaction import BUCKETS_SETTING, MAX_WRITES_SETTING, Transaction
 
 
 def test_views_follow_the_tables_and_agree_with_the_operators(store):
@@ -211,6 +211,15 @@ def test_date_bounds_open_only_their_partitions(store, tmp_path):
     assert column_of(store.sql("FROM dq_report_trend_by_series"), "occurrence_count") == [1]
 
 
+def test_rows_are_found_by_period_or_id_across_writes_of_different_buckets(store, configure):
+    for buckets, names in [(3, "ABCD"), (4, "CDEF")]:
+        configure(BUCKETS_SETTING, buckets)
+        store.upsert(OBSERVATIONS, observations(**dict.fromkeys(names, {"2024-01-01": buckets, "2025-01-01": 0})))
+    sought = observations(B={"2024-06-01": None}, C={"2024-06-01": None})
+    assert rows_of(store.look_up(OBSERVATIONS, sought), "series_id", "value") == [("B", 3), ("C", 4)]
+    assert column_of(store.read_around(OBSERVATIONS, sought.drop("series_id")), "value") == [3, 3, 4, 4, 4, 4]
+
+
 def spoil_row_groups(path: Path) -> None:
     """Fill the rows of a test's own file with made-up junk, and leave its footer and Bloom filters as they are."""
     group = pq.read_metadata(path).row_group(0)

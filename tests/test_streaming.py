@@ -10,6 +10,7 @@ from tests.building import (
     catalog,
     column_of,
     config,
+    data_files,
     day,
     fetched,
     findings,
@@ -69,14 +70,16 @@ def catch_up(store, tmp_path):
     return run
 
 
-def test_late_rows_never_replace_newer_ones(store, landed, catch_up):
+def test_late_rows_never_replace_newer_ones_and_no_batch_rewrites_a_file(store, landed, catch_up, tmp_path):
     store.append_new(tables.SERIES_CATALOG, catalog("A"))
     store.append_new(tables.OBSERVATIONS, observations(A={"2025-01-01": 0}))
     first = fetched({"row_id": 5, "value": None}, {"row_id": 6, "observation_date": None})
     late = fetched({"row_id": 4, "value": 1}, {"row_id": 3, "value": 2, "observation_date": day("1960-01-01")})
 
     catch_up(stream_upsert, landed(first, schemas.FETCHED_ROWS), crash_first=True)
+    files = data_files(tmp_path, "observations")
     catch_up(stream_upsert, landed(late, schemas.FETCHED_ROWS))
+    assert len(files) == 2 and data_files(tmp_path, "observations", 2025) == files
 
     stored = rows_of(store.read(tables.OBSERVATIONS), "observation_date", "value")
     assert stored == [(day("1960-01-01"), 2), (day("2025-01-01"), None)]

@@ -84,7 +84,7 @@ class Store:
         period = period_of(table) if table.dated_by in rows.columns else None
         if writes and (period or buckets > 1):
             places = rows.selectExpr(f"{period or 'NULL'} AS period", bucket_of(table, buckets)).distinct().collect()
-            periods, hashes = {place[0] for place in places}, {place[1] for place in places}
+            periods, hashes = {place[0] for place in places}, {place[1] for place in places} if has_ids else None
             writes = within(writes, lambda own: None in periods or own in periods)
 
         nearby = _between(self._rows(table, writes, hashes), table, since, None)
