@@ -7,7 +7,7 @@ Decoding gathers bytes from one buffer of all tokens through a table of offsets.
 A null text is empty and has no tokens. Null or unknown ids decode to nothing, and a null list to the empty
 text. Every row is returned on its own, also if it is repeated or its id is null. An empty table gives an empty
 result. All columns pass through, except that one with the name of the result is replaced. A text of any length is
-encoded whole, which takes some tens of times its size in memory. Of equal merges the leftmost is made first.
+encoded whole, which takes about ten times its size in memory. Of equal merges the leftmost is made first.
 """
 
 import json

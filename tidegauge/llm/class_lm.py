@@ -5,7 +5,7 @@ its class. Every word starts in a class that its ending chooses, and an unseen w
 then tries every word that training has seen, however rare, in every class. Words, counts and classes stand in tables
 on the cluster, and the classes are broadcast only while they are within the limit for that.
 
-A null text is empty, and has just its end token. A text of any length is scored whole, which takes about twenty
+A null text is empty, and has just its end token. A text of any length is scored whole, which takes about ten
 times its size in memory. A document whose `held_out` is null is learnt from. Every row counts and is returned on
 its own, also if it is repeated or its id is null. Ties between words go by spelling, and between classes to the
 first. Without training text all classes are equally likely. An empty table gives an empty result. Further columns
