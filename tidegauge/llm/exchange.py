@@ -95,7 +95,7 @@ class Sharding:
 
     def words_of(self, piece: pa.StructScalar) -> np.ndarray:
         """All words whose classes a shard needs."""
-        return np.concatenate([self.own_words(piece["shard"].as_py()), links_of(piece).other])
+        return np.concatenate([np.arange(self.n_hubs), self.own_words(piece["shard"].as_py()), links_of(piece).other])
 
     def own_words(self, shard: int) -> np.ndarray:
         """The words that a shard moves."""
@@ -139,32 +139,35 @@ def class_gains(table: np.ndarray, current: np.ndarray, neighbours: np.ndarray,
 
     `neighbours` counts the other words beside each by side and class, and `loops` the times that it follows itself.
     """
-    after, before = neighbours[:, AFTER], neighbours[:, BEFORE]
-    counts, sizes, home = after.sum(axis=1) + loops, table.sum(axis=1), (np.arange(len(current)), current)
+    n_words, n = len(current), len(table)
+    entries = np.flatnonzero(neighbours != 0)
+    (word, line), added = np.divmod(entries, 2 * n), neighbours.ravel()[entries]
+    lines, home = np.concatenate([table.T, table]), current[word]
+    opposite = neighbours.ravel()[word * 2 * n + (line + n) % (2 * n)]
+
+    # What it gains to meet a class so many times is the same for all words, unless that class is their own.
+    is_home = line % n == home
+    meetings = np.where(is_home, -1 - entries, added * 2 * n + line)
+    _, first, kind = np.unique(meetings, return_index=True, return_inverse=True)
+    cells, own = lines[line[first]], first[: is_home.sum()]
+    cells[: len(own)] -= neighbours[word[own], 1 - line[own] // n]
+    gains = _sum_rows(_growth(cells, added[first, None]), kind, word, n_words)
+
+    counts, sizes = np.bincount(word, added * (line < n), n_words) + loops, table.sum(axis=1)
     distinct, which = np.unique(counts, return_inverse=True)
-    gains = (-2 * _growth(sizes, distinct[:, None]))[which]
-
-    # Most classes that a word has met it has met once, and what that gains is the same for all words.
-    lines, once = np.stack([table.T, table]), neighbours == 1
-    once[home[0], :, current] = False
-    met_once, all_lines = once.reshape(len(current), -1).astype(float), lines.reshape(-1, len(table))
-    gains += met_once @ _growth(all_lines, 1)
-    gains[home] = (met_once @ _growth(all_lines - 1, 1))[home] - 2 * _growth(sizes[current] - counts, counts)
-
-    word, side, met = np.unravel_index(np.flatnonzero((neighbours > 0) ^ once), once.shape)
-    added, cells = neighbours[word, side, met], lines[side, met]
-    at_home = np.flatnonzero(met == current[word])
-    cells[np.arange(len(word)), current[word]] -= added
-    cells[at_home] -= neighbours[word[at_home], 1 - side[at_home]]
-    cells[at_home, met[at_home]] -= loops[word[at_home]]
-    places = word[:, None] * len(table) + np.arange(len(table))
-    gains += np.bincount(places.ravel(), _growth(cells, added[:, None]).ravel(), gains.size).reshape(gains.shape)
+    gains -= (2 * _growth(sizes, distinct[:, None]))[which]
+
+    # In its own class the word has first to be taken out of the cells and the size.
+    without = lines[line, home] - added - is_home * (opposite + loops[word])
+    staying = np.bincount(word, _growth(without, added), n_words) - 2 * _growth(sizes[current] - counts, counts)
+    gains[np.arange(n_words), current] = staying
 
     # A cell of the diagonal gets both sides and the loops at once.
-    word, met = np.divmod(np.flatnonzero((after > 0) & (before > 0) | (loops[:, None] > 0)), len(table))
-    parts = after[word, met], before[word, met], loops[word]
-    own = table[met, met] - (met == current[word]) * sum(parts)
-    gains[word, met] += _growth(own, sum(parts)) - _growth(own, parts[AFTER]) - _growth(own, parts[BEFORE])
+    on_both_sides = (word * n + line)[(line < n) & (opposite > 0) & (loops[word] == 0)]
+    word, met = np.divmod(np.append(on_both_sides, np.flatnonzero(loops)[:, None] * n + np.arange(n)), n)
+    parts = neighbours[word, AFTER, met], neighbours[word, BEFORE, met], loops[word]
+    cell = table[met, met] - (met == current[word]) * sum(parts)
+    gains[word, met] += _growth(cell + parts[AFTER], sum(parts[1:])) - _growth(cell, parts[BEFORE])
     return gains
 
 
@@ -181,14 +184,20 @@ def _as_one_piece(shard: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[
 def _count(sharding: Sharding, piece: pa.StructScalar, class_of: ClassOf) -> pa.RecordBatch:
     """A shard's share of the cells of a `Census`."""
     (own, side, other, count), n, n_hubs = links_of(piece), sharding.n_classes, sharding.n_hubs
-    beside = side * n + class_of(own)
-    transitions = np.bincount(beside * n + class_of(other), count, 2 * n * n)[: n * n].reshape(n, n)
-    at_hub = np.flatnonzero((other < n_hubs) & (other != own))
-    beside_hubs = np.bincount(other[at_hub] * 2 * n + beside[at_hub], count[at_hub], n_hubs * 2 * n)
+    # A hub is counted apart from the rest of its class.
+    groups = n + n_hubs
+    cells = np.where(other < n_hubs, other + n, class_of(other))
+    cells += (side * n + class_of(own)) * groups
+    among_hubs = slice(np.searchsorted(own, n_hubs))
+    counted, of_hubs, loops = (
+        np.bincount(cells[: len(weights)], weights, 2 * n * groups).reshape(2, n, groups)
+        for weights in (count, count[among_hubs], count[among_hubs] * (own[among_hubs] == other[among_hubs]))
+    )
+    hub_classes = np.eye(n)[class_of(np.arange(n_hubs))]
     # No shard but that of the second word holds a bigram from a hub to another kind of word.
-    led = at_hub[(side[at_hub] == BEFORE) & (own[at_hub] >= n_hubs)]
-    from_hubs = np.bincount(class_of(other[led]).astype(np.int64) * n + class_of(own[led]), count[led], n * n)
-    totals = np.append(transitions.ravel() + from_hubs, beside_hubs.reshape(-1, 2, n)[:, ::-1]).astype(np.int64)
+    from_hubs = ((counted - of_hubs)[BEFORE, :, n:] @ hub_classes).T
+    transitions = counted[AFTER, :, :n] + counted[AFTER, :, n:] @ hub_classes + from_hubs
+    totals = np.append(transitions, (counted - loops)[::-1, :, n:].transpose(2, 0, 1)).astype(np.int64)
     return pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
 
@@ -261,7 +270,17 @@ class _Shard:
         self.classes[places] = 1 + gains[:, 1:].argmax(axis=1)
 
 
-def _growth(counts: np.ndarray, added: np.ndarray | int) -> np.ndarray:
+def _sum_rows(rows: np.ndarray, chosen: np.ndarray, word: np.ndarray, n_words: int) -> np.ndarray:
+    """For each word the sum of its chosen rows. Words ascend, and those with equally many are added up together."""
+    sizes, sums = np.bincount(word, minlength=n_words), np.zeros((n_words, rows.shape[1]))
+    starts = offsets_of(sizes)
+    for size in np.unique(sizes[sizes > 0]):
+        alike = np.flatnonzero(sizes == size)
+        sums[alike] = rows.take(chosen[starts[alike] + np.arange(size)[:, None]], axis=0).sum(axis=0)
+    return sums
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     grown = _x_log_x(counts + added)
     grown -= _x_log_x(counts)
     return grown

@@ -64,15 +64,21 @@ class Route:
 
 
 def compress(numbers: np.ndarray) -> bytes:
-    """Whole numbers as bytes. Their high bytes are mostly zero, and compress best when they stand together."""
-    planes = numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Whole numbers as bytes. Those of equal rank compress best together, and ranks that are all zero are left out."""
+    numbers = numbers.astype("<i8")
+    width = max((int(numbers.view("<u8").max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = np.concatenate([numbers.view(np.uint8)[rank::8] for rank in range(width)])
+    return bytes([width]) + zstandard.compress(planes, 1)
 
 
 def decompress(packed: pa.BinaryScalar) -> np.ndarray:
     """The numbers that `compress` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
-    return planes.reshape(8, -1).T.copy().view(np.int64).ravel()
+    packed = packed.as_py()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    numbers = np.zeros(planes.shape[1], "<i8")
+    for rank, plane in enumerate(planes):
+        numbers.view(np.uint8)[rank::8] = plane
+    return numbers
 
 
 def pieces(shares: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:

@@ -9,13 +9,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.arrays import bundles, split_words, utf8
 from tidegauge.llm.corpus import doc_id, use_small_batches, whole_text
-from tidegauge.llm.packed_counts import compress
+from tidegauge.llm.packed_counts import compress, decompress
 from tidegauge.session import materialize
 
 BLOCK_BYTES = 16 * 2**20
@@ -52,8 +51,7 @@ def endings_of(words: pa.Array) -> np.ndarray:
 
 def tokens_of(block: pa.StructScalar) -> np.ndarray:
     """The tokens of all documents of a block."""
-    planes = np.frombuffer(zstandard.decompress(block["tokens"].as_py()), np.uint8)
-    return planes.reshape(4, -1).T.copy().view(np.int32).ravel()
+    return decompress(block["tokens"])
 
 
 def training_tokens_of(block: pa.StructScalar) -> np.ndarray:
@@ -79,7 +77,5 @@ def _block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         "words": words,
         "counts": np.bincount(tokens[_in_training(held_out, n_words + 1)], minlength=len(words)),
     }
-    # The high bytes of the indexes are mostly zero, and compress best when they stand together.
-    packed = zstandard.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
     columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-    return pa.record_batch(columns | {"endings": pa.array([compress(endings_of(words))]), "tokens": pa.array([packed])})
+    return pa.record_batch(columns | {"endings": [compress(endings_of(words))], "tokens": [compress(tokens)]})
