@@ -22,11 +22,13 @@ def spark(tmp_path_factory):
             # No result may depend on the session's zone, so the tests use one with daylight saving time.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
-            # Many tiny queries run fastest with few tasks, small memory pages and the quick compiler.
+            # Many tiny queries run fastest with few tasks, small memory pages, the quick compiler and one collector.
             "spark.default.parallelism": "2",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -XX:+UseTransparentHugePages"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
