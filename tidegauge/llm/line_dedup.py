@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tidegauge.llm.corpus import WORD, doc_id, sealed, use_small_batches, whole_text, word_count
 from tidegauge.llm.patience import Text, repeated_lines, shortest_blocks
 from tidegauge.session import materialize
-from tidegauge.skew.joins import join_summary, spread_before_growth
+from tidegauge.skew.joins import join_bulky, join_summary, spread_before_growth
 
 # A shorter block, such as a heading or a greeting, is by itself no sign that two documents overlap.
 MIN_BLOCK_WORDS = 8
@@ -97,14 +97,14 @@ def bundle_pairs(excerpts: DataFrame, pairs: DataFrame) -> DataFrame:
     sides = "if(document.size <= earlier.size, array(document, earlier), array(earlier, document))"
     sized = materialize(pairs.selectExpr(f"{sides}[0] AS shorter", f"{sides}[1] AS longer"))
     demands = sized.groupBy("longer").agg(F.sum("shorter.size").alias("demand"))
-    bundle = F.expr(f"pmod(xxhash64(shorter), ceil(demand / greatest(longer.size, {BUNDLE_LINES})))")
-    bundled = join_summary(sized, demands, ["longer"]).select("shorter", "longer", bundle.alias("bundle"))
-
-    held = excerpts.select("document", F.struct("*"))
-    partners = spread_before_growth(bundled.join(held.toDF("shorter", "partner"), "shorter"), "longer", "bundle")
-    bundles = partners.groupBy("longer", "bundle").agg(F.sort_array(F.collect_list("partner")).alias("partners"))
-    copies = bundled.select("longer", "bundle").distinct().join(held.toDF("longer", "excerpt"), "longer")
-    return bundles.join(copies, ["longer", "bundle"]).selectExpr("excerpt AS longer", "partners")
+    bundle = F.expr(f"pmod(xxhash64(shorter), ceil(demand / greatest(longer.size, {BUNDLE_LINES}))) AS bundle")
+    bundled = materialize(join_bulky(sized, demands, "longer", "shorter").select("shorter", "longer", bundle))
+
+    held, key = excerpts.select("document", F.struct("*")), ["longer", "bundle"]
+    partners = spread_before_growth(join_bulky(bundled, held.toDF("shorter", "partner"), "shorter", "longer"), *key)
+    bundles = partners.groupBy(key).agg(F.sort_array(F.collect_list("partner")).alias("partners"))
+    copies = bundled.select(key).distinct().join(held.toDF("longer", "excerpt"), "longer")
+    return bundles.join(copies, key).selectExpr("excerpt AS longer", "partners")
 
 
 def _cut(docs: DataFrame, min_block_words: int) -> DataFrame:
