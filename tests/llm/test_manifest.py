@@ -79,6 +79,25 @@ def test_proofs_need_no_join_and_no_python(spark, materialized_plans):
     assert not any(word in plan for plan in plans for word in ("Join", "Python", "Arrow"))
 
 
+def test_a_received_corpus_is_verified_against_a_stored_manifest(spark, tmp_path):
+    sent = [*odd_rows(), *[(number, f"text {number}", "web") for number in range(200, 205)]]
+    manifest.build_manifest(documents(spark, sent), FIELDS).write.parquet(f"{tmp_path}/manifest")
+    stored = spark.read.parquet(f"{tmp_path}/manifest")
+    root = stored.first().root
+
+    # The damage is made up: 200 is lost, 201 edited, 202 doubled, 203 edited along with its entry, and 205 slipped in.
+    forged = (203, "edited", "web")
+    received = [*odd_rows(), (201, "edited"), *[(202, "text 202")] * 2, forged, (204, "text 204"), (205, "new")]
+    entries = stored.withColumn("leaf", F.when(F.col("doc_id") == 203, leaf_of(forged)).otherwise(F.col("leaf")))
+    docs = with_clashing_columns(documents(spark, received)).withColumns(dict.fromkeys(["leaf", "verdict"], F.lit("x")))
+    damage = {200: "missing", 201: "changed", 202: "changed", 203: "unproven", 205: "unlisted"}
+    verdicts = manifest.verify(docs, entries, root, FIELDS)
+    assert "Join" not in plan_of(verdicts)
+    assert in_any_order(verdicts.collect()) == in_any_order(({row[0]: "intact" for row in sent} | damage).items())
+    assert {row.verdict for row in manifest.verify(docs.limit(0), stored, digest(), FIELDS).collect()} == {"unproven"}
+    assert manifest.verify(docs.limit(0), stored.limit(0), root, FIELDS).isEmpty()
+
+
 def test_the_query_equals_brute_force_and_exposes_every_changed_text(spark, corpus_dir):
     docs = {row["doc_id"]: row for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()}
     leaves = [(row["source"], number, leaf_of(map(row.get, manifest.FIELDS))) for number, row in docs.items()]

@@ -79,6 +79,25 @@ def proof_digest(proof: Column) -> Column:
     return _digest(F.flatten(F.transform(proof, lambda step: F.concat(step["before"], step["after"]))))
 
 
+def verify(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[Column | str] = FIELDS) -> DataFrame:
+    """Hold a received corpus against its manifest, of which only the `root` is trusted. One row per `doc_id`.
+
+    The `verdict` is the first that applies: `unproven` if an entry's proof does not lead to the root, `unlisted` if
+    the id has no entry, `missing` if it has no document, `changed` if the leaves or their numbers of copies differ,
+    and else `intact`. All null ids count as one. Only digests are shuffled, and copies are counted before that.
+    A proof shows membership, so a document that was taken out together with its entry is not noticed; building the
+    manifest anew and comparing the roots shows that.
+    """
+    is_proven = fold_proof(F.col("leaf"), F.col("proof")).eqNullSafe(root)
+    listed = manifest.select(doc_id(), "leaf", F.lit(True).alias("is_entry"), is_proven.alias("is_proven"))
+    received = docs.select(doc_id(), leaf_digest(fields), F.lit(False), F.lit(True))
+    counts = F.count_if("is_entry").alias("entries"), F.count_if(~F.col("is_entry")).alias("copies")
+    by_leaf = listed.union(received).groupBy("doc_id", "leaf").agg(*counts, F.every("is_proven").alias("is_proven"))
+    verdict = """CASE WHEN NOT every(is_proven) THEN 'unproven' WHEN sum(entries) = 0 THEN 'unlisted'
+        WHEN sum(copies) = 0 THEN 'missing' WHEN some(entries != copies) THEN 'changed' ELSE 'intact' END"""
+    return by_leaf.groupBy("doc_id").agg(F.expr(verdict).alias("verdict"))
+
+
 class _Forest:
     """The trees over rows of `tree` and `node`. `tops` has the one node that remains of each."""
 
