@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, in_any_order, odd_rows, plan_of, prose, with_clashing_columns, words_of
 from tidegauge.llm import classifier, queries, rule_fit
-from tidegauge.llm.classifier import STATISTICS, Training
+from tidegauge.llm.classifier import STATISTICS, RuleEnsemble, Training
 
 
 def statistics_of(text: str | None) -> list[float]:
@@ -90,6 +90,28 @@ def test_labels_that_teach_nothing_give_every_odd_row_the_same_score(spark, labe
     assert [row.score for row in scored.collect()] == pytest.approx([expected] * len(odd_rows()))
 
 
+def test_a_saved_model_scores_whole_rows_of_a_table_and_of_a_stream(spark, tmp_path):
+    rows = [*odd_rows(), *[(n, prose(n) if n % 3 else prose(n).upper()) for n in range(200, 260)]]
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("body", F.lit("extra"))
+    measured = classifier.measure(docs)
+    model = classifier.train(measured, labelled(spark, [(n, int(n % 3 > 0)) for n in range(200, 260)]))
+    loaded = RuleEnsemble.from_json(model.to_json())
+    assert model.weights and loaded == model
+
+    scored = classifier.score_documents(docs, loaded)
+    expected = in_any_order(classifier.score(measured, model).select("doc_id", "score").collect())
+    assert scored.columns == docs.columns and "Exchange" not in plan_of(scored)
+    assert in_any_order(scored.drop("score").collect()) == in_any_order(docs.drop("score").collect())
+    assert in_any_order(scored.select("doc_id", "score").collect()) == expected
+    assert classifier.score_documents(docs.limit(0), loaded).isEmpty()
+
+    docs.write.parquet(f"{tmp_path}/landed")
+    arriving = classifier.score_documents(spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/landed"), loaded)
+    writer = arriving.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/scored").awaitTermination()
+    assert in_any_order(spark.read.parquet(f"{tmp_path}/scored").select("doc_id", "score").collect()) == expected
+
+
 @pytest.mark.parametrize("size", [0, 120])
 def test_the_query_learns_nothing_from_held_out_labels(spark, tmp_path, size):
     docs = documents(spark, [(n, prose(n) if n % 3 else prose(n).upper()) for n in range(size)])

@@ -11,6 +11,7 @@ go to the first statistic and the lowest threshold. Without labels every score i
 that class's smoothed share. An empty table gives an empty result. Further columns play no part, whatever their names.
 """
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.corpus import WORD, doc_id, whole_text
-from tidegauge.llm.rule_fit import Rule, holds, prior_log_odds, propose_rules, sparse_logistic
+from tidegauge.llm.rule_fit import Condition, Rule, holds, prior_log_odds, propose_rules, sparse_logistic
 
 # The kinds of characters whose shares of a text are measured.
 _CHARACTERS = {
@@ -78,18 +79,28 @@ class RuleEnsemble:
             lines.append(f"{weight:+.2f} if {' and '.join(conditions)}")
         return lines
 
+    def to_json(self) -> str:
+        """The model as text, with its statistics by name, so that it is learnt once and applied to other corpora."""
+        names = list(STATISTICS)
+        rules = [
+            {"weight": weight, "conditions": [[names[column], above, limit] for column, above, limit in rule]}
+            for rule, weight in self.weights.items()
+        ]
+        return json.dumps({"intercept": self.intercept, "rules": rules})
+
+    @classmethod
+    def from_json(cls, text: str) -> "RuleEnsemble":
+        """The model that `to_json` wrote. Raises `ValueError` if it names an unknown statistic."""
+        names, saved, weights = list(STATISTICS), json.loads(text), {}
+        for rule in saved["rules"]:
+            conditions = [Condition(names.index(name), above, limit) for name, above, limit in rule["conditions"]]
+            weights[tuple(conditions)] = rule["weight"]
+        return cls(saved["intercept"], weights)
+
 
 def measure(docs: DataFrame) -> DataFrame:
     """One row per document: `doc_id` and the `STATISTICS` of its text."""
-    body = F.col("body")
-    parts = docs.select(doc_id(), whole_text().alias("body")).withColumns(
-        {
-            "n_chars": F.length(body),
-            "words": F.regexp_extract_all(F.lower(body), F.lit(WORD), 0),
-            "lines": F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD)),
-        }
-    )
-    return parts.selectExpr("doc_id", *[f"coalesce(double({sql}), 0D) AS {name}" for name, sql in STATISTICS.items()])
+    return _measure_beside(docs, "doc_id", doc_id())
 
 
 def train(
@@ -114,6 +125,24 @@ def score(measured: DataFrame, model: RuleEnsemble) -> DataFrame:
     return measured.withColumn("score", model.score())
 
 
+def score_documents(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
+    """The rows with all their columns and, in place of any of that name, their `score`. It also works on a stream."""
+    scored = score(_measure_beside(docs, "row", F.struct("*")), model)
+    return scored.select(F.col("row").withField("score", F.col("score")).alias("row")).select("row.*")
+
+
+def _measure_beside(docs: DataFrame, kept: str, value: Column) -> DataFrame:
+    body = F.col("body")
+    parts = docs.select(value.alias(kept), whole_text().alias("body")).withColumns(
+        {
+            "n_chars": F.length(body),
+            "words": F.regexp_extract_all(F.lower(body), F.lit(WORD), 0),
+            "lines": F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD)),
+        }
+    )
+    return parts.selectExpr(kept, *[f"coalesce(double({sql}), 0D) AS {name}" for name, sql in STATISTICS.items()])
+
+
 def _compile(rule: Rule) -> Column:
     columns = [F.col(name) for name in STATISTICS]
     return reduce(and_, [columns[at] > limit if above else columns[at] <= limit for at, above, limit in rule])
