@@ -29,6 +29,7 @@ from tidegauge.cli import main
 from tidegauge.operators.health import Gates, health_monitor
 from tidegauge.operators.quality import run_findings
 from tidegauge.plans.alerting import alert_on_runs
+from tidegauge.plans.compaction import compact
 from tidegauge.plans.daily import daily_refresh
 from tidegauge.plans.health import UnhealthyRuns
 from tidegauge.plans.ingest import ingest, merge_runs
@@ -257,6 +258,17 @@ def test_a_job_that_another_overtakes_logs_no_run_twice(store, one_good_run):
     assert rows_of(store.read(INGESTION_LOG), *COUNTS, "finished_sources") == [("r", 1, 0, "failed", ["BLS"])]
 
 
+def test_a_compaction_of_the_log_breaks_no_running_job(spark, store, one_good_run):
+    def checks_while_the_log_is_compacted(*arguments):
+        assert compact(Store(spark, store.location), INGESTION_LOG)["ingestion_log"].files_after == 1
+        return run_findings(*arguments)
+
+    for run_id in "ab":
+        store.append_new(INGESTION_LOG, log(run_id))
+    ingest(store, one_good_run, checks=checks_while_the_log_is_compacted)
+    assert rows_of(store.read(INGESTION_LOG), "run_id", "status") == [(run_id, "success") for run_id in "abr"]
+
+
 def test_a_small_run_opens_no_other_year_or_bucket(store, configure, tmp_path):
     configure(BUCKETS_SETTING, 3)
     names = list("ABCDEFGH")

@@ -41,7 +41,8 @@ def compact_table(store: Store, table: Table, file_bytes: int = FILE_BYTES) -> C
     """Rewrite the periods that lie in several writes or in files of the wrong size. No row changes.
 
     Each gets as many buckets as its current rows need files, so a table grows into more buckets by itself. All
-    periods switch at once, and a compaction that stops earlier has changed nothing.
+    periods switch at once, and a compaction that stops earlier has changed nothing. Merges and appends may go on
+    meanwhile, and stay on top of the new files. A period that another job rewrites waits for the next compaction.
 
     Afterwards the folders that no longer count are removed, if this `Store` object made them. A job of another
     session may still be reading or writing its own, so those are listed for an operator to remove.

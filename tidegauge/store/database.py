@@ -29,7 +29,7 @@ class Store:
     Parquet has no UPDATE, so every change adds files, and each table's name is a view of the rows that count.
     A change takes effect in one step, so wherever a job stops, all readers find all of it or none of it. A frame
     keeps showing the rows of the moment when it was read, until a compaction drops their files. Of two jobs
-    that change one table at the same time, the later fails.
+    that change one table at the same time, the later fails. A compaction may run beside merges and appends.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):

@@ -12,7 +12,7 @@ from tidegauge.store.commits import State
 from tidegauge.store.files import TableFiles
 from tidegauge.store.layout import PERIOD, period_of
 from tidegauge.store.tables import Table
-from tidegauge.store.writes import WITHDRAWN, Write, newest_rows, within
+from tidegauge.store.writes import WITHDRAWN, Write, current_rows, last_change, newest_rows, within
 
 if TYPE_CHECKING:
     from tidegauge.store.database import Store
@@ -58,9 +58,11 @@ class Transaction:
         self._take_over(table, write, {*periods, *write.periods})
 
     def refit(self, table: Table, periods: Collection[int], buckets: int, file_bytes: int) -> None:
-        """Write the current rows of some periods anew in so many buckets, and leave the replaced ones behind."""
-        write = self._write(table, _marked(table, self._store.read(table, periods)), buckets)
-        self._take_over(table, replace(write, fitted_to=file_bytes), periods)
+        """Write some periods anew in so many buckets, as they were when the transaction began, less replaced rows."""
+        seen = self.seen.get(table.name, [])
+        rows = current_rows(table, self._store.files(table).name, within(seen, periods.__contains__))
+        write = self._write(table, _marked(table, self._store.spark.sql(rows)), buckets)
+        self._take_over(table, replace(write, fitted_to=file_bytes, as_of=last_change(seen)), periods)
 
     def close(self) -> None:
         """Give up the claim on the folders that were written, whether or not they were committed."""

@@ -18,7 +18,8 @@ WITHDRAWN = "withdrawn"
 class Write:
     """A folder of files, and those of its `periods` that still count. A later write has a greater `number`.
 
-    `fitted_to` is the file size for which a compaction chose the number of `buckets`.
+    `fitted_to` is the file size for which a compaction chose the number of `buckets`. Such a write holds whole periods
+    `as_of` an earlier write, so whatever its own number, it comes before all other writes to those periods.
     """
 
     number: int
@@ -26,6 +27,7 @@ class Write:
     buckets: int
     is_delta: bool = False
     fitted_to: int | None = None
+    as_of: int | None = None
 
 
 def within(writes: Sequence[Write], is_wanted: Callable[[int], bool]) -> list[Write]:
@@ -39,6 +41,41 @@ def periods_of(writes: Sequence[Write]) -> Counter[int]:
     return Counter(period for write in writes for period in write.periods)
 
 
+def last_change(writes: Sequence[Write]) -> int:
+    """The number of the last write that changed any row."""
+    return max((write.as_of or write.number for write in writes), default=0)
+
+
+def only_compacted(before: Sequence[Write], after: Sequence[Write]) -> bool:
+    """Whether nothing but compactions led from some writes to others, so that both hold the same rows."""
+    added = _added(before, after)
+    are_copies = all(write.as_of and write.as_of <= last_change(before) for write in added)
+    return are_copies and _lost_periods(before, after) <= periods_of(added).keys()
+
+
+def combine(seen: Sequence[Write], own: Sequence[Write], current: Sequence[Write]) -> list[Write] | None:
+    """The writes after two changes that both began at `seen`, of which `current` is committed. None if they conflict.
+
+    A compaction changes no row, so it goes together with any change that only adds writes to its periods. Where the
+    other change rewrote a period, an uncommitted compaction gives that period up. A committed one cannot, because
+    the files that it replaced may be gone.
+    """
+    if only_compacted(seen, current) and _lost_periods(seen, current).isdisjoint(_lost_periods(seen, own)):
+        compacted, changed = current, own
+    elif only_compacted(seen, own):
+        compacted, changed = own, current
+    else:
+        return None
+    rewritten = _lost_periods(seen, changed)
+    fitted = within(_added(seen, compacted), lambda period: period not in rewritten)
+    copied = {(number, period) for number, period in _places(seen) - _places(compacted) if period not in rewritten}
+    left = [
+        replace(write, periods=[period for period in write.periods if (write.number, period) not in copied])
+        for write in changed
+    ]
+    return [write for write in (*fitted, *left) if write.periods]
+
+
 def newest_rows(table: Table, files: str, writes: Sequence[Write], hashes: Collection[int] | None = None) -> str:
     """SQL for the rows of some writes that no delta among them replaces, with `withdrawn` and their period.
 
@@ -56,7 +93,9 @@ def newest_rows(table: Table, files: str, writes: Sequence[Write], hashes: Colle
     parts = [scan(within(writes, lambda period: period not in contested))]
     if deltas := within(deltas, contested.__contains__):
         bulk = within([write for write in writes if not write.is_delta], contested.__contains__)
-        replaces = " AND ".join([*[f"old.{name} = new.{name}" for name in key], f"old.{WRITE} < new.{WRITE}"])
+        is_fitted = [f"old.{WRITE} = {write.number}" for write in bulk if write.fitted_to]
+        is_older = " OR ".join([f"old.{WRITE} < new.{WRITE}", *is_fitted])
+        replaces = " AND ".join([*[f"old.{name} = new.{name}" for name in key], f"({is_older})"])
         parts.append(f"{scan(bulk)} old ANTI JOIN {scan(deltas)} new ON {replaces}")
         age = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY {WRITE} DESC)"
         overlap = max(periods_of(deltas).values()) > 1
@@ -69,6 +108,20 @@ def current_rows(table: Table, files: str, writes: Sequence[Write], hashes: Coll
     return f"SELECT * EXCEPT ({WITHDRAWN}) FROM ({newest_rows(table, files, writes, hashes)}) WHERE NOT {WITHDRAWN}"
 
 
+def _added(before: Sequence[Write], after: Sequence[Write]) -> list[Write]:
+    known = {write.number for write in before}
+    return [write for write in after if write.number not in known]
+
+
+def _lost_periods(before: Sequence[Write], after: Sequence[Write]) -> set[int]:
+    """The periods in which some write has stopped counting."""
+    return {period for _, period in _places(before) - _places(after)}
+
+
+def _places(writes: Sequence[Write]) -> set[tuple[int, int]]:
+    return {(write.number, period) for write in writes for period in write.periods}
+
+
 def _folders(write: Write, hashes: Collection[int] | None) -> str:
     wanted = {WRITE: [write.number], PERIOD: write.periods}
     if hashes is not None:
