@@ -37,6 +37,7 @@ from tidegauge.plans.run_log import RunLog
 from tidegauge.plans.upsert import upsert_fetched
 from tidegauge.store import ConcurrentWrite, Store, Transaction
 from tidegauge.store.layout import bucket_of
+from tidegauge.store.retries import ATTEMPTS_SETTING
 from tidegauge.store.tables import ALERT_HISTORY, DQ_REPORT, INGESTION_LOG, OBSERVATIONS, RUN_SERIES, SERIES_CATALOG
 from tidegauge.store.transaction import BUCKETS_SETTING
 
@@ -248,11 +249,12 @@ def test_providers_in_turn_end_like_one_job_for_all(spark, store, tmp_path):
     assert data_files(tmp_path, "*") == files
 
 
-def test_a_job_that_another_overtakes_logs_no_run_twice(store, one_good_run):
+def test_a_job_that_is_overtaken_in_its_last_attempt_logs_no_run_twice(store, one_good_run, configure):
     def checks_while_another_job_finishes(*arguments):
         ingest(store, one_good_run.of_source("BLS"))
         return run_findings(*arguments)
 
+    configure(ATTEMPTS_SETTING, 1)
     with pytest.raises(ConcurrentWrite):
         ingest(store, one_good_run, checks=checks_while_another_job_finishes)
     assert rows_of(store.read(INGESTION_LOG), *COUNTS, "finished_sources") == [("r", 1, 0, "failed", ["BLS"])]

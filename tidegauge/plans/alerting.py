@@ -18,7 +18,7 @@ from tidegauge.plans.health import audit_trail
 from tidegauge.session import materialize, run_together
 from tidegauge.sources.files import read_csv, write_csv
 from tidegauge.sources.landing import Landing
-from tidegauge.store import Store
+from tidegauge.store import Store, retried
 from tidegauge.store.layout import period_sizes
 from tidegauge.store.tables import ALERT_DIGESTS, ALERT_HISTORY, DIGEST_OUTBOX, SERIES_SUMMARY
 
@@ -37,24 +37,31 @@ def check_and_store(
     its name and by which of that name it is, so moving it within the file changes nothing. A stored alert that
     has only a name belongs to the first rule of that name.
     """
-    flat, keys = flatten_rules(rules), ["config_id", "rule_id"]
+    flat = flatten_rules(rules)
     identities, candidates = run_together(
         store.spark,
         lambda: materialize(rule_identities(flat)),
         lambda: materialize(evaluate_rules(flat, log, findings, config, observations)),
     )
+    _store_after_cooldowns(store, candidates, identities)
+
+
+@retried
+def _store_after_cooldowns(store: Store, candidates: DataFrame, identities: DataFrame) -> None:
+    keys, identity = ["config_id", "rule_id"], ["rule_name", "rule_occurrence"]
     since, until = days_in_reach(candidates)
     if until is None:
         store.ensure(ALERT_HISTORY)
         return
-    history = store.read(ALERT_HISTORY, since=since, until=until)
-    if not history.isEmpty():
-        stored = history.drop("rule_id").fillna(1, "rule_occurrence").join(identities, ["rule_name", "rule_occurrence"])
-        candidates = materialize(outside_waits(candidates, stored, keys))
-    occurrences = identities.select("rule_id", "rule_occurrence")
-    emitted = apply_cooldown(candidates, keys, "run_id").join(occurrences, "rule_id")
-    stamps = {"alert_id": stable_id("run_id", "rule_name", "rule_occurrence"), "acknowledged": F.lit(False)}
-    store.append_new(ALERT_HISTORY, emitted.withColumns(stamps), among=history)
+    with store.transaction() as change:
+        history = store.read(ALERT_HISTORY, since=since, until=until)
+        if not history.isEmpty():
+            stored = history.drop("rule_id").fillna(1, "rule_occurrence").join(identities, identity)
+            candidates = materialize(outside_waits(candidates, stored, keys))
+        occurrences = identities.select("rule_id", "rule_occurrence")
+        emitted = apply_cooldown(candidates, keys, "run_id").join(occurrences, "rule_id")
+        stamped = emitted.withColumns({"alert_id": stable_id("run_id", *identity), "acknowledged": F.lit(False)})
+        change.append(ALERT_HISTORY, store.unstored(ALERT_HISTORY, stamped, among=history))
 
 
 def alert_on_runs(store: Store, rules: DataFrame, landing: Landing) -> None:
@@ -78,6 +85,7 @@ def write_digests(store: Store, history: DataFrame) -> None:
     )
 
 
+@retried
 def acknowledge(store: Store, actions: DataFrame) -> None:
     """Apply operators' acknowledgements to the stored history. Unknown alerts are ignored.
 
@@ -88,6 +96,7 @@ def acknowledge(store: Store, actions: DataFrame) -> None:
         change.upsert(ALERT_HISTORY, alerts.newly_acknowledged(store.read_around(ALERT_HISTORY, targets), targets))
 
 
+@retried
 def prune(
     store: Store, now: datetime, days: int = alerts.RETENTION_DAYS, per_day: int = alerts.MAX_ALERTS_PER_DAY
 ) -> None:

@@ -11,12 +11,13 @@ from tidegauge.operators import constraints
 from tidegauge.session import materialize, run_together
 from tidegauge.sources.files import read_csv
 from tidegauge.sources.tables import Tables
-from tidegauge.store import Store
+from tidegauge.store import Store, retried
 from tidegauge.store.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
+@retried
 def load(store: Store, table: Table, rows: DataFrame, refuse: bool = False, order: Sequence[str] = ()) -> DataFrame:
     """Add rows to a table, replace none, and report on those that break a constraint.
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from tidegauge.operators.audit import last_patches, patched_runs
 from tidegauge.session import materialize
 from tidegauge.sources.files import write_csv
-from tidegauge.store import Store
+from tidegauge.store import Store, retried
 from tidegauge.store.tables import INGESTION_LOG, Table
 
 
+@retried
 def patch_runs(store: Store, actions: DataFrame) -> None:
     """Apply operators' corrections of status and error to the stored run log. Only the changed rows are written."""
     patches = materialize(last_patches(actions))

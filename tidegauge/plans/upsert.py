@@ -6,10 +6,11 @@ from tidegauge.operators import merge, revisions
 from tidegauge.schemas import OBSERVATION_KEY
 from tidegauge.session import materialize, run_together
 from tidegauge.skew.groups import last_row
-from tidegauge.store import Store
+from tidegauge.store import Store, retried
 from tidegauge.store.tables import OBSERVATIONS, REJECTED_ROWS, SERIES_CATALOG, VINTAGES
 
 
+@retried
 def upsert_fetched(store: Store, fetched: DataFrame, keep_newer: bool = False) -> None:
     """Merge staged fetch batches, all or nothing, so that the last fetched figure of each series and date wins.
 

@@ -2,6 +2,7 @@
 
 from tidegauge.store.commits import ConcurrentWrite
 from tidegauge.store.database import Store
+from tidegauge.store.retries import retried
 from tidegauge.store.transaction import Transaction
 
-__all__ = ["ConcurrentWrite", "Store", "Transaction"]
+__all__ = ["ConcurrentWrite", "Store", "Transaction", "retried"]

@@ -18,6 +18,7 @@ from tidegauge.skew.joins import LISTED_KEYS, join_summary
 from tidegauge.store.commits import Commits
 from tidegauge.store.files import TableFiles
 from tidegauge.store.layout import PERIOD, bucket_of, period_of
+from tidegauge.store.retries import retried
 from tidegauge.store.tables import ALL_TABLES, Table
 from tidegauge.store.transaction import Transaction
 from tidegauge.store.writes import Write, current_rows, within
@@ -28,8 +29,9 @@ class Store:
 
     Parquet has no UPDATE, so every change adds files, and each table's name is a view of the rows that count.
     A change takes effect in one step, so wherever a job stops, all readers find all of it or none of it. A frame
-    keeps showing the rows of the moment when it was read, until a compaction drops their files. Of two jobs
-    that change one table at the same time, the later fails. A compaction may run beside merges and appends.
+    keeps showing the rows of the moment when it was read, until a compaction drops their files. Of two
+    transactions that change one table at the same time, the later fails, and the library's jobs then repeat it.
+    A compaction may run beside merges and appends.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -143,11 +145,13 @@ class Store:
         keys = stored.select(*[F.col(name).alias(f"stored_{name}") for name in table.key])
         return rows.join(keys, [F.expr(f"{name} <=> stored_{name}") for name in table.key], "anti")
 
-    def append_new(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> None:
+    @retried
+    def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add the rows that are `unstored`. Nothing else is checked; `plans.loading.load` does that."""
         with self.transaction() as change:
-            change.append(table, self.unstored(table, rows, among))
+            change.append(table, self.unstored(table, rows))
 
+    @retried
     def upsert(self, table: Table, rows: DataFrame, by: Sequence[str] = ()) -> None:
         """Add the rows in place of stored ones with the same key, or with the same values in the columns `by`."""
         with self.transaction() as change:

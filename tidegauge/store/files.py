@@ -74,8 +74,9 @@ class TableFiles:
     def show(self, writes: Sequence[Write]) -> None:
         """Switch the view to the rows of some writes, in one step of the catalog."""
         self.register(writes)
-        verb = "CREATE" if self.shown is None and not self._spark.catalog.tableExists(self.view) else "ALTER"
-        self._spark.sql(f"{verb} VIEW {self.view} AS {current_rows(self._table, self.name, writes)}")
+        is_new = self.shown is None and not self._spark.catalog.tableExists(self.view)
+        command = "CREATE OR REPLACE VIEW" if is_new else "ALTER VIEW"
+        self._spark.sql(f"{command} {self.view} AS {current_rows(self._table, self.name, writes)}")
         self.shown = writes
 
     def size(self, number: int, period: int | None = None) -> Size:

@@ -7,7 +7,7 @@ from tidegauge.operators.alerts import digest_counts
 from tidegauge.operators.cooldown import apply_cooldown, last_emitted, with_cooldown_hours
 from tidegauge.operators.rules import flatten_rules
 from tidegauge.session import materialize
-from tidegauge.store import Store
+from tidegauge.store import Store, retried
 from tidegauge.store.tables import ALERT_COOLDOWNS, ALERT_DIGESTS, ALERT_HISTORY
 from tidegauge.streaming.runner import Progress
 
@@ -19,19 +19,19 @@ def stream_cooldown(candidates: DataFrame, rules: DataFrame, store: Store, progr
     spread over many tasks; Spark's keyed state would send it to one. An alert that arrives after a later one
     of its rule was emitted is suppressed, unless the rule has no cooldown.
     """
-    keys = ALERT_COOLDOWNS.key
-
-    def emit(batch: DataFrame) -> None:
-        alerts = with_cooldown_hours(batch, flatten_rules(rules))
-        with store.transaction() as change:
-            emitted = materialize(apply_cooldown(alerts, keys, "alert_id", store.look_up(ALERT_COOLDOWNS, batch)))
-            nearby = store.read_around(ALERT_HISTORY, emitted)
-            change.append(ALERT_HISTORY, store.unstored(ALERT_HISTORY, emitted, among=nearby))
-            change.upsert(ALERT_COOLDOWNS, last_emitted(emitted, keys))
-
-    return progress.start(candidates, emit)
+    return progress.start(candidates, lambda batch: _emit(store, batch, rules))
 
 
 def stream_digest(alerts: DataFrame, store: Store, progress: Progress) -> StreamingQuery:
     """Keep the `alert_digests` table current. No day is ever closed; the state has four counters per config and day."""
     return progress.start(digest_counts(alerts), lambda changed: store.upsert(ALERT_DIGESTS, changed))
+
+
+@retried
+def _emit(store: Store, batch: DataFrame, rules: DataFrame) -> None:
+    alerts, keys = with_cooldown_hours(batch, flatten_rules(rules)), ALERT_COOLDOWNS.key
+    with store.transaction() as change:
+        emitted = materialize(apply_cooldown(alerts, keys, "alert_id", store.look_up(ALERT_COOLDOWNS, batch)))
+        nearby = store.read_around(ALERT_HISTORY, emitted)
+        change.append(ALERT_HISTORY, store.unstored(ALERT_HISTORY, emitted, among=nearby))
+        change.upsert(ALERT_COOLDOWNS, last_emitted(emitted, keys))
