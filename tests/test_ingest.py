@@ -15,6 +15,7 @@ from tests.building import (
     day,
     fetched,
     findings,
+    history,
     landing,
     log,
     minute,
@@ -295,6 +296,29 @@ def test_the_daily_job_opens_no_findings_of_earlier_months(store, one_good_run,
     assert rows_of(refresh.health, "run_id", "dq_warning", "passed") == [("r", 1, True)]
 
 
+def test_a_run_and_its_reports_open_no_earlier_year_of_any_table(store, one_good_run, tmp_path):
+    long_ago = minute(-60 * 24 * 400)
+    store.append_new(INGESTION_LOG, log({"run_id": "loaded", "run_timestamp": long_ago}))
+    store.append_new(ALERT_HISTORY, history({"timestamp": long_ago}))
+    figures = reserve_reply("A", ("2024-07-01", "9"), ("2024-08-01", "-9"), run_id="old")
+    ingest(store, landing(runs({"run_id": "old", "started_at": long_ago}), config("A"), figures).of_source("RESERVE"))
+    old_files = data_files(tmp_path, "*", "2024*")
+    assert len({path.parents[3] for path in old_files}) == 5
+    spoil(old_files)
+
+    refresh = daily_refresh(store, one_good_run, str(tmp_path / "reports"), NOW, "RESERVE", rules(ON_FAILURE))
+    assert rows_of(refresh.health, "run_id", "rows_inserted", "dq_warning", "passed") == [("r", 1, 1, True)]
+    assert main(["--store", store.location, "dq-report"]) == 0
+    assert main(["--store", store.location, "run-health", "--fail-on-warning"]) == 1
+
+
+def test_a_loaded_run_keeps_its_row_although_that_is_older_than_its_start(store, one_good_run):
+    store.append_new(INGESTION_LOG, log({"run_id": "r", "status": "partial", "run_timestamp": minute(-60 * 24 * 400)}))
+    ingest(store, one_good_run)
+    assert rows_of(store.read(INGESTION_LOG), "run_id", "status") == [("r", "partial")]
+    assert column_of(store.read(OBSERVATIONS), "value") == [1]
+
+
 def test_a_loaded_run_alerts_on_findings_from_the_day_before_its_end(store, one_good_run):
     store.append_new(INGESTION_LOG, log({"run_id": "r", "run_timestamp": minute(24 * 60 + 1)}))
     store.append_new(DQ_REPORT, findings({"severity": "critical", "finding_timestamp": minute(24 * 60 - 1)}))

@@ -211,6 +211,14 @@ def test_date_bounds_open_only_their_partitions(store, tmp_path):
     assert column_of(store.sql("FROM dq_report_trend_by_series"), "occurrence_count") == [1]
 
 
+def test_the_last_period_is_the_last_that_still_has_a_row(store):
+    store.append_new(INGESTION_LOG, log("moved"))
+    with store.transaction() as change:
+        change.upsert(INGESTION_LOG, log({"run_id": "moved", "run_timestamp": minute(-60 * 24 * 70)}), log("moved"))
+    assert column_of(store.read_last_period(INGESTION_LOG), "run_id") == ["moved"]
+    assert store.read_last_period(INGESTION_LOG, since=day("2025-08-01")).isEmpty()
+
+
 def test_rows_are_found_by_period_or_id_across_writes_of_different_buckets(store, configure):
     for buckets, names in [(3, "ABCD"), (4, "CDEF")]:
         configure(BUCKETS_SETTING, buckets)

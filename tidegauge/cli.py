@@ -9,6 +9,7 @@ from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge import schemas
 from tidegauge.functions.dates import INCREMENTAL_DAYS
@@ -17,7 +18,7 @@ from tidegauge.operators.constraints import LOAD_VIOLATIONS
 from tidegauge.operators.health import Gates
 from tidegauge.plans import alerting, compaction, loading, maintenance, setup
 from tidegauge.plans.daily import daily_refresh
-from tidegauge.plans.health import UnhealthyRuns, enforce_gate, report_health
+from tidegauge.plans.health import UnhealthyRuns, enforce_gate, named_trail, report_health
 from tidegauge.plans.ingest import ingest
 from tidegauge.plans.upsert import upsert_fetched
 from tidegauge.session import build_session, materialize, utc_now
@@ -106,7 +107,8 @@ class Commands:
     def history(self) -> None:
         """Show the figures of some series between two days."""
         options = self.options
-        stored = self.store.read(OBSERVATIONS, since=options.since, until=options.until)
+        named = self.spark.range(1).select(F.explode(F.lit(options.series)).alias("series_id"))
+        stored = self.store.read_around(OBSERVATIONS, named, options.since, options.until)
         chosen = stored.where(stored.series_id.isin(options.series))
         self._show(chosen.select(schemas.OBSERVATION_COLUMNS).orderBy(schemas.OBSERVATION_KEY))
 
@@ -121,8 +123,7 @@ class Commands:
 
     def dq_report(self) -> None:
         """Show the status, finding counts and newest findings of some runs."""
-        log, findings = self.store.read(INGESTION_LOG), self.store.read(DQ_REPORT)
-        run_ids = runs.choose_runs(log, self.options.run_id)
+        run_ids, log, findings = named_trail(self.store, self.options.run_id)
         report = runs.triage_report(log, findings, run_ids, self.options.severity, self.options.limit)
         if unknown := run_ids.join(log, "run_id", "anti").first():
             raise LookupError(f"Run not found: {unknown.run_id}")
@@ -131,9 +132,8 @@ class Commands:
     def run_health(self) -> None:
         """Show the health of some runs, optionally write it as JSON, and apply the chosen gates."""
         options = self.options
-        log, findings = self.store.read(INGESTION_LOG), self.store.read(DQ_REPORT)
         gates = Gates(options.fail_on_status, options.fail_on_critical, options.fail_on_warning)
-        health = report_health(runs.choose_runs(log, options.run_id), log, findings, options.output_json, gates)
+        health = report_health(*named_trail(self.store, options.run_id), options.output_json, gates)
         self._show(health)
         enforce_gate(health)
 

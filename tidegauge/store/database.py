@@ -21,7 +21,7 @@ from tidegauge.store.layout import PERIOD, bucket_of, period_of
 from tidegauge.store.retries import retried
 from tidegauge.store.tables import ALL_TABLES, Table
 from tidegauge.store.transaction import Transaction
-from tidegauge.store.writes import Write, current_rows, within
+from tidegauge.store.writes import Write, current_rows, periods_of, within
 
 
 class Store:
@@ -75,7 +75,20 @@ class Store:
         rows = self._rows(table, within(self.writes(table), lambda period: periods is None or period in periods))
         return _between(rows, table, since, until)
 
-    def read_around(self, table: Table, rows: DataFrame, since: date | None = None) -> DataFrame:
+    def read_last_period(self, table: Table, since: date | None = None) -> DataFrame:
+        """The rows of the latest period that has any, perhaps from a day on. No earlier period is opened."""
+        periods = sorted(periods_of(self.writes(table)), reverse=True)
+        if periods and since is not None:
+            (first,) = self.spark.sql(f"SELECT {period_of(table, _day(since))}").first()
+            periods = [period for period in periods if period >= first]
+        for period in periods:
+            if not (rows := self.read(table, [period], since)).isEmpty():
+                return rows
+        return self.read(table, [])
+
+    def read_around(
+        self, table: Table, rows: DataFrame, since: date | None = None, until: date | None = None
+    ) -> DataFrame:
         """At least the stored rows that agree with one of these in `dated_by` and `bucketed_by`, if they have those.
 
         Only their periods and buckets are opened. If the table has Bloom filters, a few ids also reach the scan,
@@ -89,7 +102,7 @@ class Store:
             periods, hashes = {place[0] for place in places}, {place[1] for place in places} if has_ids else None
             writes = within(writes, lambda own: None in periods or own in periods)
 
-        nearby = _between(self._rows(table, writes, hashes), table, since, None)
+        nearby = _between(self._rows(table, writes, hashes), table, since, until)
         if writes and has_ids and table.bloom_filter:
             ids = [row[0] for row in rows.select(table.bucketed_by).distinct().take(LISTED_KEYS + 1)]
             if len(ids) <= LISTED_KEYS and None not in ids:
@@ -174,7 +187,10 @@ class Store:
 def _between(rows: DataFrame, table: Table, since: date | None, until: date | None) -> DataFrame:
     for day, reaches in ((since, ">="), (until, "<=")):
         if day is not None:
-            bound = f"DATE '{day.isoformat()[:10]}'"
-            rows = rows.where(f"{PERIOD} {reaches} {period_of(table, bound)}")
-            rows = rows.where(f"date({table.dated_by}) {reaches} {bound}")
+            rows = rows.where(f"{PERIOD} {reaches} {period_of(table, _day(day))}")
+            rows = rows.where(f"date({table.dated_by}) {reaches} {_day(day)}")
     return rows.drop(PERIOD)
+
+
+def _day(day: date) -> str:
+    return f"DATE '{day.isoformat()[:10]}'"

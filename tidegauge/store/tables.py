@@ -56,11 +56,14 @@ class Table:
 class Summary:
     """A table that changes together with every write to another.
 
-    `update` makes its new rows from its earlier ones, the written rows, and whether those replace stored ones.
+    `update` makes its new rows from its earlier ones, the written rows that it `covers`, and whether those replace
+    stored ones. The other table may lose rows only if it does no harm that the summary `outlives_rows`.
     """
 
     table: Table
     update: Callable[[DataFrame, DataFrame, bool], DataFrame]
+    covers: str = "true"
+    outlives_rows: bool = False
 
 
 _BY_YEAR_AND_SERIES = {"dated_by": "observation_date", "yearly": True, "bucketed_by": "series_id"}
@@ -80,6 +83,11 @@ OBSERVATIONS = Table(
     summary=Summary(SERIES_SUMMARY, summaries.update_summaries),
 )
 
+# A run that this store logs ends after it starts, and is sought from there on. A loaded row may bear any time.
+LOADED_RUNS = Table(
+    "loaded_runs", "run_id string NOT NULL, run_timestamp timestamp_ntz", ("run_id", "run_timestamp"), **_BY_RUN
+)
+
 # `provisional` is true for a run that broke, false for one that this store has logged, and null for a loaded row.
 INGESTION_LOG = Table(
     "ingestion_log",
@@ -88,6 +96,12 @@ INGESTION_LOG = Table(
     ("run_id",),
     **_BY_RUN,
     dated_by="run_timestamp",
+    summary=Summary(
+        LOADED_RUNS,
+        lambda earlier, written, is_merge: written.select(*LOADED_RUNS.key).distinct(),
+        covers="provisional IS NULL",
+        outlives_rows=True,
+    ),
 )
 
 DQ_REPORT = Table(
@@ -184,6 +198,7 @@ RUN_HEALTH = Table(
 ALL_TABLES = (
     *CORE_TABLES,
     SERIES_SUMMARY,
+    LOADED_RUNS,
     RUN_SERIES,
     REJECTED_ROWS,
     VINTAGES,

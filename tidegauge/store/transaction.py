@@ -54,8 +54,10 @@ class Transaction:
     def overwrite(self, table: Table, rows: DataFrame, periods: Collection[int] = ()) -> None:
         """Make the rows the whole content of the periods that they fall in, and of any further `periods`."""
         _check_removable(table)
-        write = self._write(table, _marked(table, rows))
+        write = self._write(table, marked := _marked(table, rows))
         self._take_over(table, write, {*periods, *write.periods})
+        if table.summary:
+            self._note(table.summary.table, *self._summarize(table, marked, is_delta=True))
 
     def refit(self, table: Table, periods: Collection[int], buckets: int, file_bytes: int) -> None:
         """Write some periods anew in so many buckets, as they were when the transaction began, less replaced rows."""
@@ -85,7 +87,7 @@ class Transaction:
         return earlier, replace(self._write(table, marked, after=earlier), is_delta=is_delta and bool(earlier))
 
     def _summarize(self, table: Table, rows: DataFrame, is_delta: bool) -> tuple[list[Write], Write]:
-        target = table.summary.table
+        target, rows = table.summary.table, rows.where(table.summary.covers)
         updated = table.summary.update(self._store.read_around(target, rows), rows, is_delta)
         return self._extended(target, _marked(target, updated), is_delta=True)
 
@@ -138,5 +140,5 @@ def _withdrawals(table: Table, replaced: DataFrame, rows: DataFrame) -> DataFram
 
 
 def _check_removable(table: Table) -> None:
-    if table.summary:
+    if table.summary and not table.summary.outlives_rows:
         raise ValueError(f"Rows of {table.name} can be revised, but not taken away.")
