@@ -1,4 +1,4 @@
-"""The command line. The exit code is 1 if a run fails its health gate or an argument is rejected."""
+"""The command line. The exit code is 1 if a run fails its health gate or an argument or change is refused."""
 
 import argparse
 import logging
@@ -54,7 +54,7 @@ class Commands:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
         self.options = options
-        self.store = Store(spark, options.store, options.database)
+        self.store = Store(spark, options.store, options.database, options.enforce)
         self.now = options.now or utc_now()
 
     def setup(self) -> None:
@@ -237,6 +237,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidegauge", description="Jobs on a store of economic time series.")
     parser.add_argument("--store", required=True, help="folder of the store")
     parser.add_argument("--database", help="name of the store in Spark's catalog")
+    parser.add_argument("--enforce", action="store_true", help="refuse every change that would break a constraint")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--now", type=datetime.fromisoformat, help="UTC time to use in place of the clock")
     parser.add_argument("--rows", type=int, default=runs.MAX_REPORT_LIMIT, help="rows to print as a preview")

@@ -63,6 +63,18 @@ def dangling_keys(rows: DataFrame, parents: DataFrame, key: str, table_name: str
     return _report(counts.join(parents, key, "anti"), key, table_name, violation)
 
 
+def incomplete_rows(rows: DataFrame, required: Sequence[str], owner: str, table_name: str) -> DataFrame:
+    """The values of the column `owner` that have rows with a null in a required column."""
+    incomplete = rows.where(" OR ".join(f"{name} IS NULL" for name in required))
+    return _report(incomplete.groupBy(owner).agg(F.count("*").alias("row_count")), owner, table_name, "null_required")
+
+
+def shared_keys(rows: DataFrame, key: Sequence[str], owner: str, table_name: str) -> DataFrame:
+    """The rows that share their key with another, counted under the least `owner` of each key."""
+    by_key = rows.groupBy(*key).agg(F.min(owner).alias("owner"), F.count("*").alias("copies")).where("copies > 1")
+    return _report(by_key.groupBy("owner").agg(F.sum("copies").alias("row_count")), "owner", table_name, "repeated_key")
+
+
 def null_dates(fetched: DataFrame, table_name: str) -> DataFrame:
     """The series that have rows without a date."""
     counts = fetched.where("observation_date IS NULL").groupBy("series_id").agg(F.count("*").alias("row_count"))
@@ -86,6 +98,6 @@ def _report(counts: DataFrame, key: str, table_name: str, violation: str) -> Dat
     return counts.select(
         F.lit(table_name).alias("table_name"),
         F.lit(violation).alias("violation"),
-        F.col(key).alias("key_value"),
+        F.col(key).cast("string").alias("key_value"),
         "row_count",
     )

@@ -2,7 +2,8 @@
 
 from tidegauge.store.commits import ConcurrentWrite
 from tidegauge.store.database import Store
+from tidegauge.store.enforcement import BrokenConstraints
 from tidegauge.store.retries import retried
 from tidegauge.store.transaction import Transaction
 
-__all__ = ["ConcurrentWrite", "Store", "Transaction", "retried"]
+__all__ = ["BrokenConstraints", "ConcurrentWrite", "Store", "Transaction", "retried"]

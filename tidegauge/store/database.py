@@ -16,6 +16,7 @@ from tidegauge.paths import full_path, path_exists
 from tidegauge.session import materialize
 from tidegauge.skew.joins import LISTED_KEYS, join_summary
 from tidegauge.store.commits import Commits
+from tidegauge.store.enforcement import enforce_constraints
 from tidegauge.store.files import TableFiles
 from tidegauge.store.layout import PERIOD, bucket_of, period_of
 from tidegauge.store.retries import retried
@@ -32,10 +33,13 @@ class Store:
     keeps showing the rows of the moment when it was read, until a compaction drops their files. Of two
     transactions that change one table at the same time, the later fails, and the library's jobs then repeat it.
     A compaction may run beside merges and appends.
+
+    With `enforce`, every transaction that would break a constraint is refused whole.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None, enforce: bool = False):
         self.spark = spark
+        self.enforce = enforce
         self.location = full_path(spark, location)
         self.database = database or f"tidegauge_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         if path_exists(spark, f"{self.location}/_layout.json"):
@@ -87,14 +91,20 @@ class Store:
         return self.read(table, [])
 
     def read_around(
-        self, table: Table, rows: DataFrame, since: date | None = None, until: date | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        since: date | None = None,
+        until: date | None = None,
+        after: Transaction | None = None,
     ) -> DataFrame:
         """At least the stored rows that agree with one of these in `dated_by` and `bucketed_by`, if they have those.
 
         Only their periods and buckets are opened. If the table has Bloom filters, a few ids also reach the scan,
-        which then skips the row groups that lack them.
+        which then skips the row groups that lack them. `after` shows the table as an open transaction would leave it.
         """
-        writes, hashes, has_ids = self.writes(table), None, table.bucketed_by in rows.columns
+        writes = after.preview(table) if after else self.writes(table)
+        hashes, has_ids = None, table.bucketed_by in rows.columns
         buckets = math.lcm(*[write.buckets for write in writes]) if has_ids else 1
         period = period_of(table) if table.dated_by in rows.columns else None
         if writes and (period or buckets > 1):
@@ -140,6 +150,8 @@ class Store:
 
     def commit(self, change: Transaction) -> None:
         """Let the files of a transaction count, and switch the views to them."""
+        if self.enforce:
+            enforce_constraints(self, change)
         with self._lock:
             self._commits.add({table.name: writes for table, writes in change.changed.items()}, change.seen)
             for table in change.changed:
@@ -160,7 +172,7 @@ class Store:
 
     @retried
     def append_new(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows that are `unstored`. Nothing else is checked; `plans.loading.load` does that."""
+        """Add the rows that are `unstored`. `plans.loading.load` also reports and refuses single bad rows."""
         with self.transaction() as change:
             change.append(table, self.unstored(table, rows))
 

@@ -1,5 +1,6 @@
 """Changes to several tables that take effect together or not at all."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 from typing import TYPE_CHECKING
@@ -8,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.session import run_together
-from tidegauge.store.commits import State
+from tidegauge.store.commits import ConcurrentWrite, State
 from tidegauge.store.files import TableFiles
 from tidegauge.store.layout import PERIOD, period_of
 from tidegauge.store.tables import Table
-from tidegauge.store.writes import WITHDRAWN, Write, current_rows, last_change, newest_rows, within
+from tidegauge.store.writes import WITHDRAWN, Write, combine, current_rows, last_change, newest_rows, within
 
 if TYPE_CHECKING:
     from tidegauge.store.database import Store
@@ -35,6 +36,8 @@ class Transaction:
         self._store = store
         self.seen = seen
         self.changed: dict[Table, list[Write]] = {}
+        self.added: dict[Table, list[Write]] = defaultdict(list)
+        self.removed: dict[Table, list[DataFrame]] = defaultdict(list)
         self._made: list[tuple[TableFiles, int]] = []
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -49,13 +52,16 @@ class Transaction:
         marked = _marked(table, rows)
         if replacing is not None:
             marked = marked.unionByName(_withdrawals(table, replacing, marked), allowMissingColumns=True)
+            self.removed[table].append(replacing)
         return self._add(table, marked, is_delta=True)
 
     def overwrite(self, table: Table, rows: DataFrame, periods: Collection[int] = ()) -> None:
         """Make the rows the whole content of the periods that they fall in, and of any further `periods`."""
         _check_removable(table)
         write = self._write(table, marked := _marked(table, rows))
-        self._take_over(table, write, {*periods, *write.periods})
+        self._take_over(table, write, periods := {*periods, *write.periods})
+        self.added[table].append(write)
+        self.removed[table].append(self._store.read(table, periods))
         if table.summary:
             self._note(table.summary.table, *self._summarize(table, marked, is_delta=True))
 
@@ -66,6 +72,16 @@ class Transaction:
         write = self._write(table, _marked(table, self._store.spark.sql(rows)), buckets)
         self._take_over(table, replace(write, fitted_to=file_bytes, as_of=last_change(seen)), periods)
 
+    def preview(self, table: Table) -> Sequence[Write]:
+        """The writes that the table would have if the transaction were committed now, ready to be read."""
+        files = self._store.files(table)
+        if table not in self.changed:
+            return files.shown
+        if (writes := combine(self.seen.get(table.name, []), self.changed[table], files.shown)) is None:
+            raise ConcurrentWrite(table.name)
+        files.register(writes)
+        return writes
+
     def close(self) -> None:
         """Give up the claim on the folders that were written, whether or not they were committed."""
         for files, number in self._made:
@@ -80,7 +96,8 @@ class Transaction:
         results = dict(zip(targets, run_together(self._store.spark, *targets.values()), strict=True))
         for target, (earlier, write) in results.items():
             self._note(target, earlier, write)
-        return self._store.files(table).read(results[table][1])
+        self.added[table].append(own := results[table][1])
+        return self._store.files(table).read(own)
 
     def _extended(self, table: Table, marked: DataFrame, is_delta: bool) -> tuple[list[Write], Write]:
         earlier = self._with_newest_joined(table)
