@@ -266,7 +266,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("tables", nargs="+", choices=TABLES_BY_NAME)
     option = command(Commands.compact)
     option("--tables", nargs="+", default=[], choices=[table.name for table in ALL_TABLES])
-    option("--file-bytes", type=int, default=compaction.FILE_BYTES, help="the size that no file should exceed")
+    option("--file-bytes", type=int, help="the size that no file should exceed")
     command(Commands.seed, data, config)
     option = command(Commands.ingest, data, config)
     option("--mode", choices=schemas.MODES, default=schemas.INCREMENTAL)

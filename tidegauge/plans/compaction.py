@@ -1,7 +1,6 @@
 """Fit the files of a store to the size of its tables, however many writes have made them."""
 
 import logging
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -10,14 +9,12 @@ from functools import partial
 from tidegauge.session import run_together
 from tidegauge.store import Store
 from tidegauge.store.files import TableFiles
-from tidegauge.store.layout import period_sizes
+from tidegauge.store.layout import buckets_for, period_sizes, wanted_file_bytes
 from tidegauge.store.tables import ALL_TABLES, Table
 from tidegauge.store.writes import Write, newest_rows, periods_of, within
 
 logger = logging.getLogger(__name__)
 
-FILE_BYTES = 128 * 2**20
-
 
 @dataclass(frozen=True)
 class Compacted:
@@ -28,16 +25,14 @@ class Compacted:
     leftovers: list[str]
 
 
-def compact(store: Store, *tables: Table, file_bytes: int = FILE_BYTES) -> dict[str, Compacted]:
+def compact(store: Store, *tables: Table, file_bytes: int | None = None) -> dict[str, Compacted]:
     """Compact some tables, or all of them, and report on each by its name."""
-    if file_bytes < 1:
-        raise ValueError("A file needs a positive size.")
     chosen = tables or ALL_TABLES
     reports = run_together(store.spark, *[partial(compact_table, store, table, file_bytes) for table in chosen])
     return {table.name: report for table, report in zip(chosen, reports, strict=True)}
 
 
-def compact_table(store: Store, table: Table, file_bytes: int = FILE_BYTES) -> Compacted:
+def compact_table(store: Store, table: Table, file_bytes: int | None = None) -> Compacted:
     """Rewrite the periods that lie in several writes or in files of the wrong size. No row changes.
 
     Each gets as many buckets as its current rows need files, so a table grows into more buckets by itself. All
@@ -47,7 +42,7 @@ def compact_table(store: Store, table: Table, file_bytes: int = FILE_BYTES) -> C
     Afterwards the folders that no longer count are removed, if this `Store` object made them. A job of another
     session may still be reading or writing its own, so those are listed for an operator to remove.
     """
-    files = store.files(table)
+    files, file_bytes = store.files(table), wanted_file_bytes(store.spark) if file_bytes is None else file_bytes
     files_before = _count_files(files, files.folders())
     with store.transaction() as change:
         for buckets, periods in _plan(store, table, file_bytes).items():
@@ -68,9 +63,7 @@ def _plan(store: Store, table: Table, file_bytes: int) -> dict[int, list[int]]:
     for period, share in shares.items():
         own = [write for write in writes if period in write.periods]
         sizes = [files.size(write.number, period) for write in own]
-        needed = max(share * sum(size.bytes for size in sizes) / file_bytes, 1)
-        # With powers of two, a period keeps its number of buckets until it has doubled.
-        buckets = 2 ** math.ceil(math.log2(needed))
+        buckets = buckets_for(share * sum(size.bytes for size in sizes), file_bytes)
         if len(own) > 1 or share < 1 or own[0].buckets != buckets or sizes[0].files > buckets:
             plan[buckets].append(period)
     return plan

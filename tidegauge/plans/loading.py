@@ -12,6 +12,7 @@ from tidegauge.session import materialize, run_together
 from tidegauge.sources.files import read_csv
 from tidegauge.sources.tables import Tables
 from tidegauge.store import Store, retried
+from tidegauge.store.layout import estimated_buckets
 from tidegauge.store.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -24,6 +25,7 @@ def load(store: Store, table: Table, rows: DataFrame, refuse: bool = False, orde
     A row offends for the first reason that applies: `null_required`, `unknown_parent`, or `repeated_key`, which
     means that its key is stored or goes to another row. A new key goes to the row that comes first in the columns
     `order`. With `refuse`, offending rows are left out. Otherwise only those are whose key is already stored.
+    A large load is cut into buckets at once, so it needs no compaction before small jobs can skip most of it.
 
     The report has `table_name`, `parent_id`, `rows_offered` and a count for each reason. A table without a
     parent has one row, with a null `parent_id`.
@@ -33,10 +35,11 @@ def load(store: Store, table: Table, rows: DataFrame, refuse: bool = False, orde
         parents = store.read(table.parent).select(*table.parent.key) if table.parent else None
         check = constraints.LoadCheck(offered, table.required, parents)
         accepted = materialize(store.unstored(table, materialize(check.first_of_each(table.key, order))))
+        written = accepted if refuse else store.unstored(table, offered)
         report, _ = run_together(
             store.spark,
             lambda: materialize(check.report(accepted).select(F.lit(table.name).alias("table_name"), "*")),
-            lambda: change.append(table, accepted if refuse else store.unstored(table, offered)),
+            lambda: change.append(table, written, estimated_buckets(table, accepted)),
         )
     totals = report.agg(*[F.sum(reason).alias(reason) for reason in constraints.LOAD_VIOLATIONS]).first()
     if any(totals):

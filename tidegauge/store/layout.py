@@ -1,6 +1,8 @@
 """How stored rows are cut into folders: by the write that brought them, by period, and by a hash bucket."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.store.tables import Table
@@ -13,6 +15,12 @@ FIRST_YEAR, LAST_YEAR = 1900, 2100
 # Earlier years hold few figures and are seldom revised, so they go by decade.
 FIRST_SINGLE_YEAR = 2015
 
+FILE_BYTES_SETTING = "spark.tidegauge.store.fileBytes"
+FILE_BYTES = 128 * 2**20
+
+# Roughly what a compressed cell takes. It sizes a load before its files exist; a compaction measures those.
+CELL_BYTES = 4
+
 
 def period_of(table: Table, time: str | None = None) -> str:
     """SQL for the period of a table's row, or of another time. A later time never has a smaller one."""
@@ -37,3 +45,22 @@ def month_period(time: str) -> str:
 def bucket_of(table: Table, buckets: int) -> str:
     """SQL for the bucket of a table's row, among so many."""
     return f"int(pmod(xxhash64({table.bucketed_by}), {buckets}))" if buckets > 1 else "int(0)"
+
+
+def wanted_file_bytes(spark: SparkSession) -> int:
+    """The size that one period of one bucket should not exceed."""
+    return int(spark.conf.get(FILE_BYTES_SETTING, str(FILE_BYTES)))
+
+
+def buckets_for(period_bytes: float, file_bytes: int) -> int:
+    """The buckets that a period needs. With powers of two, it keeps their number until it has doubled."""
+    if file_bytes < 1:
+        raise ValueError("A file needs a positive size.")
+    return 2 ** math.ceil(math.log2(max(period_bytes / file_bytes, 1)))
+
+
+def estimated_buckets(table: Table, rows: DataFrame) -> int:
+    """The buckets that the average period of some rows will need."""
+    sizes = period_sizes(table, rows)
+    cells = len(table.schema) * sum(sizes.values()) / max(len(sizes), 1)
+    return buckets_for(CELL_BYTES * cells, wanted_file_bytes(rows.sparkSession))

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tidegauge.session import run_together
 from tidegauge.store.commits import ConcurrentWrite, State
 from tidegauge.store.files import TableFiles
-from tidegauge.store.layout import PERIOD, period_of
+from tidegauge.store.layout import PERIOD, buckets_for, period_of, wanted_file_bytes
 from tidegauge.store.tables import Table
-from tidegauge.store.writes import WITHDRAWN, Write, combine, current_rows, last_change, newest_rows, within
+from tidegauge.store.writes import WITHDRAWN, Write, combine, current_rows, last_change, newest_rows, periods_of, within
 
 if TYPE_CHECKING:
     from tidegauge.store.database import Store
 
-# The buckets of an ordinary write. A compaction chooses its own by size.
+# The least buckets of an ordinary write. A compaction goes by size alone.
 BUCKETS_SETTING = "spark.tidegauge.store.buckets"
 
 # When a table has had this many writes since its compaction, the next one first joins the newest of them.
@@ -40,9 +40,9 @@ class Transaction:
         self.removed: dict[Table, list[DataFrame]] = defaultdict(list)
         self._made: list[tuple[TableFiles, int]] = []
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys are not stored, and return them as written."""
-        return self._add(table, _marked(table, rows), is_delta=False)
+    def append(self, table: Table, rows: DataFrame, buckets: int = 1) -> DataFrame:
+        """Add rows whose keys are not stored, in at least so many buckets, and return them as written."""
+        return self._add(table, _marked(table, rows), is_delta=False, buckets=buckets)
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Add rows in place of stored ones with the same key and period, and return them as written.
@@ -58,7 +58,7 @@ class Transaction:
     def overwrite(self, table: Table, rows: DataFrame, periods: Collection[int] = ()) -> None:
         """Make the rows the whole content of the periods that they fall in, and of any further `periods`."""
         _check_removable(table)
-        write = self._write(table, marked := _marked(table, rows))
+        write = self._write(table, marked := _marked(table, rows), self._at_least(1))
         self._take_over(table, write, periods := {*periods, *write.periods})
         self.added[table].append(write)
         self.removed[table].append(self._store.read(table, periods))
@@ -87,10 +87,10 @@ class Transaction:
         for files, number in self._made:
             files.release(number)
 
-    def _add(self, table: Table, marked: DataFrame, is_delta: bool) -> DataFrame:
+    def _add(self, table: Table, marked: DataFrame, is_delta: bool, buckets: int = 1) -> DataFrame:
         if table in self.changed:
             raise ValueError(f"This transaction has already written to {table.name}.")
-        targets = {table: lambda: self._extended(table, marked, is_delta)}
+        targets = {table: lambda: self._extended(table, marked, is_delta, buckets)}
         if table.summary:
             targets[table.summary.table] = lambda: self._summarize(table, marked, is_delta)
         results = dict(zip(targets, run_together(self._store.spark, *targets.values()), strict=True))
@@ -99,9 +99,10 @@ class Transaction:
         self.added[table].append(own := results[table][1])
         return self._store.files(table).read(own)
 
-    def _extended(self, table: Table, marked: DataFrame, is_delta: bool) -> tuple[list[Write], Write]:
+    def _extended(self, table: Table, marked: DataFrame, is_delta: bool, buckets: int = 1) -> tuple[list[Write], Write]:
         earlier = self._with_newest_joined(table)
-        return earlier, replace(self._write(table, marked, after=earlier), is_delta=is_delta and bool(earlier))
+        write = self._write(table, marked, self._at_least(buckets), after=earlier)
+        return earlier, replace(write, is_delta=is_delta and bool(earlier))
 
     def _summarize(self, table: Table, rows: DataFrame, is_delta: bool) -> tuple[list[Write], Write]:
         target, rows = table.summary.table, rows.where(table.summary.covers)
@@ -112,7 +113,8 @@ class Transaction:
         """The table's writes, after the newest have become one if there are too many.
 
         An older write is drawn in only if it is not much larger than those after it together. So a row is
-        rewritten a logarithmic number of times, and small batches never make the bulk of a table move.
+        rewritten a logarithmic number of times, and small batches never make the bulk of a table move. The joined
+        write gets the buckets that its size needs, so a table that only streams fill grows into more of them too.
         """
         writes, files = self._writes(table), self._store.files(table)
         loose = [write for write in writes if write.fitted_to is None]
@@ -123,7 +125,8 @@ class Transaction:
             first -= 1
         newest = loose[first:]
         rows = self._store.spark.sql(newest_rows(table, files.name, newest)).drop(PERIOD)
-        joined = self._write(table, rows, max(write.buckets for write in newest))
+        needed = buckets_for(sum(sizes[first:]) / len(periods_of(newest)), wanted_file_bytes(self._store.spark))
+        joined = self._write(table, rows, max(needed, *[write.buckets for write in newest]))
         older = [write for write in writes if write not in newest]
         return [*older, replace(joined, is_delta=bool(older) and any(write.is_delta for write in newest))]
 
@@ -137,11 +140,14 @@ class Transaction:
     def _writes(self, table: Table) -> list[Write]:
         return self.changed.get(table, self.seen.get(table.name, []))
 
-    def _write(self, table: Table, marked: DataFrame, buckets: int = 0, after: Sequence[Write] = ()) -> Write:
+    def _at_least(self, buckets: int) -> int:
+        return max(buckets, int(self._store.spark.conf.get(BUCKETS_SETTING, "1")))
+
+    def _write(self, table: Table, marked: DataFrame, buckets: int, after: Sequence[Write] = ()) -> Write:
         files = self._store.files(table)
         number = files.reserve([*self._writes(table), *after])
         self._made.append((files, number))
-        return files.write(number, marked, buckets or max(int(self._store.spark.conf.get(BUCKETS_SETTING, "1")), 1))
+        return files.write(number, marked, buckets)
 
 
 def _marked(table: Table, rows: DataFrame) -> DataFrame:
