@@ -3,10 +3,11 @@
 Figures are revised but never taken away, so a summary can be kept current from the rows of each write alone.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.schemas import OBSERVATION_KEY
+from tidegauge.skew.groups import first_rows
 
 SUMMARY = """
     series_id string NOT NULL,
@@ -21,17 +22,25 @@ def update_summaries(earlier: DataFrame, written: DataFrame, is_merge: bool) ->
 
     A load may repeat a key. A merge does not, and its row takes the place of all stored copies.
     """
-    known = earlier.join(written.select("series_id").distinct(), "series_id", "semi")
-    newest = _two_newest(newest_figures(known), written.select(*OBSERVATION_KEY, "value"))
-    repeats = repeated_keys(earlier)
-    if not is_merge:
-        counts = written.groupBy(*OBSERVATION_KEY).count()
-        repeats = repeats.union(counts.where("count > 1 AND observation_date IS NOT NULL"))
+    figures = written.where("series_id IS NOT NULL")
+    if is_merge:
+        counted, earlier = figures.withColumn("duplicate_count", F.expr("1L")), _less_replaced_repeats(earlier, written)
     else:
-        repeats = repeats.limit(0) if repeats.isEmpty() else repeats.join(written, OBSERVATION_KEY, "anti")
-    listed = F.sort_array(F.collect_list(F.struct("observation_date", "duplicate_count"))).alias("repeats")
-    return newest.join(repeats.groupBy("series_id").agg(listed), "series_id", "left").selectExpr(
-        "series_id", "newest", "coalesce(repeats, array()) AS repeats", "repeats IS NOT NULL AS has_repeats"
+        counted = figures.groupBy(*OBSERVATION_KEY).agg(
+            F.max("value").alias("value"), F.count("*").alias("duplicate_count")
+        )
+    known = earlier.selectExpr("series_id", "newest AS old_newest", "repeats AS old_repeats")
+    is_revised = "exists(newest, new -> new.observation_date <=> old.observation_date)"
+    standing = f"filter(coalesce(old_newest, array()), old -> NOT {is_revised})"
+    return (
+        _summarize(counted)
+        .join(known, "series_id", "left")
+        .selectExpr(
+            "series_id",
+            f"slice(sort_array(concat(newest, {standing}), false), 1, 2) AS newest",
+            "sort_array(concat(repeats, coalesce(old_repeats, array()))) AS repeats",
+        )
+        .withColumn("has_repeats", F.size("repeats") > 0)
     )
 
 
@@ -45,15 +54,22 @@ def repeated_keys(summaries: DataFrame) -> DataFrame:
     return summaries.where("has_repeats").select("series_id", F.inline("repeats"))
 
 
-def _two_newest(earlier: DataFrame, written: DataFrame) -> DataFrame:
-    recency = F.dense_rank().over(Window.partitionBy("series_id").orderBy(F.desc("observation_date")))
-    return (
-        earlier.withColumn("is_new", F.lit(False))
-        .union(written.withColumn("is_new", F.lit(True)))
-        .withColumn("recency", recency)
-        .where("recency <= 2 AND series_id IS NOT NULL")
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.max(F.struct("is_new", "value"))["value"].alias("value"))
-        .groupBy("series_id")
-        .agg(F.sort_array(F.collect_list(F.struct("observation_date", "value")), asc=False).alias("newest"))
+def _summarize(counted: DataFrame) -> DataFrame:
+    """From one row per key, each series' `repeats` and at least its two `newest` figures.
+
+    A repeated key is a group by itself, so it passes the limit that drops the other old rows before the shuffle.
+    """
+    marked = counted.withColumn("repeated", F.expr("if(duplicate_count > 1, observation_date, NULL)"))
+    notable = first_rows(marked, ["series_id", "repeated"], [F.desc("observation_date")], 2, "recency")
+    repeat = F.when(F.col("repeated").isNotNull(), F.struct("observation_date", "duplicate_count"))
+    return notable.groupBy("series_id").agg(
+        F.collect_list(F.struct("observation_date", "value")).alias("newest"), F.collect_list(repeat).alias("repeats")
     )
+
+
+def _less_replaced_repeats(summaries: DataFrame, merged: DataFrame) -> DataFrame:
+    if (repeats := repeated_keys(summaries)).isEmpty():
+        return summaries
+    listed = F.collect_list(F.struct("observation_date", "duplicate_count")).alias("repeats")
+    left = repeats.join(merged, OBSERVATION_KEY, "anti").groupBy("series_id").agg(listed)
+    return summaries.drop("repeats").join(left, "series_id", "left")
