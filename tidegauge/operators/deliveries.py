@@ -1,6 +1,7 @@
 """From waiting runs and their readings to the figures that each run delivers for each configured series."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,16 +60,12 @@ def deliveries(landing: Landing, ordered: bool = False, covered: DataFrame | Non
     window and have one value per date, the last that the provider sent, so the calendar bounds the size of a row.
     The series that a run has `covered` are left out, and providers that no other series needs are not parsed.
     """
-
-    def read(sources: Sequence[str]) -> DataFrame:
-        return materialize(landing.readings(*dict.fromkeys([*sources, *_fallbacks(sources).values()])))
-
     if covered is None:
-        jobs = lambda: materialize(worklist(landing, ordered)), lambda: read(landing.sources)
+        jobs = lambda: materialize(worklist(landing, ordered)), lambda: _read_together(landing, landing.sources)
         work, readings = run_together(landing.runs.sparkSession, *jobs)
     else:
         work = materialize(worklist(landing, ordered).join(covered, ["run_id", "series_id"], "anti"))
-        readings = read([row.source for row in work.select("source").distinct().collect()])
+        readings = _read_together(landing, [row.source for row in work.select("source").distinct().collect()])
     offered = readings.withColumnRenamed("source", "used_source")
     routed = _with_fallback(work, readings, _fallbacks(landing.sources))
     outcome = f"coalesce(nullif(outcome, '{QUOTA}'), '{ERROR}')"
@@ -90,6 +87,17 @@ def deliveries(landing: Landing, ordered: bool = False, covered: DataFrame | Non
     )
 
 
+def _read_together(landing: Landing, sources: Sequence[str]) -> DataFrame:
+    """The readings of some providers and their fallbacks. Each is a job of its own, so none waits for another."""
+
+    def read(name: str) -> DataFrame:
+        return materialize(landing.readings(name))
+
+    names = dict.fromkeys([*sources, *_fallbacks(sources).values()])
+    readings = run_together(landing.runs.sparkSession, *[partial(read, name) for name in names])
+    return reduce(DataFrame.unionByName, readings or [landing.readings()])
+
+
 def _fallbacks(sources: Sequence[str]) -> dict[str, str]:
     return {name: provider(name).fallback for name in sources if provider(name).fallback}
 
