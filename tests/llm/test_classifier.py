@@ -80,6 +80,22 @@ def test_a_conjunction_is_found_through_noise_and_compiles_to_the_same_scores(sp
     assert not any(word in plan for word in ("Exchange", "Python", "Arrow"))
 
 
+@pytest.mark.parametrize("size", [1, 100, 3000, 9000])
+def test_the_sample_is_the_first_by_hash_and_few_other_rows_are_sorted(spark, monkeypatch, size):
+    examples = spark.range(3000, numPartitions=8).toDF("doc_id")
+    examples = examples.withColumns(dict.fromkeys(["label", *STATISTICS], F.lit(0.0)))
+    expected = examples.orderBy(F.xxhash64("doc_id")).take(size)
+    sorted_rows, order_by = [], type(examples).orderBy
+
+    def counted(frame, *order):
+        sorted_rows.append(frame.count())
+        return order_by(frame, *order)
+
+    monkeypatch.setattr(type(examples), "orderBy", counted)
+    assert classifier.draw_sample(examples, size).collect() == expected
+    assert sorted_rows[0] <= 3 * size + 10
+
+
 @pytest.mark.parametrize(
     ("labels", "expected"),
     [([], 0.5), ([(1, None), (None, 1), (2, 7), (999, 0)], 0.5), ([(1, 1), (1, 1)], 0.75), ([(3, 0), (3, 1)], 0.5)],

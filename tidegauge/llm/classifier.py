@@ -12,8 +12,10 @@ that class's smoothed share. An empty table gives an empty result. Further colum
 """
 
 import json
+import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 import numpy as np
@@ -108,8 +110,7 @@ def train(
 ) -> RuleEnsemble:
     """Learn from the measured documents that have a label. A sample is drawn by a hash of their ids."""
     known = labels.select(doc_id(), F.col(label).cast("double").alias("label")).where("label IN (0, 1)").distinct()
-    examples = measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "label", *STATISTICS)
-    sample = examples.limit(training.sample_size).toArrow()
+    sample = draw_sample(measured.join(known, "doc_id"), training.sample_size).toArrow()
     table, outcomes = np.column_stack([sample[name] for name in STATISTICS]), sample["label"].to_numpy()
     if len(np.unique(outcomes)) < 2:
         return RuleEnsemble(prior_log_odds(outcomes), {})
@@ -131,6 +132,19 @@ def score_documents(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     return scored.select(F.col("row").withField("score", F.col("score")).alias("row")).select("row.*")
 
 
+def draw_sample(examples: DataFrame, size: int) -> DataFrame:
+    """The first examples in the order of their ids' hashes.
+
+    A limit alone would bring up to `size` rows of every partition to one task. So the hashes are first counted by
+    their power of two, and only the lowest powers that hold enough take part, which is about twice `size` at most.
+    """
+    power = F.floor(F.log2(F.xxhash64("doc_id") + 2.0**63 + 1))
+    counts = sorted(examples.groupBy(power).count().collect())
+    totals = accumulate(rows for _, rows in counts)
+    highest = next((own for (own, _), total in zip(counts, totals, strict=True) if total >= size), math.inf)
+    return examples.where(power <= highest).orderBy(F.xxhash64("doc_id"), "label", *STATISTICS).limit(size)
+
+
 def _measure_beside(docs: DataFrame, kept: str, value: Column) -> DataFrame:
     body = F.col("body")
     parts = docs.select(value.alias(kept), whole_text().alias("body")).withColumns(
