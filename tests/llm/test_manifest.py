@@ -98,6 +98,24 @@ def test_a_received_corpus_is_verified_against_a_stored_manifest(spark, tmp_path
     assert manifest.verify(docs.limit(0), stored.limit(0), root, FIELDS).isEmpty()
 
 
+def test_an_entry_that_was_taken_out_cannot_be_made_up_for(spark):
+    leaves = [(f"source {size}", 100 * size + n, digest(str(n // 2))) for size in (1, 2, 10) for n in range(size)]
+    rows = brute_force(leaves, 3)
+    entries, root = [(leaf, proof) for _, _, leaf, _, _, proof in rows], rows[0][4]
+
+    def is_complete(listed: list[tuple], trusted: str = root) -> bool:
+        return manifest.is_complete(spark.createDataFrame(listed, f"leaf string, proof {manifest.PROOF}"), trusted)
+
+    # The forgeries are made up. Both fold to the root: one lists two siblings as one, the other cuts them elsewhere.
+    leaf, ((_, (second, third)), *upper) = entries[3]
+    relisted = (leaf, [([], [second + third]), *upper])
+    shifted = (leaf[1:] + second[0], [([leaf[0]], [second[1:], third]), *upper])
+    assert is_complete([*entries, entries[0], relisted, shifted, (None, None), (digest("stray"), entries[0][1])])
+    assert is_complete([(leaf, [])], leaf) and not is_complete([])
+    for stand_in in (entries[3], relisted, shifted, (digest("stray"), entries[4][1])):
+        assert not is_complete([*entries[:4], stand_in, *entries[5:]])
+
+
 def test_the_query_equals_brute_force_and_exposes_every_changed_text(spark, corpus_dir):
     docs = {row["doc_id"]: row for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()}
     leaves = [(row["source"], number, leaf_of(map(row.get, manifest.FIELDS))) for number, row in docs.items()]

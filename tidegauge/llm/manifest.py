@@ -13,8 +13,10 @@ whole, which takes twice its size in memory. An empty table gives an empty resul
 whatever their names.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from tidegauge.session import materialize
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
+DIGEST_CHARS = 64
+
 # From the leaf upwards, the digests that stand before and after the path's own in each run.
 PROOF = "array<struct<before: array<string>, after: array<string>>>"
 
@@ -85,8 +89,8 @@ def verify(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[Col
     The `verdict` is the first that applies: `unproven` if an entry's proof does not lead to the root, `unlisted` if
     the id has no entry, `missing` if it has no document, `changed` if the leaves or their numbers of copies differ,
     and else `intact`. All null ids count as one. Only digests are shuffled, and copies are counted before that.
-    A proof shows membership, so a document that was taken out together with its entry is not noticed; building the
-    manifest anew and comparing the roots shows that.
+    A proof shows membership, so a document that was taken out together with its entry shows only in
+    `is_complete`.
     """
     is_proven = fold_proof(F.col("leaf"), F.col("proof")).eqNullSafe(root)
     listed = manifest.select(doc_id(), "leaf", F.lit(True).alias("is_entry"), is_proven.alias("is_proven"))
@@ -98,6 +102,29 @@ def verify(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[Col
     return by_leaf.groupBy("doc_id").agg(F.expr(verdict).alias("verdict"))
 
 
+def is_complete(manifest: DataFrame, root: str) -> bool:
+    """Whether a manifest has a proven entry for every leaf under the `root`. An empty one has not.
+
+    Every node shares its weight evenly among its children, so the distinct paths weigh exactly one together only if
+    none is lacking. Repeated and unproven entries add nothing. Paths are counted by the widths of their runs, of which
+    a tree has few kinds, and the driver adds those up as fractions. If `verify` also finds every id intact, the
+    corpus is the one for which the root was made.
+    """
+
+    def digests(siblings: Column) -> Column:
+        # Digests are hashed without separators, so only their joint length is vouched for, not how they are listed.
+        return F.length(F.concat_ws("", siblings)) / DIGEST_CHARS
+
+    proven = manifest.where(fold_proof(F.col("leaf"), F.col("proof")) == root)
+    paths = proven.where(F.length("leaf") == DIGEST_CHARS).select(
+        F.transform("proof", lambda step: digests(step["before"])).alias("places"),
+        F.transform("proof", lambda step: digests(step["before"]) + 1 + digests(step["after"])).alias("widths"),
+    )
+    whole = paths.where(F.forall("places", lambda place: place % 1 == 0)).distinct()
+    kinds = whole.groupBy(F.sort_array(F.col("widths").cast("array<long>"))).count().collect()
+    return sum(Fraction(count, math.prod(widths)) for widths, count in kinds) == 1
+
+
 class _Forest:
     """The trees over rows of `tree` and `node`. `tops` has the one node that remains of each."""
 
