@@ -71,6 +71,21 @@ def test_vectors_far_from_zero_lose_no_digits(spark, configure):
     assert np.abs(actual * np.sign(actual[0] * expected[0]) - expected).max() < 1e-11
 
 
+def test_a_saved_model_whitens_a_stream_like_the_fitted_table(spark, tmp_path):
+    vectors = embeddings(spark, [*enumerate(np.random.default_rng(4).normal(1e6, 1, (30, 4)).tolist()), (30, None)])
+    model = whitening.fit(vectors, 2)
+    loaded = whitening.Whitening.from_json(model.to_json())
+    assert loaded.to_json() == model.to_json() and np.array_equal(loaded.components, model.components)
+
+    vectors.write.parquet(f"{tmp_path}/landed")
+    arriving = whitening.whiten(spark.readStream.schema(vectors.schema).parquet(f"{tmp_path}/landed"), loaded)
+    writer = arriving.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/whitened").awaitTermination()
+    results = spark.read.parquet(f"{tmp_path}/whitened"), whitening.whiten(vectors, model)
+    streamed, fitted = (np.array([row.whitened for row in sorted(result.collect())]) for result in results)
+    assert streamed.shape == (30, 2) and np.abs(streamed - fitted).max() < 1e-14
+
+
 def test_odd_rows_ties_and_directions_without_variance(spark):
     usable = [(1, [1.0, 0.0, 7.0]), (None, [-1.0, 0.0, 7.0]), (2, [0.0, 1.0, 7.0]), (2, [0.0, -1.0, 7.0])] * 2
     unusable = [None, [], [1.0, None, 2.0], [math.nan, 0.0, 0.0], [0.0, -math.inf, 0.0], [1.0], [2.0] * 100_000]

@@ -11,9 +11,10 @@ any orthonormal basis of their space, and those without variance are left out, s
 table gives an empty result. Further columns play no part, whatever their names.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -57,6 +58,20 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    def to_json(self) -> str:
+        """The model as text, without rounding, so that later vectors are whitened exactly like the fitted ones."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Whitening":
+        """The model that `to_json` wrote."""
+        saved = json.loads(text)
+        origin, differences = (np.array(saved["centre"][name], float) for name in ("origin", "differences"))
+        variances = np.array(saved["variances"], float)
+        components = np.array(saved["components"], float).reshape(len(origin), len(variances))
+        centre = Centre(saved["centre"]["count"], origin, differences)
+        return cls(centre, components, variances, saved["total_variance"])
+
 
 class Covariance:
     """The covariance of a column of vectors, with divisor n, as an operator on the cluster."""
@@ -110,7 +125,10 @@ def fit(vectors: DataFrame, n_components: int, column: str = "embedding", solver
 
 
 def whiten(vectors: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
-    """The rows whose vector fits the model, with all their columns and, in place of any of that name, `whitened`."""
+    """The rows whose vector fits the model, with all their columns and, in place of any of that name, `whitened`.
+
+    Nothing is shuffled, so this also works on a stream.
+    """
     use_small_batches(vectors.sparkSession)
     centre, projection = model.centre, model.components / np.sqrt(model.variances)
     dimension, width = projection.shape
