@@ -107,13 +107,13 @@ def test_an_entry_that_was_taken_out_cannot_be_made_up_for(spark):
         return manifest.is_complete(spark.createDataFrame(listed, f"leaf string, proof {manifest.PROOF}"), trusted)
 
     # The forgeries are made up. Both fold to the root: one lists two siblings as one, the other cuts them elsewhere.
-    leaf, ((_, (second, third)), *upper) = entries[3]
+    leaf, ((_, (second, third)), *upper) = entries[1]
     relisted = (leaf, [([], [second + third]), *upper])
     shifted = (leaf[1:] + second[0], [([leaf[0]], [second[1:], third]), *upper])
     assert is_complete([*entries, entries[0], relisted, shifted, (None, None), (digest("stray"), entries[0][1])])
     assert is_complete([(leaf, [])], leaf) and not is_complete([])
-    for stand_in in (entries[3], relisted, shifted, (digest("stray"), entries[4][1])):
-        assert not is_complete([*entries[:4], stand_in, *entries[5:]])
+    for stand_in in (entries[1], relisted, shifted, (digest("stray"), entries[2][1])):
+        assert not is_complete([*entries[:2], stand_in, *entries[3:]])
 
 
 def test_the_query_equals_brute_force_and_exposes_every_changed_text(spark, corpus_dir):
