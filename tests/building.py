@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from threading import Lock
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ TODAY = NOW.date()
 
 day = date.fromisoformat
 
+# All threads share the standard output, to which plans are printed.
+_PRINTING = Lock()
+
 
 def minute(number: float) -> datetime:
     return NOW + timedelta(minutes=number)
@@ -43,7 +47,7 @@ def column_of(result: DataFrame, column: str) -> list:
 
 
 def plan_of(result: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, contextlib.redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue()
 
