@@ -3,15 +3,17 @@
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from tidegauge.session import run_together
 from tidegauge.store import Store
 from tidegauge.store.files import TableFiles
-from tidegauge.store.layout import buckets_for, period_sizes, wanted_file_bytes
+from tidegauge.store.layout import PERIOD, buckets_for, wanted_file_bytes
 from tidegauge.store.tables import ALL_TABLES, Table
-from tidegauge.store.writes import Write, newest_rows, periods_of, within
+from tidegauge.store.writes import WITHDRAWN, Write, all_versions, contested_periods, periods_of, within
 
 logger = logging.getLogger(__name__)
 
@@ -70,13 +72,18 @@ def _plan(store: Store, table: Table, file_bytes: int) -> dict[int, list[int]]:
 
 
 def _current_shares(store: Store, table: Table, writes: Sequence[Write]) -> dict[int, float]:
-    """For each period of some writes, the share of their rows that are neither replaced nor withdrawn."""
+    """For each period of some writes, the share of their rows that are neither replaced nor withdrawn.
+
+    Where deltas replace rows, the period is rewritten in any case and its share only picks a power of two. So there
+    the keys are counted by a sketch, which needs no shuffle of the rows.
+    """
     if not writes:
         return {}
-    as_written = newest_rows(table, store.files(table).name, [replace(write, is_delta=False) for write in writes])
-    frames = store.spark.sql(as_written), store.read(table, periods_of(writes))
-    written, current = run_together(store.spark, *[partial(period_sizes, table, rows) for rows in frames])
-    return {period: current.get(period, 0) / rows for period, rows in written.items()}
+    key, contested = f"xxhash64({', '.join(table.key)})", contested_periods(writes)
+    keys = f"approx_count_distinct({key}) - approx_count_distinct(if({WITHDRAWN}, {key}, NULL))"
+    versions = store.spark.sql(all_versions(table, store.files(table).name, writes))
+    counts = versions.groupBy(PERIOD).agg(F.count("*"), F.count_if(~F.col(WITHDRAWN)), F.expr(keys)).collect()
+    return {period: (min(left, kept) if period in contested else kept) / rows for period, rows, kept, left in counts}
 
 
 def _count_files(files: TableFiles, folders: dict[int, list[int]]) -> int:

@@ -17,12 +17,14 @@ def upsert_fetched(store: Store, fetched: DataFrame, keep_newer: bool = False) -
     Rows without a date, or of a series that the catalog lacks, go to the `rejected_rows` table instead. Only the
     winners are written. The stored figures are not even read, unless newer ones among them are to be kept.
     """
-    winners = materialize(last_row(fetched.drop("batch_id"), OBSERVATION_KEY, revisions.FETCH_ORDER))
     with store.transaction() as change:
-        accepted, rejected = merge.screen(fetched, store.read(SERIES_CATALOG), winners)
-        writes = merge.writes_from_fetches(accepted)
+        accepted, rejected = merge.screen(fetched, store.read(SERIES_CATALOG))
         if keep_newer:
-            writes = materialize(merge.newer_than_stored(writes, store.read_around(OBSERVATIONS, writes)))
+            stored = store.versions_around(OBSERVATIONS, accepted)
+            winners = merge.newer_than_stored(merge.writes_from_fetches(accepted), stored)
+        else:
+            winners = merge.writes_from_fetches(_last_fetches(accepted.drop("batch_id")))
+        writes = materialize(OBSERVATIONS.conform(winners))
         run_together(
             store.spark,
             lambda: change.upsert(OBSERVATIONS, writes),
@@ -33,3 +35,7 @@ def upsert_fetched(store: Store, fetched: DataFrame, keep_newer: bool = False) -
 def rebuild_vintages(store: Store, fetched: DataFrame) -> None:
     """Write the `vintages` table from the whole fetch history of the periods that `fetched` covers."""
     store.overwrite(VINTAGES, revisions.vintage_history(fetched))
+
+
+def _last_fetches(fetched: DataFrame) -> DataFrame:
+    return last_row(fetched, OBSERVATION_KEY, revisions.FETCH_ORDER)
