@@ -4,9 +4,11 @@ import pytest
 
 from tests import building
 from tests.building import catalog, day, fetched, minute, observations, rows_of
+from tidegauge.operators.deliveries import deliveries
 from tidegauge.plans.compaction import compact_table
 from tidegauge.plans.upsert import upsert_fetched
 from tidegauge.skew.groups import TASK_ROWS_SETTING, reduce_by_group
+from tidegauge.sources.providers import reserve
 from tidegauge.store.files import TableFiles
 from tidegauge.store.tables import OBSERVATIONS, SERIES_CATALOG
 
@@ -55,3 +57,21 @@ def test_a_compaction_shuffles_large_deltas_once_and_keeps_repeated_and_null_key
     compact_table(store, SERIES_CATALOG)
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
     assert rows_of(store.read(SERIES_CATALOG), "series_id", "title") == expected
+
+
+def test_a_fallback_is_parsed_only_for_runs_whose_quota_ran_out(monkeypatch):
+    def recorded(responses):
+        parsed.extend(building.column_of(responses.where("source = 'RESERVE'"), "run_id"))
+        return read(responses)
+
+    parsed, read = [], reserve.read
+    monkeypatch.setattr(reserve, "read", recorded)
+    waiting = building.landing(
+        building.runs("served", "spent"),
+        building.config({"series_id": "A", "source": "BLS"}),
+        building.bls_reply("A", ("2025", "M09", "1"), run_id="served"),
+        building.quota_reply("A", run_id="spent"),
+        *[building.reserve_reply("A", ("2025-09-01", "2"), run_id=run_id) for run_id in ("served", "spent")],
+    )
+    got = rows_of(deliveries(waiting.of_source("BLS")), "run_id", "used_source", "rows_fetched")
+    assert got == [("served", "BLS", 1), ("spent", "RESERVE", 1)] and parsed == ["spent"]
