@@ -5,9 +5,11 @@ import pytest
 from tests import building
 from tests.building import catalog, day, fetched, minute, observations, rows_of
 from tidegauge.operators.deliveries import deliveries
+from tidegauge.operators.merge import within_reach
 from tidegauge.plans.compaction import compact_table
 from tidegauge.plans.upsert import upsert_fetched
 from tidegauge.skew.groups import TASK_ROWS_SETTING, reduce_by_group
+from tidegauge.skew.joins import BROADCAST_LIMIT_SETTING
 from tidegauge.sources.providers import reserve
 from tidegauge.store.files import TableFiles
 from tidegauge.store.tables import OBSERVATIONS, SERIES_CATALOG
@@ -75,3 +77,13 @@ def test_a_fallback_is_parsed_only_for_runs_whose_quota_ran_out(monkeypatch):
     )
     got = rows_of(deliveries(waiting.of_source("BLS")), "run_id", "used_source", "rows_fetched")
     assert got == [("served", "BLS", 1), ("spent", "RESERVE", 1)] and parsed == ["spent"]
+
+
+def test_a_backfill_does_not_draw_the_history_of_other_series_into_the_merge(configure):
+    stored = observations(**{name: building.monthly([1, 2, 3]) for name in "ABC"})
+    delivered = observations(A={"2024-01-01": 0, "2024-03-01": 0}, B={"2024-03-01": 0}).selectExpr(
+        "series_id", "array(struct(observation_date, value)) AS figures"
+    )
+    assert rows_of(within_reach(stored, delivered), "series_id", "value") == [("A", 1), ("A", 2), ("A", 3), ("B", 3)]
+    configure(BROADCAST_LIMIT_SETTING, 1)
+    assert within_reach(stored, delivered).count() == 9
