@@ -4,6 +4,7 @@ import pytest
 
 from tests import building
 from tests.building import catalog, day, fetched, minute, observations, rows_of
+from tidegauge.operators.calendars import calendar_panel
 from tidegauge.operators.deliveries import deliveries
 from tidegauge.operators.merge import within_reach
 from tidegauge.plans.compaction import compact_table
@@ -87,3 +88,11 @@ def test_a_backfill_does_not_draw_the_history_of_other_series_into_the_merge(con
     assert rows_of(within_reach(stored, delivered), "series_id", "value") == [("A", 1), ("A", 2), ("A", 3), ("B", 3)]
     configure(BROADCAST_LIMIT_SETTING, 1)
     assert within_reach(stored, delivered).count() == 9
+
+
+def test_the_calendar_panel_gets_more_tasks_with_more_rows(configure):
+    configure(TASK_ROWS_SETTING, 24)
+    for series, tasks in ((4, 2), (20, 10)):
+        panel = calendar_panel(observations(**{f"S{n}": building.monthly([1] * 12) for n in range(series)}))
+        assert building.plan_of(panel).count("Exchange") == 1
+        assert (panel.rdd.getNumPartitions(), panel.count()) == (tasks, series * 17)
