@@ -9,11 +9,14 @@ from tidegauge.operators.deliveries import deliveries
 from tidegauge.operators.merge import within_reach
 from tidegauge.plans.compaction import compact_table
 from tidegauge.plans.upsert import upsert_fetched
+from tidegauge.schemas import FETCHED_ROWS
 from tidegauge.skew.groups import TASK_ROWS_SETTING, reduce_by_group
 from tidegauge.skew.joins import BROADCAST_LIMIT_SETTING
 from tidegauge.sources.providers import reserve
 from tidegauge.store.files import TableFiles
 from tidegauge.store.tables import OBSERVATIONS, SERIES_CATALOG
+from tidegauge.streaming.observations import stream_upsert
+from tidegauge.streaming.runner import Progress, file_stream
 
 
 @pytest.fixture(autouse=True)
@@ -96,3 +99,19 @@ def test_the_calendar_panel_gets_more_tasks_with_more_rows(configure):
         panel = calendar_panel(observations(**{f"S{n}": building.monthly([1] * 12) for n in range(series)}))
         assert building.plan_of(panel).count("Exchange") == 1
         assert (panel.rdd.getNumPartitions(), panel.count()) == (tasks, series * 17)
+
+
+def test_a_streamed_merge_is_not_held_to_one_partition_per_core(spark, store, tmp_path, monkeypatch):
+    def recorded(_, batch, keep_newer):
+        seen.append(batch.sparkSession.conf.get(setting))
+
+    setting, seen = "spark.sql.shuffle.partitions", []
+    monkeypatch.setattr("tidegauge.streaming.observations.upsert_fetched", recorded)
+    fetched({}).write.parquet(folder := str(tmp_path / "landing"))
+    configured = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        stream_upsert(file_stream(spark, folder, FETCHED_ROWS), store, Progress(f"{folder}-saved")).awaitTermination()
+        assert seen == [spark.conf.get(setting)]
+    finally:
+        spark.conf.set(setting, configured)

@@ -16,12 +16,13 @@ from tidegauge.skew.groups import last_row
 from tidegauge.sources.landing import Landing
 from tidegauge.store import Store
 from tidegauge.store.tables import LATEST_VALUES
-from tidegauge.streaming.runner import Progress
+from tidegauge.streaming.runner import Progress, as_batch_job
 
 
 def stream_upsert(fetched: DataFrame, store: Store, progress: Progress) -> StreamingQuery:
     """Merge a stream of fetched rows into the observations. A late row never replaces a newer one."""
-    return progress.start(fetched, lambda batch: upsert_fetched(store, batch, keep_newer=True))
+    merge = as_batch_job(store.spark, lambda batch: upsert_fetched(store, batch, keep_newer=True))
+    return progress.start(fetched, merge)
 
 
 def stream_runs(
@@ -33,7 +34,7 @@ def stream_runs(
     figures are only merged, and the checks and the log are left to a batch job.
     """
     job = ingest if audit else merge_runs
-    return progress.start(runs, lambda batch: job(store, landed().of_runs(batch)))
+    return progress.start(runs, as_batch_job(store.spark, lambda batch: job(store, landed().of_runs(batch))))
 
 
 def stream_latest_values(fetched: DataFrame, store: Store, progress: Progress) -> StreamingQuery:

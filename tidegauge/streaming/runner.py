@@ -16,6 +16,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _STARTING = Lock()
 
 
@@ -48,13 +50,30 @@ class Progress:
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
+def as_batch_job(spark: SparkSession, job: Callable[[DataFrame], object]) -> Callable[[DataFrame], None]:
+    """Let a job on a stream's batches shuffle as widely as its session does, and not only as the stream's state."""
+    with _STARTING:
+        partitions = spark.conf.get(_PARTITIONS)
+
+    def apply_batch(batch: DataFrame) -> None:
+        settings = batch.sparkSession.conf
+        of_state = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, partitions)
+        try:
+            job(batch)
+        finally:
+            settings.set(_PARTITIONS, of_state)
+
+    return apply_batch
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as a starting stream needs to copy them.
 
     Every shuffle partition has a database of its own, so by default there is one for each core.
     """
-    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = STATE_SETTINGS | {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     with _STARTING:
         left_open = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in left_open:
