@@ -8,6 +8,7 @@ from tidegauge.operators.calendars import calendar_panel
 from tidegauge.operators.deliveries import deliveries
 from tidegauge.operators.merge import within_reach
 from tidegauge.plans.compaction import compact_table
+from tidegauge.plans.ingest import merge_runs
 from tidegauge.plans.upsert import upsert_fetched
 from tidegauge.schemas import FETCHED_ROWS
 from tidegauge.skew.groups import TASK_ROWS_SETTING, reduce_by_group
@@ -115,3 +116,13 @@ def test_a_streamed_merge_is_not_held_to_one_partition_per_core(spark, store, tm
         assert seen == [spark.conf.get(setting)]
     finally:
         spark.conf.set(setting, configured)
+
+
+def test_a_resumed_job_with_nothing_left_to_merge_starts_no_write(store, monkeypatch):
+    store.append_new(SERIES_CATALOG, catalog("A"))
+    reply = building.reserve_reply("A", ("2025-09-01", "1"))
+    waiting = building.landing(building.runs("r"), building.config("A"), reply)
+    first = merge_runs(store, waiting)
+    monkeypatch.setattr(TableFiles, "write", lambda *_: pytest.fail("A write was started."))
+    again = merge_runs(store, waiting)
+    assert again.columns == first.columns and rows_of(again) == rows_of(first)
