@@ -14,6 +14,7 @@ from tidegauge.schemas import FETCHED_ROWS
 from tidegauge.skew.groups import TASK_ROWS_SETTING, reduce_by_group
 from tidegauge.skew.joins import BROADCAST_LIMIT_SETTING
 from tidegauge.sources.providers import reserve
+from tidegauge.store import Transaction
 from tidegauge.store.files import TableFiles
 from tidegauge.store.tables import OBSERVATIONS, SERIES_CATALOG
 from tidegauge.streaming.observations import stream_upsert
@@ -126,3 +127,13 @@ def test_a_resumed_job_with_nothing_left_to_merge_starts_no_write(store, monkeyp
     monkeypatch.setattr(TableFiles, "write", lambda *_: pytest.fail("A write was started."))
     again = merge_runs(store, waiting)
     assert again.columns == first.columns and rows_of(again) == rows_of(first)
+
+
+def test_the_winners_of_a_series_stay_in_one_task(store, monkeypatch, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    store.append_new(SERIES_CATALOG, catalog("A"))
+    written = []
+    monkeypatch.setattr(Transaction, "upsert", lambda _, table, rows: written.append(rows))
+    upsert_fetched(store, fetched(*[{"observation_date": day(text)} for text in building.monthly([0] * 24)]))
+    tasks = building.column_of(written[0].selectExpr("spark_partition_id() AS task"), "task")
+    assert (len(tasks), len(set(tasks))) == (24, 1)

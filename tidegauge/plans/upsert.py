@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tidegauge.operators import merge, revisions
 from tidegauge.schemas import OBSERVATION_KEY
 from tidegauge.session import materialize, run_together
-from tidegauge.skew.groups import last_row
+from tidegauge.skew.groups import last_row, reduce_by_group
 from tidegauge.store import Store, retried
 from tidegauge.store.tables import OBSERVATIONS, REJECTED_ROWS, SERIES_CATALOG, VINTAGES
 
@@ -23,7 +23,7 @@ def upsert_fetched(store: Store, fetched: DataFrame, keep_newer: bool = False) -
             stored = store.versions_around(OBSERVATIONS, accepted)
             winners = merge.newer_than_stored(merge.writes_from_fetches(accepted), stored)
         else:
-            winners = merge.writes_from_fetches(_last_fetches(accepted.drop("batch_id")))
+            winners = merge.writes_from_fetches(reduce_by_group(accepted.drop("batch_id"), "series_id", _last_fetches))
         writes = materialize(OBSERVATIONS.conform(winners))
         run_together(
             store.spark,
