@@ -137,3 +137,13 @@ def test_the_winners_of_a_series_stay_in_one_task(store, monkeypatch, configure)
     upsert_fetched(store, fetched(*[{"observation_date": day(text)} for text in building.monthly([0] * 24)]))
     tasks = building.column_of(written[0].selectExpr("spark_partition_id() AS task"), "task")
     assert (len(tasks), len(set(tasks))) == (24, 1)
+
+
+def test_figures_are_not_shuffled_to_meet_the_catalog(store, materialized_plans):
+    store.append_new(SERIES_CATALOG, catalog("A"))
+    replies = [building.reserve_reply(name, ("2025-09-01", "1")) for name in "AB"]
+    stats = merge_runs(store, building.landing(building.runs("r"), building.config("A", "B"), *replies))
+    (plan,) = [plan for plan in materialized_plans if "series_catalog_files" in plan]
+    assert not [step for step in plan.splitlines() if "figures" in step and "Scan" not in step]
+    assert rows_of(stats, "series_id", "failed", "rows_inserted") == [("A", False, 1), ("B", True, 0)]
+    assert building.column_of(store.read(OBSERVATIONS), "series_id") == ["A"]
