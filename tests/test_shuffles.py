@@ -7,6 +7,7 @@ from tests.building import catalog, day, fetched, minute, observations, rows_of
 from tidegauge.operators.calendars import calendar_panel
 from tidegauge.operators.deliveries import deliveries
 from tidegauge.operators.merge import within_reach
+from tidegauge.operators.summaries import SUMMARY, update_summaries
 from tidegauge.plans.compaction import compact_table
 from tidegauge.plans.ingest import merge_runs
 from tidegauge.plans.upsert import upsert_fetched
@@ -14,6 +15,7 @@ from tidegauge.schemas import FETCHED_ROWS
 from tidegauge.skew.groups import TASK_ROWS_SETTING, reduce_by_group
 from tidegauge.skew.joins import BROADCAST_LIMIT_SETTING
 from tidegauge.sources.providers import reserve
+from tidegauge.sources.tables import empty_frame
 from tidegauge.store import Transaction
 from tidegauge.store.files import TableFiles
 from tidegauge.store.tables import OBSERVATIONS, SERIES_CATALOG
@@ -147,3 +149,13 @@ def test_figures_are_not_shuffled_to_meet_the_catalog(store, materialized_plans)
     assert not [step for step in plan.splitlines() if "figures" in step and "Scan" not in step]
     assert rows_of(stats, "series_id", "failed", "rows_inserted") == [("A", False, 1), ("B", True, 0)]
     assert building.column_of(store.read(OBSERVATIONS), "series_id") == ["A"]
+
+
+def test_the_summary_of_a_load_gets_more_tasks_with_more_rows(spark, configure):
+    configure(TASK_ROWS_SETTING, 10)
+    loaded = observations(A=building.monthly(list(range(49)))).union(observations(A={"2024-01-01": 7}))
+    summary = update_summaries(empty_frame(spark, SUMMARY), loaded, is_merge=False)
+    (shuffle,) = [step for step in building.plan_of(summary).splitlines() if "Exchange" in step]
+    assert ", 5), REPARTITION_BY_NUM" in shuffle
+    newest = [(day("2028-01-01"), 48), (day("2027-12-01"), 47)]
+    assert rows_of(summary) == [("A", newest, [(day("2024-01-01"), 2)], True)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.schemas import OBSERVATION_KEY
-from tidegauge.skew.groups import first_rows
+from tidegauge.skew.groups import first_rows, reduce_by_group
 
 SUMMARY = """
     series_id string NOT NULL,
@@ -24,17 +24,15 @@ def update_summaries(earlier: DataFrame, written: DataFrame, is_merge: bool) ->
     """
     figures = written.where("series_id IS NOT NULL")
     if is_merge:
-        counted, earlier = figures.withColumn("duplicate_count", F.expr("1L")), _less_replaced_repeats(earlier, written)
+        summarized = _summarize(figures.withColumn("duplicate_count", F.expr("1L")))
+        earlier = _less_replaced_repeats(earlier, written)
     else:
-        counted = figures.groupBy(*OBSERVATION_KEY).agg(
-            F.max("value").alias("value"), F.count("*").alias("duplicate_count")
-        )
+        summarized = reduce_by_group(figures, "series_id", _summarize_load)
     known = earlier.selectExpr("series_id", "newest AS old_newest", "repeats AS old_repeats")
     is_revised = "exists(newest, new -> new.observation_date <=> old.observation_date)"
     standing = f"filter(coalesce(old_newest, array()), old -> NOT {is_revised})"
     return (
-        _summarize(counted)
-        .join(known, "series_id", "left")
+        summarized.join(known, "series_id", "left")
         .selectExpr(
             "series_id",
             f"slice(sort_array(concat(newest, {standing}), false), 1, 2) AS newest",
@@ -54,6 +52,11 @@ def repeated_keys(summaries: DataFrame) -> DataFrame:
     return summaries.where("has_repeats").select("series_id", F.inline("repeats"))
 
 
+def _summarize_load(figures: DataFrame) -> DataFrame:
+    by_key = figures.groupBy(*OBSERVATION_KEY)
+    return _summarize(by_key.agg(F.max("value").alias("value"), F.count("*").alias("duplicate_count")))
+
+
 def _summarize(counted: DataFrame) -> DataFrame:
     """From one row per key, each series' `repeats` and at least its two `newest` figures.
 
