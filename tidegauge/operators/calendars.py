@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.measures import percent_change
-from tidegauge.skew.groups import reduce_by_group
+from tidegauge.skew.groups import tasks_for
 
 PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
@@ -19,22 +19,21 @@ def calendar_panel(observations: DataFrame) -> DataFrame:
     """Each series' mean in every month, quarter and year with a value, its growth, annual rate and logarithm.
 
     Growth is measured against the directly preceding period only. Quarters and years are rolled up from the
-    months, so the observations are shuffled and reduced once, in as many tasks as their number needs.
+    months, so the observations are reduced once. They are also counted, so that the tasks grow in number and not in
+    size.
     """
-    return reduce_by_group(observations.where("value IS NOT NULL"), "series_id", _panel)
-
-
-def _panel(values: DataFrame) -> DataFrame:
     periods = ", ".join(f"'{name}', {months}, trunc(month, '{name}')" for name, months in PERIOD_MONTHS.items())
     count = F.sum("rows")
     mean = F.coalesce(_finite(F.sum("total")) / count, _finite(F.sum("large_total") / count * _LARGE_UNIT))
     means = (
-        values.groupBy("series_id", F.trunc("observation_date", "month").alias("month"))
+        observations.where("value IS NOT NULL")
+        .groupBy("series_id", F.trunc("observation_date", "month").alias("month"))
         .agg(
             F.count("*").alias("rows"),
             F.sum("value").alias("total"),
             F.sum(F.col("value") / _LARGE_UNIT).alias("large_total"),
         )
+        .repartition(tasks_for(observations.sparkSession, observations.count()), "series_id")
         .selectExpr("*", f"stack({len(PERIOD_MONTHS)}, {periods}) AS (period_type, months, period_start)")
         .groupBy("series_id", "period_type", "period_start", "months")
         .agg(count.alias("value_count"), mean.alias("value"))

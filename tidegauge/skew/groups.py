@@ -31,6 +31,12 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The tasks that so many rows need. Spark would go by their compressed bytes, which say little about memory."""
+    needed = math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(needed, min(spark.sparkContext.defaultParallelism, rows // _LEAST_TASK_ROWS), 2)
+
+
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Order, count: int, place: str) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `place`.
 
@@ -50,15 +56,13 @@ def last_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def reduce_by_group(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], size: str = "1") -> DataFrame:
     """Apply `reduce`, whose aggregates and windows all stay within the groups of `key`, after a single shuffle.
 
-    The rows are counted first, each as the SQL `size` says, and get as many tasks as they need. Spark would go by
-    their compressed bytes, which say little about the memory that they take. A group stays together, so this and
-    later shuffles compress well. Oversized groups are left to the shuffles that `reduce` needs by itself.
+    The rows are counted first, each as the SQL `size` says, and get as many tasks as they need. A group stays
+    together, so this and later shuffles compress well. Oversized groups are left to the shuffles of `reduce` itself.
     """
     spark, group = rows.sparkSession, F.col(key)
     sizes = rows.groupBy(key).agg(F.sum(F.expr(size)).alias("size"))
     total, largest = sizes.selectExpr("zeroifnull(sum(size))", "zeroifnull(max(size))").first()
-    needed = math.ceil(total / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
-    tasks = max(needed, min(spark.sparkContext.defaultParallelism, total // _LEAST_TASK_ROWS), 2)
+    tasks = tasks_for(spark, total)
     if largest <= group_limit(spark):
         return reduce(rows.repartition(tasks, key))
     oversized = KeySet(materialize(sizes.where(f"size > {group_limit(spark)}").select(key)))
