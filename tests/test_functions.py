@@ -65,3 +65,14 @@ def test_errors_are_appended_to_any_message():
 def test_stable_ids_tell_apart_parts_that_concatenate_alike():
     ids = evaluate(text.stable_id("a", "b"), "a string, b int", dict.fromkeys([("r1", 11), ("r11", 1)]))
     assert len(set(ids.values())) == 2
+
+
+def test_whole_arrays_are_parsed_like_their_single_texts():
+    numbers = ["3.6", "7.", "-.5", ".", "-", "1.2.3", "1-2", "1;2", " -2 ", "1e3", "1d", "NaN", "9" * 400, "5\n"]
+    days = ["2023-02-29", "2024-2-9", "2024", "2024-02-09T10", "0000-01-01", "2024-02-09;2024-02-10", "", None]
+    texts = frame("t string", [(cell,) for cell in (*numbers, *days, "2024-02-29")])
+    kinds = [(parsing.to_numbers, parsing.to_number, "'1.5'"), (parsing.to_days, parsing.to_day, "'2025-01-01'")]
+    for at_once, singly, usual in kinds:
+        for cells in (["t"], [usual, "t", usual]):
+            both = texts.selectExpr(at_once(f"array({', '.join(cells)})"), f"array({', '.join(map(singly, cells))})")
+            assert [row for row in both.collect() if row[0] != row[1]] == []

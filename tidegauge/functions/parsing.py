@@ -9,6 +9,9 @@ from string import ascii_lowercase
 DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The usual number, which is too short to overflow.
+SHORT_DECIMAL = r"^-?[0-9]{1,30}+\.?[0-9]{0,30}+\z"
+
 # Period codes of labour statistics: months, quarters and the year. M13, an annual average, is no period.
 PERIOD = r"^(M(0?[1-9]|1[0-2])|Q0?[1-4]|A01)\z"
 
@@ -19,7 +22,8 @@ SMALL_LETTERS = ascii_lowercase + "ıſ"
 def to_number(text: str) -> str:
     """A finite decimal with optional sign, point, exponent and surrounding spaces."""
     number = f"try_cast({text} AS double)"
-    return f"if({text} RLIKE r'{DECIMAL}' AND abs({number}) < double('infinity'), {number}, NULL)"
+    is_finite = f"{text} RLIKE r'{DECIMAL}' AND abs({number}) < double('infinity')"
+    return f"if({text} RLIKE r'{SHORT_DECIMAL}' OR ({is_finite}), {number}, NULL)"
 
 
 def to_day(text: str) -> str:
@@ -27,6 +31,16 @@ def to_day(text: str) -> str:
     return f"if({text} RLIKE r'{DAY}', try_cast({text} AS date), NULL)"
 
 
+def to_numbers(texts: str) -> str:
+    """`to_number` for each text of an array."""
+    return _all_at_once(texts, "[-0-9.]{0,30}+", "double", to_number("text"))
+
+
+def to_days(texts: str) -> str:
+    """`to_day` for each text of an array."""
+    return _all_at_once(texts, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "date", to_day("text"))
+
+
 def to_month(text: str) -> str:
     """The first day of a month written as yyyy-MM."""
     return to_day(f"concat({text}, '-01')")
@@ -50,3 +64,9 @@ def to_code(text: str) -> str:
     Spark's `upper` would do too, but its first use costs every executor seconds of loading Unicode tables.
     """
     return f"translate({text}, '{SMALL_LETTERS}', '{SMALL_LETTERS.upper()}')"
+
+
+def _all_at_once(texts: str, safe_form: str, kind: str, one_by_one: str) -> str:
+    """One match and one cast for a whole array, if all its texts have a form that Spark's cast judges rightly."""
+    are_safe = rf"concat_ws(';', {texts}, '') RLIKE r'^(?:{safe_form};)*+\z'"
+    return f"if({are_safe}, try_cast({texts} AS array<{kind}>), transform({texts}, text -> {one_by_one}))"

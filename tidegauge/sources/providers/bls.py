@@ -36,11 +36,8 @@ def read(responses: DataFrame) -> DataFrame:
         {replies.DATE_FAILURE},
         if(array_size({ITEMS}) > 0 AND array_size(figures) = 0, '{replies.NO_USABLE_ITEM}', NULL))"""
     fields = [f"{reason} AS reason", f"{over_quota} AS over_quota", "figures"]
-    requests = (
-        replies.with_payload(responses.where(f"source = '{BLS}'"), BODY, CELLS)
-        .withColumn("figures", F.expr(figures))
-        .groupBy(*replies.REQUEST_KEY)
-        .agg(replies.final_attempt("final", replies.FIRST_DATA_PAGE, *fields))
-        .selectExpr("*", f"if(final IS NULL, '{replies.NO_RESPONSE}', final.reason) AS reason", "final.figures")
-    )
+    parsed = replies.with_payload(responses.where(f"source = '{BLS}'"), BODY, CELLS)
+    requests = replies.final_attempts(
+        parsed.withColumn("figures", F.expr(figures)), replies.REQUEST_KEY, final=(replies.FIRST_DATA_PAGE, fields)
+    ).selectExpr("*", f"if(final IS NULL, '{replies.NO_RESPONSE}', final.reason) AS reason", "final.figures")
     return replies.with_verdict(requests, BLS, over_quota="final.over_quota")

@@ -61,7 +61,7 @@ def _final_tables(responses: DataFrame, mapping: DataFrame) -> DataFrame:
     lacks_column = f"if(array_size(rows) > 0 AND least(date_at, value_at) < 0, '{COLUMN_MISSING}', NULL)"
     data = [f"coalesce({replies.TRANSPORT_FAILURE}, {lacks_column}) AS reason", "slot_at >= 0 AS has_slots", "lines"]
     discovery = [f"{replies.TRANSPORT_FAILURE} AS reason", "lines"]
-    return (
+    parsed = (
         replies.with_payload(mapped, BODY, CELLS)
         .selectExpr(
             "*",
@@ -71,11 +71,12 @@ def _final_tables(responses: DataFrame, mapping: DataFrame) -> DataFrame:
             _column_index(f"'{SLOT_FIELD}'") + " AS slot_at",
         )
         .withColumn("lines", F.expr(f"filter({lines}, line -> line.figure.value IS NOT NULL)"))
-        .groupBy(*replies.REQUEST_KEY, "is_eits")
-        .agg(
-            replies.final_attempt("data", replies.FIRST_DATA_PAGE, *data),
-            replies.final_attempt("discovery", "role = 'discovery' AND page = 1 AND is_eits", *discovery),
-        )
+    )
+    return replies.final_attempts(
+        parsed,
+        [*replies.REQUEST_KEY, "is_eits"],
+        data=(replies.FIRST_DATA_PAGE, data),
+        discovery=("role = 'discovery' AND page = 1 AND is_eits", discovery),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.parsing import to_day, to_number
+from tidegauge.functions.parsing import to_days, to_numbers
 from tidegauge.schemas import RESERVE
 from tidegauge.sources.providers import replies
 
@@ -13,7 +13,10 @@ CELLS = "concat(payload.observations.date, payload.observations.value)"
 
 def read(responses: DataFrame) -> DataFrame:
     """The readings of RESERVE requests. A value that is no number, such as '.', stays as a null figure."""
-    figure = replies.figure("i", to_day("item.date"), to_number("item.value"))
     parsed = replies.with_payload(responses.where(f"source = '{RESERVE}'"), BODY, CELLS)
-    figures = F.expr(f"transform(payload.observations, (item, i) -> {figure})")
+    figures = F.arrays_zip(
+        F.expr("array_remove(sequence(0, array_size(payload.observations)), 0)").alias("item_no"),
+        F.expr(to_days("payload.observations.date")).alias("observation_date"),
+        F.expr(to_numbers("payload.observations.value")).alias("value"),
+    )
     return replies.single_page_readings(parsed.withColumn("figures", figures), RESERVE, replies.BODY_FAILURE)

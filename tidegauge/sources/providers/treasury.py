@@ -74,13 +74,9 @@ def _final_pages(responses: DataFrame, mapping: DataFrame) -> DataFrame:
         f"records = 0 OR page >= coalesce({to_number('payload.meta.`total-pages`')}, 1) AS is_last",
         "figures",
     ]
-    return (
-        replies.with_payload(mapped, BODY, CELLS)
-        .selectExpr(
-            "*",
-            "coalesce(array_size(payload.data), 0) AS records",
-            f"array_compact(transform(payload.data, (record, i) -> {kept})) AS figures",
-        )
-        .groupBy(*replies.REQUEST_KEY, "page")
-        .agg(replies.final_attempt("final", "role = 'data' AND page >= 1", *fields))
+    parsed = replies.with_payload(mapped, BODY, CELLS).selectExpr(
+        "*",
+        "coalesce(array_size(payload.data), 0) AS records",
+        f"array_compact(transform(payload.data, (record, i) -> {kept})) AS figures",
     )
+    return replies.final_attempts(parsed, [*replies.REQUEST_KEY, "page"], final=("role = 'data' AND page >= 1", fields))
