@@ -3,6 +3,7 @@
 from tests import building
 from tests.building import day, rows_of
 from tidegauge.operators.deliveries import deliveries
+from tidegauge.sources.providers import replies
 
 
 def test_figures_in_any_order_come_out_as_ascending_dates_with_their_last_values():
@@ -20,3 +21,17 @@ def test_figures_in_any_order_come_out_as_ascending_dates_with_their_last_values
     kept = [day("2025-09-01"), day("2025-09-02")], [1, None]
     expected = [(name, [], []) if name == "too_old" else (name, *kept) for name in sent]
     assert rows_of(delivered, "series_id", "dates", "values") == expected
+
+
+def test_the_attempts_of_a_request_meet_as_plain_arrays(monkeypatch):
+    def recorded(*arguments, **attempts):
+        shuffled.append(final_attempts(*arguments, **attempts))
+        return shuffled[-1]
+
+    shuffled, final_attempts = [], replies.final_attempts
+    monkeypatch.setattr(replies, "final_attempts", recorded)
+    figure = replies.figure("6", "DATE '2025-09-01'", "double(response_id)")
+    parsed = building.responses(*[{"request_id": "A"}] * 2).selectExpr("*", f"array({figure}) AS figures")
+    readings = replies.single_page_readings(parsed, "ANY", replies.TRANSPORT_FAILURE)
+    assert rows_of(readings, "outcome", "figures") == [("ok", [(7, day("2025-09-01"), 2)])]
+    assert "array<struct" not in shuffled[0].schema.simpleString()

@@ -105,9 +105,14 @@ def single_page_readings(parsed: DataFrame, source: str, failure: str) -> DataFr
 
     `failure` is SQL for the reason why a response fails, or null. A figure without a date fails it too.
     """
-    fields = [f"coalesce({failure}, {DATE_FAILURE}) AS reason", "figures"]
-    requests = final_attempts(parsed, REQUEST_KEY, final=(FIRST_DATA_PAGE, fields)).selectExpr(
-        "*", f"if(final IS NULL, '{NO_RESPONSE}', final.reason) AS reason", "final.figures"
+    # Three plain arrays take less than half the bytes of one array of structs.
+    parts = ["item_no", "observation_date", "value"]
+    fields = [f"coalesce({failure}, {DATE_FAILURE}) AS reason", *[f"figures.{name} AS {name}" for name in parts]]
+    requests = (
+        final_attempts(parsed, REQUEST_KEY, final=(FIRST_DATA_PAGE, fields))
+        .select("*", "final.*")
+        .withColumn("reason", F.expr(f"if(final IS NULL, '{NO_RESPONSE}', reason)"))
+        .withColumn("figures", F.arrays_zip(*parts))
     )
     return with_verdict(requests, source)
 
