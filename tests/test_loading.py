@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.building import catalog, column_of, day, fetched, findings, log, observations, rows_of
+from tests.building import catalog, column_of, day, fetched, findings, log, monthly, observations, rows_of
+from tidegauge.operators.constraints import LoadCheck
 from tidegauge.plans.loading import import_table, load
 from tidegauge.plans.maintenance import export_table
+from tidegauge.skew.groups import TASK_ROWS_SETTING
 from tidegauge.skew.joins import BROADCAST_LIMIT_SETTING
 from tidegauge.store.tables import DQ_REPORT, INGESTION_LOG, OBSERVATIONS, SERIES_CATALOG
 
@@ -50,3 +52,11 @@ def test_an_import_is_checked_like_a_load(store, tmp_path):
     report = import_table(store, OBSERVATIONS, str(tmp_path / "export"), refuse=True)
     assert rows_of(report, "parent_id", "unknown_parent", "repeated_key") == [("A", 0, 1), ("B", 2, 0)]
     assert column_of(store.read(OBSERVATIONS), "value") == [1]
+
+
+def test_the_check_of_keys_gets_more_tasks_with_more_rows(configure):
+    configure(TASK_ROWS_SETTING, 12)
+    for series in (3, 20):
+        rows = observations(**{f"S{n}": monthly([1] * 12) for n in range(series)})
+        firsts = LoadCheck(rows, OBSERVATIONS.required, None).first_of_each(OBSERVATIONS.key, [])
+        assert (firsts.rdd.getNumPartitions(), firsts.count()) == (series, series * 12)

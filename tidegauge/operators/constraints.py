@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.schemas import OBSERVATION_KEY
 from tidegauge.session import materialize
+from tidegauge.skew.groups import reduce_by_group
 from tidegauge.skew.joins import KeySet
 
 # Why a load refuses a row. Only the first that applies counts.
@@ -35,7 +36,11 @@ class LoadCheck:
     def first_of_each(self, key: Sequence[str], order: Sequence[str]) -> DataFrame:
         """For each key, the first in `order` of the rows that are complete and have a parent. Ties go by content."""
         others = [name for name in dict.fromkeys([*order, *self._rows.columns]) if name not in key]
-        return self._sound.groupBy(*key).agg(F.min(F.struct(*others)).alias("first")).select(*key, "first.*")
+
+        def firsts(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*key).agg(F.min(F.struct(*others)).alias("first")).select(*key, "first.*")
+
+        return reduce_by_group(self._sound, key[0], firsts)
 
     def report(self, accepted: DataFrame) -> DataFrame:
         """Per `parent_id`, the `rows_offered` and the violations of all rows but the accepted ones."""
