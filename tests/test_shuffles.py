@@ -159,3 +159,17 @@ def test_the_summary_of_a_load_gets_more_tasks_with_more_rows(spark, configure):
     assert ", 5), REPARTITION_BY_NUM" in shuffle
     newest = [(day("2028-01-01"), 48), (day("2027-12-01"), 47)]
     assert rows_of(summary) == [("A", newest, [(day("2024-01-01"), 2)], True)]
+
+
+def test_the_summary_of_a_load_holds_no_table_of_keys_and_no_window(spark):
+    copies = [("A", "2024-03-01", 1), ("A", "2024-03-01", None), ("A", "2024-03-01", 3), ("A", "2024-02-01", None)]
+    copies += [("A", "2024-01-01", 5)] * 2 + [("B", None, 1), ("B", None, 2), ("B", "2024-01-01", 0)]
+    loaded = building.frame(OBSERVATIONS.ddl, [(name, text and day(text), value) for name, text, value in copies])
+    summary = update_summaries(empty_frame(spark, SUMMARY), loaded, is_merge=False)
+    plan = building.plan_of(summary)
+    assert "Window" not in plan and " HashAggregate" not in plan
+    january, february, march = (day(f"2024-0{month}-01") for month in (1, 2, 3))
+    assert rows_of(summary) == [
+        ("A", [(march, 3), (february, None)], [(january, 2), (march, 3)], True),
+        ("B", [(january, 0), (None, 2)], [], False),
+    ]

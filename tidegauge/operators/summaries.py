@@ -6,6 +6,7 @@ Figures are revised but never taken away, so a summary can be kept current from
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.arrays import computed_once
 from tidegauge.schemas import OBSERVATION_KEY
 from tidegauge.skew.groups import first_rows, reduce_by_group
 
@@ -27,7 +28,7 @@ def update_summaries(earlier: DataFrame, written: DataFrame, is_merge: bool) ->
         summarized = _summarize(figures.withColumn("duplicate_count", F.expr("1L")))
         earlier = _less_replaced_repeats(earlier, written)
     else:
-        summarized = reduce_by_group(figures, "series_id", _summarize_load)
+        summarized = reduce_by_group(figures, "series_id", _summarize_in_place, if_oversized=_summarize_load)
     known = earlier.selectExpr("series_id", "newest AS old_newest", "repeats AS old_repeats")
     is_revised = "exists(newest, new -> new.observation_date <=> old.observation_date)"
     standing = f"filter(coalesce(old_newest, array()), old -> NOT {is_revised})"
@@ -52,6 +53,26 @@ def repeated_keys(summaries: DataFrame) -> DataFrame:
     return summaries.where("has_repeats").select("series_id", F.inline("repeats"))
 
 
+def _summarize_in_place(figures: DataFrame) -> DataFrame:
+    """Summarize each series in one row. Sorted, the copies of a date are one stretch, led by their greatest value."""
+    is_start = "i = 0 OR NOT figures[i].observation_date <=> get(figures, i - 1).observation_date"
+    has_copies = "size(array_distinct(figures.observation_date)) < size(figures)"
+    starts = f"if({has_copies}, filter(sequence(0, size(figures) - 1), i -> {is_start}), array())"
+    copies = "bigint(coalesce(get(starts, i + 1), size(figures)) - start) AS duplicate_count"
+    stretches = f"transform(starts, (start, i) -> struct(figures[start].observation_date, {copies}))"
+    return (
+        figures.groupBy("series_id")
+        .agg(F.collect_list(F.struct("observation_date", "value")).alias("figures"))
+        .withColumn("figures", F.expr(computed_once("sort_array(figures, false)")))
+        .withColumn("starts", F.expr(computed_once(starts)))
+        .selectExpr(
+            "series_id",
+            "slice(if(size(starts) = 0, figures, transform(starts, start -> figures[start])), 1, 2) AS newest",
+            f"filter({stretches}, key -> key.duplicate_count > 1 AND key.observation_date IS NOT NULL) AS repeats",
+        )
+    )
+
+
 def _summarize_load(figures: DataFrame) -> DataFrame:
     by_key = figures.groupBy(*OBSERVATION_KEY)
     return _summarize(by_key.agg(F.max("value").alias("value"), F.count("*").alias("duplicate_count")))
